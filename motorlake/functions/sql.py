@@ -1,0 +1,90 @@
+"""Literals, identifiers and boolean combinators."""
+
+from collections.abc import Iterable
+from datetime import date, datetime
+
+Value = str | bool | int | float | date | datetime | None
+
+
+def literal(value: Value) -> str:
+    """Write a Python value as a SQL literal. A datetime should carry its time zone."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+            # Spark would expand ${name} as a variable, even between quotes.
+            return "'" + escaped.replace("${", "$\\u007B") + "'"
+        case float():
+            return f"CAST('{value}' AS DOUBLE)"
+        case datetime():
+            return f"TIMESTAMP_LTZ '{value.isoformat()}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case _:
+            return str(value)
+
+
+def quoted(name: str) -> str:
+    """Quote a column name that may hold spaces, dots or keywords."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def array_of(values: Iterable[Value]) -> str:
+    """An array of constants."""
+    return f"array({', '.join(map(literal, values))})"
+
+
+def named_struct(**fields: str) -> str:
+    """A struct with one named field per expression."""
+    return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
+
+
+def rows_of(structs: Iterable[str]) -> str:
+    """A generator that gives one output row per struct, with the struct's fields as columns."""
+    return f"inline(array({', '.join(structs)}))"
+
+
+def one_of(value: str, domain: Iterable[Value]) -> str:
+    """True if the value is in the domain; null for a null value."""
+    return f"({value} IN ({', '.join(map(literal, domain))}))"
+
+
+def outside(value: str, domain: Iterable[Value]) -> str:
+    """True if the value is present but not in the domain; null for a null value."""
+    return f"(NOT {one_of(value, domain)})"
+
+
+def present(value: str) -> str:
+    """True if the value is not null."""
+    return f"isnotnull({value})"
+
+
+def missing(*values: str) -> str:
+    """True if any of the values is null."""
+    return any_of(*(f"isnull({value})" for value in values))
+
+
+def any_of(*conditions: str) -> str:
+    """True if at least one condition is; false if there are none."""
+    return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
+
+
+def all_of(*conditions: str) -> str:
+    """True if every condition is, or if there are none."""
+    return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
+
+
+def holds(condition: str) -> str:
+    """The condition, with an unknown outcome counted as false."""
+    return f"coalesce({condition}, false)"
+
+
+def flag(condition: str) -> str:
+    """1 if the condition is true, and 0 if it is false or unknown."""
+    return f"IF({condition}, 1, 0)"
+
+
+def only_if(condition: str, value: str) -> str:
+    """The value where the condition is true, else null. The value is not evaluated for other rows."""
+    return f"IF({condition}, {value}, NULL)"

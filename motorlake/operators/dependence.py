@@ -1,0 +1,104 @@
+"""A model of which combinations of values are usual, learned without labels.
+
+It is the tree of Chow and Liu, "Approximating Discrete Probability Distributions with Dependence Trees" (1968): each
+trait is predicted from the one other trait that tells most about it. Fitting takes one scan, which returns counts per
+pair of values, and scoring is a sum of look-ups.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import combinations, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from motorlake.functions.sql import array_of, flag, literal
+
+TREE_SCHEMA = "trait string, parent string, surprise array<double>"
+PRIOR_COUNT = 0.5
+
+
+@dataclass(frozen=True)
+class Trait:
+    """A column reduced to a few classes. ``code`` is SQL for a row's position in ``labels``, and is never null."""
+
+    code: str
+    labels: Sequence[str]
+
+
+def category(column: str, domain: Sequence[str]) -> Trait:
+    """A class per valid value, one for any other, and one for null."""
+    code = f"coalesce(int(array_position({array_of(domain)}, {column})), {len(domain) + 1})"
+    return Trait(code, ["invalid", *domain, "missing"])
+
+
+def bands(column: str, edges: Sequence[int]) -> Trait:
+    """A class per interval between ascending edges, each including its lower edge, and one for null."""
+    band = " + ".join(flag(f"{column} >= {edge}") for edge in edges)
+    inner = [str(low) if high == low + 1 else f"{low} to {high}" for low, high in pairwise(edges)]
+    labels = [f"below {edges[0]}", *inner, f"{edges[-1]} or more", "missing"]
+    return Trait(f"IF(isnull({column}), {len(edges) + 1}, {band})", labels)
+
+
+def fit_tree(rows: DataFrame, traits: Mapping[str, Trait]) -> DataFrame:
+    """Learn the tree: per trait its ``parent``, null for the first, and its ``surprise`` per class of the two."""
+    counts = _pair_counts(rows, traits)
+    information = {pair: _mutual_information(table) for pair, table in counts.items()}
+    root, *waiting = traits
+    tree = {root: (None, counts[root, waiting[0]].sum(axis=1)[None, :])}
+    while waiting:
+        parent, child = max(((known, new) for known in tree for new in waiting), key=information.get)
+        tree[child] = (parent, counts[parent, child])
+        waiting.remove(child)
+    links = [
+        {"trait": trait, "parent": parent, "surprise": -np.log(table / table.sum(axis=1, keepdims=True)).ravel()}
+        for trait, (parent, table) in tree.items()
+    ]
+    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(links), TREE_SCHEMA)
+
+
+def score_surprise(rows: DataFrame, traits: Mapping[str, Trait], tree: DataFrame) -> DataFrame:
+    """Add ``outlier_score``, the negative log-likelihood of the row, and ``reason``, its least likely value."""
+
+    def described(name: str) -> str:
+        return f"concat({literal(name + ' is ')}, {array_of(traits[name].labels)}[code_{name}])"
+
+    surprises, reasons = [], []
+    for trait, parent, table in sorted(tree.collect()):
+        position = f"code_{parent} * {len(traits[trait].labels)} + code_{trait}" if parent else f"code_{trait}"
+        surprises.append(f"{array_of(table)}[{position}]")
+        reasons.append(f"concat({described(trait)}, ' while ', {described(parent)})" if parent else described(trait))
+    cases = " ".join(f"WHEN {place} THEN {reason}" for place, reason in enumerate(reasons, start=1))
+    return (
+        _coded(rows, traits)
+        .selectExpr("*", f"array({', '.join(surprises)}) AS surprises")
+        .selectExpr("*", "array_position(surprises, array_max(surprises)) AS worst")
+        .selectExpr(
+            *rows.columns,
+            " + ".join(f"surprises[{place}]" for place in range(len(surprises))) + " AS outlier_score",
+            f"CASE worst {cases} END AS reason",
+        )
+    )
+
+
+def _coded(rows: DataFrame, traits: Mapping[str, Trait]) -> DataFrame:
+    return rows.selectExpr("*", *(f"{trait.code} AS code_{name}" for name, trait in traits.items()))
+
+
+def _pair_counts(rows: DataFrame, traits: Mapping[str, Trait]) -> dict[tuple[str, str], np.ndarray]:
+    """The smoothed contingency table of every ordered pair of traits. Its size depends on the traits alone."""
+    pairs = list(combinations(traits, 2))
+    width = max(len(trait.labels) for trait in traits.values())
+    slots = ", ".join(f"({place} * {width} + code_{a}) * {width} + code_{b}" for place, (a, b) in enumerate(pairs))
+    cube = np.full((len(pairs), width, width), PRIOR_COUNT)
+    seen = _coded(rows, traits).selectExpr(f"explode(array({slots})) AS slot").groupBy("slot").count()
+    for slot, count in seen.collect():
+        cube.flat[slot] += count
+    tables = {(a, b): table[: len(traits[a].labels), : len(traits[b].labels)] for (a, b), table in zip(pairs, cube)}
+    return tables | {(b, a): table.T for (a, b), table in tables.items()}
+
+
+def _mutual_information(table: np.ndarray) -> float:
+    joint = table / table.sum()
+    return float((joint * np.log(joint / np.outer(joint.sum(axis=1), joint.sum(axis=0)))).sum())
