@@ -49,9 +49,9 @@ days AS (SELECT DISTINCT incident_state, unnest([claim_logged_on, claim_processe
 SELECT days.incident_state, activity_date,
     count(*) FILTER (claim_logged_on = activity_date) AS logged_count,
     count(*) FILTER (claim_processed_on = activity_date) AS processed_count,
-    count(*) FILTER ((claim_processed_on <= activity_date) IS NOT TRUE) AS open_count
-FROM days JOIN claims
-    ON days.incident_state IS NOT DISTINCT FROM claims.incident_state AND claim_logged_on <= activity_date
+    count(*) FILTER (claim_logged_on <= activity_date AND (claim_processed_on > activity_date) IS NOT FALSE) AS open_count
+FROM days JOIN claims ON days.incident_state IS NOT DISTINCT FROM claims.incident_state
+WHERE activity_date NOTNULL
 GROUP BY ALL
 """
 
