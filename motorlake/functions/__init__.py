@@ -1,5 +1 @@
-"""Builders of Spark SQL expressions.
-
-Each function takes column names or expression text and returns expression text, for use in ``selectExpr``, ``where``
-or ``expr``. Text needs no session, so rule books can be plain constants that are easy to print, store and compare.
-"""
+"""Column functions. They are composed of built-ins only, so they run in the JVM and work on streams."""

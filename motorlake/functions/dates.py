@@ -2,28 +2,29 @@
 
 from datetime import date
 
-from motorlake.functions.sql import only_if
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 LAST_EPOCH_DAY = (date.max - date(1970, 1, 1)).days
 SECONDS_PER_DAY = 86_400
 
 
-def add_days(start: str, *offsets: str) -> str:
-    """The start date plus all non-negative offsets; null if any of them is null or the result is past year 9999."""
-    epoch_day = " + ".join([f"bigint(unix_date({start}))", *offsets])
-    return only_if(f"{epoch_day} <= {LAST_EPOCH_DAY}", f"date_from_unix_date(int({epoch_day}))")
+def add_days(start: Column, *offsets: Column) -> Column:
+    """The start date plus non-negative offsets; null if any of them is null or the result is past year 9999."""
+    epoch_day = sum(offsets, F.unix_date(start).cast("bigint"))
+    return F.when(epoch_day <= LAST_EPOCH_DAY, F.date_from_unix_date(epoch_day.cast("int")))
 
 
-def date_key(day: str) -> str:
+def date_key(day: Column) -> Column:
     """A date as the integer yyyyMMdd."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
 
 
-def date_of_key(key: str) -> str:
+def date_of_key(key: Column) -> Column:
     """The date that a yyyyMMdd integer stands for."""
-    return f"make_date(int({key} DIV 10000), int(pmod({key} DIV 100, 100)), pmod({key}, 100))"
+    return F.make_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
 
 
-def utc_date(instant: str) -> str:
+def utc_date(instant: Column) -> Column:
     """The date of a timestamp in UTC."""
-    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {SECONDS_PER_DAY})))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

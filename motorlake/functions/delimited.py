@@ -1,36 +1,41 @@
 """Splitting of comma-separated text whose columns are not known in advance.
 
-``from_csv`` needs one schema for all rows and binds it by position, so it cannot serve files that each bring their
-own header.
+``from_csv`` and the CSV reader need one schema for all rows and bind it by position, so they cannot serve files that
+each bring their own header.
 """
 
-from motorlake.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from motorlake.functions.text import without_byte_order_mark
 
 # A comma, then a field that is either wholly enclosed in double quotes or runs to the next comma.
 FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 # The first line that holds more than a line end.
-FIRST_LINE = r"\A(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+FIRST_LINE = r"\A\uFEFF?+(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
 
 
-def first_line(content: str) -> str:
+def first_line(content: Column) -> Column:
     """The first non-empty line of a file, or null; the rest of the file is not split."""
-    return f"nullif(regexp_extract({without_byte_order_mark(content)}, {literal(FIRST_LINE)}, 1), '')"
+    return F.nullif(F.regexp_extract(content, FIRST_LINE, 1), F.lit(""))
 
 
-def split_lines(content: str) -> str:
+def split_lines(content: Column) -> Column:
     """All lines of a file, empty ones included, without byte-order mark or line ends."""
-    lines = f"split({without_byte_order_mark(content)}, '\\n')"
-    return f"transform({lines}, line -> {without_carriage_return('line')})"
+    return F.transform(F.split(without_byte_order_mark(content), "\n"), without_carriage_return)
 
 
-def without_carriage_return(line: str) -> str:
+def without_carriage_return(line: Column) -> Column:
     """A line without the carriage return that a CRLF ending leaves behind."""
-    return f"IF(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})"
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def split_fields(line: str) -> str:
+def split_fields(line: Column) -> Column:
     """The fields of one line, untrimmed and without enclosing quotes. Lines without quotes skip the pattern."""
-    unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    with_quotes = f"transform(regexp_extract_all(concat(',', {line}), {literal(FIELD)}, 1), field -> {unquoted})"
-    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1), _unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

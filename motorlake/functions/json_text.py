@@ -1,96 +1,102 @@
 """Strict reading of JSON documents whose keys are not known in advance.
 
-Objects come back as ``map<string, string>``: strings unescaped, nested values as compact JSON, JSON null as null.
+``from_json`` reads an object as a map of texts, with two flaws that are made up for here: it ignores whatever follows
+the first value, and it prints numbers anew, so that 4090.50 becomes 4090.5 and 12345678.9 gains an exponent.
 """
 
 import json
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import literal, only_if
 from motorlake.functions.text import strip
 
-STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 OBJECT_TYPE = "map<string, string>"
-END_MARK = "motorlake end of document"
 
 STARTS_AS_OBJECT = r"\A[ \t\r\n]*\{"
 STARTS_AS_ARRAY = r"\A[ \t\r\n]*\["
-# A member value that the parser would print differently, such as 4090.50, 1e3 or -0. Strings may match too.
-RESPELLED_NUMBER = r'"\s*:\s*(?:-?\d+[.eE]|-0)'
+
+# A noncharacter: Unicode sets it aside for a program's internal use, so it is not found in delivered text.
+MARK = "\ufdd0"
 # Everything up to the next number outside a string, then that number.
-NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*:)'
+)
+MARKED_NUMBER = f'"?{MARK}([^{MARK}]+){MARK}"?'
 
 
-def _starts_as(text: str, pattern: str) -> str:
-    return f"({text} RLIKE {literal(pattern)})"
+def json_objects(document: Column) -> Column:
+    """The objects of a document that is one object or an array of objects, as maps; null for any other text.
 
+    Strings are unescaped, nested values are compact JSON, and a JSON null is null, also in place of an object. Pass
+    each value that is taken from a map through ``as_written``.
+    """
+    is_single = document.rlike(STARTS_AS_OBJECT)
+    as_array = F.when(is_single, F.concat(F.lit("["), document, F.lit("]"))).otherwise(document)
+    objects = _whole_array(as_array, f"array<{OBJECT_TYPE}>")
+    return _using(objects, lambda found: F.when((F.size(found) == 1) | ~is_single, found))
 
-def _whole_document(text: str, data_type: str) -> str:
-    """Parse text that must be exactly one JSON array.
 
-    ``from_json`` stops after the first value and ignores the rest. Parsing the text as the first of two array
-    elements exposes trailing junk: the end mark is then missing or out of place.
-    """
-    closing = "," + json.dumps([{END_MARK: None}]) + "]"
-    parsed = f"from_json(concat('[', {text}, {literal(closing)}), 'array<{data_type}>', {STRICT})"
-    complete = f"size(pair) = 2 AND contains(string(get(pair, 1)), {literal(END_MARK)})"
-    return f"transform(array({parsed}), pair -> {only_if(complete, 'pair[0]')})[0]"
+def as_written(value: Column) -> Column:
+    """A value from ``json_objects`` with its numbers spelled as they were in the document."""
+    return F.when(value.contains(MARK), F.regexp_replace(value, MARKED_NUMBER, "$1")).otherwise(value)
 
 
-def json_objects(text: str) -> str:
-    """The objects of a document that is one object or an array of objects; null for any other text.
+def reply_text(reply: Column) -> Column:
+    """The readable text of a model reply, stripped and never null.
 
-    A JSON null inside the array comes back as a null element.
+    A list of blocks gives its first block of type ``text``, or failing that the ``text`` of all blocks, one per line.
+    An object gives its ``text``. Anything else, broken or fenced JSON included, is taken as it is.
     """
-    as_array = f"IF({_starts_as(text, STARTS_AS_OBJECT)}, concat('[', {text}, ']'), {text})"
-    objects = _whole_document(as_array, f"array<{OBJECT_TYPE}>")
-    well_formed = f"size(objects) = 1 OR {_starts_as(text, STARTS_AS_ARRAY)}"
-    return f"transform(array({objects}), objects -> {only_if(well_formed, 'objects')})[0]"
+    is_list = reply.rlike(STARTS_AS_ARRAY)
+
+    def has_text(block: Column) -> Column:
+        return F.map_contains_key(block, "text")
+
+    def text_of(block: Column) -> Column:
+        return F.when(has_text(block), F.coalesce(block["text"], F.lit("null"))).otherwise("")
 
+    def choose(blocks: Column) -> Column:
+        marked = F.transform(F.filter(blocks, lambda block: block["type"] == "text"), text_of)
+        joined = F.array_join(F.transform(F.filter(blocks, has_text), text_of), "\n")
+        return F.coalesce(F.when(is_list, F.get(marked, 0)), F.when(F.exists(blocks, has_text), joined))
 
-def json_members(text: str) -> str:
-    """The objects of ``json_objects`` as arrays of key-value pairs, with numbers as written: 4090.50, not 4090.5.
+    blocks = F.coalesce(json_objects(reply), F.when(is_list, _objects_among_elements(reply)))
+    extracted = F.when(is_list | reply.rlike(STARTS_AS_OBJECT), _using(_using(blocks, choose), as_written))
+    return strip(F.coalesce(extracted, reply, F.lit("")))
 
-    Only documents that hold such a number are parsed a second time, with their numbers quoted.
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once. Spark would compute it again in every branch that names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _whole_array(text: Column, data_type: str) -> Column:
+    """Parse text that must be exactly one JSON array, with its numbers turned into marked strings.
+
+    The text is parsed as the first of two elements. If junk follows it, the second is missing or out of place.
     """
-    spelled = json_objects(f"""regexp_replace({text}, {literal(NEXT_NUMBER)}, '$1"$2"')""")
-    member = "(parsed, spelled) -> IF(left(parsed.value, 1) IN ('{', '['), parsed, spelled)"
-    restored = f"(plain, quoted) -> zip_with(map_entries(plain), map_entries(quoted), {member})"
-    return (
-        f"IF({text} RLIKE {literal(RESPELLED_NUMBER)}, "
-        f"zip_with({json_objects(text)}, {spelled}, {restored}), "
-        f"transform({json_objects(text)}, plain -> map_entries(plain)))"
-    )
+    protected = F.regexp_replace(text, NEXT_NUMBER, f'$1"{MARK}$2{MARK}"')
+    second = json.dumps([{MARK: None}])
+    pair = F.from_json(F.concat(F.lit("["), protected, F.lit(f",{second}]")), f"array<{data_type}>", STRICT)
+    expected = F.from_json(F.lit(f"[{second}]"), f"array<{data_type}>")[0].cast("string")
+    return _using(pair, lambda both: F.when((F.size(both) == 2) & (F.get(both, 1).cast("string") == expected), both[0]))
 
 
-def _objects_among_elements(text: str) -> str:
-    """The elements of a JSON array that are objects, whatever else it holds; null if the text is no array.
+def _objects_among_elements(array: Column) -> Column:
+    """The elements of a JSON array, each as a map if it is an object and otherwise null.
 
     Read as text, an object looks the same as a string that spells one. A second reading, with the brace at the start
     of every string masked, tells them apart.
     """
-    elements = "from_json(compact, 'array<string>')"
-    masked = """from_json(replace(compact, '"{', '"_'), 'array<string>')"""
-    as_object = only_if("startswith(shape, '{')", f"from_json(element, '{OBJECT_TYPE}')")
-    objects = f"zip_with({elements}, {masked}, (element, shape) -> {as_object})"
-    parsed = f"transform(array({_whole_document(text, 'string')}), compact -> {objects})[0]"
-    return only_if(_starts_as(text, STARTS_AS_ARRAY), parsed)
 
+    def objects(compact: Column) -> Column:
+        elements = F.from_json(compact, "array<string>")
+        shapes = F.from_json(F.replace(compact, F.lit('"{'), F.lit('"_')), "array<string>")
+        return F.zip_with(
+            elements, shapes, lambda element, shape: F.when(shape.startswith("{"), F.from_json(element, OBJECT_TYPE))
+        )
 
-def reply_text(reply: str) -> str:
-    """The readable text of a model reply, stripped and never null.
-
-    A list of blocks gives its first block of type ``text``, or failing that the ``text`` of all blocks, one per line.
-    An object gives its ``text``. Anything else, broken or fenced JSON included, is taken as it is.
-    """
-    has_text = "map_contains_key(block, 'text')"
-    text = f"IF({has_text}, coalesce(block['text'], 'null'), '')"
-    first_text_block = f"get(transform(filter(blocks, block -> block['type'] = 'text'), block -> {text}), 0)"
-    all_texts = f"array_join(transform(filter(blocks, block -> {has_text}), block -> {text}), '\\n')"
-    chosen = (
-        f"coalesce({only_if(_starts_as(reply, STARTS_AS_ARRAY), first_text_block)}, "
-        f"{only_if(f'exists(blocks, block -> {has_text})', all_texts)})"
-    )
-    blocks = f"coalesce({json_objects(reply)}, {_objects_among_elements(reply)})"
-    structured = f"{_starts_as(reply, STARTS_AS_ARRAY)} OR {_starts_as(reply, STARTS_AS_OBJECT)}"
-    extracted = only_if(structured, f"transform(array({blocks}), blocks -> {chosen})[0]")
-    return strip(f"coalesce({extracted}, {reply}, '')")
+    return _using(_whole_array(array, "string"), objects)

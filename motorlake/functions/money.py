@@ -1,29 +1,30 @@
 """Totals and means of money that are right to the cent, whatever the order or number of the rows."""
 
-from motorlake.functions.sql import only_if
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Amounts below this size are added as decimals; a million million of them still fit the sum's type.
-EXACT_BELOW = "1e18"
+EXACT_BELOW = 1e18
 
 
-def _rounded_share(amount: str, divisor: str) -> str:
-    """Add ordinary amounts as decimals. Absurd ones are added as doubles, so that they neither fail nor vanish."""
-    ordinary = only_if(f"abs({amount}) < {EXACT_BELOW}", f"CAST({amount} AS decimal(28, 8))")
-    absurd = only_if(f"abs({amount}) >= {EXACT_BELOW}", amount)
-    inexact = f"try_divide(sum({absurd}) + coalesce(double(sum({ordinary})), 0), {divisor})"
-    return f"coalesce({inexact}, double(round(try_divide(sum({ordinary}), {divisor}), 2)))"
-
-
-def money_total(amount: str) -> str:
+def money_total(amount: Column) -> Column:
     """Aggregate: the sum to two decimals, halves away from zero; null without values."""
-    return _rounded_share(amount, "1")
+    return _rounded_share(amount, F.lit(1))
 
 
-def money_mean(amount: str) -> str:
+def money_mean(amount: Column) -> Column:
     """Aggregate: the mean to two decimals, halves away from zero; null without values."""
-    return _rounded_share(amount, f"count({amount})")
+    return _rounded_share(amount, F.count(amount))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: Column, whole: Column) -> Column:
     """The part as an unrounded percentage of the whole; null if the whole is 0."""
-    return f"try_divide(100 * double({part}), {whole})"
+    return F.try_divide(part.cast("double") * 100, whole)
+
+
+def _rounded_share(amount: Column, divisor: Column) -> Column:
+    """Add ordinary amounts as decimals. Absurd ones are added as doubles, so that they neither fail nor vanish."""
+    is_ordinary = F.abs(amount) < EXACT_BELOW
+    ordinary = F.sum(F.when(is_ordinary, amount.cast("decimal(28, 8)")))
+    with_absurd = F.sum(F.when(~is_ordinary, amount)) + F.zeroifnull(ordinary.cast("double"))
+    return F.coalesce(F.try_divide(with_absurd, divisor), F.round(F.try_divide(ordinary, divisor), 2).cast("double"))

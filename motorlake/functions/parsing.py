@@ -4,13 +4,14 @@ A plain cast is too forgiving for these feeds: it takes ``1e3``, ``NaN``, ``12d`
 therefore checks the shape of the text first.
 """
 
-from motorlake.functions.sql import literal, only_if
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Shapes of the text that each type accepts.
+# Shapes of the text that each type accepts. A double with more than 308 digits would become infinite.
 SHAPES = {
     "int": r"[+-]?[0-9]+",
     "bigint": r"[+-]?[0-9]+",
-    "double": r"[+-]?[0-9]+(?:\.[0-9]+)?",
+    "double": r"[+-]?0*[0-9]{1,308}(?:\.[0-9]+)?",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "boolean": r"(?i:true|false)",
 }
@@ -19,26 +20,25 @@ SHAPES = {
 DAY_FIRST_TIME = r"\d\d-\d\d-(?!0000)\d{4} (?:[01]\d|2[0-3]):[0-5]\d"
 
 
-def matches(text: str, pattern: str) -> str:
+def matches(text: Column, pattern: str) -> Column:
     """True if the whole text has the pattern. A trailing line feed does not slip through, as it would with ``$``."""
-    anchored = rf"\A(?:{pattern})\z"
-    return f"({text} RLIKE {literal(anchored)})"
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def parse_as(text: str, data_type: str, padded: bool = False) -> str:
+def parse_as(text: Column, data_type: str, padded: bool = False) -> Column:
     """Read text as a string or as one of the types in ``SHAPES``; ``padded`` allows outer spaces."""
     if data_type == "string":
         return text
     shape = f" *{SHAPES[data_type]} *" if padded else SHAPES[data_type]
-    return only_if(matches(text, shape), f"try_cast({text} AS {data_type})")
+    return F.when(matches(text, shape), text.try_cast(data_type))
 
 
-def first_number(text: str) -> str:
+def first_number(text: Column) -> Column:
     """The first run of ASCII digits as an int; null if there is none or it overflows."""
-    return f"try_cast(regexp_substr({text}, '[0-9]+') AS int)"
+    return F.regexp_substr(text, F.lit("[0-9]+")).try_cast("int")
 
 
-def day_of_day_first_time(text: str) -> str:
+def day_of_day_first_time(text: Column) -> Column:
     """The date of a ``dd-MM-yyyy HH:mm`` text. No timestamp is built, so the session's time zone plays no part."""
-    iso = f"concat_ws('-', substr({text}, 7, 4), substr({text}, 4, 2), substr({text}, 1, 2))"
-    return only_if(matches(text, DAY_FIRST_TIME), f"try_cast({iso} AS date)")
+    iso = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+    return F.when(matches(text, DAY_FIRST_TIME), iso.try_cast("date"))

@@ -1,58 +1,60 @@
 """White space, printing of values, and templates."""
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from string import Formatter
 
-from motorlake.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# Every character with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0"
-    "\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
-)
-WORD = r"\P{IsWhite_Space}+"
+# Any character with the Unicode White_Space property, which includes the no-break spaces, and any without it.
+SPACE = r"\p{IsWhite_Space}"
+NOT_SPACE = r"\P{IsWhite_Space}"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def strip(text: str) -> str:
-    """Text without its outer Unicode white space."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+def strip(text: Column) -> Column:
+    """Text without its outer white space."""
+    return F.regexp_extract(text, f"(?s){NOT_SPACE}(?:.*{NOT_SPACE})?", 0)
 
 
-def has_words(text: str) -> str:
+def has_words(text: Column) -> Column:
     """True if the text holds anything but white space."""
-    return f"({text} RLIKE {literal(WORD)})"
+    return text.rlike(NOT_SPACE)
 
 
-def words(text: str) -> str:
-    """The words of a text, as separated by Unicode white space."""
-    return f"regexp_extract_all({text}, {literal(WORD)}, 0)"
+def single_spaced(text: Column) -> Column:
+    """Text with each run of white space replaced by one space."""
+    return F.regexp_replace(text, f"{SPACE}+", " ")
 
 
-def without_byte_order_mark(text: str) -> str:
+def without_byte_order_mark(text: Column) -> Column:
     """Text without a leading byte-order mark."""
-    return f"IF(startswith({text}, {literal(BYTE_ORDER_MARK)}), substr({text}, 2), {text})"
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def two_decimals(amount: str) -> str:
+def two_decimals(amount: Column) -> Column:
     """An amount printed with two decimals, halves away from zero, with no exponent or separators."""
-    oversized = f"IF(isnull({amount}), NULL, format_string('%.2f', double({amount})))"
-    return f"coalesce(string(try_cast({amount} AS decimal(38, 2))), {oversized})"
+    oversized = F.when(amount.isNotNull(), F.format_string("%.2f", amount))
+    return F.coalesce(amount.try_cast("decimal(38, 2)").cast("string"), oversized)
 
 
-def shown(value: str, if_null: str) -> str:
-    """A value as text, with a stand-in word for null."""
-    return f"coalesce(string({value}), {literal(if_null)})"
+def fill_template(template: str, types: Mapping[str, str], if_null: str | None = None) -> Column:
+    """Replace each ``{name}`` by that column, whose type ``types`` gives. Doubles get two decimals.
 
-
-def fill_template(template: str, value_of: Callable[[str], str]) -> str:
-    """Replace each ``{name}`` by the expression ``value_of(name)``. A null value makes the whole text null.
-
-    The template is cut up before any row is seen, so braces inside the data are never taken for placeholders.
+    A null prints as the word after the colon in ``{name:word}``, or else as ``if_null``. With neither, it makes the
+    whole text null. The template is cut up before any row is seen, so braces in the data are never placeholders.
     """
     pieces = []
-    for text, name, _, _ in Formatter().parse(template):
-        pieces.append(literal(text))
+    for text, name, word, _ in Formatter().parse(template):
+        if text:
+            pieces.append(F.lit(text))
         if name is not None:
-            pieces.append(f"string({value_of(name)})")
-    return f"concat({', '.join(pieces)})"
+            value, word = _printed(name, types[name]), word or if_null
+            pieces.append(value if word is None else F.coalesce(value, F.lit(word)))
+    return F.concat(*pieces)
+
+
+def _printed(name: str, data_type: str) -> Column:
+    if data_type == "string":
+        return F.col(name)
+    return two_decimals(F.col(name)) if data_type == "double" else F.col(name).cast("string")

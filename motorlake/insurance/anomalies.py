@@ -3,13 +3,15 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import all_of, any_of, literal, named_struct, one_of, rows_of
-from motorlake.insurance.claims import CLAIM_AMOUNT, FRAUD_FLAGS, LARGE_INJURY, VERY_LARGE_INJURY
-from motorlake.operators.aggregate import summarize
+from motorlake.functions.conditions import any_of
+from motorlake.insurance.claims import FRAUD_FLAGS, LARGE_INJURY, VERY_LARGE_INJURY, claim_amount
+from motorlake.operators import scoring
 from motorlake.operators.quantiles import approximate_percentiles, exact_percentiles
-from motorlake.operators.scoring import ScoreRule, anomaly_score, priority_tier, rule_flags, triggered_rules
+from motorlake.operators.scoring import ScoreRule
 from motorlake.operators.selection import sample_rows, tier_quota
+from motorlake.session import small_table
 
 Thresholds = Mapping[str, float | None]
 
@@ -21,6 +23,19 @@ OUTLIER_AMOUNTS = ("injury_amount", "vehicle_damage_amount", "property_damage_am
 LIGHT_DAMAGE = ("Trivial Damage", "Minor Damage")
 USUAL_DELAY_DAYS = 10
 
+MISMATCH = f"incident_severity IN {LIGHT_DAMAGE} AND injury_amount > {VERY_LARGE_INJURY}"
+NOBODY_HURT = f"bodily_injuries = 0 AND injury_amount > {LARGE_INJURY}"
+OUTLIER = {amount: f"{amount} > {amount}_threshold" for amount in OUTLIER_AMOUNTS}
+
+SCORE_RULES = (
+    ScoreRule("injury_outlier", "High Injury Outlier", 25, OUTLIER["injury_amount"]),
+    ScoreRule("vehicle_outlier", "High Vehicle Damage", 20, OUTLIER["vehicle_damage_amount"]),
+    ScoreRule("property_outlier", "High Property Damage", 15, OUTLIER["property_damage_amount"]),
+    ScoreRule("severity_mismatch", "Severity Mismatch", 15, MISMATCH),
+    ScoreRule("zero_injury_conflict", "Zero Injury Conflict", 15, NOBODY_HURT),
+    ScoreRule("delay_conflict", "Delay Conflict", 15, f"delay_days > {USUAL_DELAY_DAYS}"),
+)
+
 # The lowest score of each priority, and how many claims of each get an investigation brief.
 PRIORITY_FLOORS = {"HIGH": 60, "MEDIUM": 30, "LOW": 0}
 BRIEF_QUOTAS = {"HIGH": 2, "MEDIUM": 2, "LOW": 1}
@@ -34,22 +49,7 @@ CASE_COLUMNS = (
     "priority",
     "triggered_rules",
 )
-CASE_ORDER = ("anomaly_score DESC", "claimid", "claim_amount", "triggered_rules", "incident_severity", "incident_type")
-
-
-def score_rules(thresholds: Thresholds) -> list[ScoreRule]:
-    """The six rules. Thresholds go in as constants, so scoring needs no join; a null threshold fires nothing."""
-    outlier = {amount: f"{amount} > {literal(thresholds[amount])}" for amount in OUTLIER_AMOUNTS}
-    mismatch = all_of(one_of("incident_severity", LIGHT_DAMAGE), f"injury_amount > {VERY_LARGE_INJURY}")
-    nobody_hurt = all_of("bodily_injuries = 0", f"injury_amount > {LARGE_INJURY}")
-    return [
-        ScoreRule("injury_outlier", "High Injury Outlier", 25, outlier["injury_amount"]),
-        ScoreRule("vehicle_outlier", "High Vehicle Damage", 20, outlier["vehicle_damage_amount"]),
-        ScoreRule("property_outlier", "High Property Damage", 15, outlier["property_damage_amount"]),
-        ScoreRule("severity_mismatch", "Severity Mismatch", 15, mismatch),
-        ScoreRule("zero_injury_conflict", "Zero Injury Conflict", 15, nobody_hurt),
-        ScoreRule("delay_conflict", "Delay Conflict", 15, f"delay_days > {USUAL_DELAY_DAYS}"),
-    ]
+CASE_TIE_BREAKERS = ("claimid", "claim_amount", "triggered_rules", "incident_severity", "incident_type")
 
 
 def outlier_thresholds(claims: DataFrame) -> Thresholds:
@@ -59,29 +59,21 @@ def outlier_thresholds(claims: DataFrame) -> Thresholds:
 
 def threshold_report(claims: DataFrame) -> DataFrame:
     """One row per amount: its number of values, its exact ``p95``, and the number of values above that."""
-    rows = [
-        named_struct(
-            amount_name=literal(name),
-            value_count=f"{found.value_count}L",
-            p95=f"double({literal(found.value)})",
-            above_count=f"{found.above_count}L",
-        )
-        for name, found in exact_percentiles(claims, OUTLIER_AMOUNTS, OUTLIER_SHARE).items()
-    ]
-    return claims.sparkSession.sql(f"SELECT {rows_of(rows)}")
+    percentiles = exact_percentiles(claims, OUTLIER_AMOUNTS, OUTLIER_SHARE)
+    rows = [(name, found.value_count, found.value, found.above_count) for name, found in percentiles.items()]
+    schema = "amount_name string, value_count bigint, p95 double, above_count bigint"
+    return small_table(claims.sparkSession, rows, schema)
 
 
 def estimated_threshold_report(claims: DataFrame) -> DataFrame:
     """One row per amount with an estimated ``p95``, whose rank is off by less than one in 10,000."""
-    estimates = approximate_percentiles(claims, OUTLIER_AMOUNTS, OUTLIER_SHARE)
-    return estimates.selectExpr("name AS amount_name", "value_count", "value AS p95")
+    return approximate_percentiles(claims, OUTLIER_AMOUNTS, OUTLIER_SHARE).toDF("amount_name", "value_count", "p95")
 
 
 def claim_features(claims: DataFrame) -> DataFrame:
     """Add ``claim_amount``, and ``delay_days`` from the incident to its logging."""
-    return claims.selectExpr(
-        "*", f"{CLAIM_AMOUNT} AS claim_amount", "datediff(claim_logged_on, incident_date) AS delay_days"
-    )
+    delay = F.datediff("claim_logged_on", "incident_date")
+    return claims.withColumns({"claim_amount": claim_amount(), "delay_days": delay})
 
 
 def score_claims(claims: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
@@ -89,24 +81,25 @@ def score_claims(claims: DataFrame, thresholds: Thresholds | None = None) -> Dat
 
     Without thresholds the claims are measured against themselves. With them, this also works on a stream.
     """
-    rules = score_rules(thresholds or outlier_thresholds(claims))
-    flagged = rule_flags(claim_features(claims), rules)
-    return priority_tier(triggered_rules(anomaly_score(flagged, rules), rules), PRIORITY_FLOORS)
+    measured = scoring.attach_thresholds(claim_features(claims), thresholds or outlier_thresholds(claims))
+    scored = scoring.anomaly_score(scoring.rule_flags(measured, SCORE_RULES), SCORE_RULES)
+    return scoring.priority_tier(scoring.triggered_rules(scored, SCORE_RULES), PRIORITY_FLOORS)
 
 
 def score_report(scored: DataFrame) -> DataFrame:
     """What an investigator sees of each scored claim."""
-    return scored.selectExpr("claimid", "policyid", "claim_amount", "delay_days", *CASE_COLUMNS[2:])
+    return scored.select("claimid", "policyid", "claim_amount", "delay_days", *CASE_COLUMNS[2:])
 
 
 def flagged_claims(scored: DataFrame) -> DataFrame:
     """The cases: claims that fired at least one rule."""
-    return scored.where("anomaly_score > 0").selectExpr(*CASE_COLUMNS)
+    return scored.where("anomaly_score > 0").select(*CASE_COLUMNS)
 
 
 def top_cases(scored: DataFrame, quotas: Mapping[str, int] = BRIEF_QUOTAS) -> DataFrame:
     """The most suspicious distinct cases of each priority."""
-    return tier_quota(flagged_claims(scored).distinct(), "priority", quotas, CASE_ORDER)
+    order = [F.desc("anomaly_score"), *CASE_TIE_BREAKERS]
+    return tier_quota(flagged_claims(scored).distinct(), "priority", quotas, order)
 
 
 def random_cases(scored: DataFrame, count: int, seed: int) -> DataFrame:
@@ -116,11 +109,9 @@ def random_cases(scored: DataFrame, count: int, seed: int) -> DataFrame:
 
 def rule_summary(scored: DataFrame) -> DataFrame:
     """Per combination of fired rules: how often it occurs, what it is worth, and how often a fraud flag agrees."""
-    return summarize(
-        scored,
-        ["triggered_rules", "anomaly_score", "priority"],
-        "count(*) AS row_count",
-        "count(DISTINCT claimid) AS claim_count",
-        "sum(claim_amount) AS total_amount",
-        f"count_if({any_of(*(f'{name} = 1' for name in FRAUD_FLAGS))}) AS fraud_flagged_count",
+    return scored.groupBy("triggered_rules", "anomaly_score", "priority").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("claimid").alias("claim_count"),
+        F.sum("claim_amount").alias("total_amount"),
+        F.count_if(any_of(f"{name} = 1" for name in FRAUD_FLAGS)).alias("fraud_flagged_count"),
     )

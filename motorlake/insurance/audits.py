@@ -6,17 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.functions.conditions import holds
 from motorlake.functions.dates import utc_date
-from motorlake.functions.parsing import parse_as
-from motorlake.functions.sql import any_of, holds, literal, missing, present
 from motorlake.insurance import cars, claims, customers, policies, sales
 from motorlake.insurance.dimensions import DIM_CARS, DIM_CUSTOMERS, DIM_POLICY
-from motorlake.insurance.feeds import is_null_text
 from motorlake.operators import quality
-from motorlake.operators.aggregate import blended_keys, summarize
+from motorlake.operators.aggregate import blended_keys
+from motorlake.operators.cleanse import merge_aliases
 from motorlake.operators.joins import orphan_keys, splittable_join
 from motorlake.operators.quality import RuleBook, union_all
-from motorlake.operators.selection import first_rows
+from motorlake.operators.selection import cap_rows
 from motorlake.session import stage
 
 Frames = Mapping[str, DataFrame]
@@ -45,23 +44,16 @@ def issue_logs(raw: Frames, run_date: date) -> dict[str, DataFrame]:
 
 
 def combined_issues(logs: Frames, caps: Mapping[str, int] | None = None) -> DataFrame:
-    """One log from those of all feeds. A capped table keeps its earliest issues, a capped stream the first to arrive."""
-
-    def capped(log: DataFrame, cap: int | None) -> DataFrame:
-        if cap is None:
-            return log
-        return log.limit(cap) if log.isStreaming else first_rows(log, cap, ISSUE_ORDER)
-
-    return union_all(capped(log, (caps or {}).get(feed)) for feed, log in logs.items())
+    """One log from those of all feeds, tables or streams. A feed with a cap keeps only its first issues."""
+    caps = caps or {}
+    return union_all(cap_rows(log, caps[feed], ISSUE_ORDER) if feed in caps else log for feed, log in logs.items())
 
 
 def daily_issue_counts(issues: DataFrame) -> DataFrame:
     """Issues per rule and UTC day of loading, from a table or a stream."""
-    return summarize(
-        issues.selectExpr("*", f"{utc_date('file_loaded_date')} AS load_date"),
-        ["load_date", "table_name", "column_name", "rule_name"],
-        "count(*) AS issue_count",
-        "max(file_loaded_date) AS last_loaded",
+    load_date = utc_date(F.col("file_loaded_date")).alias("load_date")
+    return issues.groupBy(load_date, "table_name", "column_name", "rule_name").agg(
+        F.count("*").alias("issue_count"), F.max("file_loaded_date").alias("last_loaded")
     )
 
 
@@ -73,44 +65,46 @@ def issue_rates(raw: Frames, run_date: date) -> DataFrame:
 def file_scorecard(raw: Frames, run_date: date) -> DataFrame:
     """Every delivered file with its quarantined rows and issues, beside the drop ratio of its whole feed."""
     files = union_all(
-        quality.file_scores(raw[feed], book).selectExpr(f"{literal(feed)} AS entity", "*")
+        quality.file_scores(raw[feed], book).select(F.lit(feed).alias("entity"), "*")
         for feed, book in rule_books(run_date).items()
     )
     files = stage(files, "file-scores")
-    one_row_per_feed = summarize(files, ["entity"], "sum(drop_count) / sum(row_count) AS entity_drop_ratio")
+    ratio = F.sum("drop_count") / F.sum("row_count")
+    one_row_per_feed = files.groupBy("entity").agg(ratio.alias("entity_drop_ratio"))
     return files.join(F.broadcast(one_row_per_feed), "entity")
 
 
 def reconciliation(raw: Frames, run_date: date) -> DataFrame:
     """Count each feed's raw rows by where they ended up. Rows with four false marks were lost without a trace."""
-    counts = []
+    marked = []
     for feed, book in rule_books(run_date).items():
         rows = quality.with_audit_marks(raw[feed], book)
         if feed == "customers":
             rows = customers.conform(rows, carry=AUDIT_MARKS)
         elif feed == "claims":
             rows = _dated_once(rows, raw["policies"])
-        marks = rows.selectExpr(f"{holds(quality.is_kept(book.expectations))} AS in_silver", *AUDIT_MARKS)
-        counts.append(marks.selectExpr(f"{literal(feed)} AS entity", "*"))
-    return summarize(union_all(counts), ["entity", "in_silver", *AUDIT_MARKS], "count(*) AS row_count")
+        in_silver = holds(quality.is_kept(book.expectations))
+        marked.append(rows.select(F.lit(feed).alias("entity"), in_silver.alias("in_silver"), *AUDIT_MARKS))
+    return union_all(marked).groupBy("entity", "in_silver", *AUDIT_MARKS).agg(F.count("*").alias("row_count"))
 
 
 def _dated_once(raw_claims: DataFrame, raw_policies: DataFrame) -> DataFrame:
     """Every claim once, dated from its policy's earliest bind date: if that gives no valid dates, none does."""
-    earliest = summarize(raw_policies, ["policy_number"], "min(policy_bind_date) AS policy_bind_date")
+    earliest = raw_policies.groupBy("policy_number").agg(F.min("policy_bind_date").alias("policy_bind_date"))
     pairs = splittable_join(claims.parse(raw_claims, AUDIT_MARKS), earliest, "policyid", "policy_number", "left")
     return claims.add_dates(pairs, AUDIT_MARKS)
 
 
 def orphan_policies(raw_policies: DataFrame, raw_cars: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """One row per policy row and link of it to a car or customer that was never delivered, valid or not."""
-    parents = {
-        "car_id": raw_cars,
-        "customer_id": raw_customers.selectExpr(f"{customers.SENT['customer_id']} AS customer_id"),
-    }
+    parents = {"car_id": raw_cars, "customer_id": merge_aliases(raw_customers, customers.HEADERS)}
     return union_all(
-        orphan_keys(raw_policies.where(present(link)), parent, link).selectExpr(
-            "policy_number", f"{literal(link)} AS column_name", f"{link} AS missing_id", "file_path", "load_timestamp"
+        orphan_keys(raw_policies.where(F.isnotnull(link)), parent, link).select(
+            "policy_number",
+            F.lit(link).alias("column_name"),
+            F.col(link).alias("missing_id"),
+            "file_path",
+            "load_timestamp",
         )
         for link, parent in parents.items()
     )
@@ -118,19 +112,19 @@ def orphan_policies(raw_policies: DataFrame, raw_cars: DataFrame, raw_customers:
 
 def orphan_claims(raw_claims: DataFrame, raw_policies: DataFrame) -> DataFrame:
     """The raw claims that match no policy row, with the reason: a missing, unreadable or unknown policy id."""
-    keyed = raw_claims.selectExpr(
-        "claimid", "policyid", f"{parse_as('policyid', 'bigint', padded=True)} AS number", "file_path", "load_timestamp"
-    )
-    absent = any_of(missing("policyid"), is_null_text("policyid"))
-    reason = f"CASE WHEN {absent} THEN 'missing' WHEN number IS NULL THEN 'unreadable' ELSE 'unknown' END"
-    return orphan_keys(keyed, raw_policies, "number", "policy_number").selectExpr(
-        "claimid", "policyid", f"{reason} AS reason", "file_path", "load_timestamp"
+    keyed = raw_claims.withColumn("policy_number", claims.policy_number())
+    reason = (
+        F.when(F.isnotnull("policy_number"), "unknown")
+        .when(F.col("policyid") != "NULL", "unreadable")
+        .otherwise("missing")
     )
+    orphans = orphan_keys(keyed, raw_policies, "policy_number")
+    return orphans.select("claimid", "policyid", reason.alias("reason"), "file_path", "load_timestamp")
 
 
 def duplicate_cars(raw_cars: DataFrame) -> DataFrame:
     """Every raw car row whose id is repeated. A ``version_count`` of 1 means that the car was merely sent again."""
-    return quality.duplicate_keys(raw_cars, DIM_CARS.key, DIM_CARS.columns[1:]).selectExpr(
+    return quality.duplicate_keys(raw_cars, DIM_CARS.key, DIM_CARS.columns[1:]).select(
         "car_id", "name", "km_driven", "file_path", "load_timestamp", "row_count", "version_count"
     )
 
@@ -138,8 +132,11 @@ def duplicate_cars(raw_cars: DataFrame) -> DataFrame:
 def blended_rows(silver: Frames) -> DataFrame:
     """The dimension rows that the merge pieced together from conflicting records, and that equal none of them."""
     return union_all(
-        blended_keys(dimension.project(silver[dimension.feed.name]), dimension.key).selectExpr(
-            f"{literal(dimension.name)} AS dimension", f"{dimension.key} AS key_value", "source_rows", "version_count"
+        blended_keys(dimension.project(silver[dimension.feed.name]), dimension.key).select(
+            F.lit(dimension.name).alias("dimension"),
+            F.col(dimension.key).alias("key_value"),
+            F.col("row_count").alias("source_rows"),
+            "version_count",
         )
         for dimension in (DIM_CUSTOMERS, DIM_CARS, DIM_POLICY)
     )

@@ -2,59 +2,52 @@
 
 from pyspark.sql import DataFrame
 
-from motorlake.functions.sql import any_of, missing, one_of, outside, present
-from motorlake.operators.quality import (
-    DROP,
-    WARN,
-    Expectation,
-    IssueRule,
-    RuleBook,
-    expect_drop,
-    record_label,
-    strict_record_label,
-)
+from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop
 
-# Valid fuels, and patterns for the units that each quantity may name, in any case.
+# Valid fuels, and the units that each quantity must name, in any case.
 FUELS = ("Petrol", "Diesel", "CNG", "LPG")
-UNITS = {"mileage": ("kmpl", "km%kg"), "engine": ("cc",), "max_power": ("bhp",)}
+HAS_UNIT = {
+    "mileage": "mileage ILIKE ANY ('%kmpl%', '%km%kg%')",
+    "engine": "engine ILIKE '%cc%'",
+    "max_power": "max_power ILIKE '%bhp%'",
+}
 
-HAS_UNIT = {name: any_of(*(f"lower({name}) LIKE '%{unit}%'" for unit in units)) for name, units in UNITS.items()}
-BAD_FUEL = outside("fuel", FUELS)
-BAD_ODOMETER = any_of(missing("km_driven"), "km_driven < 0")
-NAMED_CAR = record_label("CarID:{car_id}|Name:{name}")
+BAD_FUEL = f"fuel NOT IN {FUELS}"
+BAD_ODOMETER = "km_driven IS NULL OR km_driven < 0"
+NAMED_CAR = "CarID:{car_id:NULL}|Name:{name:NULL}"
 
 RULES = RuleBook(
     table_name="bronze.cars",
     expectations=(
-        Expectation("valid_car_id", DROP, present("car_id")),
-        Expectation("valid_car_name", DROP, present("name")),
+        Expectation("valid_car_id", DROP, "car_id IS NOT NULL"),
+        Expectation("valid_car_name", DROP, "name IS NOT NULL"),
         Expectation("valid_km", DROP, "km_driven > 0"),
-        Expectation("valid_fuel", DROP, one_of("fuel", FUELS)),
-        Expectation("valid_transmission", WARN, present("transmission")),
+        Expectation("valid_fuel", DROP, f"fuel IN {FUELS}"),
+        Expectation("valid_transmission", WARN, "transmission IS NOT NULL"),
         Expectation("valid_mileage_format", WARN, HAS_UNIT["mileage"]),
         Expectation("valid_engine_format", WARN, HAS_UNIT["engine"]),
         Expectation("valid_power_format", WARN, HAS_UNIT["max_power"]),
     ),
     quarantine={
-        DROP: any_of(missing("car_id", "name"), BAD_FUEL),
-        WARN: any_of(BAD_ODOMETER, missing("transmission"), *(f"NOT {named}" for named in HAS_UNIT.values())),
+        DROP: ("car_id IS NULL", "name IS NULL", BAD_FUEL),
+        WARN: (BAD_ODOMETER, "transmission IS NULL", *(f"NOT {has_unit}" for has_unit in HAS_UNIT.values())),
     },
     issues=(
         IssueRule(
             column="car_id",
             name="Missing primary key",
-            condition=missing("car_id"),
-            value="'NULL'",
-            record_id=strict_record_label("name={name}|km={km_driven}"),
+            condition="car_id IS NULL",
+            value="NULL",
+            record_id="name={name}|km={km_driven}",
             impact="Policies and listings have no way to point at this car, so they show no model or fuel.",
             fix="Look the car up in the branch's stock list and send it again with its id.",
         ),
         IssueRule(
             column="name",
             name="Missing car name",
-            condition=missing("name"),
-            value="'NULL'",
-            record_id=record_label("CarID:{car_id}|Model:{model}|Fuel:{fuel}"),
+            condition="name IS NULL",
+            value="NULL",
+            record_id="CarID:{car_id:NULL}|Model:{model:NULL}|Fuel:{fuel:NULL}",
             impact="A car without a name is kept out of the car list, and its sales count towards no model.",
             fix="Add the make, model and trim from the registration papers.",
         ),
@@ -62,7 +55,7 @@ RULES = RuleBook(
             column="km_driven",
             name="Missing or invalid kilometers driven",
             condition=BAD_ODOMETER,
-            value="km_driven",
+            value="{km_driven}",
             record_id=NAMED_CAR,
             impact="The car's wear is unknown, so neither its price nor its premium can be checked.",
             fix="Read the odometer again and send the figure as a positive whole number.",
@@ -71,7 +64,7 @@ RULES = RuleBook(
             column="fuel",
             name="Invalid fuel type",
             condition=BAD_FUEL,
-            value="fuel",
+            value="{fuel}",
             record_id=NAMED_CAR,
             impact="The car falls in no rating class and is missing from every breakdown by fuel or model.",
             fix="Export the fuel as exactly Petrol, Diesel, CNG or LPG, or have the new fuel added to the rules.",

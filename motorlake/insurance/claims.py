@@ -7,22 +7,15 @@ with its policy. ``parse`` is the part that needs no policy, and ``add_dates`` i
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from motorlake.functions.conditions import flag
 from motorlake.functions.parsing import parse_as
-from motorlake.functions.sql import all_of, any_of, flag, missing, one_of, outside, present
 from motorlake.insurance import policies
-from motorlake.insurance.feeds import is_null_text
-from motorlake.operators.cleanse import (
-    assign,
-    cast_columns,
-    chain_dates,
-    extract_offsets,
-    null_sentinels,
-    restrict_domain,
-)
+from motorlake.operators.cleanse import cast_columns, chain_dates, extract_offsets, null_sentinels, restrict_domain
 from motorlake.operators.joins import splittable_join
-from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop, strict_record_label
+from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop
 
 # Valid values of the categorical fields, and the mark for an answer that is not known.
 YES_OR_NO = ("YES", "NO")
@@ -60,15 +53,12 @@ DAY_COUNTS = {
 
 # Flags see typed numbers but raw text, so a police report of "?" counts as no report, while a missing one does not.
 FRAUD_FLAGS = {
-    "flag_high_amount_no_report": all_of(f"injury > {VERY_LARGE_INJURY}", "police_report_available != 'YES'"),
-    "flag_theft_no_authority": all_of("incident_type = 'Vehicle Theft'", "authorities_contacted = 'None'"),
-    "flag_damage_severity_mismatch": all_of("incident_severity = 'Minor Damage'", f"injury > {VERY_LARGE_INJURY}"),
-    "flag_no_witness_high_claim": all_of("witnesses = 0", f"injury > {LARGE_INJURY}"),
-}
-FLAGS = {
-    **FRAUD_FLAGS,
-    "flag_unprocessed_claim": any_of(missing("claim_processed_on"), is_null_text("claim_processed_on")),
+    "flag_high_amount_no_report": f"injury > {VERY_LARGE_INJURY} AND police_report_available != 'YES'",
+    "flag_theft_no_authority": "incident_type = 'Vehicle Theft' AND authorities_contacted = 'None'",
+    "flag_damage_severity_mismatch": f"incident_severity = 'Minor Damage' AND injury > {VERY_LARGE_INJURY}",
+    "flag_no_witness_high_claim": f"witnesses = 0 AND injury > {LARGE_INJURY}",
 }
+FLAGS = {**FRAUD_FLAGS, "flag_unprocessed_claim": "claim_processed_on IS NULL OR claim_processed_on = 'NULL'"}
 
 SILVER_COLUMNS = (
     "claimid",
@@ -92,23 +82,17 @@ SILVER_COLUMNS = (
     *FLAGS,
 )
 
-# SQL over silver claims. The claimed amount counts a missing part as 0, whereas the payout is then unknown.
-CLAIM_AMOUNT = "(" + " + ".join(f"coalesce({amount}, 0)" for amount in AMOUNTS.values()) + ")"
-PAYOUT = "(" + " + ".join(AMOUNTS.values()) + ")"
-REJECTED = "(claim_rejected = 'Y')"
-
-IN_DOMAIN = {column: one_of(column, domain) for column, domain in DOMAINS.items()}
+IN_DOMAIN = {column: f"{column} IN {domain}" for column, domain in DOMAINS.items()}
 BAD_DECISION = f"NOT {IN_DOMAIN['claim_rejected']}"
-INCIDENT_DAY = "substring_index(incident_date, ':', 1)"
-BOTH_IDS = strict_record_label("ClaimID is {claimid} and PolicyID is {policyid}")
+BOTH_IDS = "ClaimID is {claimid} and PolicyID is {policyid}"
 
 RULES = RuleBook(
     table_name="bronze.claims",
     expectations=(
-        Expectation("valid_claim_id", DROP, present("claimid")),
-        Expectation("valid_policy_id", DROP, present("policyid")),
-        Expectation("valid_incident_date", DROP, present("incident_date")),
-        Expectation("valid_claim_logged_date", DROP, present("claim_logged_on")),
+        Expectation("valid_claim_id", DROP, "claimid IS NOT NULL"),
+        Expectation("valid_policy_id", DROP, "policyid IS NOT NULL"),
+        Expectation("valid_incident_date", DROP, "incident_date IS NOT NULL"),
+        Expectation("valid_claim_logged_date", DROP, "claim_logged_on IS NOT NULL"),
         Expectation("valid_claim_rejected", DROP, IN_DOMAIN["claim_rejected"]),
         Expectation("valid_incident_type", WARN, IN_DOMAIN["incident_type"]),
         Expectation("valid_collision_type", WARN, IN_DOMAIN["collision_type"]),
@@ -120,24 +104,25 @@ RULES = RuleBook(
         Expectation("valid_bodily_injuries", WARN, "bodily_injuries > 0"),
         Expectation("valid_witnesses", WARN, "witnesses > 0"),
     ),
-    quarantine={DROP: any_of(is_null_text("claimid", "policyid", "incident_date", "claim_logged_on"), BAD_DECISION)},
+    quarantine={DROP: ("'NULL' IN (claimid, policyid, incident_date, claim_logged_on)", BAD_DECISION)},
+    terms={"incident_day": "substring_index(incident_date, ':', 1)"},
     issues=(
         IssueRule(
             column="ClaimID",
             name="Missing Claim ID",
-            condition=is_null_text("claimid"),
-            value="claimid",
+            condition="claimid = 'NULL'",
+            value="{claimid}",
             # The policy id stands in for the missing one, as the only handle that is left.
-            record_id=strict_record_label("ClaimID is {policyid} and incident logged in {day}", day=INCIDENT_DAY),
+            record_id="ClaimID is {policyid} and incident logged in {incident_day}",
             impact="The claim is in no count or payout total, and a second payment for it would go unnoticed.",
             fix="Look the claim up by policy and day, and send it again with its number.",
         ),
         IssueRule(
             column="PolicyID",
             name="Missing Policy ID",
-            condition=is_null_text("policyid"),
-            value="claimid",
-            record_id=strict_record_label("ClaimID is {claimid} and incident logged in {day}", day=INCIDENT_DAY),
+            condition="policyid = 'NULL'",
+            value="{claimid}",
+            record_id="ClaimID is {claimid} and incident logged in {incident_day}",
             impact="Nobody can check that the loss was covered, and it is set against no premium.",
             fix="Get the policy number from the claim form and send the claim again.",
         ),
@@ -145,7 +130,7 @@ RULES = RuleBook(
             column="Claim_Rejected",
             name="Invalid rejection flag",
             condition=BAD_DECISION,
-            value="claim_rejected",
+            value="{claim_rejected}",
             record_id=BOTH_IDS,
             impact="It is unclear whether the claim was accepted, so it is left out of the rejection rate.",
             fix="Export the decision as a capital Y or N.",
@@ -153,8 +138,8 @@ RULES = RuleBook(
         IssueRule(
             column="incident_date",
             name="Missing incident date",
-            condition=is_null_text("incident_date"),
-            value="incident_date",
+            condition="incident_date = 'NULL'",
+            value="{incident_date}",
             record_id=BOTH_IDS,
             impact="The claim cannot be placed in time, so it is neither reported nor scored for anomalies.",
             fix="Ask the claimant for the day of the incident and send the claim again.",
@@ -162,8 +147,8 @@ RULES = RuleBook(
         IssueRule(
             column="Claim_Logged_On",
             name="Missing claim logged date",
-            condition=is_null_text("claim_logged_on"),
-            value="claim_logged_on",
+            condition="claim_logged_on = 'NULL'",
+            value="{claim_logged_on}",
             record_id=BOTH_IDS,
             impact="Late reporting cannot be spotted, and the claim is missing from the backlog.",
             fix="Take the day from the branch's claim register and send the claim again.",
@@ -176,24 +161,45 @@ RULES_WITH_WARNINGS = replace(
     RULES,
     quarantine={
         **RULES.quarantine,
-        WARN: any_of(
-            *(outside(name, DOMAINS[name]) for name in ("incident_type", "incident_severity", "authorities_contacted")),
+        WARN: (
+            *(f"NOT {IN_DOMAIN[name]}" for name in ("incident_type", "incident_severity", "authorities_contacted")),
             *(
-                outside(name, (*DOMAINS[name], UNKNOWN))
+                f"{name} NOT IN {(*DOMAINS[name], UNKNOWN)}"
                 for name in ("collision_type", "police_report_available", "property_damage")
             ),
-            is_null_text("number_of_vehicles_involved", "bodily_injuries", "witnesses"),
-            f"{parse_as('number_of_vehicles_involved', 'int', padded=True)} <= 0",
-            *(f"{parse_as(count, 'int', padded=True)} < 0" for count in ("bodily_injuries", "witnesses")),
+            "'NULL' IN (number_of_vehicles_involved, bodily_injuries, witnesses)",
+            "try_cast(number_of_vehicles_involved AS int) <= 0",
+            "try_cast(bodily_injuries AS int) < 0",
+            "try_cast(witnesses AS int) < 0",
         ),
     },
 )
 
 
+def policy_number() -> Column:
+    """The policy that a raw claim names, or null if its text is no number."""
+    return parse_as(F.col("policyid"), NUMBER_TYPES["policyid"], padded=True)
+
+
+def claim_amount() -> Column:
+    """The three amounts of a silver claim added up, a missing one counting as 0."""
+    return sum(map(F.zeroifnull, AMOUNTS.values()))
+
+
+def payout() -> Column:
+    """The three amounts of a silver claim added up; unknown if one is missing."""
+    return sum(map(F.col, AMOUNTS.values()))
+
+
+def is_rejected() -> Column:
+    """Whether a silver claim was rejected."""
+    return F.col("claim_rejected") == "Y"
+
+
 def fraud_flags(raw: DataFrame) -> DataFrame:
     """The ids, as sent, and the five flags of every raw claim, including those that never reach silver."""
     typed = cast_columns(raw, {name: NUMBER_TYPES[name] for name in ("injury", "witnesses")})
-    return _with_flags(typed).selectExpr("claimid", "policyid", "file_path", *FLAGS)
+    return _with_flags(typed).select("claimid", "policyid", "file_path", *FLAGS)
 
 
 def parse(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -202,16 +208,22 @@ def parse(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     claims = extract_offsets(claims, {count: field for field, count in DAY_COUNTS.items()})
     claims = null_sentinels(claims, {"collision_type": UNKNOWN})
     claims = restrict_domain(claims, dict.fromkeys(("police_report_available", "property_damage"), YES_OR_NO))
-    # The published processing time counts the days to logging against the claim twice, and so can be negative.
-    # The plain number of days from logging to processing is claim_processed_in_days.
-    processing = "try_cast(claim_processed_in_days - 2L * claim_logged_in_days AS int)"
-    claims = assign(claims, {"days_to_process_claim": processing, **{new: old for old, new in AMOUNTS.items()}})
-    return claims.selectExpr(*(name for name in SILVER_COLUMNS if name not in DAY_COUNTS), *carry)
+    amounts = {amount: F.col(field) for field, amount in AMOUNTS.items()}
+    claims = claims.withColumns({"days_to_process_claim": processing_days(), **amounts})
+    return claims.select(*(name for name in SILVER_COLUMNS if name not in DAY_COUNTS), *carry)
+
+
+def processing_days() -> Column:
+    """The published processing time, which counts the days to logging against the claim twice and can be negative.
+
+    The plain number of days from logging to processing is ``claim_processed_in_days``.
+    """
+    return (F.col("claim_processed_in_days") - F.col("claim_logged_in_days").cast("bigint") * 2).try_cast("int")
 
 
 def add_dates(pairs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bring parsed claims, each with a ``policy_bind_date``, into the silver layout."""
-    return chain_dates(pairs, "policy_bind_date", DAY_COUNTS).selectExpr(*SILVER_COLUMNS, *carry)
+    return chain_dates(pairs, "policy_bind_date", DAY_COUNTS).select(*SILVER_COLUMNS, *carry)
 
 
 def conform(raw: DataFrame, raw_policies: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -226,4 +238,4 @@ def clean(raw: DataFrame, raw_policies: DataFrame, carry: tuple[str, ...] = ())
 
 
 def _with_flags(typed: DataFrame) -> DataFrame:
-    return assign(typed, {name: flag(condition) for name, condition in FLAGS.items()})
+    return typed.withColumns({name: flag(F.expr(condition)) for name, condition in FLAGS.items()})

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from motorlake.functions.sql import any_of, missing, one_of, outside, present
-from motorlake.functions.text import two_decimals
 from motorlake.insurance.feeds import REGIONS
-from motorlake.operators.cleanse import first_present, merge_aliases, repair_swapped, standardize_codes
-from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop, record_label
+from motorlake.operators.cleanse import merge_aliases, repair_swapped, standardize_codes
+from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop
 
 # The headers under which exports send one field, in order of precedence.
 HEADERS = {
@@ -24,44 +22,62 @@ NO_OR_YES = (0, 1)
 REGION_CODES = (*REGIONS, *(region[0] for region in REGIONS))
 REGION_SPELLINGS = {spelling: region for region in (*REGIONS, "North") for spelling in (region, region[0])}
 
+SILVER_COLUMNS = (
+    "customer_id",
+    "region",
+    "state",
+    "city",
+    "education",
+    "marital_status",
+    "job",
+    "default_flag",
+    "balance",
+    "hh_insurance",
+    "car_loan",
+)
+
 # Each field of a raw row as it was sent, under whichever header.
-SENT = {field: first_present(headers) for field, headers in HEADERS.items()}
+SENT = {field: f"coalesce({', '.join(headers)})" for field, headers in HEADERS.items()}
 
-NO_ID = missing(SENT["customer_id"])
-BAD_REGION = outside(SENT["region"], REGION_CODES)
+NO_ID = f"{SENT['customer_id']} IS NULL"
+BAD_REGION = f"{SENT['region']} NOT IN {REGION_CODES}"
 
 RULES = RuleBook(
     table_name="bronze.customers",
     expectations=(
-        Expectation("valid_customer_id", DROP, present("customer_id")),
-        Expectation("valid_region", DROP, one_of("region", REGIONS)),
-        Expectation("valid_state", DROP, present("state")),
+        Expectation("valid_customer_id", DROP, "customer_id IS NOT NULL"),
+        Expectation("valid_region", DROP, f"region IN {REGIONS}"),
+        Expectation("valid_state", DROP, "state IS NOT NULL"),
         Expectation("valid_balance", DROP, "balance >= 0"),
-        Expectation("valid_city", WARN, present("city")),
-        Expectation("valid_education", WARN, one_of("education", EDUCATION_LEVELS)),
-        Expectation("valid_marital", WARN, one_of("marital_status", MARITAL_STATUSES)),
-        Expectation("valid_default_flag", WARN, one_of("default_flag", NO_OR_YES)),
-        Expectation("valid_hhinsurance_flag", WARN, one_of("hh_insurance", NO_OR_YES)),
-        Expectation("valid_carloan_flag", WARN, one_of("car_loan", NO_OR_YES)),
+        Expectation("valid_city", WARN, "city IS NOT NULL"),
+        Expectation("valid_education", WARN, f"education IN {EDUCATION_LEVELS}"),
+        Expectation("valid_marital", WARN, f"marital_status IN {MARITAL_STATUSES}"),
+        Expectation("valid_default_flag", WARN, f"default_flag IN {NO_OR_YES}"),
+        Expectation("valid_hhinsurance_flag", WARN, f"hh_insurance IN {NO_OR_YES}"),
+        Expectation("valid_carloan_flag", WARN, f"car_loan IN {NO_OR_YES}"),
     ),
     quarantine={
-        DROP: any_of(NO_ID, BAD_REGION, missing("state", "balance"), "balance < 0"),
-        WARN: any_of(
-            missing(SENT["city"]),
-            outside(SENT["education"], EDUCATION_LEVELS),
-            outside(SENT["marital_status"], MARITAL_STATUSES),
-            *(outside(answer, NO_OR_YES) for answer in ("default_flag", "hhinsurance", "carloan")),
+        DROP: (NO_ID, BAD_REGION, "state IS NULL", "balance IS NULL", "balance < 0"),
+        WARN: (
+            f"{SENT['city']} IS NULL",
+            f"{SENT['education']} NOT IN {EDUCATION_LEVELS}",
+            f"{SENT['marital_status']} NOT IN {MARITAL_STATUSES}",
+            *(f"{answer} NOT IN {NO_OR_YES}" for answer in ("default_flag", "hhinsurance", "carloan")),
         ),
     },
+    terms={
+        "sent_id": SENT["customer_id"],
+        "sent_region": SENT["region"],
+        "sent_city": SENT["city"],
+        "file": "substring_index(file_path, 'landing/', -1)",
+    },
     issues=(
         IssueRule(
             column="customer_id",
             name="Missing customer identifier",
             condition=NO_ID,
-            value="NULL",
-            record_id=record_label(
-                "State:{state}|City:{city}|File:{file}", file="substring_index(file_path, 'landing/', -1)", **SENT
-            ),
+            value="{sent_id}",
+            record_id="State:{state:NULL}|City:{sent_city:NULL}|File:{file:NULL}",
             impact="No policy or claim can be traced to this person, so they are absent from every customer report.",
             fix="Ask the branch to send the record again with its customer number.",
         ),
@@ -69,17 +85,17 @@ RULES = RuleBook(
             column="region",
             name="Invalid region code",
             condition=BAD_REGION,
-            value=SENT["region"],
-            record_id=record_label("CustomerID:{customer_id}", **SENT),
+            value="{sent_region}",
+            record_id="CustomerID:{sent_id:NULL}",
             impact="Unless the spelling can be repaired, the customer is left out of the regional figures.",
             fix="Export the region as Central, East, South or West, or as its initial.",
         ),
         IssueRule(
             column="state",
             name="Missing state information",
-            condition=missing("state"),
-            value="NULL",
-            record_id=record_label("CustomerID:{customer_id}|Region:{region}", **SENT),
+            condition="state IS NULL",
+            value="{state}",
+            record_id="CustomerID:{sent_id:NULL}|Region:{sent_region:NULL}",
             impact="Nobody can tell which state's rates and rules apply, so the customer is not counted.",
             fix="Fill in the state from the customer's address and send the record again.",
         ),
@@ -87,8 +103,8 @@ RULES = RuleBook(
             column="balance",
             name="Balance out of valid range",
             condition="balance < 0",
-            value=two_decimals("balance"),
-            record_id=record_label("CustomerID:{customer_id}", **SENT),
+            value="{balance}",
+            record_id="CustomerID:{sent_id:NULL}",
             impact="An overdrawn account is left out, which lifts the average balance and hides money that is owed.",
             fix="Check the balance against the ledger; pass it to collections if it is real.",
         ),
@@ -99,22 +115,9 @@ RULES = RuleBook(
 def conform(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bring raw customers into the silver layout: headers merged, regions spelled out, swapped fields put back."""
     merged = standardize_codes(merge_aliases(raw, HEADERS), "region", REGION_SPELLINGS)
-    return repair_swapped(merged, "education", "marital_status", MARITAL_STATUSES).selectExpr(
-        "customer_id",
-        "region",
-        "state",
-        "city",
-        "education",
-        "marital_status",
-        "job",
-        "default_flag",
-        "balance",
-        "hhinsurance AS hh_insurance",
-        "carloan AS car_loan",
-        "file_path",
-        "load_timestamp",
-        *carry,
-    )
+    repaired = repair_swapped(merged, "education", "marital_status", MARITAL_STATUSES)
+    renamed = repaired.withColumns({"hh_insurance": repaired["hhinsurance"], "car_loan": repaired["carloan"]})
+    return renamed.select(*SILVER_COLUMNS, "file_path", "load_timestamp", *carry)
 
 
 def clean(raw: DataFrame) -> DataFrame:

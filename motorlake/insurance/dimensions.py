@@ -4,8 +4,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.insurance import claims
+from motorlake.insurance import claims, customers
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES
 from motorlake.operators.aggregate import keyed_max
 from motorlake.sources.landing import Feed
@@ -16,7 +17,7 @@ class Dimension:
     """A table keyed by its first column, merged column by column from the silver rows of a feed.
 
     Each column takes the greatest non-null value among the key's rows. The latest row does not win, and the result may
-    be a row that was never delivered.
+    be a row that was never delivered. ``faster_maxima`` gives a cheaper SQL aggregate with the same result.
     """
 
     name: str
@@ -31,37 +32,22 @@ class Dimension:
 
     def project(self, silver: DataFrame) -> DataFrame:
         """Silver rows cut down to this table's columns."""
-        return silver.selectExpr(*self.columns)
+        return silver.select(*self.columns)
 
     def merge(self, silver: DataFrame) -> DataFrame:
         """One row per key, from silver rows or from rows that were merged before."""
-        return keyed_max(self.project(silver), self.key, self.faster_maxima)
+        faster = {name: F.expr(maximum) for name, maximum in self.faster_maxima.items()}
+        return keyed_max(self.project(silver), self.key, faster)
 
 
-DIM_CUSTOMERS = Dimension(
-    "dim_customers",
-    CUSTOMERS,
-    (
-        "customer_id",
-        "region",
-        "state",
-        "city",
-        "education",
-        "marital_status",
-        "job",
-        "default_flag",
-        "balance",
-        "hh_insurance",
-        "car_loan",
-    ),
-)
+DIM_CUSTOMERS = Dimension("dim_customers", CUSTOMERS, customers.SILVER_COLUMNS)
 DIM_CARS = Dimension("dim_cars", CARS, tuple(CARS.columns))
 DIM_POLICY = Dimension("dim_policy", POLICIES, tuple(POLICIES.columns))
 
 # A maximum of text makes Spark aggregate by sorting. The decision is always Y or N, so it can be merged as a boolean,
 # and the many reports that need no other text column get a hash aggregate.
 FACT_CLAIMS = Dimension(
-    "fact_claims", CLAIMS, claims.SILVER_COLUMNS, {"claim_rejected": f"IF(max({claims.REJECTED}), 'Y', 'N')"}
+    "fact_claims", CLAIMS, claims.SILVER_COLUMNS, {"claim_rejected": "IF(max(claim_rejected = 'Y'), 'Y', 'N')"}
 )
 
 KEYED_TABLES = (DIM_CUSTOMERS, DIM_CARS, DIM_POLICY, FACT_CLAIMS)

@@ -1,10 +1,10 @@
-"""The five feeds that branches deliver, with their columns and types."""
+"""The five feeds that branches deliver, with their columns and types.
 
-from motorlake.functions.sql import any_of, literal
-from motorlake.sources.landing import Feed
+Exports write the word NULL where they have no value. It is ordinary text, and rules treat it differently from a real
+null: in their SQL it is ``'NULL'``, in quotes.
+"""
 
-# What exports write where they have no value. It is ordinary text, and rules treat it differently from a real null.
-NULL_TEXT = "NULL"
+from motorlake.sources.landing import Feed
 
 # The regions in which the insurer trades.
 REGIONS = ("Central", "East", "South", "West")
@@ -119,8 +119,3 @@ CLAIMS = Feed(
 )
 
 FEEDS = (CUSTOMERS, CARS, POLICIES, SALES, CLAIMS)
-
-
-def is_null_text(*columns: str) -> str:
-    """SQL condition: one of the columns holds exactly the text that exports write for no value."""
-    return any_of(*(f"{column} = {literal(NULL_TEXT)}" for column in columns))

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from motorlake.functions.columns import rows_of
 from motorlake.functions.money import money_mean, money_total, percent
-from motorlake.functions.sql import literal, named_struct, rows_of
-from motorlake.insurance.claims import PAYOUT, REJECTED
+from motorlake.insurance.claims import is_rejected, payout
 from motorlake.operators.quality import union_all
 
 
@@ -71,11 +72,12 @@ CUSTOMER_KPIS = (
 
 def policy_figures(dim_policy: DataFrame) -> DataFrame:
     """One row with the size, mean premium and total premium of the portfolio."""
-    return dim_policy.selectExpr(
-        "count(*) AS total_policies",
-        f"{money_mean('policy_annual_premium')} AS avg_premium",
-        f"{money_total('policy_annual_premium')} AS total_premium_revenue",
-        "count(*) AS policy_count",
+    policies, premium = F.count("*"), F.col("policy_annual_premium")
+    return dim_policy.agg(
+        policies.alias("total_policies"),
+        money_mean(premium).alias("avg_premium"),
+        money_total(premium).alias("total_premium_revenue"),
+        policies.alias("policy_count"),
     )
 
 
@@ -84,25 +86,27 @@ def claim_figures(fact_claims: DataFrame, processing_days: str = "days_to_proces
 
     Pass ``claim_processed_in_days`` to measure plainly from logging to processing.
     """
-    return fact_claims.selectExpr(
-        "count(*) AS total_claims",
-        f"count_if({REJECTED}) AS rejected_claims",
-        f"round({percent(f'count_if({REJECTED})', 'count(*)')}, 2) AS rejection_rate_pct",
-        f"count({processing_days}) AS claims_processed",
-        f"round(avg({processing_days}), 2) AS avg_processing_days",
-        f"{money_total(PAYOUT)} AS total_payout",
-        "count(*) AS claim_count",
+    claims, rejected = F.count("*"), F.count_if(is_rejected())
+    return fact_claims.agg(
+        claims.alias("total_claims"),
+        rejected.alias("rejected_claims"),
+        F.round(percent(rejected, claims), 2).alias("rejection_rate_pct"),
+        F.count(processing_days).alias("claims_processed"),
+        F.round(F.avg(processing_days), 2).alias("avg_processing_days"),
+        money_total(payout()).alias("total_payout"),
+        claims.alias("claim_count"),
     )
 
 
 def customer_figures(dim_customers: DataFrame) -> DataFrame:
     """One row with the number of customers, their mean balance and their defaults. Flags are summed as they stand."""
-    return dim_customers.selectExpr(
-        "count(*) AS total_customers",
-        f"{money_mean('balance')} AS avg_balance",
-        "count(*) AS customer_count",
-        "sum(default_flag) AS customers_in_default",
-        f"round({percent('sum(default_flag)', 'count(*)')}, 2) AS default_rate_pct",
+    customers, defaults = F.count("*"), F.sum("default_flag")
+    return dim_customers.agg(
+        customers.alias("total_customers"),
+        money_mean(F.col("balance")).alias("avg_balance"),
+        customers.alias("customer_count"),
+        defaults.alias("customers_in_default"),
+        F.round(percent(defaults, customers), 2).alias("default_rate_pct"),
     )
 
 
@@ -113,16 +117,14 @@ def kpi_table(dim_policy: DataFrame, fact_claims: DataFrame, dim_customers: Data
         ("Claims Performance", claim_figures(fact_claims), CLAIM_KPIS),
         ("Customer Profile", customer_figures(dim_customers), CUSTOMER_KPIS),
     )
-    return union_all(figures.selectExpr(rows_of(_row(name, kpi) for kpi in kpis)) for name, figures, kpis in domains)
-
-
-def _row(domain: str, kpi: Kpi) -> str:
-    payload = named_struct(**{name: name for name in kpi.payload}, description=literal(kpi.description))
-    return named_struct(
-        domain_name=literal(domain),
-        summary_title=literal(kpi.title),
-        kpi_result=f"double({kpi.payload[0]})",
-        kpi_data_json=f"to_json({payload}, map('ignoreNullFields', 'false'))",
-        description=literal(kpi.description),
-        angle=literal(kpi.angle),
+    columns = ("summary_title", "kpi_result", "kpi_data_json", "description", "angle")
+    return union_all(
+        figures.select(F.lit(domain).alias("domain_name"), rows_of(map(_row, kpis), *columns))
+        for domain, figures, kpis in domains
     )
+
+
+def _row(kpi: Kpi) -> tuple[Column, ...]:
+    description = F.lit(kpi.description)
+    payload = F.to_json(F.struct(*kpi.payload, description.alias("description")), {"ignoreNullFields": "false"})
+    return F.lit(kpi.title), F.col(kpi.payload[0]).cast("double"), payload, description, F.lit(kpi.angle)

@@ -6,14 +6,14 @@ aggregated per key before they meet a dimension, or joined such that a hot key c
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlake.functions.columns import rows_of
+from motorlake.functions.conditions import flag
 from motorlake.functions.dates import date_of_key
 from motorlake.functions.money import percent
-from motorlake.functions.sql import flag, literal, named_struct, only_if, rows_of
-from motorlake.insurance.claims import CLAIM_AMOUNT, PAYOUT, REJECTED
-from motorlake.operators.aggregate import summarize
+from motorlake.insurance.claims import claim_amount, is_rejected, payout
 from motorlake.operators.components import connected_components
 from motorlake.operators.history import event_history
 from motorlake.operators.joins import splittable_join
@@ -23,42 +23,46 @@ RECENT_DAYS = 30
 
 def claims_star(claims: DataFrame, policies: DataFrame, customers: DataFrame, cars: DataFrame) -> DataFrame:
     """Every claim with its policy, customer and car. Policies are widened first, so claims are shuffled only once."""
-    cover = policies.selectExpr("policy_number", "policy_csl", "policy_annual_premium", "customer_id", "car_id")
-    cover = splittable_join(cover, customers.selectExpr("customer_id", "region", "job"), "customer_id", how="left")
-    cover = splittable_join(cover, cars.selectExpr("car_id", "model", "fuel"), "car_id", how="left")
-    facts = claims.selectExpr(
-        "claimid", "policyid", "incident_date", "incident_severity", "claim_rejected", f"{CLAIM_AMOUNT} AS claim_amount"
-    )
+    cover = policies.select("policy_number", "policy_csl", "policy_annual_premium", "customer_id", "car_id")
+    cover = splittable_join(cover, customers.select("customer_id", "region", "job"), "customer_id", how="left")
+    cover = splittable_join(cover, cars.select("car_id", "model", "fuel"), "car_id", how="left")
+    amount = claim_amount().alias("claim_amount")
+    facts = claims.select("claimid", "policyid", "incident_date", "incident_severity", "claim_rejected", amount)
     return splittable_join(facts, cover, "policyid", "policy_number", "left")
 
 
 def claims_by_region(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
     """The claims KPIs per customer region and month of logging; the region is Unknown where a link is missing."""
-    holders = policies.selectExpr("policy_number", "customer_id")
-    regions = splittable_join(holders, customers.selectExpr("customer_id", "region"), "customer_id")
-    located = splittable_join(claims, regions, "policyid", "policy_number", "left").fillna("Unknown", ["region"])
-    return summarize(
-        located.selectExpr("*", "trunc(claim_logged_on, 'month') AS logged_month"),
-        ["region", "logged_month"],
-        "count(*) AS total_claims",
-        f"count_if({REJECTED}) AS rejected_claims",
-        f"{percent(f'count_if({REJECTED})', 'count(*)')} AS rejection_rate_pct",
-        "avg(claim_processed_in_days) AS avg_days_to_decision",
-        f"sum({PAYOUT}) AS total_payout",
+    regions = splittable_join(policies, customers, "customer_id").select("policy_number", "region")
+    rejected = F.count_if(is_rejected())
+    return (
+        splittable_join(claims, regions, "policyid", "policy_number", "left")
+        .fillna("Unknown", ["region"])
+        .groupBy("region", F.trunc("claim_logged_on", "month").alias("logged_month"))
+        .agg(
+            F.count("*").alias("total_claims"),
+            rejected.alias("rejected_claims"),
+            percent(rejected, F.count("*")).alias("rejection_rate_pct"),
+            F.avg("claim_processed_in_days").alias("avg_days_to_decision"),
+            F.sum(payout()).alias("total_payout"),
+        )
     )
 
 
 def loss_ratios(claims: DataFrame, policies: DataFrame) -> DataFrame:
     """Accepted claim amounts against premiums, per state and combined single limit."""
-    losses = summarize(claims.where(f"NOT {REJECTED}"), ["policyid"], "count(*) AS n", f"sum({CLAIM_AMOUNT}) AS amount")
-    return summarize(
-        _with_claim_totals(policies, losses),
-        ["policy_state", "policy_csl"],
-        "count(*) AS policy_count",
-        "sum(policy_annual_premium) AS total_premium",
-        "coalesce(sum(n), 0) AS accepted_claims",
-        "coalesce(sum(amount), 0) AS accepted_amount",
-    ).selectExpr("*", f"{only_if('total_premium > 0', 'accepted_amount / total_premium')} AS loss_ratio")
+    premium = F.col("total_premium")
+    return (
+        _with_claim_totals(policies, claims.where(~is_rejected()))
+        .groupBy("policy_state", "policy_csl")
+        .agg(
+            F.count("*").alias("policy_count"),
+            F.sum("policy_annual_premium").alias("total_premium"),
+            _total("claims").alias("accepted_claims"),
+            _total("amount").alias("accepted_amount"),
+        )
+        .withColumn("loss_ratio", F.when(premium > 0, F.col("accepted_amount") / premium))
+    )
 
 
 def daily_backlog(claims: DataFrame) -> DataFrame:
@@ -66,64 +70,56 @@ def daily_backlog(claims: DataFrame) -> DataFrame:
 
     The open count is a running sum over daily totals, so a state's window holds one row per day and not per claim.
     """
-    waited = flag("coalesce(claim_processed_on > claim_logged_on, true)")
-    events = rows_of(
-        [
-            named_struct(activity_date="claim_logged_on", is_logging="true", change=waited),
-            named_struct(activity_date="claim_processed_on", is_logging="false", change=f"-{waited}"),
-        ]
-    )
-    days = summarize(
-        claims.selectExpr("incident_state", events).where("activity_date IS NOT NULL"),
-        ["incident_state", "activity_date"],
-        "count_if(is_logging) AS logged_count",
-        "count_if(NOT is_logging) AS processed_count",
-        "sum(change) AS change",
+    logged, processed = F.col("claim_logged_on"), F.col("claim_processed_on")
+    waited = flag(processed.isNull() | (processed > logged))
+    events = [(logged, F.lit(True), waited), (processed, F.lit(False), -waited)]
+    return (
+        claims.select("incident_state", rows_of(events, "activity_date", "is_logging", "change"))
+        .where("activity_date IS NOT NULL")
+        .groupBy("incident_state", "activity_date")
+        .agg(
+            F.count_if("is_logging").alias("logged_count"),
+            F.count_if(~F.col("is_logging")).alias("processed_count"),
+            F.sum("change").alias("change"),
+        )
+        .withColumn("open_count", F.sum("change").over(Window.partitionBy("incident_state").orderBy("activity_date")))
+        .drop("change")
     )
-    running = "sum(change) OVER (PARTITION BY incident_state ORDER BY activity_date)"
-    return days.selectExpr("* EXCEPT (change)", f"{running} AS open_count")
 
 
 def repeat_claims(claims: DataFrame) -> DataFrame:
     """Each claim's number on its policy, the gap since the one before, and the claims of the 30 days before it."""
-    events = claims.selectExpr(
-        "claimid AS event_id", "policyid AS owner", "incident_date AS day", f"{CLAIM_AMOUNT} AS amount"
-    )
-    return event_history(events, RECENT_DAYS).selectExpr(
-        "event_id AS claimid",
-        "owner AS policyid",
-        "day AS incident_date",
-        "event_no AS claim_no",
-        "days_since_previous",
-        f"prior_events AS prior_claims_{RECENT_DAYS}d",
-        f"prior_amount AS prior_amount_{RECENT_DAYS}d",
+    events = claims.select("claimid", "policyid", "incident_date", claim_amount())
+    history = event_history(events.toDF("event_id", "owner", "day", "amount"), RECENT_DAYS)
+    return history.drop("amount").withColumnsRenamed(
+        {
+            "event_id": "claimid",
+            "owner": "policyid",
+            "day": "incident_date",
+            "event_no": "claim_no",
+            "prior_events": f"prior_claims_{RECENT_DAYS}d",
+            "prior_amount": f"prior_amount_{RECENT_DAYS}d",
+        }
     )
 
 
 def customer_overview(claims: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per customer with their policies, cars, premiums and claims."""
-    per_policy = summarize(
-        claims,
-        ["policyid"],
-        "count(*) AS n",
-        f"count_if({REJECTED}) AS rejected",
-        f"sum({CLAIM_AMOUNT}) AS amount",
-        "max(incident_date) AS latest",
-    )
-    per_customer = summarize(
-        _with_claim_totals(policies, per_policy),
-        ["customer_id"],
-        "count(*) AS policy_count",
-        "count(DISTINCT car_id) AS car_count",
-        "sum(policy_annual_premium) AS total_premium",
-        "sum(n) AS claim_count",
-        "sum(rejected) AS rejected_count",
-        "sum(amount) AS claimed_amount",
-        "max(latest) AS last_incident_date",
+    totals = {
+        "policy_count": F.count("*"),
+        "car_count": F.count_distinct("car_id"),
+        "total_premium": F.sum("policy_annual_premium"),
+        "claim_count": F.sum("claims"),
+        "rejected_count": F.sum("rejected"),
+        "claimed_amount": F.sum("amount"),
+    }
+    per_customer = (
+        _with_claim_totals(policies, claims)
+        .groupBy("customer_id")
+        .agg(*(total.alias(name) for name, total in totals.items()), F.max("latest").alias("last_incident_date"))
     )
-    totals = [f"coalesce({name}, 0) AS {name}" for name in per_customer.columns[1:-1]]
-    return customers.join(per_customer, "customer_id", "left").selectExpr(
-        "customer_id", "region", *totals, "last_incident_date"
+    return customers.join(per_customer, "customer_id", "left").select(
+        "customer_id", "region", *(F.zeroifnull(name).alias(name) for name in totals), "last_incident_date"
     )
 
 
@@ -133,40 +129,42 @@ def sales_by_model(sales: DataFrame, cars: DataFrame) -> DataFrame:
     The median is exact. It is taken from counts per number of days, which the calendar bounds.
     """
     group = ["model", "region"]
-    listings = splittable_join(sales, cars.selectExpr("car_id", "model"), "car_id", how="left")
-    price = only_if("is_sold AND net_selling_price > 0", "net_selling_price")
-    per_listing = summarize(
-        listings, [*group, "sales_id"], "max(is_sold) AS sold", f"sum({price}) AS takings", f"count({price}) AS prices"
+    listings = splittable_join(sales, cars.select("car_id", "model"), "car_id", how="left")
+    price = F.when(F.col("is_sold") & (F.col("net_selling_price") > 0), F.col("net_selling_price"))
+    volumes = (
+        listings.groupBy(*group, "sales_id")
+        .agg(F.max("is_sold").alias("sold"), F.sum(price).alias("takings"), F.count(price).alias("prices"))
+        .groupBy(*group)
+        .agg(
+            F.count("*").alias("listing_count"),
+            F.count_if("sold").alias("sold_count"),
+            (F.count_if("sold") / F.count("*")).alias("sell_through"),
+            F.try_divide(F.sum("takings"), F.sum("prices")).alias("avg_price"),
+        )
     )
-    volumes = summarize(
-        per_listing,
-        group,
-        "count(*) AS listing_count",
-        "count_if(sold) AS sold_count",
-        "count_if(sold) / count(*) AS sell_through",
-        "try_divide(sum(takings), sum(prices)) AS avg_price",
+    medians = (
+        listings.where("is_sold AND days_to_sell >= 0")
+        .groupBy(*group, "days_to_sell")
+        .count()
+        .groupBy(F.struct(*group).alias("group"))
+        .agg(F.percentile("days_to_sell", 0.5, F.col("count")).alias("median_days_to_sell"))
     )
-    waits = summarize(listings.where("is_sold AND days_to_sell >= 0"), [*group, "days_to_sell"], "count(*) AS n")
-    medians = summarize(waits, group, "percentile(days_to_sell, 0.5, n) AS median_days_to_sell")
-    same_group = F.expr("volumes.model <=> medians.model AND volumes.region = medians.region")
-    joined = volumes.alias("volumes").join(medians.alias("medians"), same_group, "left")
-    return joined.selectExpr("volumes.*", "median_days_to_sell")
+    # Structs are equal even where both hold a null, as they do for cars without a model.
+    return volumes.withColumn("group", F.struct(*group)).join(medians, "group", "left").drop("group")
 
 
 def unsold_listings(sales: DataFrame, cars: DataFrame, run_date: date) -> DataFrame:
     """The listings of which no copy says that they were sold, and how long they have been on offer."""
-    listings = summarize(
-        sales,
-        ["sales_id"],
-        "max(is_sold) AS sold",
-        "max(car_id) AS car_id",
-        "max(region) AS region",
-        "max(original_selling_price) AS asking_price",
-        f"{date_of_key('min(ad_placed_date_key)')} AS listed_on",
+    listings = sales.groupBy("sales_id").agg(
+        F.max("is_sold").alias("sold"),
+        F.max("car_id").alias("car_id"),
+        F.max("region").alias("region"),
+        F.max("original_selling_price").alias("asking_price"),
+        date_of_key(F.min("ad_placed_date_key")).alias("listed_on"),
     )
-    unsold = splittable_join(listings.where("NOT sold"), cars.selectExpr("car_id", "model"), "car_id", how="left")
-    days_listed = f"datediff({literal(run_date)}, listed_on) AS days_listed"
-    return unsold.selectExpr("sales_id", "car_id", "model", "region", "asking_price", "listed_on", days_listed)
+    unsold = splittable_join(listings.where("NOT sold"), cars.select("car_id", "model"), "car_id", how="left")
+    days_listed = F.datediff(F.lit(run_date), "listed_on").alias("days_listed")
+    return unsold.select("sales_id", "car_id", "model", "region", "asking_price", "listed_on", days_listed)
 
 
 def shared_car_groups(claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -174,21 +172,31 @@ def shared_car_groups(claims: DataFrame, policies: DataFrame) -> DataFrame:
 
     Each holder of a car is linked to its lowest-numbered holder only, so a car with n holders gives n - 1 links.
     """
-    first_holders = summarize(policies, ["car_id"], "min(customer_id) AS first", "max(customer_id) AS last")
-    links = splittable_join(policies, first_holders.where("first < last"), "car_id").selectExpr("customer_id", "first")
+    holders = policies.groupBy("car_id").agg(F.min("customer_id").alias("first"), F.max("customer_id").alias("last"))
+    links = splittable_join(policies, holders.where("first < last"), "car_id").select("customer_id", "first")
     members = connected_components(links).toDF("customer_id", "group_id")
-
-    held = splittable_join(policies, members, "customer_id")
-    groups = summarize(
-        _with_claim_totals(held, summarize(claims, ["policyid"], "count(*) AS n")),
-        ["group_id"],
-        "count(DISTINCT customer_id) AS group_size",
-        "count(*) AS group_policies",
-        "coalesce(sum(n), 0) AS group_claims",
+    groups = (
+        _with_claim_totals(splittable_join(policies, members, "customer_id"), claims)
+        .groupBy("group_id")
+        .agg(
+            F.count_distinct("customer_id").alias("group_size"),
+            F.count("*").alias("group_policies"),
+            _total("claims").alias("group_claims"),
+        )
     )
     return splittable_join(members, groups, "group_id")
 
 
-def _with_claim_totals(policies: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach per-policy totals. Both sides have one row per policy, so nothing can be skewed."""
-    return policies.join(totals.withColumnRenamed("policyid", "policy_number"), "policy_number", "left")
+def _with_claim_totals(policies: DataFrame, claims: DataFrame) -> DataFrame:
+    """Attach each policy's totals, null without claims. Both sides have one row per policy, so nothing is skewed."""
+    totals = claims.groupBy(F.col("policyid").alias("policy_number")).agg(
+        F.count("*").alias("claims"),
+        F.count_if(is_rejected()).alias("rejected"),
+        F.sum(claim_amount()).alias("amount"),
+        F.max("incident_date").alias("latest"),
+    )
+    return policies.join(totals, "policy_number", "left")
+
+
+def _total(column: str) -> Column:
+    return F.zeroifnull(F.sum(column))

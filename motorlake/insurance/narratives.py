@@ -1,13 +1,12 @@
 """Model-written text for issues, suspicious claims and KPIs. A failed call keeps its row and says what went wrong."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import literal
 from motorlake.insurance.anomalies import CASE_COLUMNS
 from motorlake.models import TextModel
-from motorlake.operators.cleanse import assign
 from motorlake.operators.documents import render
-from motorlake.operators.generation import Request, generate_text
+from motorlake.operators.generation import Request, generate_text, generation_status
 from motorlake.operators.scoring import LABEL_SEPARATOR
 
 ISSUE_REQUEST = Request(max_tokens=300, temperature=0.3)
@@ -56,35 +55,33 @@ ISSUE_COLUMNS = (
 
 def explain_issues(issues: DataFrame, model: TextModel) -> DataFrame:
     """Explain each issue of a table or stream to a non-technical reader."""
-    described = assign(
-        issues,
-        {
-            "table_name": "substring_index(table_name, '.', -1)",
-            "affected_records": "record_id",
-            "issue_file_path": "file_path",
-        },
+    described = issues.withColumn("table_name", F.substring_index("table_name", ".", -1)).withColumnsRenamed(
+        {"record_id": "affected_records", "file_path": "issue_file_path"}
     )
     return explain_prompted_issues(render(described, "prompt", ISSUE_PROMPT, if_null="(none)"), model)
 
 
 def explain_prompted_issues(prompted: DataFrame, model: TextModel) -> DataFrame:
     """Ask about issues that have their prompt already, such as rows of the report whose first call failed."""
-    return generate_text(prompted.selectExpr(*ISSUE_COLUMNS), model, ISSUE_REQUEST).selectExpr(
+    return generate_text(prompted.select(*ISSUE_COLUMNS), model, ISSUE_REQUEST).select(
         *ISSUE_COLUMNS,
-        "reply AS issue_ai_explanation",
-        f"{literal(model.name)} AS model_name",
-        f"IF(reply IS NULL, {literal(NOT_EXPLAINED)}, {literal(EXPLAINED)}) AS generation_status",
+        F.col("reply").alias("issue_ai_explanation"),
+        F.lit(model.name).alias("model_name"),
+        generation_status(EXPLAINED, NOT_EXPLAINED),
         "generation_error",
-        "current_timestamp() AS generated_timestamp",
+        F.current_timestamp().alias("generated_timestamp"),
     )
 
 
 def explain_anomalies(cases: DataFrame, model: TextModel) -> DataFrame:
     """Write an investigation brief for each case. ``triggered_rules`` comes back as a list of labels."""
-    briefs = _brief(cases, model, BRIEF_REQUEST).selectExpr(
-        "*", f"{literal(model.name)} AS model_used", "current_timestamp() AS generated_timestamp"
+    return _brief(cases, model, BRIEF_REQUEST).withColumns(
+        {
+            "triggered_rules": F.split("triggered_rules", LABEL_SEPARATOR),
+            "model_used": F.lit(model.name),
+            "generated_timestamp": F.current_timestamp(),
+        }
     )
-    return assign(briefs, {"triggered_rules": f"split(triggered_rules, {literal(LABEL_SEPARATOR)})"})
 
 
 def investigate_claims(cases: DataFrame, model: TextModel) -> DataFrame:
@@ -94,20 +91,20 @@ def investigate_claims(cases: DataFrame, model: TextModel) -> DataFrame:
 
 def explain_kpis(kpis: DataFrame, model: TextModel) -> DataFrame:
     """Add an executive summary to each row of the KPI table."""
-    return generate_text(render(kpis, "prompt", KPI_PROMPT), model, KPI_REQUEST).selectExpr(
+    return generate_text(render(kpis, "prompt", KPI_PROMPT), model, KPI_REQUEST).select(
         "domain_name",
         "summary_title",
         "kpi_result",
         "kpi_data_json",
-        "reply AS ai_executive_summary",
-        f"{literal(model.name)} AS model_name",
-        "IF(reply IS NULL, 'failed', 'completed') AS generation_status",
+        F.col("reply").alias("ai_executive_summary"),
+        F.lit(model.name).alias("model_name"),
+        generation_status(),
         "generation_error",
-        "current_timestamp() AS generation_timestamp",
+        F.current_timestamp().alias("generation_timestamp"),
     )
 
 
 def _brief(cases: DataFrame, model: TextModel, request: Request) -> DataFrame:
-    return generate_text(render(cases, "prompt", CASE_PROMPT), model, request).selectExpr(
-        *CASE_COLUMNS, "prompt", "reply AS ai_investigation_brief", "generation_error"
+    return generate_text(render(cases, "prompt", CASE_PROMPT), model, request).select(
+        *CASE_COLUMNS, "prompt", F.col("reply").alias("ai_investigation_brief"), "generation_error"
     )

@@ -4,9 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from motorlake.functions.sql import all_of, any_of, literal, missing, one_of, outside, present
-from motorlake.functions.text import two_decimals
-from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop, strict_record_label
+from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop
 
 # The cover on offer: combined single limits from the lowest up, deductibles, and the largest umbrella limit that goes
 # with the lowest combined single limit.
@@ -14,42 +12,37 @@ SINGLE_LIMITS = ("100/300", "250/500", "500/1000")
 DEDUCTIBLES = (500, 1000, 2000)
 UMBRELLA_CEILING_ON_LOWEST_LIMIT = 5_000_000
 
-OVERSIZED_UMBRELLA = all_of(
-    f"umbrella_limit > {UMBRELLA_CEILING_ON_LOWEST_LIMIT}", f"policy_csl = {literal(SINGLE_LIMITS[0])}"
-)
+OVERSIZED_UMBRELLA = f"umbrella_limit > {UMBRELLA_CEILING_ON_LOWEST_LIMIT} AND policy_csl = '{SINGLE_LIMITS[0]}'"
 UNPRICED = "policy_annual_premium <= 0"
-NUMBER = strict_record_label("{policy_number}")
+ESSENTIALS = ("policy_number", "policy_bind_date", "policy_annual_premium", "car_id", "customer_id")
 
 
 def rules(run_date: date) -> RuleBook:
     """The rule book for a run on the given date. Cover that starts after it is taken for a typing error."""
-    postdated = f"policy_bind_date > {literal(run_date)}"
+    postdated = f"policy_bind_date > DATE '{run_date}'"
     return RuleBook(
         table_name="bronze.policy",
         expectations=(
-            Expectation("valid_policy_number", DROP, present("policy_number")),
+            Expectation("valid_policy_number", DROP, "policy_number IS NOT NULL"),
             Expectation("valid_bind_date", DROP, f"NOT {postdated}"),
-            Expectation("valid_csl_not_null", DROP, present("policy_csl")),
-            Expectation("valid_premium", DROP, present("policy_annual_premium")),
-            Expectation("valid_car_id", DROP, present("car_id")),
-            Expectation("valid_customer_id", DROP, present("customer_id")),
-            Expectation("valid_state", WARN, present("policy_state")),
-            Expectation("valid_csl", WARN, one_of("policy_csl", SINGLE_LIMITS)),
-            Expectation("valid_deductible", WARN, one_of("policy_deductable", DEDUCTIBLES)),
+            Expectation("valid_csl_not_null", DROP, "policy_csl IS NOT NULL"),
+            Expectation("valid_premium", DROP, "policy_annual_premium IS NOT NULL"),
+            Expectation("valid_car_id", DROP, "car_id IS NOT NULL"),
+            Expectation("valid_customer_id", DROP, "customer_id IS NOT NULL"),
+            Expectation("valid_state", WARN, "policy_state IS NOT NULL"),
+            Expectation("valid_csl", WARN, f"policy_csl IN {SINGLE_LIMITS}"),
+            Expectation("valid_deductible", WARN, f"policy_deductable IN {DEDUCTIBLES}"),
             Expectation("valid_umbrella", WARN, "umbrella_limit >= 0"),
-            Expectation("valid_umbrella_csl", WARN, f"NOT {OVERSIZED_UMBRELLA}"),
+            Expectation("valid_umbrella_csl", WARN, f"NOT ({OVERSIZED_UMBRELLA})"),
         ),
         quarantine={
-            DROP: any_of(
-                missing("policy_number", "policy_bind_date", "policy_annual_premium", "car_id", "customer_id"),
-                postdated,
-                UNPRICED,
-            ),
-            WARN: any_of(
-                missing("policy_state", "umbrella_limit"),
+            DROP: (*(f"{column} IS NULL" for column in ESSENTIALS), postdated, UNPRICED),
+            WARN: (
+                "policy_state IS NULL",
                 "char_length(policy_state) != 2",
-                outside("policy_csl", SINGLE_LIMITS),
-                outside("policy_deductable", DEDUCTIBLES),
+                f"policy_csl NOT IN {SINGLE_LIMITS}",
+                f"policy_deductable NOT IN {DEDUCTIBLES}",
+                "umbrella_limit IS NULL",
                 "umbrella_limit < 0",
                 OVERSIZED_UMBRELLA,
             ),
@@ -58,9 +51,9 @@ def rules(run_date: date) -> RuleBook:
             IssueRule(
                 column="policy_number",
                 name="Missing Primary Key",
-                condition=missing("policy_number"),
-                value="NULL",
-                record_id=strict_record_label("car={car_id}|customer={customer_id}"),
+                condition="policy_number IS NULL",
+                value="{policy_number}",
+                record_id="car={car_id}|customer={customer_id}",
                 impact="The premium is missing from revenue, and claims on this policy find nothing to attach to.",
                 fix="Find the number on the policy schedule and send the record again.",
             ),
@@ -68,8 +61,8 @@ def rules(run_date: date) -> RuleBook:
                 column="policy_bind_date",
                 name="invalid_date",
                 condition=postdated,
-                value="policy_bind_date",
-                record_id=NUMBER,
+                value="{policy_bind_date}",
+                record_id="{policy_number}",
                 impact="The policy is left out of the portfolio, and its claims are dated in the future.",
                 fix="Correct the start of cover, or send the policy again once cover has begun.",
             ),
@@ -77,17 +70,17 @@ def rules(run_date: date) -> RuleBook:
                 column="policy_annual_premium",
                 name="invalid_value",
                 condition=UNPRICED,
-                value=two_decimals("policy_annual_premium"),
-                record_id=NUMBER,
+                value="{policy_annual_premium}",
+                record_id="{policy_number}",
                 impact="The policy counts as cover that earns nothing, which lowers revenue and raises loss ratios.",
                 fix="Send the premium that was quoted; refunds do not belong in this column.",
             ),
             IssueRule(
                 column="policy_CSL",
                 name="Policy CSL missing ",
-                condition=missing("policy_csl"),
-                value="NULL",
-                record_id=NUMBER,
+                condition="policy_csl IS NULL",
+                value="{policy_csl}",
+                record_id="{policy_number}",
                 impact="The most that the insurer could have to pay is unknown, so the policy is left out.",
                 fix="Copy the combined single limit from the policy schedule.",
             ),
@@ -102,4 +95,4 @@ def clean(raw: DataFrame, run_date: date) -> DataFrame:
 
 def bind_dates(raw: DataFrame) -> DataFrame:
     """All that a claim needs of a policy row, valid or not: its number and the start of its cover."""
-    return raw.selectExpr("policy_number", "policy_bind_date")
+    return raw.select("policy_number", "policy_bind_date")

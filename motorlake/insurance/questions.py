@@ -1,13 +1,13 @@
 """Answering questions about policies by retrieval: documents, search, and cited answers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import literal
+from motorlake.functions.conditions import holds
 from motorlake.functions.text import has_words
 from motorlake.models import SentenceEncoder, TextModel
-from motorlake.operators.aggregate import summarize
 from motorlake.operators.documents import embed_text, render, split_into_chunks
-from motorlake.operators.generation import Request, generate_text
+from motorlake.operators.generation import Request, generate_text, generation_status
 from motorlake.operators.neighbours import Search
 
 POLICY_TEMPLATE = (
@@ -19,6 +19,9 @@ POLICY_TEMPLATE = (
 )
 
 CHUNK_SEARCH = Search(query_key="question_id", item_keys=("policy_number", "chunk_no"), count=5)
+
+# The answer that needs no model: the cited policies, and the start of the context.
+QUOTED_ANSWER = "Answer based on policies [%s]: %s..."
 QUOTED_CHARACTERS = 200
 
 ANSWER_REQUEST = Request(
@@ -38,7 +41,7 @@ say so if the question asks for a count or an average, or if they do not settle
 
 def policy_documents(policies: DataFrame, template: str = POLICY_TEMPLATE) -> DataFrame:
     """Each policy as a prose ``document``."""
-    return render(policies, "document", template).selectExpr("policy_number", "document")
+    return render(policies, "document", template).select("policy_number", "document")
 
 
 def policy_index(policies: DataFrame, encoder: SentenceEncoder, template: str = POLICY_TEMPLATE) -> DataFrame:
@@ -54,46 +57,49 @@ def retrieve_context(questions: DataFrame, chunks: DataFrame, search: Search = C
     """
     hits = search.run(questions, chunks, carry=["chunk"])
     # A question has at most search.count hits, so its list is small.
-    ranked = "sort_array(collect_list(struct(hit_rank, policy_number, chunk, distance))) AS hits"
+    ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "policy_number", "chunk", "distance")))
+    mean_distance = F.aggregate("hits.distance", F.lit(0.0), lambda total, distance: total + distance) / F.size("hits")
     return (
-        summarize(hits, ["question_id"], ranked)
-        .join(questions.selectExpr("question_id", "question"), "question_id")
-        .selectExpr(
+        hits.groupBy("question_id")
+        .agg(ranked.alias("hits"))
+        .join(questions.select("question_id", "question"), "question_id")
+        .select(
             "question_id",
             "question",
-            "size(hits) AS hit_count",
-            "CAST(array_distinct(hits.policy_number) AS array<string>) AS cited",
-            "array_join(hits.chunk, '\\n\\n') AS context",
-            "1 / (1 + aggregate(hits.distance, 0D, (total, next) -> total + next) / size(hits)) AS confidence_score",
+            F.size("hits").alias("hit_count"),
+            F.array_distinct("hits.policy_number").cast("array<string>").alias("cited"),
+            F.array_join("hits.chunk", "\n\n").alias("context"),
+            (1 / (1 + mean_distance)).alias("confidence_score"),
         )
     )
 
 
 def compose_answers(contexts: DataFrame) -> DataFrame:
     """Answer without a model, by citing the policies and quoting the start of the context."""
-    quotation = f"left(context, {QUOTED_CHARACTERS})"
-    return contexts.selectExpr(
+    quotation = F.substring("context", 1, QUOTED_CHARACTERS)
+    return contexts.select(
         "question_id",
         "question",
         "hit_count",
-        "array_join(cited, ',') AS source_policies",
-        f"concat('Answer based on policies [', array_join(cited, ', '), ']: ', {quotation}, '...') AS answer",
+        F.array_join("cited", ",").alias("source_policies"),
+        F.format_string(QUOTED_ANSWER, F.array_join("cited", ", "), quotation).alias("answer"),
         "confidence_score",
     )
 
 
 def generate_answers(contexts: DataFrame, model: TextModel) -> DataFrame:
     """Have a model answer each question that has words. ``cites_sources`` says whether it named a retrieved policy."""
-    asked = contexts.where(has_words("question")).selectExpr("*", "array_join(cited, ',') AS source_policies")
-    return generate_text(render(asked, "prompt", ANSWER_PROMPT), model, ANSWER_REQUEST).selectExpr(
+    asked = contexts.where(has_words(F.col("question"))).withColumn("source_policies", F.array_join("cited", ","))
+    numbers = F.regexp_extract_all("reply", F.lit("[0-9]+"), 0)
+    return generate_text(render(asked, "prompt", ANSWER_PROMPT), model, ANSWER_REQUEST).select(
         "question_id",
         "question",
         "hit_count",
         "source_policies",
         "prompt",
-        "reply AS answer",
-        "coalesce(arrays_overlap(cited, regexp_extract_all(reply, '[0-9]+', 0)), false) AS cites_sources",
+        F.col("reply").alias("answer"),
+        holds(F.arrays_overlap("cited", numbers)).alias("cites_sources"),
         "confidence_score",
-        f"{literal(model.name)} AS model_name",
-        "IF(reply IS NULL, 'failed', 'completed') AS generation_status",
+        F.lit(model.name).alias("model_name"),
+        generation_status(),
     )

@@ -1,53 +1,52 @@
 """Used-car listings: the rules that they must meet, and their measures."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motorlake.functions.dates import date_key
-from motorlake.functions.parsing import day_of_day_first_time, matches
-from motorlake.functions.sql import any_of, literal, missing, one_of, outside, present
-from motorlake.functions.text import two_decimals
-from motorlake.insurance.feeds import REGIONS, is_null_text
-from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop, record_label
+from motorlake.functions.parsing import day_of_day_first_time
+from motorlake.insurance.feeds import REGIONS
+from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop
 
 # Valid values, and the shape of a listing time, which need not be a real one.
 SELLER_TYPES = ("Dealer", "Individual", "Trustmark Dealer")
 OWNERS = ("First Owner", "Second Owner", "Third Owner", "Fourth & Above Owner")
-TIME_SHAPE = r"\d\d-\d\d-\d{4} \d\d:\d\d"
+TIME_SHAPE = r"\A\d\d-\d\d-\d{4} \d\d:\d\d\z"
 
-WELL_TIMED = matches("ad_placed_on", TIME_SHAPE)
-BAD_PRICE = any_of(missing("original_selling_price"), "original_selling_price <= 0")
-BAD_REGION = outside("region", REGIONS)
+WELL_TIMED = f"ad_placed_on RLIKE r'{TIME_SHAPE}'"
+BAD_PRICE = "original_selling_price IS NULL OR original_selling_price <= 0"
+BAD_REGION = f"region NOT IN {REGIONS}"
 
 RULES = RuleBook(
     table_name="bronze.sales",
     expectations=(
-        Expectation("valid_sales_id", DROP, present("sales_id")),
-        Expectation("valid_car_id", DROP, present("car_id")),
-        Expectation("valid_region", DROP, one_of("region", REGIONS)),
+        Expectation("valid_sales_id", DROP, "sales_id IS NOT NULL"),
+        Expectation("valid_car_id", DROP, "car_id IS NOT NULL"),
+        Expectation("valid_region", DROP, f"region IN {REGIONS}"),
         Expectation("valid_ad_placed_on", WARN, WELL_TIMED),
-        Expectation("valid_sold_on_format", WARN, f"NOT {is_null_text('sold_on')}"),
-        Expectation("valid_selling_price", WARN, present("original_selling_price")),
-        Expectation("valid_state", WARN, f"NOT {is_null_text('state')}"),
-        Expectation("valid_city", WARN, f"NOT {is_null_text('city')}"),
-        Expectation("valid_seller_type", WARN, one_of("seller_type", SELLER_TYPES)),
-        Expectation("valid_owner", WARN, one_of("owner", OWNERS)),
+        Expectation("valid_sold_on_format", WARN, "sold_on != 'NULL'"),
+        Expectation("valid_selling_price", WARN, "original_selling_price IS NOT NULL"),
+        Expectation("valid_state", WARN, "state != 'NULL'"),
+        Expectation("valid_city", WARN, "city != 'NULL'"),
+        Expectation("valid_seller_type", WARN, f"seller_type IN {SELLER_TYPES}"),
+        Expectation("valid_owner", WARN, f"owner IN {OWNERS}"),
     ),
     quarantine={
-        DROP: any_of(missing("sales_id", "car_id"), BAD_PRICE, BAD_REGION),
-        WARN: any_of(
-            is_null_text("sold_on", "state", "city"),
+        DROP: ("sales_id IS NULL", "car_id IS NULL", BAD_PRICE, BAD_REGION),
+        WARN: (
+            "'NULL' IN (sold_on, state, city)",
             f"NOT {WELL_TIMED}",
-            outside("seller_type", SELLER_TYPES),
-            outside("owner", OWNERS),
+            f"seller_type NOT IN {SELLER_TYPES}",
+            f"owner NOT IN {OWNERS}",
         ),
     },
     issues=(
         IssueRule(
             column="sales_id",
             name="Missing sales identifier",
-            condition=missing("sales_id"),
-            value="'NULL'",
-            record_id=record_label("CarID:{car_id}|Region:{region}|State:{state}"),
+            condition="sales_id IS NULL",
+            value="NULL",
+            record_id="CarID:{car_id:NULL}|Region:{region:NULL}|State:{state:NULL}",
             impact="The listing cannot be followed from advert to sale, so it is missing from all sales figures.",
             fix="Send the listing again with the number that it was advertised under.",
         ),
@@ -55,8 +54,8 @@ RULES = RuleBook(
             column="original_selling_price",
             name="Missing or invalid selling price",
             condition=BAD_PRICE,
-            value=two_decimals("original_selling_price"),
-            record_id=record_label("SalesID:{sales_id}|CarID:{car_id}"),
+            value="{original_selling_price}",
+            record_id="SalesID:{sales_id:NULL}|CarID:{car_id:NULL}",
             impact="The listing is counted but adds nothing to turnover, so takings per car look too low.",
             fix="Send the asking price as a plain positive number.",
         ),
@@ -64,17 +63,17 @@ RULES = RuleBook(
             column="Region",
             name="Invalid region code",
             condition=BAD_REGION,
-            value="region",
-            record_id=record_label("SalesID:{sales_id}|CarID:{car_id}|State:{state}"),
+            value="{region}",
+            record_id="SalesID:{sales_id:NULL}|CarID:{car_id:NULL}|State:{state:NULL}",
             impact="No region gets credit for the listing, and it is left out of the sales figures.",
             fix="Export the region in full as Central, East, South or West.",
         ),
         IssueRule(
             column="car_id",
             name="Missing car identifier",
-            condition=missing("car_id"),
-            value="'NULL'",
-            record_id=record_label("SalesID:{sales_id}|Region:{region}|State:{state}|City:{city}"),
+            condition="car_id IS NULL",
+            value="NULL",
+            record_id="SalesID:{sales_id:NULL}|Region:{region:NULL}|State:{state:NULL}|City:{city:NULL}",
             impact="Nobody knows which car is on offer, so stock and sales per model are understated.",
             fix="Match the advert to a car in stock and send the listing again with that id.",
         ),
@@ -92,22 +91,21 @@ def sale_measures(listings: DataFrame, null_is_unsold: bool = False) -> DataFram
 
     Senders mark an open listing with the text NULL. A real null therefore counts as sold, unless ``null_is_unsold``.
     """
-    return listings.selectExpr(
-        "*",
-        f"{day_of_day_first_time('ad_placed_on')} AS _listed",
-        f"{day_of_day_first_time('sold_on')} AS _sold",
-    ).selectExpr(
+    listed, sold = F.col("_listed"), F.col("_sold")
+    return listings.withColumns(
+        {"_listed": day_of_day_first_time(F.col("ad_placed_on")), "_sold": day_of_day_first_time(F.col("sold_on"))}
+    ).select(
         "sales_id",
         "car_id",
         "region",
         "state",
         "city",
-        f"{date_key('_listed')} AS ad_placed_date_key",
-        f"{date_key('_sold')} AS sold_date_key",
+        date_key(listed).alias("ad_placed_date_key"),
+        date_key(sold).alias("sold_date_key"),
         "seller_type",
         "owner",
         "original_selling_price",
-        "original_selling_price AS net_selling_price",
-        f"coalesce(NOT {is_null_text('sold_on')}, {literal(not null_is_unsold)}) AS is_sold",
-        "datediff(_sold, _listed) AS days_to_sell",
+        F.col("original_selling_price").alias("net_selling_price"),
+        F.coalesce(F.col("sold_on") != "NULL", F.lit(not null_is_unsold)).alias("is_sold"),
+        F.datediff(sold, listed).alias("days_to_sell"),
     )

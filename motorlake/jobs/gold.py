@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import literal
 from motorlake.insurance import anomalies, kpis, narratives, sales
 from motorlake.insurance.dimensions import Dimension
 from motorlake.jobs.warehouse import Warehouse
@@ -14,9 +14,6 @@ from motorlake.sources.tables import Table
 from motorlake.streaming.runner import Sink, drain, through
 from motorlake.streaming.sinks import distinct_sink, merging_sink
 
-# How the counts and times behind a tracked dimension row add up over batches.
-TRACKING = {"source_rows": "sum(source_rows)", "first_loaded": "min(first_loaded)"}
-
 
 def dimension_sink(warehouse: Warehouse, dimension: Dimension) -> Sink:
     """A sink that merges silver rows into ``gold/<dimension>``."""
@@ -33,10 +30,11 @@ def maintain_dimension(warehouse: Warehouse, dimension: Dimension, silver: DataF
 def maintain_tracked_dimension(warehouse: Warehouse, dimension: Dimension, silver: DataFrame) -> Table:
     """Keep ``gold/<dimension>_tracked``, which also shows how many records lie behind each row, and since when."""
     table = warehouse.gold(f"{dimension.name}_tracked")
-    rows = silver.selectExpr(
-        *dimension.columns, "1L AS source_rows", "load_timestamp AS first_loaded", "load_timestamp AS last_loaded"
-    )
-    sink = merging_sink(table, dimension.key, lambda batch: keyed_max(batch, dimension.key, TRACKING))
+    loaded = F.col("load_timestamp")
+    tracking = {"source_rows": F.lit(1).cast("bigint"), "first_loaded": loaded, "last_loaded": loaded}
+    rows = silver.withColumns(tracking).select(*dimension.columns, *tracking)
+    added_up = {"source_rows": F.sum("source_rows"), "first_loaded": F.min("first_loaded")}
+    sink = merging_sink(table, dimension.key, lambda batch: keyed_max(batch, dimension.key, added_up))
     drain(rows, table.checkpoint, sink)
     return table
 
@@ -82,10 +80,11 @@ def explain_new_issues(warehouse: Warehouse, issues: DataFrame, model: TextModel
     """
     first_tries, retried = _explanation_tables(warehouse)
     if first_tries.exists():
-        failed = explanation_report(warehouse).where(_has_status(narratives.NOT_EXPLAINED))
+        failed = explanation_report(warehouse).where(~_is_explained())
         if not failed.isEmpty():
-            retried.append(narratives.explain_prompted_issues(failed, model).where(_has_status(narratives.EXPLAINED)))
-    sink = through(lambda batch: narratives.explain_issues(batch, model), first_tries.append)
+            retried.append(narratives.explain_prompted_issues(failed, model).where(_is_explained()))
+    # Issues crowd in a few dirty files and model calls are slow, so the issues are first spread over the tasks.
+    sink = through(lambda batch: narratives.explain_issues(batch.hint("rebalance"), model), first_tries.append)
     drain(issues, first_tries.checkpoint, sink)
     return explanation_report(warehouse)
 
@@ -96,13 +95,13 @@ def explanation_report(warehouse: Warehouse) -> DataFrame:
     if not retried.exists():
         return first_tries.read()
     first, later = first_tries.read(), retried.read()
-    still_failed = first.where(_has_status(narratives.NOT_EXPLAINED)).join(later, "issue_id", "left_anti")
-    return first.where(_has_status(narratives.EXPLAINED)).unionByName(later).unionByName(still_failed)
+    still_failed = first.where(~_is_explained()).join(later, "issue_id", "left_anti")
+    return first.where(_is_explained()).unionByName(later).unionByName(still_failed)
 
 
 def _explanation_tables(warehouse: Warehouse) -> tuple[Table, Table]:
     return warehouse.gold("issue_explanations"), warehouse.gold("issue_explanations_retried")
 
 
-def _has_status(status: str) -> str:
-    return f"generation_status = {literal(status)}"
+def _is_explained() -> Column:
+    return F.col("generation_status") == narratives.EXPLAINED

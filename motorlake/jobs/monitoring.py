@@ -1,13 +1,13 @@
 """Streaming jobs that watch the feeds: late policies, resent listings, issue counts and claim alerts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.functions.parsing import parse_as
 from motorlake.insurance import anomalies, audits, claims
 from motorlake.insurance.feeds import SALES
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.sources.tables import Table
-from motorlake.streaming.join import drain_join
+from motorlake.streaming.join import JoinInput, drain_join
 from motorlake.streaming.runner import drain, through
 from motorlake.streaming.sinks import distinct_sink
 
@@ -15,30 +15,38 @@ from motorlake.streaming.sinks import distinct_sink
 def match_claims(warehouse: Warehouse, raw_claims: DataFrame, raw_policies: DataFrame) -> Table:
     """Append to ``silver/claim_policy_matches`` each pair of claim and policy row, with which of them came first."""
     table = warehouse.silver("claim_policy_matches")
-    number = parse_as("policyid", "bigint", padded=True)
-    waiting = raw_claims.selectExpr("claimid", f"{number} AS policyid", "load_timestamp AS claim_loaded")
-    cover = raw_policies.selectExpr("policy_number", "policy_bind_date", "load_timestamp AS policy_loaded")
+
+    def claim_side(raw: DataFrame) -> DataFrame:
+        number = claims.policy_number().alias("policy_number")
+        return raw.select("claimid", number, F.col("load_timestamp").alias("claim_loaded"))
+
+    def policy_side(raw: DataFrame) -> DataFrame:
+        return raw.select("policy_number", "policy_bind_date", F.col("load_timestamp").alias("policy_loaded"))
 
     def describe(pairs: DataFrame) -> DataFrame:
-        return pairs.selectExpr(
+        return pairs.select(
             "claimid",
-            "policyid AS policy_number",
+            "policy_number",
             "policy_bind_date",
             "claim_loaded",
             "policy_loaded",
-            "greatest(claim_loaded, policy_loaded) AS matched_at",
-            "policy_loaded > claim_loaded AS policy_was_late",
+            F.greatest("claim_loaded", "policy_loaded").alias("matched_at"),
+            (F.col("policy_loaded") > F.col("claim_loaded")).alias("policy_was_late"),
         )
 
-    history = warehouse.state("claim_policy_matches")
-    drain_join(waiting, cover, "policyid", "policy_number", history, through(describe, table.append))
+    drain_join(
+        JoinInput(raw_claims, claim_side, "policy_number"),
+        JoinInput(raw_policies, policy_side, "policy_number"),
+        warehouse.state("claim_policy_matches"),
+        through(describe, table.append),
+    )
     return table
 
 
 def deduplicate_listings(warehouse: Warehouse, raw_sales: DataFrame) -> Table:
     """Append to ``silver/distinct_sales`` each listing that differs from all earlier ones, lineage aside."""
     table = warehouse.silver("distinct_sales")
-    drain(raw_sales.selectExpr(*SALES.columns), table.checkpoint, distinct_sink(table, "sales_id"))
+    drain(raw_sales.select(*SALES.columns), table.checkpoint, distinct_sink(table, "sales_id"))
     return table
 
 
@@ -49,7 +57,9 @@ def count_issues(warehouse: Warehouse, issues: DataFrame) -> Table:
     return table
 
 
-def raise_claim_alerts(warehouse: Warehouse, raw_claims: DataFrame, raw_policies: DataFrame, history: DataFrame) -> Table:
+def raise_claim_alerts(
+    warehouse: Warehouse, raw_claims: DataFrame, raw_policies: DataFrame, history: DataFrame
+) -> Table:
     """Score a stream of raw claims against a table of policies, and append HIGH ones to ``gold/claim_alerts``.
 
     The first run fixes the outlier thresholds from ``history``, a table of silver claims, and stores them. Later runs
@@ -62,8 +72,9 @@ def raise_claim_alerts(warehouse: Warehouse, raw_claims: DataFrame, raw_policies
 
     def alerts(batch: DataFrame) -> DataFrame:
         scored = anomalies.score_claims(claims.clean(batch, raw_policies, carry=("load_timestamp",)), thresholds)
-        return scored.where("priority = 'HIGH'").selectExpr(
-            "claimid", "policyid", "claim_amount", "anomaly_score", "triggered_rules", "load_timestamp AS claim_loaded"
+        loaded = F.col("load_timestamp").alias("claim_loaded")
+        return scored.where("priority = 'HIGH'").select(
+            "claimid", "policyid", "claim_amount", "anomaly_score", "triggered_rules", loaded
         )
 
     drain(raw_claims, table.checkpoint, through(alerts, table.append))

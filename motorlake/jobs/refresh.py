@@ -4,8 +4,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import literal
 from motorlake.insurance.audits import rule_books
 from motorlake.insurance.dimensions import DIM_CUSTOMERS, DIM_POLICY, FACT_CLAIMS, KEYED_TABLES
 from motorlake.insurance.feeds import CLAIMS, FEEDS, POLICIES
@@ -14,7 +14,7 @@ from motorlake.jobs.silver import CLEAN, ISSUES, QUARANTINE
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.models import TextModel
 from motorlake.operators.quality import union_all
-from motorlake.session import run_together
+from motorlake.session import run_together, small_table
 from motorlake.sources.landing import LandingZone
 
 
@@ -40,10 +40,9 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
         *((name, "gold", warehouse.gold(name).read()) for name in gold_names),
         ("issue_explanations", "gold", gold.explanation_report(warehouse)),
     ]
-    return union_all(
-        rows.selectExpr(f"{literal(name)} AS dataset", f"{literal(layer)} AS layer", "count(*) AS row_count")
-        for name, layer, rows in datasets
-    )
+    counts = union_all(rows.select(F.lit(name).alias("dataset")) for name, _, rows in datasets).groupBy("dataset").count()
+    listing = small_table(warehouse.spark, [(name, layer) for name, layer, _ in datasets], "dataset string, layer string")
+    return listing.join(counts, "dataset", "left").select("dataset", "layer", F.zeroifnull("count").alias("row_count"))
 
 
 def _refresh_silver(warehouse: Warehouse, run_date: date) -> None:

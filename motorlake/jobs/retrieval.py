@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motorlake.insurance import questions
 from motorlake.jobs.warehouse import Warehouse
@@ -23,8 +24,8 @@ def index_policies(warehouse: Warehouse, dim_policy: DataFrame, encoder: Sentenc
 
 
 def ask(warehouse: Warehouse, asked: DataFrame, encoder: SentenceEncoder) -> DataFrame:
-    """Answer and log rows of ``question_id`` and ``question`` from the stored index, which this encoder must have built."""
-    encoded = embed_text(asked.selectExpr("question_id", "question"), "question", encoder)
+    """Answer and log rows of ``question_id`` and ``question`` from the index that this encoder built."""
+    encoded = embed_text(asked.select("question_id", "question"), "question", encoder)
     return answer_and_log(warehouse, encoded, warehouse.gold("policy_index").read())
 
 
@@ -32,9 +33,8 @@ def answer_and_log(warehouse: Warehouse, asked: DataFrame, chunks: DataFrame) ->
     """Answer questions that have their vectors, append them to ``gold/question_history``, and return the new rows."""
     history = warehouse.gold("question_history")
     answers = questions.compose_answers(questions.retrieve_context(asked, chunks))
-    history.append(answers.selectExpr("*", "current_timestamp() AS asked_at"))
-    _, just_logged = history.read_split()
-    return just_logged.drop("asked_at")
+    history.append(answers.withColumn("asked_at", F.current_timestamp()))
+    return history.read_newest().drop("asked_at")
 
 
 def cluster_chunks(warehouse: Warehouse, chunks: DataFrame, count: int, seed: int) -> DataFrame:
@@ -49,7 +49,7 @@ def build_cell_index(warehouse: Warehouse, chunks: DataFrame, seed: int) -> None
 
     There are about as many cells as vectors in each. Search does not need them to be stable, so two passes do.
     """
-    vectors = chunks.selectExpr(*questions.CHUNK_SEARCH.item_keys, "embedding")
+    vectors = chunks.select(*questions.CHUNK_SEARCH.item_keys, "embedding")
     cells = fit_cells(vectors, min(math.isqrt(vectors.count()) + 1, MAX_CELLS), seed, max_passes=2)
     placed = assign_cells(vectors, cells).drop("distance")
     warehouse.gold("cell_index").replace(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))

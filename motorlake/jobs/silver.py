@@ -10,7 +10,7 @@ from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators.quality import RuleBook, issue_log, quarantine
 from motorlake.sources.landing import Feed
 from motorlake.sources.tables import Table
-from motorlake.streaming.join import drain_join
+from motorlake.streaming.join import JoinInput, drain_join
 from motorlake.streaming.runner import Sink, drain, fan_out, through
 from motorlake.streaming.sinks import validated_sink
 
@@ -43,10 +43,23 @@ def clean_claims(warehouse: Warehouse, raw_claims: DataFrame, raw_policies: Data
     return warehouse.silver(f"{CLEAN}_{CLAIMS.name}")
 
 
-def pair_claims(history: Table, raw_claims: DataFrame, raw_policies: DataFrame, sink: Sink) -> None:
-    """Pass the sink each new pair of claim and policy row in the silver layout, before any is dropped."""
-    parsed, bind_dates = claims.parse(raw_claims), policies.bind_dates(raw_policies)
-    drain_join(parsed, bind_dates, "policyid", "policy_number", history, through(claims.add_dates, sink))
+def pair_claims(
+    progress: Table, raw_claims: DataFrame, raw_policies: DataFrame, sink: Sink, count_repeats: bool = True
+) -> None:
+    """Pass the sink each new pair of claim and policy row in the silver layout, before any is dropped.
+
+    Turn ``count_repeats`` off for a sink that ignores equal rows, so that resent policies need not multiply claims.
+    """
+
+    def bind_dates(raw: DataFrame) -> DataFrame:
+        return policies.bind_dates(raw) if count_repeats else policies.bind_dates(raw).distinct()
+
+    drain_join(
+        JoinInput(raw_claims, claims.parse, "policyid"),
+        JoinInput(raw_policies, bind_dates, "policy_number"),
+        progress,
+        through(claims.add_dates, sink),
+    )
 
 
 def combine_issues(warehouse: Warehouse, logs: Mapping[str, DataFrame], caps: Mapping[str, int] | None = None) -> Table:

@@ -1,49 +1,46 @@
-"""Grouped aggregation, and the column-wise merge behind the dimensions."""
+"""The column-wise merge behind the dimensions, and reports on what it did."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.functions.sql import quoted
 
-
-def summarize(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
-    """Group by the key columns, if any, and compute aggregates written in SQL."""
-    return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
-
-
-def keyed_max(rows: DataFrame, key: str, instead: Mapping[str, str] | None = None) -> DataFrame:
+def keyed_max(rows: DataFrame, key: str, instead: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per key, holding the greatest non-null value of each other column.
 
     The result depends neither on row order nor on repeats, and merging two results gives the result of all their
     rows, which is what makes incremental upkeep safe. ``instead`` gives another aggregate for some columns.
     """
-    instead = instead or {}
-    columns = [name for name in rows.columns if name != key]
-    return summarize(rows, [key], *(f"{instead.get(c, f'max({quoted(c)})')} AS {quoted(c)}" for c in columns))
+    merged = {name: F.max(name) for name in rows.columns if name != key} | dict(instead or {})
+    return rows.groupBy(key).agg(*(value.alias(name) for name, value in merged.items()))
+
+
+def count_versions(rows: DataFrame, key: str, *also: Column) -> DataFrame:
+    """Per key, its ``row_count``, its ``version_count`` of distinct rows, and further aggregates of those versions."""
+    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return versions.groupBy(key).agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"), *also)
 
 
 def blended_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys whose ``keyed_max`` row equals none of their rows, with ``source_rows`` and ``version_count``.
+    """The keys whose ``keyed_max`` row equals none of their rows, with ``row_count`` and ``version_count``.
 
     A row that holds every column's maximum is also the greatest row as a whole. So comparing those two settles the
     matter, and no join back to the rows is needed.
     """
-    columns = [quoted(name) for name in rows.columns if name != key]
-    same = " AND ".join(f"max({name}) <=> max(struct({', '.join(columns)})).{name}" for name in columns)
-    versions = summarize(rows, rows.columns, "count(*) AS copies")
-    keys = summarize(versions, [key], "sum(copies) AS source_rows", "count(*) AS version_count", f"{same} AS delivered")
-    return keys.where("NOT delivered").drop("delivered")
+    columns = [name for name in rows.columns if name != key]
+    blended = F.struct(*(F.max(name).alias(name) for name in columns)) != F.max(F.struct(*columns))
+    return count_versions(rows, key, blended.alias("blended")).where("blended").drop("blended")
 
 
 def classify_changes(delivery: DataFrame, before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """What a merged delivery did: the new row of each of its keys, ``change_type`` and ``delivered_rows``."""
-    row = f"struct({', '.join(map(quoted, after.columns))})"
-    change = f"CASE WHEN old_row IS NULL THEN 'insert' WHEN old_row = {row} THEN 'unchanged' ELSE 'update' END"
+    row, old_row = F.struct(*after.columns), F.col("old_row")
+    change = F.when(old_row.isNull(), "insert").when(old_row == row, "unchanged").otherwise("update")
     return (
-        summarize(delivery, [key], "count(*) AS delivered_rows")
+        delivery.groupBy(key)
+        .agg(F.count("*").alias("delivered_rows"))
         .join(after, key)
-        .join(before.selectExpr(key, f"{row} AS old_row"), key, "left")
-        .selectExpr(*map(quoted, after.columns), f"{change} AS change_type", "delivered_rows")
+        .join(before.select(key, row.alias("old_row")), key, "left")
+        .select(*after.columns, change.alias("change_type"), "delivered_rows")
     )

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.operators.aggregate import summarize
+from motorlake.operators.selection import lottery_ticket
 from motorlake.operators.vectors import as_matrix, closest, squared_distances
 
 SEED_ROWS_PER_CELL = 40
@@ -119,9 +119,9 @@ def probe_cells(queries: DataFrame, cells: Cells, count: int, reach: float = 0.5
 
 def _seed_sample(vectors: DataFrame, size: int, seed: int) -> pa.ChunkedArray:
     """The embeddings of the ``size`` rows with the lowest hashes. A first cut keeps each task's share small."""
-    lottery = vectors.selectExpr("embedding", f"shiftrightunsigned(xxhash64({seed}, *), 11) / pow(2, 53) AS ticket")
+    lottery = vectors.select("embedding", lottery_ticket(seed, *vectors.columns).alias("ticket"))
     share = 2 * size / max(vectors.count(), 1)
-    return lottery.where(f"ticket <= {share}").orderBy("ticket").limit(size).toArrow()["embedding"]
+    return lottery.where(F.col("ticket") <= share).orderBy("ticket").limit(size).toArrow()["embedding"]
 
 
 def _spread_out(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -140,15 +140,12 @@ def _spread_out(sample: np.ndarray, count: int, random: np.random.Generator) ->
 def _assign_all(vectors: DataFrame, anchors: np.ndarray, previous: np.ndarray) -> tuple[Cells, int, np.ndarray]:
     """One scan: the cells of these anchors, how many vectors changed cell, and each cell's farthest member."""
     partial = vectors.select("embedding").mapInArrow(lambda rows: _totals(rows, anchors, previous), TOTALS_SCHEMA)
-    totals = summarize(
-        partial,
-        ["cell"],
-        "sum(members) AS members",
-        "sum(moved) AS moved",
-        "sum(scatter) AS scatter",
-        f"array({', '.join(f'sum(total[{axis}])' for axis in range(anchors.shape[1]))}) AS total",
-        "max(struct(gap, farthest)) AS outlier",
-    ).collect()
+    totals = partial.groupBy("cell").agg(
+        *(F.sum(name).alias(name) for name in ("members", "moved", "scatter")),
+        F.array(*(F.sum(F.get("total", axis)) for axis in range(anchors.shape[1]))).alias("total"),
+        F.max(F.struct("gap", "farthest")).alias("outlier"),
+    )
+    totals = totals.collect()
 
     cells = Cells(anchors, anchors.copy(), np.zeros(len(anchors), np.int64), np.zeros(len(anchors)))
     for row in totals:

@@ -5,66 +5,65 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.functions.columns import constant_array, quoted
+from motorlake.functions.conditions import any_of
 from motorlake.functions.dates import add_days
 from motorlake.functions.parsing import first_number, parse_as
-from motorlake.functions.sql import any_of, literal, one_of, only_if, present, quoted
-
-
-def assign(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    """Set columns from SQL expressions, all of which see the row as it was. New columns go last."""
-    return rows.withColumns({name: F.expr(value) for name, value in values.items()})
 
 
 def drop_blank_rows(rows: DataFrame, ignore: Collection[str] = ()) -> DataFrame:
-    """Remove the rows in which every column, other than the ignored ones, is null."""
-    return rows.where(any_of(*(present(quoted(name)) for name in rows.columns if name not in ignore)))
-
-
-def first_present(columns: Sequence[str]) -> str:
-    """SQL expression: the first of the columns that is not null."""
-    return f"coalesce({', '.join(map(quoted, columns)) or 'NULL'})"
+    """Remove the rows in which every column, other than the ignored ones, is null. Unlike ``dropna``, NaN counts."""
+    return rows.where(any_of(f"{quoted(name)} IS NOT NULL" for name in rows.columns if name not in ignore))
 
 
 def merge_aliases(rows: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
     """Set each column to the first non-null of its alternative headers. Headers that never arrived are passed over."""
     available = {name.lower() for name in rows.columns}
-    merged = {name: first_present([h for h in headers if h.lower() in available]) for name, headers in aliases.items()}
-    return assign(rows, merged)
+    return rows.withColumns(
+        {
+            name: F.coalesce(*(header for header in headers if header.lower() in available), F.lit(None))
+            for name, headers in aliases.items()
+        }
+    )
 
 
 def standardize_codes(rows: DataFrame, column: str, spellings: Mapping[str, str]) -> DataFrame:
     """Replace each known spelling, in any case and between any spaces, by its standard form. Others stay untouched."""
-    lookup = ", ".join(f"{literal(spelling.upper())}, {literal(standard)}" for spelling, standard in spellings.items())
-    return assign(rows, {column: f"coalesce(try_element_at(map({lookup}), upper(trim({column}))), {column})"})
+    known = constant_array((spelling.upper() for spelling in spellings), "string")
+    standard = F.map_from_arrays(known, constant_array(spellings.values(), "string"))
+    return rows.withColumn(column, F.coalesce(F.try_element_at(standard, F.upper(F.trim(column))), column))
 
 
 def repair_swapped(rows: DataFrame, first: str, second: str, second_domain: Collection[str]) -> DataFrame:
     """Exchange two columns wherever the first holds a value that belongs in the second."""
-    swapped = one_of(first, second_domain)
-    return assign(rows, {first: f"IF({swapped}, {second}, {first})", second: f"IF({swapped}, {first}, {second})"})
+    one, other = F.col(first), F.col(second)
+    swapped = one.isin(*second_domain)
+    return rows.withColumns(
+        {first: F.when(swapped, other).otherwise(one), second: F.when(swapped, one).otherwise(other)}
+    )
 
 
 def null_sentinels(rows: DataFrame, sentinels: Mapping[str, str]) -> DataFrame:
     """Turn each column's word for "unknown" into a real null."""
-    return assign(rows, {name: f"nullif({name}, {literal(word)})" for name, word in sentinels.items()})
+    return rows.withColumns({name: F.nullif(name, F.lit(word)) for name, word in sentinels.items()})
 
 
 def restrict_domain(rows: DataFrame, domains: Mapping[str, Collection[str]]) -> DataFrame:
     """Turn every value outside its column's domain into null."""
-    return assign(rows, {name: only_if(one_of(name, domain), name) for name, domain in domains.items()})
+    return rows.withColumns({name: F.when(F.col(name).isin(*domain), F.col(name)) for name, domain in domains.items()})
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Read text columns as the given types, ignoring outer spaces. Unreadable text becomes null."""
-    return assign(rows, {name: parse_as(name, kind, padded=True) for name, kind in types.items()})
+    return rows.withColumns({name: parse_as(F.col(name), kind, padded=True) for name, kind in types.items()})
 
 
 def extract_offsets(rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     """Set each column to the first run of digits in its source column, read as a number of days."""
-    return assign(rows, {name: first_number(source) for name, source in sources.items()})
+    return rows.withColumns({name: first_number(F.col(source)) for name, source in sources.items()})
 
 
 def chain_dates(rows: DataFrame, anchor: str, offsets: Mapping[str, str]) -> DataFrame:
     """Set each date column to the one before it, or the anchor, plus its offset. A null carries down the chain."""
-    steps = list(offsets.values())
-    return assign(rows, {name: add_days(anchor, *steps[: index + 1]) for index, name in enumerate(offsets)})
+    start, steps = F.col(anchor), [F.col(offset) for offset in offsets.values()]
+    return rows.withColumns({name: add_days(start, *steps[: index + 1]) for index, name in enumerate(offsets)})

@@ -10,8 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.operators.aggregate import summarize
 from motorlake.operators.joins import splittable_join
 from motorlake.session import stage
 
@@ -20,36 +20,38 @@ LINKS_PER_BLOCK = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Given two columns of linked integer ids, give each linked ``node`` the smallest id it reaches as ``component``."""
-    links = (
-        links.toDF("one", "other")
-        .where("one != other")
-        .selectExpr("bigint(greatest(one, other)) AS high", "bigint(least(one, other)) AS low")
-    )
+    """Given two columns of linked bigint ids, give each linked ``node`` the smallest id it reaches as ``component``."""
+    ends = links.columns
+    links = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
     while True:
         links = stage(links.distinct().mapInArrow(_contract_blocks, LINK_SCHEMA), "links")
         if _only_stars(links):
             break
         links = _small_star(_large_star(links))
-    return links.selectExpr("explode(array(high, low)) AS node", "low AS component").distinct()
+    return links.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
-    ends = links.selectExpr("posexplode(array(low, high)) AS (is_high, node)")
-    return summarize(ends, ["node"], "max(is_high) = 1 AND count(*) > 1 AS unsettled").where("unsettled").isEmpty()
+    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    unsettled = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+
+
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest of the node and its neighbours."""
-    lowest = summarize(links, ["high"], "min(low) AS lowest")
-    return splittable_join(links, lowest, "low", "high", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    joined = splittable_join(links, _lowest_neighbours(links), "low", "high", "left")
+    return joined.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = summarize(links, ["high"], "min(low) AS lowest")
-    return splittable_join(links, lowest, "high").selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
+    joined = splittable_join(links, _lowest_neighbours(links), "high")
+    return joined.select(F.coalesce(F.nullif("low", "lowest"), "high").alias("high"), F.col("lowest").alias("low"))
 
 
 def _contract_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.functions.sql import quoted
-from motorlake.functions.text import fill_template, has_words, shown, two_decimals, words
+from motorlake.functions.text import fill_template, has_words, single_spaced
 from motorlake.models import SentenceEncoder
 
 CHUNK_WORDS = 200
@@ -16,26 +15,19 @@ CHUNK_WORDS = 200
 
 def render(rows: DataFrame, column: str, template: str, if_null: str = "unknown") -> DataFrame:
     """Add a text column, never null, by filling each ``{name}`` from that column. Doubles get two decimals."""
-    types = dict(rows.dtypes)
-
-    def printed(name: str) -> str:
-        return shown(two_decimals(quoted(name)) if types[name] == "double" else quoted(name), if_null)
-
-    return rows.selectExpr("*", f"{fill_template(template, printed)} AS {quoted(column)}")
+    return rows.withColumn(column, fill_template(template, dict(rows.dtypes), if_null))
 
 
 def split_into_chunks(documents: DataFrame, key: str, text: str, size: int = CHUNK_WORDS) -> DataFrame:
     """Cut each text into runs of ``size`` words: the key, ``chunk_no`` from 0, ``chunk`` and ``word_count``.
 
-    A null or blank text gives no chunk.
+    A null or blank text gives no chunk. Chunks are matched whole, which spares building an array of every word.
     """
-    runs = f"transform(sequence(1, size(words), {size}), start -> slice(words, start, {size}))"
-    return (
-        documents.where(has_words(text))
-        .selectExpr(key, f"{words(text)} AS words")
-        .selectExpr(key, f"posexplode({runs}) AS (chunk_no, run)")
-        .selectExpr(key, "chunk_no", "array_join(run, ' ') AS chunk", "size(run) AS word_count")
-    )
+    if size < 1:
+        raise ValueError(f"size must be at least 1, not {size}")
+    runs = F.regexp_extract_all(single_spaced(F.col(text)), F.lit(f"[^ ]++(?: [^ ]++){{0,{size - 1}}}+"), 0)
+    spaces = F.octet_length("chunk") - F.octet_length(F.replace("chunk", F.lit(" ")))
+    return documents.select(key, F.posexplode(runs).alias("chunk_no", "chunk")).withColumn("word_count", spaces + 1)
 
 
 def embed_text(rows: DataFrame, text: str, encoder: SentenceEncoder) -> DataFrame:
@@ -49,4 +41,4 @@ def embed_text(rows: DataFrame, text: str, encoder: SentenceEncoder) -> DataFram
                 raise ValueError(f"{encoder.name} must give {encoder.dimensions} finite numbers per text")
             yield pa.FixedSizeListArray.from_arrays(vectors.ravel(), encoder.dimensions).cast(pa.list_(pa.float32()))
 
-    return rows.where(has_words(text)).withColumn("embedding", encode(text))
+    return rows.where(has_words(F.col(text))).withColumn("embedding", encode(text))

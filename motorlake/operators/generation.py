@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.json_text import reply_text
@@ -43,14 +43,20 @@ def generate_text(rows: DataFrame, model: TextModel, request: Request = Request(
                 outcomes = dict(zip(distinct, for_each(lambda prompt: _call(model, request, prompt), distinct)))
                 yield pd.DataFrame([outcomes[prompt] for prompt in prompts], columns=["raw", "error"])
 
+    error = F.when(F.isnull("reply"), F.coalesce("outcome.error", F.lit("The reply was empty")))
     return (
         rows.withColumn("outcome", ask.asNondeterministic()("prompt"))
-        .selectExpr("*", f"nullif({reply_text('outcome.raw')}, '') AS reply")
-        .selectExpr("*", "IF(reply IS NULL, coalesce(outcome.error, 'The reply was empty'), NULL) AS generation_error")
+        .withColumn("reply", F.nullif(reply_text(F.col("outcome.raw")), F.lit("")))
+        .withColumn("generation_error", error)
         .drop("outcome")
     )
 
 
+def generation_status(success: str = "completed", failure: str = "failed") -> Column:
+    """The column that says in one word how ``generate_text`` went for a row."""
+    return F.when(F.isnull("reply"), failure).otherwise(success).alias("generation_status")
+
+
 def _call(model: TextModel, request: Request, prompt: str | None) -> tuple[str | None, str | None]:
     """The model's reply or its last error, after pauses that double in length."""
     if prompt is None:

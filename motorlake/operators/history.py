@@ -1,13 +1,13 @@
 """Each event's place in the history of its owner, however many events one owner has."""
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from motorlake.operators.aggregate import summarize
-from motorlake.session import stage
+from motorlake.session import shuffle_partitions, stage
 
 
-def event_history(events: DataFrame, lookback_days: int, id_ranges: int | None = None) -> DataFrame:
+def event_history(events: DataFrame, lookback_days: int) -> DataFrame:
     """Number the events of each owner by day and id, and sum up the days before each.
 
     ``events`` has a unique numeric ``event_id``, ``owner``, ``day`` and ``amount``, none of them null. The result adds
@@ -16,32 +16,33 @@ def event_history(events: DataFrame, lookback_days: int, id_ranges: int | None =
 
     A window over the owner would put all events of a fleet in one task. So events are cut into cells by owner, day and
     range of ids. The owner's window sees only one row per cell, and an event is ranked only within its cell. The id
-    ranges are quantiles, by default one per shuffle partition, so no cell is much larger than an average partition.
+    ranges are quantiles, one per shuffle partition, so no cell is much larger than an average partition.
     """
-    id_ranges = id_ranges or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cell = ["owner", "day", "id_range"]
-    ranged = _with_id_range(stage(events, "events"), id_ranges)
+    ranged = _with_id_range(stage(events, "events"), shuffle_partitions(events.sparkSession))
 
-    earlier_cells = "PARTITION BY owner ORDER BY day_no, id_range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    recent_days = f"PARTITION BY owner ORDER BY day_no RANGE BETWEEN {lookback_days} PRECEDING AND 1 PRECEDING"
+    of_owner = Window.partitionBy("owner")
+    earlier_cells = of_owner.orderBy("day_no", "id_range").rowsBetween(Window.unboundedPreceding, -1)
+    recent_days = of_owner.orderBy("day_no").rangeBetween(-lookback_days, -1)
     cells = (
-        summarize(ranged, cell, "count(*) AS events", "sum(amount) AS total")
-        .selectExpr("*", "unix_date(day) AS day_no")
-        .selectExpr(
+        ranged.groupBy(*cell)
+        .agg(F.unix_date("day").alias("day_no"), F.count("*").alias("events"), F.sum("amount").alias("total"))
+        .select(
             *cell,
-            f"coalesce(sum(events) OVER ({earlier_cells}), 0) AS events_before",
-            f"day_no - max(day_no) OVER ({earlier_cells}) AS gap",
-            f"coalesce(sum(events) OVER ({recent_days}), 0) AS prior_events",
-            f"coalesce(sum(total) OVER ({recent_days}), 0) AS prior_amount",
+            F.zeroifnull(F.sum("events").over(earlier_cells)).alias("events_before"),
+            (F.col("day_no") - F.max("day_no").over(earlier_cells)).alias("gap"),
+            F.zeroifnull(F.sum("events").over(recent_days)).alias("prior_events"),
+            F.zeroifnull(F.sum("total").over(recent_days)).alias("prior_amount"),
         )
     )
+    place = F.col("place")
     return (
-        ranged.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(cell)} ORDER BY event_id) AS place")
+        ranged.withColumn("place", F.row_number().over(Window.partitionBy(*cell).orderBy("event_id")))
         .join(cells, cell)
-        .selectExpr(
+        .select(
             *events.columns,
-            "events_before + place AS event_no",
-            "IF(place = 1, gap, 0) AS days_since_previous",
+            (F.col("events_before") + place).alias("event_no"),
+            F.when(place == 1, F.col("gap")).otherwise(0).alias("days_since_previous"),
             "prior_events",
             "prior_amount",
         )

@@ -1,11 +1,9 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from motorlake.functions.sql import quoted
-
 RIGHT_KEY = "_right_key"
 
 
@@ -17,13 +15,17 @@ def splittable_join(
     Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing downstream relies on
     the join's partitioning. A side that was just grouped by the key, as a dimension is, has no shuffle of its own, and
     the hot key would then silently go to one task. Joining on a one-to-one image of the key makes both conditions
-    hold. A side that Spark measures to be small is still broadcast.
+    hold. A side that Spark finds to be small is still broadcast.
 
     The result has the left key but not the right one.
     """
-    image = "~{}" if isinstance(left.schema[left_key].dataType, IntegralType) else "binary({})"
-    condition = F.expr(f"{image.format(quoted(left_key))} = {image.format(RIGHT_KEY)}")
-    return left.join(right.withColumnRenamed(right_key or left_key, RIGHT_KEY), condition, how).drop(RIGHT_KEY)
+    is_integer = isinstance(left.schema[left_key].dataType, IntegralType)
+
+    def image(key: str) -> Column:
+        return F.bitwise_not(key) if is_integer else F.col(key).cast("binary")
+
+    renamed = right.withColumnRenamed(right_key or left_key, RIGHT_KEY)
+    return left.join(renamed, image(left_key) == image(RIGHT_KEY), how).drop(RIGHT_KEY)
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

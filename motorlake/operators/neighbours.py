@@ -11,11 +11,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from motorlake.functions.sql import one_of
+from motorlake.functions.columns import constant_array
 from motorlake.operators.vectors import as_matrix, closest
 
 
@@ -50,9 +50,9 @@ class Search:
         first_probes = probes.limit(self.broadcast_queries + 1).toArrow()
         few = first_probes.num_rows <= self.broadcast_queries
         found = self._scan(first_probes, vectors, schema) if few else self._join_tiles(probes, vectors, schema)
-        rank = f"row_number() OVER (PARTITION BY {self.query_key} ORDER BY distance, {', '.join(self.item_keys)})"
-        hits = found.selectExpr(self.query_key, f"{rank} AS hit_rank", *self.item_keys, "distance")
-        hits = hits.where(f"hit_rank <= {self.count}")
+        rank = F.row_number().over(Window.partitionBy(self.query_key).orderBy("distance", *self.item_keys))
+        ranked = found.select(self.query_key, rank.alias("hit_rank"), *self.item_keys, "distance")
+        hits = ranked.where(F.col("hit_rank") <= self.count)
         if not carry:
             return hits
         # With few queries there are at most count * broadcast_queries hits.
@@ -66,21 +66,21 @@ class Search:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from self._best(shared.value, batches)
 
-        return vectors.where(one_of("cell", cells) if cells else "false").mapInArrow(search, schema)
+        return vectors.where(F.col("cell").isin(cells)).mapInArrow(search, schema)
 
     def _join_tiles(self, probes: DataFrame, vectors: DataFrame, schema: StructType) -> DataFrame:
         """Meet every slice of a cell's probes with every slice of its items. Crowded cells get more slices."""
         probe_slices, item_slices = self._slices_per_cell(probes), self._slices_per_cell(vectors)
         tile = ["cell", "probe_slice", "item_slice"]
-        probes = probes.selectExpr(
+        probes = probes.select(
             "*",
-            f"pmod(hash({self.query_key}), {probe_slices}) AS probe_slice",
-            f"explode(sequence(0, {item_slices} - 1)) AS item_slice",
+            F.pmod(F.hash(self.query_key), probe_slices).alias("probe_slice"),
+            F.explode(F.sequence(F.lit(0), item_slices - 1)).alias("item_slice"),
         )
-        vectors = vectors.selectExpr(
+        vectors = vectors.select(
             "*",
-            f"pmod(hash({', '.join(self.item_keys)}), {item_slices}) AS item_slice",
-            f"explode(sequence(0, {probe_slices} - 1)) AS probe_slice",
+            F.pmod(F.hash(*self.item_keys), item_slices).alias("item_slice"),
+            F.explode(F.sequence(F.lit(0), probe_slices - 1)).alias("probe_slice"),
         )
 
         def search(probe_tile: pa.Table, item_tile: pa.Table) -> pa.Table:
@@ -92,11 +92,10 @@ class Search:
 
         return probes.groupBy(*tile).cogroup(vectors.groupBy(*tile)).applyInArrow(search, schema)
 
-    def _slices_per_cell(self, rows: DataFrame) -> str:
-        """SQL for the number of slices that a row's cell needs on this side; null if this side lacks the cell."""
-        sizes = rows.groupBy("cell").count().collect()
-        slices = ", ".join(f"{cell}, {math.ceil(size / self.tile_rows)}" for cell, size in sizes)
-        return f"try_element_at(CAST(map({slices}) AS map<int, int>), cell)"
+    def _slices_per_cell(self, rows: DataFrame) -> Column:
+        """The number of slices that a row's cell needs on this side; null if this side lacks the cell."""
+        slices = {cell: math.ceil(size / self.tile_rows) for cell, size in rows.groupBy("cell").count().collect()}
+        return F.get(constant_array(map(slices.get, range(max(slices, default=0) + 1)), "int"), "cell")
 
     def _best(self, probes: pa.Table, batches: Iterable[pa.RecordBatch]) -> list[pa.RecordBatch]:
         """The nearest items per query among the batches. Memory holds one batch and the best items so far."""

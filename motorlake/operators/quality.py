@@ -5,14 +5,16 @@ the row-level ones work on streams as well as tables.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import all_of, any_of, flag, holds, literal, named_struct, only_if, present, rows_of
-from motorlake.functions.text import fill_template, shown
-from motorlake.operators.aggregate import summarize
+from motorlake.functions.columns import constant_array, rows_of
+from motorlake.functions.conditions import all_of, any_of, holds
+from motorlake.functions.text import fill_template
+from motorlake.operators.aggregate import count_versions
 from motorlake.operators.joins import splittable_join
 
 DROP, WARN = "drop", "warn"
@@ -31,8 +33,8 @@ class Expectation:
 class IssueRule:
     """A fault in a raw row, with what it costs and how to mend it.
 
-    ``condition``, ``value`` and ``record_id`` are SQL: when the rule is broken, the offending value, and a text by
-    which a person can find the record.
+    ``condition`` says when the rule is broken. ``value`` and ``record_id`` are templates for ``fill_template``: the
+    offending value, and a text by which a person can find the record.
     """
 
     column: str
@@ -48,37 +50,33 @@ class IssueRule:
 class RuleBook:
     """All the rules of one feed. The three sets are independent: a row may be both kept and quarantined, or neither.
 
-    Expectations test cleaned rows. The quarantine conditions, one per action, and the issue rules test raw rows.
+    Expectations test cleaned rows. The quarantine conditions, any of which calls for its action, and the issue rules
+    test raw rows. ``terms`` names SQL expressions that the issue templates can print as if they were columns.
     """
 
     table_name: str
     expectations: Sequence[Expectation]
-    quarantine: Mapping[str, str]
+    quarantine: Mapping[str, Sequence[str]]
     issues: Sequence[IssueRule]
+    terms: Mapping[str, str] = field(default_factory=dict)
 
-    def quarantined(self, action: str) -> str:
-        """SQL condition, never null: the raw row is quarantined with this action."""
-        return holds(self.quarantine.get(action, "false"))
+    def quarantined(self, action: str) -> Column:
+        """Never null: whether the raw row is quarantined with this action."""
+        return holds(any_of(self.quarantine.get(action, ())))
 
-    @property
-    def has_issue(self) -> str:
-        """SQL condition: the raw row breaks at least one issue rule."""
-        return any_of(*(rule.condition for rule in self.issues))
+    def has_issue(self) -> Column:
+        """Never null: whether the raw row breaks at least one issue rule."""
+        return holds(any_of(rule.condition for rule in self.issues))
 
 
-def record_label(template: str, **values: str) -> str:
-    """SQL for a record id. Each ``{name}`` is a column or one of ``values``, and prints as NULL when it is null."""
-    return fill_template(template, lambda name: shown(values.get(name, name), "NULL"))
-
-
-def strict_record_label(template: str, **values: str) -> str:
-    """Like ``record_label``, but one null part makes the whole id null."""
-    return fill_template(template, lambda name: values.get(name, name))
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of tables or streams with the same columns, matched by name."""
+    return reduce(DataFrame.unionByName, frames)
 
 
-def is_kept(expectations: Iterable[Expectation]) -> str:
-    """SQL condition: the row meets every drop expectation."""
-    return all_of(*(rule.condition for rule in expectations if rule.action == DROP))
+def is_kept(expectations: Iterable[Expectation]) -> Column:
+    """Whether the row meets every drop expectation."""
+    return all_of(rule.condition for rule in expectations if rule.action == DROP)
 
 
 def expect_drop(rows: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
@@ -86,40 +84,37 @@ def expect_drop(rows: DataFrame, expectations: Iterable[Expectation]) -> DataFra
     return rows.where(is_kept(expectations))
 
 
-def expectation_tally(expectations: Iterable[Expectation]) -> str:
-    """SQL aggregate: an array of the number of rows, followed by the number that meet each expectation."""
-    return "array(count(*), " + ", ".join(f"count_if({rule.condition})" for rule in expectations) + ")"
+def expectation_tally(expectations: Iterable[Expectation]) -> list[Column]:
+    """Aggregates: ``checked_rows``, and in ``passed`` the number of rows that meet each expectation."""
+    passed = F.array(*(F.count_if(F.expr(rule.condition)) for rule in expectations))
+    return [F.count("*").alias("checked_rows"), passed.alias("passed")]
 
 
-def describe_tally(tally: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
-    """Spread a ``tally`` column, as computed by ``expectation_tally``, over one row per expectation."""
-    results = [
-        named_struct(
-            rule_name=literal(rule.name),
-            action=literal(rule.action),
-            checked_rows="bigint(tally[0])",
-            failed_rows=f"bigint(tally[0] - tally[{place}])",
-        )
-        for place, rule in enumerate(expectations, start=1)
-    ]
-    return tally.selectExpr(rows_of(results))
+def describe_tally(tally: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+    """Spread the one row of an ``expectation_tally`` over one row per expectation."""
+    return tally.select("checked_rows", F.posexplode("passed").alias("rule_no", "passed_rows")).select(
+        _of_rule(rule.name for rule in expectations).alias("rule_name"),
+        _of_rule(rule.action for rule in expectations).alias("action"),
+        "checked_rows",
+        (F.col("checked_rows") - F.col("passed_rows")).alias("failed_rows"),
+    )
 
 
 def expectation_metrics(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
     """One row per expectation: ``rule_name``, ``action``, ``checked_rows`` and ``failed_rows``."""
-    return describe_tally(rows.selectExpr(f"{expectation_tally(expectations)} AS tally"), expectations)
+    return describe_tally(rows.agg(*expectation_tally(expectations)), expectations)
 
 
 def quarantine(raw: DataFrame, book: RuleBook) -> DataFrame:
     """Copy each offending raw row once per action that applies to it, with the time of quarantine."""
-    actions = ", ".join(only_if(condition, literal(action.upper())) for action, condition in book.quarantine.items())
+    actions = F.array(*(F.when(book.quarantined(action), action.upper()) for action in book.quarantine))
     return (
-        raw.where(any_of(*book.quarantine.values()))
-        .selectExpr(
+        raw.where(any_of(condition for conditions in book.quarantine.values() for condition in conditions))
+        .select(
             "*",
-            "current_timestamp() AS quarantine_timestamp",
-            "false AS invalid_data",
-            f"explode(array({actions})) AS validation_action",
+            F.current_timestamp().alias("quarantine_timestamp"),
+            F.lit(False).alias("invalid_data"),
+            F.explode(actions).alias("validation_action"),
         )
         .where("validation_action IS NOT NULL")
     )
@@ -127,87 +122,71 @@ def quarantine(raw: DataFrame, book: RuleBook) -> DataFrame:
 
 def issue_log(raw: DataFrame, book: RuleBook) -> DataFrame:
     """One issue, with a unique id, per raw row and rule that it breaks."""
-    findings = ", ".join(
-        only_if(
-            rule.condition,
-            named_struct(
-                column_name=literal(rule.column),
-                rule_name=literal(rule.name),
-                issue_value=f"string({rule.value})",
-                record_id=rule.record_id,
-                affected_ratio="1",
-                business_context=literal(rule.impact),
-                suggested_fix=literal(rule.fix),
-            ),
-        )
+    faulty = raw.where(book.has_issue()).withColumns({name: F.expr(term) for name, term in book.terms.items()})
+    types = dict(faulty.dtypes)
+    findings = [
+        F.when(F.expr(rule.condition), F.array(fill_template(rule.value, types), fill_template(rule.record_id, types)))
         for rule in book.issues
-    )
+    ]
     return (
-        raw.where(book.has_issue)
-        .selectExpr(f"explode(array({findings})) AS finding", "file_path", "load_timestamp")
+        faulty.select("file_path", "load_timestamp", F.posexplode(F.array(*findings)).alias("rule_no", "finding"))
         .where("finding IS NOT NULL")
-        .selectExpr(
-            "uuid() AS issue_id",
-            f"{literal(book.table_name)} AS table_name",
-            "finding.*",
+        .select(
+            F.uuid().alias("issue_id"),
+            *_rule_identity(book),
+            F.get("finding", 0).alias("issue_value"),
+            F.get("finding", 1).alias("record_id"),
+            F.lit(1).alias("affected_ratio"),
+            _of_rule(rule.impact for rule in book.issues).alias("business_context"),
+            _of_rule(rule.fix for rule in book.issues).alias("suggested_fix"),
             "file_path",
-            "load_timestamp AS file_loaded_date",
+            F.col("load_timestamp").alias("file_loaded_date"),
         )
     )
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of tables or streams with the same columns, matched by name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def issue_rates(raw: DataFrame, book: RuleBook) -> DataFrame:
     """One row per broken rule: its share of all rows, the number of files it affects, and when it was seen."""
-    per_file, per_rule = [], []
-    for slot, rule in enumerate(book.issues):
-        seen = only_if(rule.condition, "load_timestamp")
-        per_file += [f"count({seen}) AS issues_{slot}", f"min({seen}) AS first_{slot}", f"max({seen}) AS last_{slot}"]
-        per_rule.append(
-            named_struct(
-                table_name=literal(book.table_name),
-                column_name=literal(rule.column),
-                rule_name=literal(rule.name),
-                issue_count=f"sum(issues_{slot})",
-                source_rows="sum(row_count)",
-                affected_ratio=f"try_divide(sum(issues_{slot}), sum(row_count))",
-                file_count=f"count_if(issues_{slot} > 0)",
-                first_seen=f"min(first_{slot})",
-                last_seen=f"max(last_{slot})",
-            )
-        )
-    return (
-        summarize(raw, ["file_path"], "count(*) AS row_count", *per_file)
-        .selectExpr(f"array({', '.join(per_rule)}) AS rates")
-        .selectExpr("inline(rates)")
-        .where("issue_count > 0")
+    sightings = [F.when(F.expr(rule.condition), F.col("load_timestamp")) for rule in book.issues]
+    per_file = raw.groupBy("file_path").agg(
+        F.count("*").alias("row_count"),
+        rows_of(
+            ((F.lit(number), F.count(seen), F.min(seen), F.max(seen)) for number, seen in enumerate(sightings)),
+            *("rule_no", "issues", "earliest", "latest"),
+        ),
+    )
+    per_rule = per_file.groupBy("rule_no").agg(
+        F.sum("issues").alias("issue_count"),
+        F.sum("row_count").alias("source_rows"),
+        (F.sum("issues") / F.sum("row_count")).alias("affected_ratio"),
+        F.count("earliest").alias("file_count"),
+        F.min("earliest").alias("first_seen"),
+        F.max("latest").alias("last_seen"),
     )
+    return per_rule.where("issue_count > 0").select(*_rule_identity(book), "*").drop("rule_no")
 
 
 def file_scores(raw: DataFrame, book: RuleBook) -> DataFrame:
     """One row per delivered file: its rows, its quarantined rows by action, and its issues."""
-    return summarize(
-        raw,
-        ["file_path"],
-        "max(load_timestamp) AS loaded_at",
-        "count(*) AS row_count",
-        f"count_if({book.quarantined(DROP)}) AS drop_count",
-        f"count_if({book.quarantined(WARN)}) AS warn_count",
-        f"sum({' + '.join(flag(rule.condition) for rule in book.issues)}) AS issue_count",
-    ).selectExpr("*", "drop_count / row_count AS drop_ratio")
+    dropped = F.count_if(book.quarantined(DROP))
+    return raw.groupBy("file_path").agg(
+        F.max("load_timestamp").alias("loaded_at"),
+        F.count("*").alias("row_count"),
+        dropped.alias("drop_count"),
+        F.count_if(book.quarantined(WARN)).alias("warn_count"),
+        sum(F.count_if(F.expr(rule.condition)) for rule in book.issues).alias("issue_count"),
+        (dropped / F.count("*")).alias("drop_ratio"),
+    )
 
 
 def with_audit_marks(raw: DataFrame, book: RuleBook) -> DataFrame:
     """Add ``quarantined_drop``, ``quarantined_warn`` and ``has_issue``: the traces that each raw row leaves."""
-    return raw.selectExpr(
-        "*",
-        f"{book.quarantined(DROP)} AS quarantined_drop",
-        f"{book.quarantined(WARN)} AS quarantined_warn",
-        f"{holds(book.has_issue)} AS has_issue",
+    return raw.withColumns(
+        {
+            "quarantined_drop": book.quarantined(DROP),
+            "quarantined_warn": book.quarantined(WARN),
+            "has_issue": book.has_issue(),
+        }
     )
 
 
@@ -216,7 +195,18 @@ def duplicate_keys(rows: DataFrame, key: str, attributes: Sequence[str]) -> Data
 
     Counts are aggregated and joined back. A window over the key would put all rows of a placeholder id in one task.
     """
-    keyed = rows.where(present(key))
-    versions = summarize(keyed, [key, *attributes], "count(*) AS copies")
-    repeated = summarize(versions, [key], "sum(copies) AS row_count", "count(*) AS version_count")
-    return splittable_join(keyed, repeated.where("row_count > 1"), key)
+    keyed = rows.where(F.col(key).isNotNull())
+    return splittable_join(keyed, count_versions(keyed.select(key, *attributes), key).where("row_count > 1"), key)
+
+
+def _of_rule(texts: Iterable[str]) -> Column:
+    """Of one text per rule, the one that belongs to the row's ``rule_no``."""
+    return F.get(constant_array(texts, "string"), "rule_no")
+
+
+def _rule_identity(book: RuleBook) -> list[Column]:
+    return [
+        F.lit(book.table_name).alias("table_name"),
+        _of_rule(rule.column for rule in book.issues).alias("column_name"),
+        _of_rule(rule.name for rule in book.issues).alias("rule_name"),
+    ]

@@ -5,19 +5,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import literal, named_struct, only_if, rows_of
-from motorlake.operators.aggregate import summarize
+from motorlake.functions.columns import rows_of
 from motorlake.session import cached
 
-# The first histogram is logarithmic, so that it covers every double with under 100,000 buckets and needs no bounds.
-COARSE_BUCKET = "floor(signum(value) * least(log1p(abs(value)), 711) * 64)"
+# The first histogram is logarithmic, so that it needs no bounds. With this many buckets per factor of e it covers
+# every double with under 100,000 buckets; the cap gives each infinity one of its own.
+COARSE_BUCKETS_PER_UNIT = 64
+LOGARITHM_CAP = 711
 FINE_BUCKETS = 4096
 
 
 @dataclass(frozen=True)
-class Threshold:
+class Percentile:
     """A percentile of a column, the number of values behind it, and the number strictly above it."""
 
     value: float | None
@@ -25,7 +27,7 @@ class Threshold:
     above_count: int
 
 
-def exact_percentiles(rows: DataFrame, columns: Sequence[str], share: float) -> dict[str, Threshold]:
+def exact_percentiles(rows: DataFrame, columns: Sequence[str], share: float) -> dict[str, Percentile]:
     """Per column, the smallest value with at least ``share`` of the values at or below it. Null and NaN are skipped.
 
     Spark's own exact percentile gathers every distinct value in one task. Here equal values are counted first. Then a
@@ -34,21 +36,20 @@ def exact_percentiles(rows: DataFrame, columns: Sequence[str], share: float) ->
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, not {share}")
-    values = rows.selectExpr(f"posexplode(array({', '.join(f'double({c})' for c in columns)})) AS (slot, value)")
-    counts = summarize(values.where("isnotnull(value) AND NOT isnan(value)"), ["slot", "value"], "count(*) AS weight")
-    found = dict.fromkeys(range(len(columns)), Threshold(None, 0, 0))
+    values = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("slot", "value")).dropna()
+    found = dict.fromkeys(range(len(columns)), Percentile(None, 0, 0))
     totals: dict[int, int] = {}
     below = dict.fromkeys(found, 0)
-    searches = dict.fromkeys(found, COARSE_BUCKET)
+    searches = dict.fromkeys(found, _coarse_bucket())
 
-    with cached(counts):
+    with cached(values.groupBy("slot", "value").agg(F.count("*").alias("weight"))) as counts:
         while searches:
             histograms, searches = _histograms(counts, searches), {}
             for slot, buckets in histograms.items():
                 total = totals.setdefault(slot, sum(bucket.weight for bucket in buckets))
                 bucket, below[slot] = _bucket_at(math.ceil(Fraction(str(share)) * total), buckets, below[slot])
                 if bucket.low == bucket.high:
-                    found[slot] = Threshold(bucket.low, total, total - below[slot] - bucket.weight)
+                    found[slot] = Percentile(bucket.low, total, total - below[slot] - bucket.weight)
                 else:
                     searches[slot] = _fine_bucket(bucket.low, bucket.high)
     return {column: found[slot] for slot, column in enumerate(columns)}
@@ -59,25 +60,22 @@ def approximate_percentiles(rows: DataFrame, columns: Sequence[str], share: floa
 
     The value is one of the column's own, and its rank is off by at most about ``value_count / accuracy``.
     """
-    estimates = [
-        named_struct(
-            name=literal(column),
-            value_count=f"count({column})",
-            value=f"double(percentile_approx({column}, {share}, {accuracy}))",
-        )
-        for column in columns
-    ]
-    return rows.selectExpr(rows_of(estimates))
-
-
-def _histograms(counts: DataFrame, searches: Mapping[int, str]) -> dict[int, list[Row]]:
-    """Per slot, the non-empty buckets in ascending order. A search is SQL for a value's bucket, or null to skip it."""
-    cases = " ".join(f"WHEN {slot} THEN {bucket}" for slot, bucket in searches.items())
-    bucketed = counts.selectExpr("*", f"CASE slot {cases} END AS bucket").where("bucket IS NOT NULL")
-    buckets = summarize(bucketed, ["slot", "bucket"], "sum(weight) AS weight", "min(value) AS low", "max(value) AS high")
+    estimates = [(F.lit(name), F.count(name), F.percentile_approx(name, share, accuracy)) for name in columns]
+    return rows.agg(rows_of(estimates, "name", "value_count", "value"))
+
+
+def _histograms(counts: DataFrame, searches: Mapping[int, Column]) -> dict[int, list[Row]]:
+    """Per slot, the non-empty buckets in ascending order. A search gives a value's bucket, or null to skip it."""
+    bucket = F.coalesce(*(F.when(F.col("slot") == slot, search) for slot, search in searches.items()))
+    buckets = (
+        counts.withColumn("bucket", bucket)
+        .where("bucket IS NOT NULL")
+        .groupBy("slot", "bucket")
+        .agg(F.sum("weight").alias("weight"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
     histograms: dict[int, list[Row]] = {}
-    for bucket in sorted(buckets.collect()):
-        histograms.setdefault(bucket.slot, []).append(bucket)
+    for row in sorted(buckets.collect()):
+        histograms.setdefault(row.slot, []).append(row)
     return histograms
 
 
@@ -90,6 +88,11 @@ def _bucket_at(rank: int, buckets: Sequence[Row], below: int) -> tuple[Row, int]
     raise RuntimeError("The input changed while its percentile was being computed")
 
 
-def _fine_bucket(low: float, high: float) -> str:
-    bucket = f"floor((value - {literal(low)}) / {literal(high - low)} * {FINE_BUCKETS})"
-    return only_if(f"value BETWEEN {literal(low)} AND {literal(high)}", bucket)
+def _coarse_bucket() -> Column:
+    magnitude = F.least(F.log1p(F.abs("value")), F.lit(LOGARITHM_CAP))
+    return F.floor(F.signum("value") * magnitude * COARSE_BUCKETS_PER_UNIT)
+
+
+def _fine_bucket(low: float, high: float) -> Column:
+    value = F.col("value")
+    return F.when(value.between(low, high), F.floor((value - low) / (high - low) * FINE_BUCKETS))

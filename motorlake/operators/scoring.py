@@ -4,8 +4,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import flag, literal, only_if
+from motorlake.functions.conditions import flag
 
 LABEL_SEPARATOR = ", "
 
@@ -20,24 +21,29 @@ class ScoreRule:
     condition: str
 
 
+def attach_thresholds(rows: DataFrame, thresholds: Mapping[str, float | None]) -> DataFrame:
+    """Add ``<column>_threshold`` for each column, for rules to compare with. They are constants, so there is no join."""
+    return rows.withColumns({f"{name}_threshold": F.lit(value).cast("double") for name, value in thresholds.items()})
+
+
 def rule_flags(rows: DataFrame, rules: Sequence[ScoreRule]) -> DataFrame:
     """Add one 0/1 column per rule. A condition that meets a null does not fire."""
-    return rows.selectExpr("*", *(f"{flag(rule.condition)} AS {rule.name}" for rule in rules))
+    return rows.withColumns({rule.name: flag(F.expr(rule.condition)) for rule in rules})
 
 
 def anomaly_score(flagged: DataFrame, rules: Sequence[ScoreRule]) -> DataFrame:
     """Add ``anomaly_score``, the summed weight of the rules that ``rule_flags`` marked."""
-    return flagged.selectExpr("*", " + ".join(f"{rule.weight} * {rule.name}" for rule in rules) + " AS anomaly_score")
+    return flagged.withColumn("anomaly_score", sum(F.col(rule.name) * rule.weight for rule in rules))
 
 
 def triggered_rules(flagged: DataFrame, rules: Sequence[ScoreRule]) -> DataFrame:
     """Add ``triggered_rules``, the labels of the marked rules in their given order; empty if there are none."""
-    labels = ", ".join(only_if(f"{rule.name} = 1", literal(rule.label)) for rule in rules)
-    return flagged.selectExpr("*", f"concat_ws({literal(LABEL_SEPARATOR)}, {labels}) AS triggered_rules")
+    labels = [F.when(F.col(rule.name) == 1, rule.label) for rule in rules]
+    return flagged.withColumn("triggered_rules", F.concat_ws(LABEL_SEPARATOR, *labels))
 
 
 def priority_tier(scored: DataFrame, floors: Mapping[str, int]) -> DataFrame:
     """Add ``priority``, the tier with the highest floor that the score reaches."""
-    tiers = sorted(floors, key=floors.get, reverse=True)
-    cases = " ".join(f"WHEN anomaly_score >= {floors[tier]} THEN {literal(tier)}" for tier in tiers)
-    return scored.selectExpr("*", f"CASE {cases} END AS priority")
+    score = F.col("anomaly_score")
+    reached = [F.when(score >= floors[tier], tier) for tier in sorted(floors, key=floors.get, reverse=True)]
+    return scored.withColumn("priority", F.coalesce(*reached))

@@ -2,46 +2,54 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import literal, quoted
-from motorlake.operators.aggregate import summarize
 
+def cap_rows(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
+    """The first rows of a table in ascending order, nulls first; of a stream, the first to arrive over all its runs."""
+    return (rows if rows.isStreaming else rows.orderBy(*order)).limit(count)
 
-def first_rows(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
-    """The first rows in ascending order of the given columns, nulls first."""
-    return rows.orderBy(*order).limit(count)
 
-
-def tier_quota(rows: DataFrame, tier: str, quotas: Mapping[str, int], order: Sequence[str]) -> DataFrame:
-    """The first rows of each tier, up to its quota. ``order`` holds SQL sort terms, such as ``score DESC``.
+def tier_quota(rows: DataFrame, tier: str, quotas: Mapping[str, int], order: Sequence[str | Column]) -> DataFrame:
+    """The first rows of each tier, up to its quota.
 
     The filter on the largest quota is a constant, which lets Spark cut each tier down before the shuffle.
     """
-    quota = "map(" + ", ".join(f"{literal(name)}, {count}" for name, count in quotas.items()) + ")"
+    place = F.col("place")
+    quota = F.coalesce(*(F.when(F.col(tier) == name, count) for name, count in quotas.items()), F.lit(0))
     return (
-        rows.selectExpr("*", f"row_number() OVER (PARTITION BY {tier} ORDER BY {', '.join(order)}) AS place")
-        .where(f"place <= {max(quotas.values())} AND place <= try_element_at({quota}, {tier})")
+        rows.withColumn("place", F.row_number().over(Window.partitionBy(tier).orderBy(*order)))
+        .where((place <= max(quotas.values(), default=0)) & (place <= quota))
         .drop("place")
     )
 
 
+def lottery_ticket(seed: int, *columns: str | Column) -> Column:
+    """A number above 0 and at most 1 that looks random, but depends only on the seed and the values."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) + 1) / 2.0**53
+
+
 def sample_rows(rows: DataFrame, count: int, seed: int) -> DataFrame:
     """Draw rows uniformly without replacement. The draw depends on the seed and the data, not on their layout.
 
     Every row gets an exponential waiting time from a hash, and the earliest rows win. Identical rows would hash alike,
     so they are counted instead, and the first arrivals among their m copies are drawn directly: the gap before the
-    next one is exponential with rate m, then m - 1, and so on. A row with a billion copies costs no more than any other.
+    next one is exponential with rate m, then m - 1, and so on. A billion copies cost no more than one.
     """
-    columns = [quoted(name) for name in rows.columns]
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, identity, step), 11) + 1) / pow(2, 53)"
-    arrival = f"aggregate(sequence(1L, copy), 0D, (time, step) -> time - ln({uniform}) / (copies - step + 1))"
+    copies, one = F.col("copies"), F.lit(1)
+
+    def after_next_gap(time: Column, step: Column) -> Column:
+        return time - F.ln(lottery_ticket(seed, "identity", step)) / (copies - step + 1)
+
+    # A hash skips nulls, so that rows which differ only in the place of a null would otherwise hash alike.
+    identity = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
     return (
-        summarize(rows, columns, "count(*) AS copies")
-        .selectExpr("*", f"xxhash64({', '.join(f'isnull({name}), {name}' for name in columns)}) AS identity")
-        .selectExpr("*", f"explode(sequence(1L, least(copies, {max(count, 1)}))) AS copy")
-        .selectExpr(*columns, f"{arrival} AS arrival")
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("copies"), identity.alias("identity"))
+        .withColumn("copy", F.explode(F.sequence(one, F.least(copies, F.lit(max(count, 1))))))
+        .withColumn("arrival", F.aggregate(F.sequence(one, "copy"), F.lit(0.0), after_next_gap))
         .orderBy("arrival")
         .limit(count)
-        .drop("arrival")
+        .select(*rows.columns)
     )

@@ -3,8 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import literal
 from motorlake.insurance import cars, claims, customers, policies, sales
 from motorlake.insurance.dimensions import DIM_CARS, DIM_CUSTOMERS, DIM_POLICY, FACT_CLAIMS
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES, SALES
@@ -39,7 +39,8 @@ def fact_claims(spark: SparkSession, data_dir: str, output: str | None = None) -
     tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, output)
     merge = gold.dimension_sink(warehouse, FACT_CLAIMS)
     merge_valid = through(lambda pairs: expect_drop(pairs, claims.RULES.expectations), merge)
-    silver.pair_claims(warehouse.state(FACT_CLAIMS.name), tables.stream(CLAIMS), tables.stream(POLICIES), merge_valid)
+    progress = warehouse.state(FACT_CLAIMS.name)
+    silver.pair_claims(progress, tables.stream(CLAIMS), tables.stream(POLICIES), merge_valid, count_repeats=False)
     return warehouse.gold(FACT_CLAIMS.name).read()
 
 
@@ -54,6 +55,6 @@ def merge_policy_changes(
 ) -> DataFrame:
     """Store the policy dimension as of a moment, merge in what was loaded since, and report what that changed."""
     clean, warehouse = open_tables(spark, data_dir).silver(POLICIES), Warehouse.at(spark, output)
-    delivered = f"load_timestamp >= {literal(delivered_from)}"
-    gold.merge_delivery(warehouse, DIM_POLICY, clean.where(f"NOT {delivered}"))
+    delivered = F.col("load_timestamp") >= delivered_from
+    gold.merge_delivery(warehouse, DIM_POLICY, clean.where(~delivered))
     return gold.merge_delivery(warehouse, DIM_POLICY, clean.where(delivered))

@@ -10,6 +10,7 @@ from motorlake.insurance.dimensions import FACT_CLAIMS, Dimension
 from motorlake.insurance.feeds import CLAIMS, FEEDS, POLICIES, SALES
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators.quality import RuleBook
+from motorlake.session import tuned
 from motorlake.sources.folders import Folder
 from motorlake.sources.landing import Feed
 from motorlake.sources.tables import file_stream
@@ -109,4 +110,5 @@ class Refreshed(Extract):
 
 def open_tables(spark: SparkSession, folder: str) -> Extract:
     """The tables of a data folder, whichever of the two kinds it is."""
-    return Refreshed(spark, folder) if Folder(spark, folder).has("bronze") else Extract(spark, folder)
+    kind = Refreshed if Folder(spark, folder).has("bronze") else Extract
+    return kind(tuned(spark), folder)

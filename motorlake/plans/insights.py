@@ -1,6 +1,7 @@
 """KPIs, and the text that a model writes about them and about data-quality issues."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorlake.functions.json_text import reply_text
 from motorlake.insurance import audits, kpis
@@ -48,4 +49,4 @@ def issue_explanations(
 def model_reply_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored model replies, plain or structured as JSON, reduced to their readable text."""
     replies = open_tables(spark, data_dir).table("model_replies")
-    return replies.selectExpr("reply_id", f"{reply_text('reply')} AS reply_text")
+    return replies.select("reply_id", reply_text(F.col("reply")).alias("reply_text"))

@@ -3,8 +3,8 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import literal
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, FEEDS, POLICIES, SALES
 from motorlake.jobs.bronze import load_feed
 from motorlake.jobs.refresh import refresh, row_counts
@@ -28,9 +28,9 @@ def refresh_warehouse(
     All streams stop after the first drop. The second refresh knows only what the first one stored.
     """
     tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, output)
-    late = f"modified_at >= {literal(second_drop_from)}"
+    late = F.col("modified_at") >= second_drop_from
     counts = []
-    for drop, column in ((f"NOT {late}", "rows_after_first"), (late, "rows_after_second")):
+    for drop, column in ((~late, "rows_after_first"), (late, "rows_after_second")):
         refresh(warehouse, _land(tables.table("landing_files").where(drop), warehouse), model, tables.run_date)
         counts.append(row_counts(warehouse).withColumnRenamed("row_count", column))
     return counts[0].join(counts[1], ["dataset", "layer"])
@@ -64,7 +64,8 @@ def ingest_claims(spark: SparkSession, data_dir: str, output: str | None = None)
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which feeds pick up each file, and which files none does."""
     routed = route_files(_archive(spark, data_dir), FEEDS)
-    return routed.selectExpr("file_path", "feed", "bigint(octet_length(content)) AS size_bytes", "modified_at")
+    size = F.octet_length("content").cast("bigint")
+    return routed.select("file_path", "feed", size.alias("size_bytes"), "modified_at")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,5 +93,5 @@ def _land(archive: DataFrame, warehouse: Warehouse) -> LandingZone:
 
 def _ingest(spark: SparkSession, data_dir: str, output: str | None, feed: Feed) -> DataFrame:
     warehouse = Warehouse.at(spark, output)
-    landing = _land(_archive(spark, data_dir).where(feed.picks_up("file_path")), warehouse)
+    landing = _land(_archive(spark, data_dir).where(feed.picks_up(F.col("file_path"))), warehouse)
     return drift_view(load_feed(warehouse, landing, feed).read(), feed)

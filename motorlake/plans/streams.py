@@ -10,15 +10,15 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import literal, named_struct, rows_of
+from motorlake.functions.columns import rows_of
 from motorlake.insurance import audits, cars, claims, customers
 from motorlake.insurance.dimensions import DIM_CUSTOMERS
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES, SALES
 from motorlake.jobs import gold, monitoring, silver
 from motorlake.jobs.silver import CLEAN, ISSUES, QUARANTINE
 from motorlake.jobs.warehouse import Warehouse
-from motorlake.operators.aggregate import summarize
 from motorlake.operators.quality import union_all
 from motorlake.plans.inputs import MIDDLE_OF_2024, START_OF_2024, open_tables
 from motorlake.session import run_together
@@ -39,17 +39,17 @@ def stream_quality_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
         return silver.check_feed(warehouse, CARS, cars.RULES, raw["cars"], CLEAN, QUARANTINE, ISSUES)
 
     stored = _backfill(spark, {"cars": open_tables(spark, data_dir).raw(CARS)}, job)
-    targets = ("'clean'", "concat('quarantine_', lower(validation_action))", "'issues'")
-    rows = union_all(table.read().selectExpr(f"{name} AS target", "file_path") for table, name in zip(stored, targets))
-    return summarize(rows, ["target", "file_path"], "count(*) AS row_count")
+    targets = (F.lit("clean"), F.concat(F.lit("quarantine_"), F.lower("validation_action")), F.lit("issues"))
+    rows = union_all(table.read().select(name.alias("target"), "file_path") for table, name in zip(stored, targets))
+    return rows.groupBy("target", "file_path").agg(F.count("*").alias("row_count"))
 
 
 def stream_claims_policy_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the claim stream to the policy stream, releasing each claim whenever its policy arrives."""
     tables = open_tables(spark, data_dir)
     inputs = {
-        "claims": tables.raw(CLAIMS).selectExpr("claimid", "policyid", "load_timestamp"),
-        "policies": tables.raw(POLICIES).selectExpr("policy_number", "policy_bind_date", "load_timestamp"),
+        "claims": tables.raw(CLAIMS).select("claimid", "policyid", "load_timestamp"),
+        "policies": tables.raw(POLICIES).select("policy_number", "policy_bind_date", "load_timestamp"),
     }
 
     def job(warehouse: Warehouse, raw: Streams) -> Table:
@@ -93,17 +93,17 @@ def stream_issues_capped(spark: SparkSession, data_dir: str, caps: Mapping[str,
     def job(warehouse: Warehouse, raw: Streams) -> Table:
         return silver.combine_issues(warehouse, audits.issue_logs(raw, tables.run_date), caps)
 
-    names = [literal(book.table_name) for book in audits.rule_books(tables.run_date).values()]
-    counts = rows_of(named_struct(table_name=name, stored_count=f"count_if(table_name = {name})") for name in names)
-    return _backfill(spark, tables.all_raw(), job).read().selectExpr(counts)
+    names = [book.table_name for book in audits.rule_books(tables.run_date).values()]
+    counts = [(F.lit(name), F.count_if(F.col("table_name") == name)) for name in names]
+    return _backfill(spark, tables.all_raw(), job).read().agg(rows_of(counts, "table_name", "stored_count"))
 
 
 def stream_claim_alerts(spark: SparkSession, data_dir: str, live_from: datetime = START_OF_2024) -> DataFrame:
     """Fix outlier thresholds from the claims loaded before a moment, and raise an alert for each later HIGH claim."""
     tables = open_tables(spark, data_dir)
     raw_claims, raw_policies = tables.raw(CLAIMS), tables.raw(POLICIES)
-    live = f"load_timestamp >= {literal(live_from)}"
-    history = claims.clean(raw_claims.where(f"NOT {live}"), raw_policies)
+    live = F.col("load_timestamp") >= live_from
+    history = claims.clean(raw_claims.where(~live), raw_policies)
 
     def job(warehouse: Warehouse, raw: Streams) -> Table:
         return monitoring.raise_claim_alerts(warehouse, raw["claims"], raw_policies, history)
@@ -114,9 +114,9 @@ def stream_claim_alerts(spark: SparkSession, data_dir: str, live_from: datetime
 def _backfill(spark: SparkSession, inputs: Streams, job: Callable[[Warehouse, Streams], Stored]) -> Stored:
     """Run the job once per delivery, in a new warehouse, and return what its last run returned."""
     warehouse = Warehouse.at(spark, None)
-    replays = run_together(
-        spark, [partial(Replay, rows, f"{warehouse.root}/inbox/{name}", DELIVERY_STARTS) for name, rows in inputs.items()]
-    )
+    inbox = f"{warehouse.root}/inbox"
+    cuts = [partial(Replay, rows, f"{inbox}/{name}", DELIVERY_STARTS) for name, rows in inputs.items()]
+    replays = run_together(spark, cuts)
     streams = {name: replay.stream for name, replay in zip(inputs, replays)}
     for delivery in range(len(DELIVERY_STARTS) + 1):
         for replay in replays:

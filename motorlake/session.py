@@ -2,55 +2,74 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. No result depends on them, only speed."""
-    builder = SparkSession.builder.appName("motorlake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("motorlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
 def local_settings(cores: int) -> dict[str, str]:
-    """Settings for a single machine, where inputs are small and listing or renaming files is cheap."""
+    """Further settings for a single machine."""
     return {
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": str(256 * 1024),
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+        "spark.ui.showConsoleProgress": "false",
+        # On a local disk the default manager starts several processes for each checkpoint file that it renames.
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
     }
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """Fill in the settings that suit many small files, wherever the session has no value of its own."""
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    recommended = {
+        # By default Spark packs only 32 small files into a task, and spends a task on looking up each of them.
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        # The default, INT96, has no statistics, so a filter on a timestamp could skip nothing.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+    for key, value in recommended.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach. Only a single machine may fall back on a temporary one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="motorlake-"))
     return spark.sparkContext.getCheckpointDir()
@@ -61,6 +80,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/motorlake/{label}-{uuid.uuid4().hex}"
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A DataFrame of a few local rows. They go to the JVM by Arrow, so that reading them starts no Python worker."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back, which cuts lineage in a way that outlives executors."""
     path = work_folder(rows.sparkSession, label)

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.delimited import split_fields, without_carriage_return
-from motorlake.functions.sql import outside
 from motorlake.operators.cleanse import drop_blank_rows
 from motorlake.operators.joins import splittable_join
 from motorlake.session import cached
 from motorlake.sources.landing import LINEAGE_COLUMNS, Feed, LandingZone
-from motorlake.sources.records import json_records, type_records
+from motorlake.sources.records import json_records, type_records, unknown_fields
 from motorlake.sources.tables import Table
 from motorlake.streaming.runner import drain
 
@@ -31,30 +30,28 @@ def ingest_csv(landing: LandingZone, feed: Feed, bronze: Table) -> None:
     lines = (
         landing.new_files(spark, feed)
         .text(landing.root, lineSep="\n")
-        .selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS block",
-            f"{without_carriage_return('value')} AS line",
+        .select(
+            F.col("_metadata.file_path").alias("uri"),
+            "_metadata.file_block_start",
+            without_carriage_return(F.col("value")).alias("line"),
         )
     )
-    relative_path = landing.relative_path(spark, "uri")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if bronze.holds(batch_id):
             return
-        placed = batch.where("line != ''").selectExpr(
-            "uri", "struct(block, monotonically_increasing_id() AS row) AS place", "line"
-        )
-        first_lines = placed.groupBy("uri").agg(F.expr("min(struct(place, line)) AS first"))
-        headers = first_lines.selectExpr(
-            "uri AS header_uri",
-            f"{relative_path} AS file_path",
-            "first.place AS header_place",
-            f"{split_fields('lower(first.line)')} AS fields",
+        place = F.struct("file_block_start", F.monotonically_increasing_id().alias("row"))
+        placed = batch.where("line != ''").select("uri", place.alias("place"), "line")
+        first_lines = placed.groupBy("uri").agg(F.min(F.struct("place", "line")).alias("first"))
+        headers = first_lines.select(
+            "uri",
+            landing.relative_path(spark, "uri").alias("file_path"),
+            F.col("first.place").alias("header_place"),
+            split_fields(F.lower("first.line")).alias("fields"),
         )
         with cached(headers):
-            values = placed.selectExpr("uri", "place", f"{split_fields('line')} AS texts")
-            records = splittable_join(values, headers, "uri", "header_uri").where("place != header_place")
+            data_lines = splittable_join(placed, headers, "uri").where("place != header_place")
+            records = data_lines.select("file_path", "fields", split_fields(F.col("line")).alias("texts"))
             _append_records(records, headers, feed, bronze, batch_id)
 
     drain(lines, bronze.checkpoint, load)
@@ -63,21 +60,21 @@ def ingest_csv(landing: LandingZone, feed: Feed, bronze: Table) -> None:
 def ingest_json(landing: LandingZone, feed: Feed, bronze: Table, unreadable: Table) -> None:
     """Append the feed's JSON files that have not been loaded yet, and list broken ones in ``unreadable``.
 
-    A multi-line JSON document cannot be split, so each file is parsed by one task.
+    A multi-line JSON document cannot be split, so each file is parsed by one task. Spark passes over files of no
+    bytes, so those are neither loaded nor listed.
     """
     spark = bronze.spark
     files = (
         landing.new_files(spark, feed)
         .text(landing.root, wholetext=True)
-        .selectExpr(f"{landing.relative_path(spark, '_metadata.file_path')} AS file_path", "value AS content")
+        .select(landing.relative_path(spark, "_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
         if bronze.holds(batch_id):
             return
         with cached(json_records(batch)) as parsed:
-            broken = parsed.where("NOT readable").selectExpr("file_path", "current_timestamp() AS load_timestamp")
-            unreadable.append(broken, batch_id)
+            unreadable.append(_stamped(parsed.where("NOT readable").select("file_path")), batch_id)
             records = parsed.where("fields IS NOT NULL")
             _append_records(records, records, feed, bronze, batch_id)
 
@@ -88,15 +85,19 @@ def _append_records(records: DataFrame, headers: DataFrame, feed: Feed, bronze:
     """Append records, with a new column for each field that ``headers`` shows for the first time."""
     stored = bronze.read().columns if bronze.exists() else []
     extras = [name for name in stored if name not in feed.columns and name not in LINEAGE_COLUMNS]
-    known = [*feed.known_headers, *extras]
-    unknown = headers.selectExpr("explode(fields) AS name").where(outside("name", known)).distinct()
+    known = [*feed.headers, *extras]
+    unknown = headers.select(F.explode(unknown_fields(known)).alias("name")).distinct()
     candidates = [row.name for row in unknown.orderBy("name").limit(MAX_EXTRA_COLUMNS + 1).collect()]
     admitted = _usable_names(candidates, [*known, *LINEAGE_COLUMNS])[: MAX_EXTRA_COLUMNS - len(extras)]
 
     rows = type_records(records, feed, [*extras, *admitted], strays=admitted != candidates)
     if feed.drops_blank_rows:
         rows = drop_blank_rows(rows, ignore=LINEAGE_COLUMNS)
-    bronze.append(rows.selectExpr("*", "current_timestamp() AS load_timestamp"), batch_id)
+    bronze.append(_stamped(rows), batch_id)
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("load_timestamp", F.current_timestamp())
 
 
 def _usable_names(candidates: Sequence[str], reserved: Sequence[str]) -> list[str]:

@@ -8,13 +8,13 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from motorlake.functions.sql import any_of, literal, only_if, quoted
+from motorlake.functions.columns import quoted
 from motorlake.sources.folders import Folder
-from motorlake.sources.tables import FILES_PER_BATCH, file_stream
+from motorlake.sources.tables import file_stream
 
 NO_FEED = "none"
 
@@ -51,44 +51,43 @@ class Feed:
         return ", ".join(f"{quoted(name)} {kind}" for name, kind in {**self.columns, **LINEAGE_COLUMNS}.items())
 
     @property
-    def known_headers(self) -> list[str]:
-        """Every lower-cased header that fills a declared column."""
-        return [*self.columns, *self.other_headers.values()]
+    def headers(self) -> dict[str, str]:
+        """Every lower-cased header that fills a declared column, with that column."""
+        return {header: name for name, header in self.other_headers.items()} | {name: name for name in self.columns}
 
-    def picks_up(self, path: str) -> str:
-        """SQL condition: the file at the path belongs to this feed. Folders play no part, and case counts."""
-        name = f"substring_index({path}, '/', -1)"
-        return f"(contains({name}, {literal(self.keyword)}) AND endswith({path}, {literal('.' + self.file_format)}))"
+    def picks_up(self, path: Column) -> Column:
+        """Whether the file at the path belongs to this feed. Folders play no part, and case counts."""
+        return path.endswith(f".{self.file_format}") & F.substring_index(path, "/", -1).contains(self.keyword)
 
 
 @dataclass(frozen=True)
 class LandingZone:
     """A folder tree into which senders move finished files.
 
-    With ``escaped_names`` the names on disk are percent-encoded, as ``restore_files`` writes them.
+    With ``escaped_names`` the names on disk are percent-encoded, as ``restore_files`` writes them. A load commits after
+    every ``files_per_batch`` files, which bounds both the work that a stop can waste and the table of their headers.
     """
 
     root: str
     escaped_names: bool = False
-    files_per_batch: int = FILES_PER_BATCH
+    files_per_batch: int = 10_000
 
     def new_files(self, spark: SparkSession, feed: Feed) -> DataStreamReader:
         """A stream reader that sees the files of one feed, at any depth."""
-        return file_stream(spark, self.files_per_batch).option("pathGlobFilter", feed.file_pattern)
+        return file_stream(spark).options(pathGlobFilter=feed.file_pattern, maxFilesPerTrigger=self.files_per_batch)
 
-    def relative_path(self, spark: SparkSession, uri: str) -> str:
-        """SQL expression: the path below the root, given the URI that Spark reports for a file."""
+    def relative_path(self, spark: SparkSession, uri: str) -> Column:
+        """The path below the root, given the column in which Spark reports a file's URI."""
         root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, self.root).depth()}}}/"
-        path = f"url_decode(replace(regexp_replace({uri}, {literal(root)}, ''), '+', '%2B'))"
-        return f"url_decode({path})" if self.escaped_names else path
+        path = F.url_decode(F.replace(F.regexp_replace(uri, root, ""), F.lit("+"), F.lit("%2B")))
+        return F.url_decode(path) if self.escaped_names else path
 
 
 def route_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Add ``feed``: one row per file and feed whose name pattern it fits, or one with ``none`` if it fits none."""
-    fits = {feed.keyword: feed.picks_up("file_path") for feed in feeds}
-    fits[NO_FEED] = f"NOT {any_of(*fits.values())}"
-    candidates = ", ".join(only_if(condition, literal(keyword)) for keyword, condition in fits.items())
-    return files.selectExpr("*", f"explode(array({candidates})) AS feed").where("feed IS NOT NULL")
+    fits = [F.when(feed.picks_up(F.col("file_path")), feed.keyword) for feed in feeds]
+    candidates = F.array(*fits, F.when(F.coalesce(*fits).isNull(), NO_FEED))
+    return files.withColumn("feed", F.explode(candidates)).where("feed IS NOT NULL")
 
 
 def restore_files(archive: DataFrame, root: str) -> LandingZone:

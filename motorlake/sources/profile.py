@@ -5,15 +5,14 @@ Every function takes a DataFrame of ``file_path``, ``modified_at`` and ``content
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from motorlake.functions.delimited import first_line, split_fields
 from motorlake.functions.parsing import parse_as
-from motorlake.functions.sql import any_of, literal
-from motorlake.operators.aggregate import summarize
-from motorlake.sources.landing import Feed, LandingZone, route_files
+from motorlake.operators.quality import union_all
+from motorlake.sources.landing import NO_FEED, Feed, LandingZone, route_files
 from motorlake.sources.records import csv_records, json_records, misfit_values
 
 # The types that a CSV column can be given, narrowest first, with the column that counts the evidence for each.
@@ -28,10 +27,10 @@ CANDIDATE_TYPES = {
 def read_landed_files(spark: SparkSession, landing: LandingZone) -> DataFrame:
     """One row per non-empty file below the landing root."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing.root)
-    return files.selectExpr(
-        f"{landing.relative_path(spark, '_metadata.file_path')} AS file_path",
-        "modificationTime AS modified_at",
-        "string(content) AS content",
+    return files.select(
+        landing.relative_path(spark, "_metadata.file_path").alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").cast("string").alias("content"),
     )
 
 
@@ -39,24 +38,24 @@ def infer_types(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per CSV feed and header: how many values fit each type, and the narrowest type that all of them fit."""
     values = (
         csv_records(_files_of(files, feeds, "csv"))
-        .selectExpr("feed", "texts", "posexplode_outer(fields) AS (position, field)")
-        .selectExpr("feed", "field", "nullif(get(texts, position), '') AS value")
-    )
-    evidence = [f"count({parse_as('value', kind)}) AS {counter}" for kind, counter in CANDIDATE_TYPES.items()]
-    choices = " ".join(f"WHEN {counter} THEN {literal(kind)}" for kind, counter in CANDIDATE_TYPES.items())
-    return summarize(values, ["feed", "field"], "count(value) AS value_count", *evidence).selectExpr(
-        "*", f"CASE value_count WHEN 0 THEN 'string' {choices} ELSE 'string' END AS inferred_type"
+        .select("feed", "texts", F.posexplode_outer("fields").alias("position", "field"))
+        .select("feed", "field", F.nullif(F.get("texts", "position"), F.lit("")).alias("value"))
     )
+    evidence = [F.count(parse_as(F.col("value"), kind)).alias(counter) for kind, counter in CANDIDATE_TYPES.items()]
+    choice = F.when(F.col("value_count") == 0, "string")
+    for kind, counter in CANDIDATE_TYPES.items():
+        choice = choice.when(F.col(counter) == F.col("value_count"), kind)
+    counts = values.groupBy("feed", "field").agg(F.count("value").alias("value_count"), *evidence)
+    return counts.withColumn("inferred_type", choice.otherwise("string"))
 
 
 def rescue_values(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per CSV value that does not fit its column, with the feed, file, line and field that it stands in."""
-    misfits = [
+    return union_all(
         misfit_values(csv_records(_files_of(files, [feed], "csv").select("feed", "file_path", "content")), feed)
         for feed in feeds
         if feed.file_format == "csv"
-    ]
-    return reduce(DataFrame.unionByName, misfits)
+    )
 
 
 def drift_history(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -67,35 +66,36 @@ def drift_history(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     identity = ["feed", "modified_at", "file_path"]
     headers = (
         _files_of(files, feeds, "csv")
-        .selectExpr(*identity, f"lower({first_line('content')}) AS header")
-        .selectExpr(*identity, f"{split_fields('header')} AS fields")
+        .select(*identity, F.lower(first_line(F.col("content"))).alias("header"))
+        .select(*identity, split_fields(F.col("header")).alias("fields"))
     )
     keys = json_records(_files_of(files, feeds, "json")).select(*identity, "fields")
     # Every file with fields also reports a null field, whose group then describes the feed as a whole.
-    sightings = (
+    fields = F.when(F.size("fields") > 0, F.array_append("fields", None))
+    per_field = (
         headers.unionByName(keys)
-        .selectExpr(*identity, "explode(IF(size(fields) > 0, array_append(fields, NULL), NULL)) AS field")
+        .select(*identity, F.explode(fields).alias("field"))
         .distinct()
+        .groupBy("feed", "field")
+        .agg(
+            F.min(F.struct("modified_at", "file_path")).alias("first"),
+            F.max("modified_at").alias("last_seen"),
+            F.count("*").alias("files_with"),
+        )
     )
-    per_field = summarize(
-        sightings,
-        ["feed", "field"],
-        "min(struct(modified_at, file_path)) AS first",
-        "max(modified_at) AS last_seen",
-        "count(*) AS files_with",
-    )
-    return per_field.selectExpr(
+    whole_feed = Window.partitionBy("feed")
+    return per_field.select(
         "feed",
         "field",
-        "first.file_path AS first_file",
-        "first.modified_at AS first_seen",
+        F.col("first.file_path").alias("first_file"),
+        F.col("first.modified_at").alias("first_seen"),
         "last_seen",
         "files_with",
-        "max(files_with) OVER (PARTITION BY feed) - files_with AS files_without",
-        "first != min(first) OVER (PARTITION BY feed) AS added_later",
+        (F.max("files_with").over(whole_feed) - F.col("files_with")).alias("files_without"),
+        (F.min("first").over(whole_feed) != F.col("first")).alias("added_later"),
     ).where("field IS NOT NULL")
 
 
 def _files_of(files: DataFrame, feeds: Sequence[Feed], file_format: str) -> DataFrame:
     chosen = [feed for feed in feeds if feed.file_format == file_format]
-    return route_files(files.where(any_of(*(feed.picks_up("file_path") for feed in chosen))), chosen)
+    return route_files(files, chosen).where(F.col("feed") != NO_FEED)

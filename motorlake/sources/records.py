@@ -4,14 +4,16 @@ A record is a row with two parallel arrays: ``fields``, the lower-cased headers
 their values. Values are bound to columns by name, row by row, so files with different headers share one scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from motorlake.functions.columns import constant_array, quoted, rows_of
+from motorlake.functions.conditions import holds
 from motorlake.functions.delimited import split_fields, split_lines
-from motorlake.functions.json_text import json_members
+from motorlake.functions.json_text import as_written, json_objects
 from motorlake.functions.parsing import parse_as
-from motorlake.functions.sql import any_of, array_of, literal, named_struct, one_of, only_if, quoted, rows_of
 from motorlake.functions.text import without_byte_order_mark
 from motorlake.sources.landing import LINEAGE_COLUMNS, Feed
 
@@ -21,19 +23,17 @@ def csv_records(files: DataFrame) -> DataFrame:
 
     The header line gives a record without texts, so that a file with no data still shows its fields.
     """
-    others = [quoted(name) for name in files.columns if name != "content"]
+    others = [name for name in files.columns if name != "content"]
+    line_no = F.col("position").cast("bigint") + 1
+    texts = F.when(line_no != F.col("header_no"), split_fields(F.col("line")))
     return (
-        files.selectExpr(*others, f"{split_lines('content')} AS lines")
-        .selectExpr("*", "get(array_remove(lines, ''), 0) AS header")
-        .selectExpr("*", f"{split_fields('lower(header)')} AS fields", "array_position(lines, header) AS header_no")
-        .selectExpr(*others, "fields", "header_no", "posexplode_outer(lines) AS (position, line)")
+        files.select(*others, split_lines(F.col("content")).alias("lines"))
+        .withColumn("header", F.get(F.array_remove("lines", ""), 0))
+        .withColumn("header_no", F.array_position("lines", F.col("header")))
+        .withColumn("fields", split_fields(F.lower("header")))
+        .select(*others, "fields", "header_no", F.posexplode_outer("lines").alias("position", "line"))
         .where("line != ''")
-        .selectExpr(
-            *others,
-            "bigint(position + 1) AS line_no",
-            "fields",
-            f"IF(position + 1 = header_no, array(), {split_fields('line')}) AS texts",
-        )
+        .select(*others, line_no.alias("line_no"), "fields", texts.alias("texts"))
     )
 
 
@@ -43,57 +43,62 @@ def json_records(files: DataFrame) -> DataFrame:
     A file without objects gives one row with null fields. ``readable`` is false if it is neither an object nor an
     array of objects; a file that was cut off gives none of its objects.
     """
-    others = [quoted(name) for name in files.columns if name != "content"]
+    others = [name for name in files.columns if name != "content"]
     return (
-        files.selectExpr(*others, f"{without_byte_order_mark('content')} AS document")
-        .selectExpr(*others, f"{json_members('document')} AS objects")
-        .selectExpr("*", "coalesce(forall(objects, members -> isnotnull(members)), false) AS readable")
-        .selectExpr(*others, "readable", f"explode_outer({only_if('readable', 'objects')}) AS members")
-        .selectExpr(*others, "readable", "transform(members.key, key -> lower(key)) AS fields", "members.value AS texts")
+        files.select(*others, without_byte_order_mark(F.col("content")).alias("document"))
+        .select(*others, json_objects(F.col("document")).alias("objects"))
+        .withColumn("readable", holds(F.forall("objects", F.isnotnull)))
+        .select(*others, "readable", F.explode_outer(F.when(F.col("readable"), F.col("objects"))).alias("object"))
+        .select(
+            *others,
+            "readable",
+            F.transform(F.map_keys("object"), F.lower).alias("fields"),
+            F.transform(F.map_values("object"), as_written).alias("texts"),
+        )
     )
 
 
+def unknown_fields(known: Iterable[str]) -> Column:
+    """The distinct fields of a record that are not among the known ones."""
+    return F.array_except("fields", constant_array(known, "string"))
+
+
 def type_records(records: DataFrame, feed: Feed, extra_columns: Sequence[str] = (), strays: bool = True) -> DataFrame:
     """Give records the feed's typed columns, then the extra text columns, ``rescued_data`` and ``file_path``.
 
     ``rescued_data`` is a JSON object of every value that does not fit its column's type or has no column. Pass
     ``strays=False`` to skip the search for the latter when every field is known to have a column.
     """
-    types = {**feed.columns, **dict.fromkeys(extra_columns, "string")}
-    misfits = {f"get(fields, {_position(feed, name)})": _is_misfit(slot) for slot, name in _typed_slots(feed)}
-    rescued = "array(" + ", ".join(["string(NULL)", *(only_if(test, name) for name, test in misfits.items())]) + ")"
-    worth_a_look = any_of(*misfits.values())
+
+    def value_of(name: str, kind: str) -> Column:
+        texts = [_text_under(header, feed) for header, column in feed.headers.items() if column == name]
+        return F.coalesce(*(parse_as(text, kind) for text in texts))
+
+    misfits = _misfits(feed)
+    names, texts = constant_array(misfits, "string"), F.array(*misfits.values()).cast("array<string>")
     if strays:
-        homeless = f"array_except(fields, {array_of([*feed.known_headers, *extra_columns])})"
-        rescued = f"concat({rescued}, filter({homeless}, name -> isnotnull({_text(feed, _position_of('name'))})))"
-        worth_a_look = "true"
-    values = f"transform(rescued, name -> get(texts, {_position_of('name')}))"
-    return (
-        _with_slots(records, feed, types)
-        .selectExpr("*", f"{only_if(worth_a_look, f'array_compact({rescued})')} AS rescued")
-        .selectExpr(
-            *(f"value_{slot} AS {quoted(name)}" for slot, name in enumerate(types)),
-            only_if("size(rescued) > 0", f"to_json(map_from_arrays(rescued, {values}))") + " AS rescued_data",
-            "file_path",
-        )
+        homeless = unknown_fields([*feed.headers, *extra_columns])
+        names = F.concat(names, homeless)
+        texts = F.concat(texts, F.transform(homeless, lambda header: _text_under(header, feed)))
+    rescued = F.to_json(F.map_filter(F.map_from_arrays(names, texts), lambda _, text: text.isNotNull()))
+    return records.select(
+        *(value_of(name, kind).alias(name) for name, kind in feed.columns.items()),
+        *(_text_under(name, feed).alias(name) for name in extra_columns),
+        F.when(F.array_max(texts).isNotNull(), rescued).alias("rescued_data"),
+        "file_path",
     )
 
 
 def misfit_values(records: DataFrame, feed: Feed) -> DataFrame:
     """One row per value that does not fit its column: ``field``, ``raw_value`` and ``expected_type``."""
-    others = [quoted(name) for name in records.columns if name not in ("fields", "texts")]
     misfits = [
-        only_if(
-            _is_misfit(slot),
-            named_struct(
-                field=f"get(fields, {_position(feed, name)})",
-                raw_value=f"text_{slot}",
-                expected_type=literal(feed.columns[name]),
-            ),
-        )
-        for slot, name in _typed_slots(feed)
+        (F.lit(header), text, F.lit(feed.columns[feed.headers[header]])) for header, text in _misfits(feed).items()
     ]
-    return _with_slots(records, feed, feed.columns).selectExpr(*others, rows_of(misfits)).where("field IS NOT NULL")
+    return (
+        records.select("*", rows_of(misfits, "field", "raw_value", "expected_type"))
+        .where("raw_value IS NOT NULL")
+        .drop("fields", "texts")
+    )
 
 
 def drift_view(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -101,51 +106,30 @@ def drift_view(bronze: DataFrame, feed: Feed) -> DataFrame:
 
     The two added columns list ``header=value`` entries, sorted by header and joined by ``|``, or are null.
     """
-    declared = [quoted(name) for name in feed.columns]
     extras = [name for name in bronze.columns if name not in feed.columns and name not in LINEAGE_COLUMNS]
-    extra_values = ", ".join(f"{literal(name)}, {quoted(name)}" for name in extras)
-    rescued = "coalesce(from_json(rescued_data, 'map<string, string>'), map())"
-
-    def listed(condition: str) -> str:
-        entries = f"sort_array(filter(drift, entry -> isnotnull(entry.value) AND {condition}))"
-        return f"nullif(array_join(transform({entries}, entry -> concat(entry.key, '=', entry.value)), '|'), '')"
-
-    is_declared = one_of("entry.key", feed.known_headers)
-    return bronze.selectExpr(
-        *declared, f"map_entries(map_concat({rescued}, map({extra_values}))) AS drift", "file_path"
-    ).selectExpr(
-        *declared, f"{listed(is_declared)} AS misfits", f"{listed(f'NOT {is_declared}')} AS new_fields", "file_path"
+    extra_values = F.map_from_arrays(constant_array(extras, "string"), F.array(*map(quoted, extras)))
+    rescued = F.coalesce(F.from_json("rescued_data", "map<string, string>"), F.create_map())
+    drift = F.filter(F.map_entries(F.map_concat(rescued, extra_values)), lambda entry: entry.value.isNotNull())
+    headers = constant_array(feed.headers, "string")
+
+    def listed(declared: bool) -> Column:
+        entries = F.filter("_drift", lambda entry: F.array_contains(headers, entry.key) == declared)
+        printed = F.transform(entries, lambda entry: F.concat_ws("=", entry.key, entry.value))
+        return F.nullif(F.array_join(printed, "|"), F.lit(""))
+
+    return bronze.withColumn("_drift", F.sort_array(drift)).select(
+        *map(quoted, feed.columns), listed(True).alias("misfits"), listed(False).alias("new_fields"), "file_path"
     )
 
 
-def _position_of(header: str) -> str:
-    """Where a record holds the header, from 0; -1 if nowhere. Of two equal headers the first counts."""
-    return f"int(array_position(fields, {header})) - 1"
-
-
-def _position(feed: Feed, column: str) -> str:
-    own = _position_of(literal(column))
-    if column not in feed.other_headers:
-        return own
-    other = _position_of(literal(feed.other_headers[column]))
-    return f"IF({other} >= 0, {other}, {own})"
-
-
-def _text(feed: Feed, position: str) -> str:
-    """CSV cannot tell an empty text from a missing one; JSON can."""
-    return f"nullif(get(texts, {position}), '')" if feed.file_format == "csv" else f"get(texts, {position})"
-
-
-def _with_slots(records: DataFrame, feed: Feed, types: dict[str, str]) -> DataFrame:
-    """Add ``text_N`` and ``value_N`` per column. Numbering them keeps any header from shadowing a working column."""
-    texts = [f"{_text(feed, _position(feed, name))} AS text_{slot}" for slot, name in enumerate(types)]
-    values = [f"{parse_as(f'text_{slot}', kind)} AS value_{slot}" for slot, kind in enumerate(types.values())]
-    return records.selectExpr("*", *texts).selectExpr("*", *values)
-
-
-def _typed_slots(feed: Feed) -> list[tuple[int, str]]:
-    return [(slot, name) for slot, (name, kind) in enumerate(feed.columns.items()) if kind != "string"]
+def _text_under(header: str | Column, feed: Feed) -> Column:
+    """A record's text under the first such header. CSV cannot tell an empty text from a missing one; JSON can."""
+    text = F.get("texts", F.array_position("fields", header).cast("int") - 1)
+    return F.nullif(text, F.lit("")) if feed.file_format == "csv" else text
 
 
-def _is_misfit(slot: int) -> str:
-    return f"isnotnull(text_{slot}) AND isnull(value_{slot})"
+def _misfits(feed: Feed) -> dict[str, Column]:
+    """For each header of a typed column, the record's text if it does not fit that type, and otherwise null."""
+    kinds = {header: feed.columns[column] for header, column in feed.headers.items()}
+    texts = {header: _text_under(header, feed) for header, kind in kinds.items() if kind != "string"}
+    return {header: F.when(parse_as(text, kinds[header]).isNull(), text) for header, text in texts.items()}

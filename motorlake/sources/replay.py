@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import flag, literal
+from motorlake.functions.conditions import flag
 from motorlake.sources.folders import Folder
 from motorlake.sources.tables import file_stream
 
@@ -17,8 +18,8 @@ class Replay:
 
     def __init__(self, rows: DataFrame, path: str, period_starts: Sequence[datetime]):
         spark = rows.sparkSession
-        period = " + ".join(["0", *(flag(f"load_timestamp >= {literal(start)}") for start in period_starts)])
-        rows.selectExpr("*", f"{period} AS delivery").write.partitionBy("delivery").parquet(f"{path}/{HELD_BACK}")
+        period = sum((flag(F.col("load_timestamp") >= start) for start in period_starts), F.lit(0))
+        rows.withColumn("delivery", period).write.partitionBy("delivery").parquet(f"{path}/{HELD_BACK}")
         self._folder = Folder(spark, path)
         self._waiting = set(Folder(spark, f"{path}/{HELD_BACK}").names())
         self.stream = file_stream(spark).schema(rows.schema).parquet(path)

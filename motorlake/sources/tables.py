@@ -9,8 +9,8 @@ A table has one writer at a time and, like a streaming checkpoint, needs a file
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +23,8 @@ from motorlake.sources.folders import Folder
 
 VERSION_PREFIX = "version="
 MANIFEST = "_manifest.json"
-FILES_PER_BATCH = 10_000
-
-
-def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
-    """A reader of new files at any depth. By default Spark would skip files a week older than the newest one."""
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
+# The thread property in which Spark names the stream whose batch is being written. It survives restarts.
+STREAM_ID = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
@@ -36,16 +32,13 @@ class Version:
     """One state of a table. ``parts`` are paths relative to the table, the newest last."""
 
     number: int
-    batch_id: int | None
     schema: StructType
     parts: Sequence[str]
-
-    def holds(self, batch_id: int | None) -> bool:
-        """Whether the stream batch is already part of this state."""
-        return batch_id is not None and self.batch_id is not None and batch_id <= self.batch_id
+    stream_id: str | None = None
+    batch_id: int | None = None
 
 
-UNWRITTEN = Version(number=-1, batch_id=None, schema=StructType(), parts=())
+UNWRITTEN = Version(number=-1, schema=StructType(), parts=())
 
 
 class Table:
@@ -65,64 +58,67 @@ class Table:
         """Whether anything, even an empty batch, has been written."""
         return self._current() is not UNWRITTEN
 
-    def holds(self, batch_id: int) -> bool:
-        """Whether the stream batch has been written."""
-        return self._current().holds(batch_id)
+    def holds(self, batch_id: int | None) -> bool:
+        """Whether this batch of the running stream has been written. Batches of two streams cannot be told apart."""
+        version = self._current()
+        if batch_id is None or version.batch_id is None:
+            return False
+        if len({version.stream_id, self._running_stream()} - {None}) > 1:
+            raise RuntimeError(f"{self.path} is fed by another job; give this one a warehouse of its own")
+        return batch_id <= version.batch_id
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change what the DataFrame returns."""
         version = self._written()
-        return self._read(version.schema, version.parts)
+        return self.spark.read.schema(version.schema).parquet(*(f"{self.path}/{part}" for part in version.parts))
 
-    def read_split(self) -> tuple[DataFrame, DataFrame]:
-        """The rows from before the last append, and the rows of that append."""
+    def read_newest(self) -> DataFrame:
+        """The rows of the last write."""
         version = self._written()
-        return self._read(version.schema, version.parts[:-1]), self._read(version.schema, version.parts[-1:])
+        return self.spark.read.schema(version.schema).parquet(f"{self.path}/{version.parts[-1]}")
 
-    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream, with all the columns that it has by now."""
-        return file_stream(self.spark, files_per_batch).schema(self._written().schema).parquet(self.path)
+        return file_stream(self.spark).schema(self._written().schema).parquet(self.path)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A column that the table lacks is added to it, and is null for older rows."""
-        version = self._current()
-        if not version.holds(batch_id):
-            self._publish(version, rows, batch_id, _widened(version.schema, rows.schema), version.parts)
+        if not self.holds(batch_id):
+            version = self._current()
+            self._publish(replace(version, schema=_widened(version.schema, rows.schema)), rows, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make the rows the whole content of the table."""
-        version = self._current()
-        if not version.holds(batch_id):
-            self._publish(version, rows, batch_id, rows.schema, kept=())
+        if not self.holds(batch_id):
+            self._publish(replace(self._current(), schema=rows.schema, parts=()), rows, batch_id)
 
     def upsert(
-        self,
-        changes: DataFrame,
-        key: str,
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
+        self, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
         """Merge one row per key into the table, rewriting only the files that hold a changed key.
 
         ``combine`` reduces stored and changed rows to one per key. Rewritten files each cover a range of keys, so
         that later changes to recent keys leave the files of old keys alone.
         """
-        version = self._current()
-        if version is UNWRITTEN:
-            self._publish(version, changes, batch_id, changes.schema, kept=())
-        elif not version.holds(batch_id):
-            stored = self._read(version.schema, version.parts)
+        if not self.exists():
+            self.replace(changes, batch_id)
+        elif not self.holds(batch_id):
+            version, stored = self._current(), self.read()
             with cached(changes):
                 touched = files_with_keys(stored, changes.select(key))
-                merged = combine(touched.unionByName(changes).repartitionByRange(key))
-                self._publish(version, merged, batch_id, merged.schema, sorted(_parts_of(stored) - _parts_of(touched)))
+                rows = read_files(self.spark, version.schema, touched).unionByName(changes)
+                kept = sorted(_parts(stored.inputFiles()) - _parts(touched))
+                self._publish(replace(version, parts=kept), combine(rows.repartitionByRange(key)), batch_id)
+
+    def _running_stream(self) -> str | None:
+        return self.spark.sparkContext.getLocalProperty(STREAM_ID)
 
     def _current(self) -> Version:
         names = [name for name in self._folder.names() if name.startswith(VERSION_PREFIX)]
         if not names:
             return UNWRITTEN
         manifest = json.loads(self._folder.read_text(f"{max(names)}/{MANIFEST}"))
-        return Version(**{**manifest, "schema": StructType.fromJson(manifest["schema"])})
+        return Version(**manifest | {"schema": StructType.fromJson(manifest["schema"])})
 
     def _written(self) -> Version:
         version = self._current()
@@ -130,52 +126,51 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         return version
 
-    def _read(self, schema: StructType, parts: Sequence[str]) -> DataFrame:
-        return _read_parquet(self.spark, schema, [f"{self.path}/{part}" for part in parts])
-
-    def _publish(
-        self, previous: Version, rows: DataFrame, batch_id: int | None, schema: StructType, kept: Sequence[str]
-    ) -> None:
-        draft, name = f"_draft-{uuid.uuid4().hex}", f"{VERSION_PREFIX}{previous.number + 1:010d}"
-        manifest = {
-            "number": previous.number + 1,
-            "batch_id": previous.batch_id if batch_id is None else batch_id,
-            "schema": schema.jsonValue(),
-            "parts": [*kept, name],
-        }
+    def _publish(self, base: Version, rows: DataFrame, batch_id: int | None) -> None:
+        """Make the next version out of the base's parts and the rows."""
+        draft, name = f"_draft-{uuid.uuid4().hex}", f"{VERSION_PREFIX}{base.number + 1:010d}"
+        version = replace(base, number=base.number + 1, parts=[*base.parts, name])
+        if batch_id is not None:
+            version = replace(version, stream_id=self._running_stream(), batch_id=batch_id)
         rows.write.parquet(f"{self.path}/{draft}")
+        manifest = vars(version) | {"schema": version.schema.jsonValue()}
         self._folder.write_text(f"{draft}/{MANIFEST}", json.dumps(manifest))
         self._folder.publish(draft, name)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of new files at any depth. By default Spark would skip files a week older than the newest one."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that Catalyst knows to be empty, so that joins and unions with it drop out of the plan."""
     return spark.createDataFrame([], schema).where("false")
 
 
-def files_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """Narrow a stored table to the files that hold any of the keys, null included.
+def read_files(spark: SparkSession, schema: StructType, uris: Sequence[str]) -> DataFrame:
+    """The rows of some Parquet files, or of none, named by the URIs that Spark reports for them."""
+    return spark.read.schema(schema).parquet(*map(unquote, uris)) if uris else no_rows(spark, schema)
+
+
+def files_with_keys(stored: DataFrame, keys: DataFrame) -> list[str]:
+    """The files behind ``stored`` that may hold any of the keys, null included.
 
-    Only the key columns are scanned, and only file names, which Spark lists for every scan anyway, are collected.
+    Only the key column is scanned, and only file names, which Spark lists for every scan anyway, are collected. With
+    no more files than cores, reading them all is as quick as finding out.
     """
-    if not stored.inputFiles():
-        return stored
+    files = stored.inputFiles()
+    if len(files) <= stored.sparkSession.sparkContext.defaultParallelism:
+        return files
     fingerprint = F.xxhash64(*keys.columns).alias("fingerprint")
-    files = (
-        stored.select(fingerprint, "_metadata.file_path")
-        .join(keys.distinct().select(fingerprint), "fingerprint", "left_semi")
-        .select("file_path")
-        .distinct()
+    holders = stored.select(fingerprint, "_metadata.file_path").join(
+        keys.distinct().select(fingerprint), "fingerprint", "left_semi"
     )
-    return _read_parquet(stored.sparkSession, stored.schema, [unquote(row.file_path) for row in files.collect()])
-
-
-def _read_parquet(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+    return [row.file_path for row in holders.select("file_path").distinct().collect()]
 
 
-def _parts_of(stored: DataFrame) -> set[str]:
-    return {"/".join(path.split("/")[-2:]) for path in stored.inputFiles()}
+def _parts(uris: Iterable[str]) -> set[str]:
+    return {"/".join(uri.split("/")[-2:]) for uri in uris}
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -1,41 +1,62 @@
-"""An inner join of two streams with no time bound.
+"""An inner join of two file streams with no time bound.
 
 Spark's own stream-to-stream join would keep both histories in the state store for ever, and all rows of a hot key in
-one task, since a stateful plan cannot be re-planned. Here the history is a Parquet table, and each batch adds just the
-pairs that it completes, by batch joins that adaptive execution can broadcast or split.
+one task, since a stateful plan cannot be re-planned. But the rows are stored already, in the files that the streams
+read. So the only state here is which file came in which batch. Each batch adds just the pairs that it completes, by
+batch joins that adaptive execution can broadcast or split.
 """
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from motorlake.functions.sql import present
 from motorlake.operators.joins import splittable_join
-from motorlake.sources.tables import Table, files_with_keys
+from motorlake.sources.tables import Table, files_with_keys, read_files
 from motorlake.streaming.runner import Sink, drain
 
 
-def drain_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, history: Table, sink: Sink) -> None:
+@dataclass(frozen=True)
+class JoinInput:
+    """One side of the join. ``prepare`` turns rows of the stream into the rows to join, which have the column ``key``.
+
+    The stream must come straight from Parquet files that are never changed or removed, as those of bronze are.
+    """
+
+    stream: DataFrame
+    prepare: Callable[[DataFrame], DataFrame]
+    key: str
+
+    def arrivals(self, side: str) -> DataFrame:
+        """A stream with one row for each new file that has rows."""
+        return self.stream.where("_metadata.row_index = 0").select(F.lit(side).alias("side"), "_metadata.file_path")
+
+    def read(self, files: Sequence[str]) -> DataFrame:
+        """The prepared rows of some of the stream's files."""
+        return self.prepare(read_files(self.stream.sparkSession, self.stream.schema, files))
+
+
+def drain_join(left: JoinInput, right: JoinInput, progress: Table, sink: Sink) -> None:
     """Pass the sink each pair of rows with equal keys once, in the batch in which the later of the two arrives.
 
-    The streams must have no column name in common, and the left one should be the larger. Pairs have the left key but
-    not the right one.
+    The left side should be the larger. Pairs have the left key but not the right one.
     """
-    if shared := set(left.columns) & set(right.columns):
-        raise ValueError(f"Both streams have the columns {sorted(shared)}")
-
-    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return (
-            rows.where(present(left_key)).drop(*right.columns),
-            rows.where(present(right_key)).drop(*left.columns),
-        )
-
-    def join_batch(batch: DataFrame, batch_id: int) -> None:
-        if history.holds(batch_id + 1):
-            return
-        history.append(batch, batch_id)
-        (old_left, old_right), (new_left, new_right) = map(sides, history.read_split())
-        waiting = files_with_keys(old_left, new_right.selectExpr(f"{right_key} AS {left_key}"))
-        pairs = splittable_join(new_left, old_right.unionByName(new_right), left_key, right_key)
-        sink(pairs.unionByName(splittable_join(waiting, new_right, left_key, right_key)), batch_id)
-
-    arrivals = left.unionByName(right, allowMissingColumns=True)
-    drain(arrivals, history.checkpoint, join_batch)
+
+    def join_batch(arrivals: DataFrame, batch_id: int) -> None:
+        progress.append(arrivals.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        files = progress.read().collect()
+
+        def arrived(side: str, first: int, last: int) -> list[str]:
+            return [file.file_path for file in files if file.side == side and first <= file.batch_id <= last]
+
+        new_left, all_right = left.read(arrived("left", batch_id, batch_id)), right.read(arrived("right", 0, batch_id))
+        pairs = splittable_join(new_left, all_right, left.key, right.key)
+        old_files, new_files = arrived("left", 0, batch_id - 1), arrived("right", batch_id, batch_id)
+        if old_files and new_files:
+            new_right = right.read(new_files)
+            waiting = files_with_keys(left.read(old_files), new_right.select(F.col(right.key).alias(left.key)))
+            pairs = pairs.unionByName(splittable_join(left.read(waiting), new_right, left.key, right.key))
+        sink(pairs, batch_id)
+
+    drain(left.arrivals("left").unionByName(right.arrivals("right")), progress.checkpoint, join_batch)

@@ -10,10 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from motorlake.functions.sql import all_of, array_of, quoted
 from motorlake.operators.quality import Expectation, describe_tally, expect_drop, expectation_metrics, expectation_tally
-from motorlake.session import cached
-from motorlake.sources.tables import Table, files_with_keys
+from motorlake.session import cached, small_table
+from motorlake.sources.tables import Table, files_with_keys, read_files
 from motorlake.streaming.runner import Sink
 
 
@@ -21,16 +20,18 @@ def validated_sink(clean: Table, metrics: Table, expectations: Sequence[Expectat
     """Append the rows that meet the drop expectations, and record per batch how many rows failed each expectation."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if metrics.holds(batch_id):
+            return
         if clean.holds(batch_id):
-            # A stop may have fallen between the two writes; the counts then need a pass of their own.
+            # A stop fell between the two writes, so the counts need a pass of their own.
             counts = expectation_metrics(batch, expectations)
         else:
             seen = Observation()
-            observed = batch.observe(seen, F.expr(f"{expectation_tally(expectations)} AS tally"))
-            clean.append(expect_drop(observed, expectations), batch_id)
-            tally = batch.sparkSession.sql(f"SELECT {array_of(seen.get['tally'])} AS tally")
+            clean.append(expect_drop(batch.observe(seen, *expectation_tally(expectations)), expectations), batch_id)
+            tally = small_table(batch.sparkSession, [seen.get.values()], "checked_rows bigint, passed array<bigint>")
             counts = describe_tally(tally, expectations)
-        metrics.append(counts.selectExpr("*", f"{batch_id}L AS batch_id", "current_timestamp() AS checked_at"), batch_id)
+        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "checked_at": F.current_timestamp()}
+        metrics.append(counts.withColumns(stamps), batch_id)
 
     return write
 
@@ -47,14 +48,14 @@ def distinct_sink(table: Table, key: str, inserted_at: str = "inserted_at") -> S
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh, stamp = batch.distinct(), f"current_timestamp() AS {inserted_at}"
+        fresh, stamp = batch.distinct(), F.current_timestamp().alias(inserted_at)
         if not table.exists():
-            table.append(fresh.selectExpr("*", stamp), batch_id)
+            table.append(fresh.select("*", stamp), batch_id)
         elif not table.holds(batch_id):
-            same = all_of(*(f"fresh.{quoted(name)} <=> stored.{quoted(name)}" for name in batch.columns))
             with cached(fresh):
-                stored = files_with_keys(table.read(), fresh.select(key))
-                unseen = fresh.alias("fresh").join(stored.alias("stored"), F.expr(same), "left_anti")
-                table.append(unseen.selectExpr("*", stamp), batch_id)
+                stored = table.read()
+                stored = read_files(table.spark, stored.schema, files_with_keys(stored, fresh.select(key)))
+                same = [fresh[name].eqNullSafe(stored[name]) for name in batch.columns]
+                table.append(fresh.join(stored, same, "left_anti").select("*", stamp), batch_id)
 
     return write
