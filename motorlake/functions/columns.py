@@ -1,7 +1,7 @@
 """Column names and constants."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,11 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def look_up(table: Mapping[str, str], key: Column) -> Column:
+    """The key's text in a small constant table, or null."""
+    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(table))), "map<string, string>"), key)
+
+
 def rows_of(rows: Iterable[Iterable[Column]], *names: str) -> Column:
     """A generator that gives one output row per tuple of values, in columns of the given names."""
     structs = [F.named_struct(*(part for pair in zip(map(F.lit, names), row) for part in pair)) for row in rows]

@@ -9,7 +9,7 @@ from motorlake.jobs.warehouse import Warehouse
 from motorlake.sources.tables import Table
 from motorlake.streaming.join import JoinInput, drain_join
 from motorlake.streaming.runner import drain, through
-from motorlake.streaming.sinks import distinct_sink
+from motorlake.streaming.sinks import distinct_sink, stateful_sink
 
 
 def match_claims(warehouse: Warehouse, raw_claims: DataFrame, raw_policies: DataFrame) -> Table:
@@ -53,7 +53,8 @@ def deduplicate_listings(warehouse: Warehouse, raw_sales: DataFrame) -> Table:
 def count_issues(warehouse: Warehouse, issues: DataFrame) -> Table:
     """Keep ``gold/daily_issue_counts`` current. Its state is one row per day and rule, so it needs no watermark."""
     table = warehouse.gold("daily_issue_counts")
-    drain(audits.daily_issue_counts(issues), table.checkpoint, table.replace, output_mode="complete")
+    sink = stateful_sink(table, table.replace)
+    drain(audits.daily_issue_counts(issues), table.checkpoint, sink, output_mode="complete")
     return table
 
 
@@ -73,7 +74,7 @@ def raise_claim_alerts(
     def alerts(batch: DataFrame) -> DataFrame:
         scored = anomalies.score_claims(claims.clean(batch, raw_policies, carry=("load_timestamp",)), thresholds)
         loaded = F.col("load_timestamp").alias("claim_loaded")
-        return scored.where("priority = 'HIGH'").select(
+        return scored.where(F.col("anomaly_score") >= anomalies.PRIORITY_FLOORS["HIGH"]).select(
             "claimid", "policyid", "claim_amount", "anomaly_score", "triggered_rules", loaded
         )
 

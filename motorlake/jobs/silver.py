@@ -12,7 +12,7 @@ from motorlake.sources.landing import Feed
 from motorlake.sources.tables import Table
 from motorlake.streaming.join import JoinInput, drain_join
 from motorlake.streaming.runner import Sink, drain, fan_out, through
-from motorlake.streaming.sinks import validated_sink
+from motorlake.streaming.sinks import stateful_sink, validated_sink
 
 CLEAN, QUARANTINE, ISSUES = "clean", "quarantine", "issues"
 
@@ -68,7 +68,7 @@ def combine_issues(warehouse: Warehouse, logs: Mapping[str, DataFrame], caps: Ma
     A cap counts over all runs, since the stream's checkpoint remembers how many issues it has admitted.
     """
     table = warehouse.silver("issues_capped" if caps else "issues_combined")
-    drain(audits.combined_issues(logs, caps), table.checkpoint, table.append)
+    drain(audits.combined_issues(logs, caps), table.checkpoint, stateful_sink(table, table.append))
     return table
 
 

@@ -53,8 +53,8 @@ class EchoModel(TextModel):
 class HashingEncoder(SentenceEncoder):
     """A deterministic stand-in that matches words, not meanings.
 
-    Each word's hash is read as a vector of signs; a text is the normalised sum of its words. Words weigh by their
-    length, so that ids and amounts count for more than "in" and "its".
+    Each word's hash is read as a vector of signs; a text is the normalised sum of its words. Words weigh by the
+    square of their length, so that ids and amounts count for more than "in" and "its".
     """
 
     name = "offline-stand-in-hashing"
@@ -70,7 +70,7 @@ class HashingEncoder(SentenceEncoder):
         vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
         hashes = [pd.util.hash_array(vocabulary, hash_key=f"{part:016d}") for part in range(self.dimensions // 64)]
         signs = np.unpackbits(np.column_stack(hashes).view(np.uint8), axis=1).astype(np.int8) * 2 - 1
-        weights = np.minimum(pc.utf8_length(words.dictionary).to_numpy(), 20).astype(np.int8)
+        weights = (np.minimum(pc.utf8_length(words.dictionary).to_numpy(), 11) ** 2).astype(np.int8)
 
         word_vectors = (signs * weights[:, None])[words.indices.to_numpy()]
         sums = np.add.reduceat(word_vectors, split.offsets.to_numpy()[:-1], dtype=np.int32).astype(np.float64)

@@ -5,7 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.functions.columns import constant_array, quoted
+from motorlake.functions.columns import look_up, quoted
 from motorlake.functions.conditions import any_of
 from motorlake.functions.dates import add_days
 from motorlake.functions.parsing import first_number, parse_as
@@ -29,9 +29,8 @@ def merge_aliases(rows: DataFrame, aliases: Mapping[str, Sequence[str]]) -> Data
 
 def standardize_codes(rows: DataFrame, column: str, spellings: Mapping[str, str]) -> DataFrame:
     """Replace each known spelling, in any case and between any spaces, by its standard form. Others stay untouched."""
-    known = constant_array((spelling.upper() for spelling in spellings), "string")
-    standard = F.map_from_arrays(known, constant_array(spellings.values(), "string"))
-    return rows.withColumn(column, F.coalesce(F.try_element_at(standard, F.upper(F.trim(column))), column))
+    standard = look_up({spelling.upper(): form for spelling, form in spellings.items()}, F.upper(F.trim(column)))
+    return rows.withColumn(column, F.coalesce(standard, column))
 
 
 def repair_swapped(rows: DataFrame, first: str, second: str, second_domain: Collection[str]) -> DataFrame:

@@ -40,23 +40,27 @@ class Categories:
 
 @dataclass(frozen=True)
 class Bands:
-    """A numeric column, with a class from each ascending edge to the next and one for null."""
+    """A numeric column in ``count`` bands from ``first`` upwards, each twice as wide as the one before.
 
-    edges: Sequence[int]
+    Negative values, values below ``first`` and null each have a class of their own.
+    """
+
+    first: int
+    count: int
     given: Sequence[str] = ()
 
     @property
     def labels(self) -> list[str]:
         """The names of the classes."""
-        inner = [str(low) if high == low + 1 else f"{low} to {high}" for low, high in pairwise(self.edges)]
-        return [f"below {self.edges[0]}", *inner, f"{self.edges[-1]} or more", "missing"]
+        edges = [0, *(self.first * 2**step for step in range(self.count))]
+        inner = [str(low) if high == low + 1 else f"{low} to under {high}" for low, high in pairwise(edges)]
+        return [*inner, f"{edges[-1]} or more", "negative", "missing"]
 
     def classify(self, value: Column) -> Column:
         """The value's position in ``labels``."""
-        band = F.when(value.isNull(), len(self.edges) + 1)
-        for position, edge in enumerate(self.edges):
-            band = band.when(value < edge, position)
-        return band.otherwise(len(self.edges))
+        doublings = F.log2(F.greatest(value * 2.0 / self.first, F.lit(1.0)))
+        band = F.least(doublings, F.lit(float(self.count))).cast("int")
+        return F.when(value >= 0, band).when(value < 0, self.count + 1).otherwise(self.count + 2)
 
 
 Traits = Mapping[str, Categories | Bands]

@@ -10,7 +10,7 @@ from motorlake.insurance.dimensions import FACT_CLAIMS, Dimension
 from motorlake.insurance.feeds import CLAIMS, FEEDS, POLICIES, SALES
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators.quality import RuleBook
-from motorlake.session import tuned
+from motorlake.session import stage, tuned
 from motorlake.sources.folders import Folder
 from motorlake.sources.landing import Feed
 from motorlake.sources.tables import file_stream
@@ -84,6 +84,10 @@ class Extract:
         """The sales fact."""
         return sales.sale_measures(self.silver(SALES)).distinct()
 
+    def reusable(self, derived: DataFrame) -> DataFrame:
+        """Silver or gold rows in a form that is cheap to scan several times."""
+        return stage(derived, "derived")
+
 
 class Refreshed(Extract):
     """A warehouse, whose layers are read as they were stored."""
@@ -107,6 +111,9 @@ class Refreshed(Extract):
     def fact_sales(self) -> DataFrame:
         return self._warehouse.gold("fact_sales").read()
 
+    def reusable(self, derived: DataFrame) -> DataFrame:
+        return derived
+
 
 def open_tables(spark: SparkSession, folder: str) -> Extract:
     """The tables of a data folder, whichever of the two kinds it is."""

@@ -10,6 +10,7 @@ from motorlake.models import EchoModel, HashingEncoder, SentenceEncoder, TextMod
 from motorlake.operators.documents import split_into_chunks
 from motorlake.operators.vectors import usable_vectors
 from motorlake.plans.inputs import open_tables
+from motorlake.session import stage
 
 # The length of the vectors in policy_chunks and policy_questions.
 STORED_DIMENSIONS = 32
@@ -62,7 +63,7 @@ def answer_questions(spark: SparkSession, data_dir: str, output: str | None = No
 def generated_policy_answers(spark: SparkSession, data_dir: str, model: TextModel = EchoModel()) -> DataFrame:
     """Have a model answer each question from its nearest chunks, and check that it cites them."""
     contexts = questions.retrieve_context(_questions(spark, data_dir), _chunks(spark, data_dir))
-    return questions.generate_answers(contexts, model)
+    return stage(questions.generate_answers(contexts, model), "answers")
 
 
 def cluster_policy_chunks(

@@ -44,12 +44,16 @@ def local_settings(cores: int) -> dict[str, str]:
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Fill in the settings that suit many small files, wherever the session has no value of its own."""
+    """Fill in the settings that suit these feeds, wherever the session has no value of its own."""
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     recommended = {
         # By default Spark packs only 32 small files into a task, and spends a task on looking up each of them.
-        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.openCostInBytes": "64k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        # Spark takes a scan to be as large as its compressed files, and would broadcast millions of claims. Sizes
+        # are scaled to what rows take in memory, where they compare with those that adaptive execution measures.
+        "spark.sql.sources.fileCompressionFactor": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
         # The default, INT96, has no statistics, so a filter on a timestamp could skip nothing.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }

@@ -49,7 +49,7 @@ def ingest_csv(landing: LandingZone, feed: Feed, bronze: Table) -> None:
             F.col("first.place").alias("header_place"),
             split_fields(F.lower("first.line")).alias("fields"),
         )
-        with cached(headers):
+        with cached(placed), cached(headers):
             data_lines = splittable_join(placed, headers, "uri").where("place != header_place")
             records = data_lines.select("file_path", "fields", split_fields(F.col("line")).alias("texts"))
             _append_records(records, headers, feed, bronze, batch_id)

@@ -70,7 +70,7 @@ class LandingZone:
 
     root: str
     escaped_names: bool = False
-    files_per_batch: int = 10_000
+    files_per_batch: int = 100_000
 
     def new_files(self, spark: SparkSession, feed: Feed) -> DataStreamReader:
         """A stream reader that sees the files of one feed, at any depth."""

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from motorlake.functions.delimited import first_line, split_fields
+from motorlake.functions.columns import look_up
+from motorlake.functions.delimited import first_line, split_fields, split_lines
 from motorlake.functions.parsing import parse_as
-from motorlake.operators.quality import union_all
 from motorlake.sources.landing import NO_FEED, Feed, LandingZone, route_files
-from motorlake.sources.records import csv_records, json_records, misfit_values
+from motorlake.sources.records import json_records
 
 # The types that a CSV column can be given, narrowest first, with the column that counts the evidence for each.
 CANDIDATE_TYPES = {
@@ -36,25 +36,34 @@ def read_landed_files(spark: SparkSession, landing: LandingZone) -> DataFrame:
 
 def infer_types(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per CSV feed and header: how many values fit each type, and the narrowest type that all of them fit."""
-    values = (
-        csv_records(_files_of(files, feeds, "csv"))
-        .select("feed", "texts", F.posexplode_outer("fields").alias("position", "field"))
-        .select("feed", "field", F.nullif(F.get("texts", "position"), F.lit("")).alias("value"))
-    )
     evidence = [F.count(parse_as(F.col("value"), kind)).alias(counter) for kind, counter in CANDIDATE_TYPES.items()]
     choice = F.when(F.col("value_count") == 0, "string")
     for kind, counter in CANDIDATE_TYPES.items():
         choice = choice.when(F.col(counter) == F.col("value_count"), kind)
-    counts = values.groupBy("feed", "field").agg(F.count("value").alias("value_count"), *evidence)
+    cells = _csv_cells(files, feeds)
+    counts = cells.groupBy("feed", "field").agg(F.count("value").alias("value_count"), *evidence)
     return counts.withColumn("inferred_type", choice.otherwise("string"))
 
 
 def rescue_values(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per CSV value that does not fit its column, with the feed, file, line and field that it stands in."""
-    return union_all(
-        misfit_values(csv_records(_files_of(files, [feed], "csv").select("feed", "file_path", "content")), feed)
+    typed = [
+        (feed.keyword, header, feed.columns[column])
         for feed in feeds
-        if feed.file_format == "csv"
+        for header, column in feed.headers.items()
+        if feed.columns[column] != "string"
+    ]
+    expected = look_up({f"{keyword}/{header}": kind for keyword, header, kind in typed}, F.concat_ws("/", "feed", "field"))
+    misfits = [
+        F.when(F.col("expected_type") == kind, parse_as(F.col("raw_value"), kind).isNull())
+        for kind in sorted({kind for _, _, kind in typed})
+    ]
+    return (
+        _csv_cells(files, feeds)
+        .where(F.col("field").isin([header for _, header, _ in typed]) & F.isnotnull("value"))
+        .withColumnRenamed("value", "raw_value")
+        .withColumn("expected_type", expected)
+        .where(F.coalesce(*misfits))
     )
 
 
@@ -96,6 +105,32 @@ def drift_history(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     ).where("field IS NOT NULL")
 
 
+def _csv_cells(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """One row per non-empty line and header: ``feed``, ``file_path``, ``line_no`` from 1, ``field`` and ``value``.
+
+    The header line has null values, so that a file with no data still shows its fields. Of two equal headers only the
+    first counts, as it does in loading.
+    """
+    source = ["feed", "file_path"]
+    firsts = F.transform("headers", lambda name, place: F.when(F.array_position("headers", name) == place + 1, name))
+    line_no = F.col("line_index").cast("bigint") + 1
+    texts = F.when(line_no != F.col("header_no"), split_fields(F.col("line")))
+    return (
+        _files_of(files, feeds, "csv")
+        .select(*source, split_lines(F.col("content")).alias("lines"))
+        .withColumn("header", F.get(F.array_remove("lines", ""), 0))
+        .withColumn("header_no", F.array_position("lines", F.col("header")))
+        .withColumn("headers", split_fields(F.lower("header")))
+        .withColumn("fields", firsts)
+        .select(*source, "fields", "header_no", F.posexplode_outer("lines").alias("line_index", "line"))
+        .where("line != ''")
+        .select(*source, line_no.alias("line_no"), "fields", texts.alias("texts"))
+        .select(*source, "line_no", "texts", F.posexplode_outer("fields").alias("place", "field"))
+        .where("field IS NOT NULL")
+        .select(*source, "line_no", "field", F.nullif(F.get("texts", "place"), F.lit("")).alias("value"))
+    )
+
+
 def _files_of(files: DataFrame, feeds: Sequence[Feed], file_format: str) -> DataFrame:
     chosen = [feed for feed in feeds if feed.file_format == file_format]
     return route_files(files, chosen).where(F.col("feed") != NO_FEED)

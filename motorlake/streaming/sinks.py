@@ -1,8 +1,8 @@
 """Sinks that keep a stored table current. For a plain append or replace, pass the table's own method as the sink.
 
-No row of these feeds is ever too late, so a streaming aggregate or ``dropDuplicates`` could never let go of its state,
-and would hold a second copy of the table in the state store. These sinks use the stored table itself as the state.
-Their work is ordinary batch work, with partial aggregation and adaptive execution.
+No row of these feeds is ever too late, so a streaming aggregate per key or ``dropDuplicates`` could never let go of its
+state, and would hold a second copy of the table in the state store. The merging and distinct sinks use the stored table
+itself as the state. Their work is ordinary batch work, with partial aggregation and adaptive execution.
 """
 
 from collections.abc import Callable, Sequence
@@ -36,6 +36,18 @@ def validated_sink(clean: Table, metrics: Table, expectations: Sequence[Expectat
     return write
 
 
+def stateful_sink(table: Table, write: Sink) -> Sink:
+    """Write a stream that keeps state in Spark. Its batches must run to advance that state, even if replayed."""
+
+    def write_or_run(batch: DataFrame, batch_id: int) -> None:
+        if table.holds(batch_id):
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, batch_id)
+
+    return write_or_run
+
+
 def merging_sink(table: Table, key: str, combine: Callable[[DataFrame], DataFrame]) -> Sink:
     """Keep one row per key. ``combine`` reduces rows to one per key, and must accept its own output as input."""
     return lambda batch, batch_id: table.upsert(combine(batch), key, combine, batch_id)

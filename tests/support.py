@@ -1,7 +1,7 @@
 """Helpers shared by the tests: comparing results, building small inputs, and reading plans."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -132,17 +132,24 @@ def deliver(folder: Path, rows: pa.Table) -> None:
     pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view per table of a data folder."""
-    connection = duckdb.connect()
-    for path in Path(folder).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-    return connection
+def land(root: Path, files: dict[str, str]) -> None:
+    """Put text files into a landing folder, by their relative paths."""
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode())
+
+
+def run_sql(folder: str, sql: str) -> pa.Table:
+    """The result of SQL in an in-process DuckDB that has a view per table of a data folder."""
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows of a result, or of some of its columns, in an order that rounding noise does not disturb."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     rows = zip(*(table[name].to_pylist() for name in columns or table.column_names))
 
     def order(row: tuple) -> list:
@@ -152,16 +159,30 @@ def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=order)
 
 
-def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation | DataFrame) -> None:
+def records(result: DataFrame) -> list[dict]:
+    """The rows of a result as dicts, in the order in which they came."""
+    return result.toArrow().to_pylist()
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], kind: str, values: Sequence) -> list:
+    """What a column function gives for each of the values."""
+    rows = frame(spark, f"value {kind}", [(value,) for value in values])
+    return rows.select(function(rows["value"])).toArrow().column(0).to_pylist()
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, repeats included. Doubles may differ by rounding noise."""
-    got = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected.to_arrow_table()
-    assert _column_types(got) == _column_types(wanted)
+    got, wanted = _as_arrow(actual), _as_arrow(expected)
+    assert _column_types(got) == _column_types(wanted), f"{_column_types(got)} is not {_column_types(wanted)}"
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows, not {wanted.num_rows}"
     for one, other in zip(tuples(got), tuples(wanted)):
         assert one == other or all(map(_alike, one, other)), f"{one} is not {other}"
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
