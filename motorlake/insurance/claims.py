@@ -156,7 +156,7 @@ RULES = RuleBook(
     ),
 )
 
-# For teams that want claims with any odd category or negative count in quarantine too, as WARN.
+# For teams that want claims with any odd category or count in quarantine too, as WARN.
 RULES_WITH_WARNINGS = replace(
     RULES,
     quarantine={
@@ -167,10 +167,8 @@ RULES_WITH_WARNINGS = replace(
                 f"{name} NOT IN {(*DOMAINS[name], UNKNOWN)}"
                 for name in ("collision_type", "police_report_available", "property_damage")
             ),
-            "'NULL' IN (number_of_vehicles_involved, bodily_injuries, witnesses)",
-            "try_cast(number_of_vehicles_involved AS int) <= 0",
-            "try_cast(bodily_injuries AS int) < 0",
-            "try_cast(witnesses AS int) < 0",
+            *(rf"{count} NOT RLIKE r'\A *\+?\d+ *\z'" for count in ("bodily_injuries", "witnesses")),
+            r"number_of_vehicles_involved NOT RLIKE r'\A *\+?0*[1-9]\d* *\z'",
         ),
     },
 )

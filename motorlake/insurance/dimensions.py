@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from motorlake.insurance import claims, customers
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES
 from motorlake.operators.aggregate import keyed_max
+from motorlake.operators.history import version_history
 from motorlake.sources.landing import Feed
 
 
@@ -39,6 +40,10 @@ class Dimension:
         faster = {name: F.expr(maximum) for name, maximum in self.faster_maxima.items()}
         return keyed_max(self.project(silver), self.key, faster)
 
+    def history(self, silver: DataFrame) -> DataFrame:
+        """The states that each key was delivered in, one after another, which ``merge`` would blend."""
+        return version_history(silver.select(*self.columns, "load_timestamp"), self.key, "load_timestamp")
+
 
 DIM_CUSTOMERS = Dimension("dim_customers", CUSTOMERS, customers.SILVER_COLUMNS)
 DIM_CARS = Dimension("dim_cars", CARS, tuple(CARS.columns))

@@ -87,6 +87,27 @@ def daily_backlog(claims: DataFrame) -> DataFrame:
     )
 
 
+def claim_development(claims: DataFrame) -> DataFrame:
+    """The run-off triangle behind reserves: per month of incident, what was decided so many calendar months later.
+
+    ``decided_share`` is the share of the month's claims, open ones included, that had been decided by then.
+    """
+    month = F.trunc("incident_date", "month")
+    lag = F.months_between(F.trunc("claim_processed_on", "month"), month).cast("int")
+    whole_month = Window.partitionBy("incident_month")
+    so_far = whole_month.orderBy(F.asc_nulls_last("months_later"))
+    return (
+        claims.groupBy(month.alias("incident_month"), lag.alias("months_later"))
+        .agg(
+            F.count("*").alias("decided_claims"),
+            _total(F.when(~is_rejected(), claim_amount())).alias("accepted_amount"),
+        )
+        .withColumn("cumulative_amount", F.sum("accepted_amount").over(so_far))
+        .withColumn("decided_share", F.sum("decided_claims").over(so_far) / F.sum("decided_claims").over(whole_month))
+        .where("months_later IS NOT NULL")
+    )
+
+
 def repeat_claims(claims: DataFrame) -> DataFrame:
     """Each claim's number on its policy, the gap since the one before, and the claims of the 30 days before it."""
     events = claims.select("claimid", "policyid", "incident_date", claim_amount())
@@ -198,5 +219,5 @@ def _with_claim_totals(policies: DataFrame, claims: DataFrame) -> DataFrame:
     return policies.join(totals, "policy_number", "left")
 
 
-def _total(column: str) -> Column:
+def _total(column: str | Column) -> Column:
     return F.zeroifnull(F.sum(column))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.functions.dates import date_key
+from motorlake.functions.dates import date_key, date_of_key
 from motorlake.functions.parsing import day_of_day_first_time
 from motorlake.insurance.feeds import REGIONS
 from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop
@@ -109,3 +109,18 @@ def sale_measures(listings: DataFrame, null_is_unsold: bool = False) -> DataFram
         F.coalesce(F.col("sold_on") != "NULL", F.lit(not null_is_unsold)).alias("is_sold"),
         F.datediff(sold, listed).alias("days_to_sell"),
     )
+
+
+def sales_calendar(fact_sales: DataFrame) -> DataFrame:
+    """The date dimension that the fact's two date keys point at: one row per day on which a car was listed or sold."""
+    keys = fact_sales.select(F.explode(F.array("ad_placed_date_key", "sold_date_key")).alias("date_key"))
+    days = keys.dropna().distinct().withColumn("calendar_date", date_of_key(F.col("date_key")))
+    return days.withColumns(
+        {
+            "year": F.year("calendar_date"),
+            "quarter": F.quarter("calendar_date"),
+            "month": F.month("calendar_date"),
+            "iso_week": F.weekofyear("calendar_date"),
+            "iso_weekday": F.weekday("calendar_date") + 1,
+        }
+    )

@@ -54,7 +54,7 @@ def count_issues(warehouse: Warehouse, issues: DataFrame) -> Table:
     """Keep ``gold/daily_issue_counts`` current. Its state is one row per day and rule, so it needs no watermark."""
     table = warehouse.gold("daily_issue_counts")
     sink = stateful_sink(table, table.replace)
-    drain(audits.daily_issue_counts(issues), table.checkpoint, sink, output_mode="complete")
+    drain(audits.daily_issue_counts(issues), table.checkpoint, sink, output_mode="complete", state_partitions=2)
     return table
 
 

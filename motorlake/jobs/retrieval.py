@@ -11,9 +11,11 @@ from motorlake.models import SentenceEncoder
 from motorlake.operators.cells import Cells, assign_cells, fit_cells, probe_cells
 from motorlake.operators.documents import embed_text
 from motorlake.operators.neighbours import Search
+from motorlake.operators.selection import sample_share
+from motorlake.session import cached
 from motorlake.sources.tables import Table
 
-MAX_CELLS = 2048
+TRAINING_ROWS_PER_CELL = 100
 
 
 def index_policies(warehouse: Warehouse, dim_policy: DataFrame, encoder: SentenceEncoder) -> Table:
@@ -44,13 +46,17 @@ def cluster_chunks(warehouse: Warehouse, chunks: DataFrame, count: int, seed: in
     return assign_cells(chunks, cells)
 
 
-def build_cell_index(warehouse: Warehouse, chunks: DataFrame, seed: int) -> None:
-    """Store the chunk vectors ordered by cell, so that a search reads only the cells that it probes.
+def build_cell_index(warehouse: Warehouse, chunks: DataFrame, seed: int, max_cells: int = 256) -> None:
+    """Store every chunk vector, ordered by cell, so that a search reads only the cells that it probes.
 
-    There are about as many cells as vectors in each. Search does not need them to be stable, so two passes do.
+    Search does not need stable cells, so they are drawn from a sample and only the placing of the vectors is a full
+    pass. More cells make that pass slower and each later search faster.
     """
     vectors = chunks.select(*questions.CHUNK_SEARCH.item_keys, "embedding")
-    cells = fit_cells(vectors, min(math.isqrt(vectors.count()) + 1, MAX_CELLS), seed, max_passes=2)
+    total = max(vectors.count(), 1)
+    count = min(math.isqrt(total), max_cells)
+    with cached(sample_share(vectors, count * TRAINING_ROWS_PER_CELL / total, seed)) as training:
+        cells = fit_cells(training, count, seed, max_passes=2)
     placed = assign_cells(vectors, cells).drop("distance")
     warehouse.gold("cell_index").replace(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
     warehouse.gold("cell_index_cells").replace(cells.to_frame(warehouse.spark))

@@ -12,10 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.operators.selection import lottery_ticket
+from motorlake.operators.selection import lottery_ticket, sample_share
 from motorlake.operators.vectors import as_matrix, closest, squared_distances
+from motorlake.session import small_table
 
 SEED_ROWS_PER_CELL = 40
+CELLS_SCHEMA = "cell int, anchor array<double>, centre array<double>, size bigint, spread double"
 TOTALS_SCHEMA = (
     "cell int, members bigint, moved bigint, scatter double, total array<double>, gap double, farthest array<double>"
 )
@@ -36,18 +38,8 @@ class Cells:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per cell, for storing."""
-        vector = pa.list_(pa.float64())
-        return spark.createDataFrame(
-            pa.table(
-                {
-                    "cell": pa.array(range(len(self.sizes)), pa.int32()),
-                    "anchor": pa.array(self.anchors.tolist(), vector),
-                    "centre": pa.array(self.centres.tolist(), vector),
-                    "size": pa.array(self.sizes, pa.int64()),
-                    "spread": pa.array(self.spreads, pa.float64()),
-                }
-            )
-        )
+        rows = zip(range(len(self.sizes)), self.anchors, self.centres, self.sizes, self.spreads)
+        return small_table(spark, rows, CELLS_SCHEMA)
 
     @classmethod
     def from_frame(cls, stored: DataFrame) -> "Cells":
@@ -119,9 +111,9 @@ def probe_cells(queries: DataFrame, cells: Cells, count: int, reach: float = 0.5
 
 def _seed_sample(vectors: DataFrame, size: int, seed: int) -> pa.ChunkedArray:
     """The embeddings of the ``size`` rows with the lowest hashes. A first cut keeps each task's share small."""
-    lottery = vectors.select("embedding", lottery_ticket(seed, *vectors.columns).alias("ticket"))
-    share = 2 * size / max(vectors.count(), 1)
-    return lottery.where(F.col("ticket") <= share).orderBy("ticket").limit(size).toArrow()["embedding"]
+    first_cut = sample_share(vectors, 2 * size / max(vectors.count(), 1), seed)
+    lottery = first_cut.select("embedding", lottery_ticket(seed, *vectors.columns).alias("ticket"))
+    return lottery.orderBy("ticket").limit(size).toArrow()["embedding"]
 
 
 def _spread_out(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -140,12 +132,12 @@ def _spread_out(sample: np.ndarray, count: int, random: np.random.Generator) ->
 def _assign_all(vectors: DataFrame, anchors: np.ndarray, previous: np.ndarray) -> tuple[Cells, int, np.ndarray]:
     """One scan: the cells of these anchors, how many vectors changed cell, and each cell's farthest member."""
     partial = vectors.select("embedding").mapInArrow(lambda rows: _totals(rows, anchors, previous), TOTALS_SCHEMA)
-    totals = partial.groupBy("cell").agg(
+    per_cell = partial.groupBy("cell").agg(
         *(F.sum(name).alias(name) for name in ("members", "moved", "scatter")),
         F.array(*(F.sum(F.get("total", axis)) for axis in range(anchors.shape[1]))).alias("total"),
         F.max(F.struct("gap", "farthest")).alias("outlier"),
     )
-    totals = totals.collect()
+    totals = per_cell.collect()
 
     cells = Cells(anchors, anchors.copy(), np.zeros(len(anchors), np.int64), np.zeros(len(anchors)))
     for row in totals:

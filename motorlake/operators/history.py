@@ -1,4 +1,4 @@
-"""Each event's place in the history of its owner, however many events one owner has."""
+"""Histories per key, however many rows one key has."""
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -6,6 +6,31 @@ from pyspark.sql import functions as F
 
 from motorlake.session import shuffle_partitions, stage
 
+MAX_ID_RANGES = 1000
+
+
+def version_history(rows: DataFrame, key: str, moment: str) -> DataFrame:
+    """One row per state of each key, with ``version_no`` from 1, ``valid_from``, and ``valid_to`` unless it is current.
+
+    A row that repeats the state before it opens no version. Rows of one key and moment are merged by their maxima
+    first, so a key's window holds one row per load, not one per record.
+    """
+    attributes = [name for name in rows.columns if name not in (key, moment)]
+    state, in_order = F.struct(*attributes), Window.partitionBy(key).orderBy(moment)
+    return (
+        rows.groupBy(key, moment)
+        .agg(*(F.max(name).alias(name) for name in attributes))
+        .withColumn("repeats", state.eqNullSafe(F.lag(state).over(in_order)))
+        .where("NOT repeats")
+        .select(
+            key,
+            F.row_number().over(in_order).alias("version_no"),
+            *attributes,
+            F.col(moment).alias("valid_from"),
+            F.lead(moment).over(in_order).alias("valid_to"),
+        )
+    )
+
 
 def event_history(events: DataFrame, lookback_days: int) -> DataFrame:
     """Number the events of each owner by day and id, and sum up the days before each.
@@ -16,10 +41,10 @@ def event_history(events: DataFrame, lookback_days: int) -> DataFrame:
 
     A window over the owner would put all events of a fleet in one task. So events are cut into cells by owner, day and
     range of ids. The owner's window sees only one row per cell, and an event is ranked only within its cell. The id
-    ranges are quantiles, one per shuffle partition, so no cell is much larger than an average partition.
+    ranges are quantiles, so even if all events share one owner and day, a cell holds only a small share of them.
     """
     cell = ["owner", "day", "id_range"]
-    ranged = _with_id_range(stage(events, "events"), shuffle_partitions(events.sparkSession))
+    ranged = _with_id_range(stage(events, "events"), min(shuffle_partitions(events.sparkSession), MAX_ID_RANGES))
 
     of_owner = Window.partitionBy("owner")
     earlier_cells = of_owner.orderBy("day_no", "id_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,6 +76,6 @@ def event_history(events: DataFrame, lookback_days: int) -> DataFrame:
 
 def _with_id_range(events: DataFrame, id_ranges: int) -> DataFrame:
     shares = [step / id_ranges for step in range(1, id_ranges + 1)]
-    edges = sorted(set(events.approxQuantile("event_id", shares, 0.1 / id_ranges))) or [0.0]
+    edges = sorted(set(events.approxQuantile("event_id", shares, 0.25 / id_ranges))) or [0.0]
     ranges = Bucketizer(splits=[float("-inf"), *edges, float("inf")], inputCol="event_id", outputCol="id_range")
     return ranges.transform(events)

@@ -17,6 +17,9 @@ COARSE_BUCKETS_PER_UNIT = 64
 LOGARITHM_CAP = 711
 FINE_BUCKETS = 4096
 
+# One task merges the sketches of all others, so their number must not grow with the data.
+MAX_SKETCHES = 10_000
+
 
 @dataclass(frozen=True)
 class Percentile:
@@ -61,7 +64,7 @@ def approximate_percentiles(rows: DataFrame, columns: Sequence[str], share: floa
     The value is one of the column's own, and its rank is off by at most about ``value_count / accuracy``.
     """
     estimates = [(F.lit(name), F.count(name), F.percentile_approx(name, share, accuracy)) for name in columns]
-    return rows.agg(rows_of(estimates, "name", "value_count", "value"))
+    return rows.coalesce(MAX_SKETCHES).agg(rows_of(estimates, "name", "value_count", "value"))
 
 
 def _histograms(counts: DataFrame, searches: Mapping[int, Column]) -> dict[int, list[Row]]:

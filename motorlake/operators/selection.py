@@ -30,6 +30,11 @@ def lottery_ticket(seed: int, *columns: str | Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) + 1) / 2.0**53
 
 
+def sample_share(rows: DataFrame, share: float, seed: int) -> DataFrame:
+    """About that share of the rows, chosen by their values, so that the choice survives retries and new layouts."""
+    return rows.where(lottery_ticket(seed, *rows.columns) <= share)
+
+
 def sample_rows(rows: DataFrame, count: int, seed: int) -> DataFrame:
     """Draw rows uniformly without replacement. The draw depends on the seed and the data, not on their layout.
 

@@ -46,7 +46,8 @@ def closest(queries: np.ndarray, items: np.ndarray, count: int) -> tuple[np.ndar
     positions, distances = [], []
     for block in np.split(queries, range(step, len(queries), step)):
         rough = squared_distances(block, items)
-        cutoff = np.partition(rough, count - 1, axis=1)[:, count - 1] + 1e-10 * (longest + (block**2).sum(axis=1))
+        last = rough.min(axis=1) if count == 1 else np.partition(rough, count - 1, axis=1)[:, count - 1]
+        cutoff = last + 1e-10 * (longest + (block**2).sum(axis=1))
         query, item = np.nonzero(rough <= cutoff[:, None])
         exact = sum((block[query, axis] - items[item, axis]) ** 2 for axis in range(items.shape[1]))
         starts = np.searchsorted(query, np.arange(len(block)))

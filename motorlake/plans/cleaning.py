@@ -9,6 +9,7 @@ from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES, SALES
 from motorlake.jobs import silver
 from motorlake.jobs.silver import CLEAN, ISSUES, QUARANTINE
 from motorlake.jobs.warehouse import Warehouse
+from motorlake.operators.quality import quarantine
 from motorlake.plans.inputs import open_tables
 from motorlake.sources.landing import Feed
 
@@ -72,6 +73,11 @@ def quarantine_claims(spark: SparkSession, data_dir: str, output: str | None = N
     return _check(spark, data_dir, output, CLAIMS, QUARANTINE)
 
 
+def quarantine_claims_with_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claim quarantine as it would be if odd categories and counts were held back too (WARN)."""
+    return quarantine(open_tables(spark, data_dir).raw(CLAIMS), claims.RULES_WITH_WARNINGS).drop(*STORED_ONLY)
+
+
 def issues_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One issue per raw customer and fault in its id, region, state or balance."""
     return _check(spark, data_dir, output, CUSTOMERS, ISSUES)

@@ -145,12 +145,23 @@ CLAIM_FAULTS = (
     "'NULL' IN (claimid, policyid, incident_date, claim_logged_on) OR claim_rejected NOT SIMILAR TO 'Y|N'",
     "false",
 )
+ODD_CLAIM_DETAILS = """
+    incident_type NOT SIMILAR TO 'Multi-vehicle Collision|Single Vehicle Collision|Vehicle Theft|Parked Car'
+    OR incident_severity NOT SIMILAR TO 'Trivial Damage|Minor Damage|Major Damage'
+    OR authorities_contacted NOT SIMILAR TO 'Police|Fire|Ambulance|Other|None'
+    OR nullif(collision_type, '?') NOT SIMILAR TO 'Front Collision|Rear Collision|Side Collision'
+    OR nullif(police_report_available, '?') NOT SIMILAR TO 'YES|NO'
+    OR nullif(property_damage, '?') NOT SIMILAR TO 'YES|NO'
+    OR NOT list_bool_and([n SIMILAR TO ' *[+]?[0-9]+ *' FOR n IN [number_of_vehicles_involved, bodily_injuries, witnesses]])
+    OR NOT regexp_matches(number_of_vehicles_involved, '[1-9]')
+"""
 
 QUARANTINE_CUSTOMERS = _quarantine("raw_customers", *CUSTOMER_FAULTS)
 QUARANTINE_CARS = _quarantine("raw_cars", *CAR_FAULTS)
 QUARANTINE_POLICIES = _quarantine("raw_policies", *POLICY_FAULTS)
 QUARANTINE_SALES = _quarantine("raw_sales", *SALE_FAULTS)
 QUARANTINE_CLAIMS = _quarantine("raw_claims", *CLAIM_FAULTS)
+QUARANTINE_CLAIMS_WITH_WARNINGS = _quarantine("raw_claims", CLAIM_FAULTS[0], ODD_CLAIM_DETAILS)
 
 CUSTOMER_FINDINGS = f"""
     (id IS NULL, 'customer_id', 'Missing customer identifier', NULL,

@@ -1,4 +1,4 @@
-"""The gold dimensions and facts. Each query cleans the raw rows it has not seen and merges them into a stored table."""
+"""The gold dimensions and facts. A query that keeps a table cleans and merges only the raw rows it has not seen."""
 
 from datetime import datetime
 
@@ -58,3 +58,13 @@ def merge_policy_changes(
     delivered = F.col("load_timestamp") >= delivered_from
     gold.merge_delivery(warehouse, DIM_POLICY, clean.where(~delivered))
     return gold.merge_delivery(warehouse, DIM_POLICY, clean.where(delivered))
+
+
+def policy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each policy has been delivered in, with the period in which it was the latest."""
+    return DIM_POLICY.history(open_tables(spark, data_dir).silver(POLICIES))
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar behind the date keys of the sales fact."""
+    return sales.sales_calendar(open_tables(spark, data_dir).fact_sales())

@@ -44,3 +44,23 @@ SELECT merged.*,
     delivered_rows
 FROM merged JOIN delivery USING (policy_number)
 """
+
+POLICY_HISTORY = f"""
+WITH loads AS (
+    SELECT policy_number, max(COLUMNS(* EXCLUDE (policy_number, rescued_data, file_path, load_timestamp))),
+        load_timestamp AS valid_from, row_number() OVER (PARTITION BY policy_number ORDER BY load_timestamp) AS n
+    FROM ({CLEAN_POLICIES}) GROUP BY policy_number, load_timestamp
+),
+changes AS (SELECT * EXCLUDE (valid_from) FROM loads EXCEPT SELECT * EXCLUDE (valid_from, n), n + 1 FROM loads)
+SELECT policy_number, (row_number() OVER in_order)::INT AS version_no, * EXCLUDE (policy_number, n),
+    lead(valid_from) OVER in_order AS valid_to
+FROM loads SEMI JOIN changes USING (policy_number, n)
+WINDOW in_order AS (PARTITION BY policy_number ORDER BY n)
+"""
+
+DIM_DATE = f"""
+SELECT strftime(day, '%Y%m%d')::INT AS date_key, day AS calendar_date, year(day)::INT AS year,
+    quarter(day)::INT AS quarter, month(day)::INT AS month, week(day)::INT AS iso_week, isodow(day)::INT AS iso_weekday
+FROM (SELECT DISTINCT unnest([{_listing_day("ad_placed_on")}, {_listing_day("sold_on")}]) AS day FROM ({CLEAN_SALES}))
+WHERE day NOTNULL
+"""

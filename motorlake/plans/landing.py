@@ -83,6 +83,11 @@ def rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.rescue_values(_archive(spark, data_dir), FEEDS)
 
 
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files that were delivered again under a new name, and whose records are therefore loaded twice."""
+    return profile.copied_files(_archive(spark, data_dir), FEEDS)
+
+
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_tables(spark, data_dir).table("landing_files")
 

@@ -20,6 +20,15 @@ FROM (
 
 ROUTE_LANDING_FILES = f"SELECT file_path, feed, strlen(content) AS size_bytes, modified_at FROM ({ROUTED_FILES})"
 
+DUPLICATE_DELIVERIES = f"""
+SELECT feed, file_path, modified_at, first(file_path) OVER alike AS original_file,
+    first(modified_at) OVER alike AS original_modified_at
+FROM ({ROUTED_FILES})
+WHERE feed <> 'none' AND content <> ''
+WINDOW alike AS (PARTITION BY feed, content ORDER BY modified_at, file_path)
+QUALIFY row_number() OVER alike > 1
+"""
+
 # One row per non-empty line and header. The header line itself has null values.
 CSV_CELLS = rf"""
 WITH lines AS (

@@ -27,6 +27,11 @@ def claim_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_backlog(*_gold(spark, data_dir, FACT_CLAIMS))
 
 
+def claim_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's claims are decided and paid over the months that follow, for setting reserves."""
+    return marts.claim_development(*_gold(spark, data_dir, FACT_CLAIMS))
+
+
 def repeat_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's recent history on the same policy."""
     return marts.repeat_claims(*_gold(spark, data_dir, FACT_CLAIMS))

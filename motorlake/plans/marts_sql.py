@@ -55,6 +55,22 @@ WHERE activity_date NOTNULL
 GROUP BY ALL
 """
 
+CLAIM_DEVELOPMENT = f"""
+WITH claims AS (
+    SELECT date_trunc('month', incident_date)::DATE AS incident_month,
+        date_diff('month', incident_date, claim_processed_on)::INT AS age,
+        if(claim_rejected = 'N', claim_amount, 0) AS paid
+    FROM ({VALUED_CLAIMS})
+)
+SELECT incident_month, months_later, count(*) FILTER (age = months_later) AS decided_claims,
+    fsum(paid) FILTER (age = months_later) AS accepted_amount,
+    fsum(paid) FILTER (age <= months_later) AS cumulative_amount,
+    count(*) FILTER (age <= months_later) / count(*) AS decided_share
+FROM claims JOIN (SELECT DISTINCT incident_month, age AS months_later FROM claims WHERE age NOTNULL)
+    USING (incident_month)
+GROUP BY ALL
+"""
+
 REPEAT_CLAIMS = f"""
 SELECT claimid, policyid, incident_date, row_number() OVER in_order AS claim_no,
     (incident_date - lag(incident_date) OVER in_order)::INT AS days_since_previous,

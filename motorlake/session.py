@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,16 +26,16 @@ STARTUP_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. No result depends on them, only speed."""
-    builder = SparkSession.builder.appName("motorlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("motorlake").config(map={**STARTUP_SETTINGS, **(overrides or {})})
     return tuned((builder.master(master) if master else builder).getOrCreate())
 
 
 def local_settings(cores: int) -> dict[str, str]:
     """Further settings for a single machine."""
     return {
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_SETTING: str(cores),
         "spark.ui.showConsoleProgress": "false",
         # On a local disk the default manager starts several processes for each checkpoint file that it renames.
         "spark.sql.streaming.checkpointFileManagerClass": (
@@ -54,6 +55,8 @@ def tuned(spark: SparkSession) -> SparkSession:
         # are scaled to what rows take in memory, where they compare with those that adaptive execution measures.
         "spark.sql.sources.fileCompressionFactor": "8",
         "spark.sql.autoBroadcastJoinThreshold": "64m",
+        # Otherwise a cached result keeps all its shuffle partitions, however small it is.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # The default, INT96, has no statistics, so a filter on a timestamp could skip nothing.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
@@ -63,9 +66,25 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings inside the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -20,6 +20,10 @@ class Folder:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._root)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme. A path without one need not be local on a cluster."""
+        return self._files.makeQualified(self._root).toString()
+
     def depth(self) -> int:
         """The number of names in the folder's absolute path."""
         return self._files.makeQualified(self._root).depth()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.delimited import split_fields, without_carriage_return
-from motorlake.operators.cleanse import drop_blank_rows
 from motorlake.operators.joins import splittable_join
 from motorlake.session import cached
 from motorlake.sources.landing import LINEAGE_COLUMNS, Feed, LandingZone
@@ -91,8 +90,6 @@ def _append_records(records: DataFrame, headers: DataFrame, feed: Feed, bronze:
     admitted = _usable_names(candidates, [*known, *LINEAGE_COLUMNS])[: MAX_EXTRA_COLUMNS - len(extras)]
 
     rows = type_records(records, feed, [*extras, *admitted], strays=admitted != candidates)
-    if feed.drops_blank_rows:
-        rows = drop_blank_rows(rows, ignore=LINEAGE_COLUMNS)
     bronze.append(_stamped(rows), batch_id)
 
 

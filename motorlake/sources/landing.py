@@ -95,10 +95,12 @@ def restore_files(archive: DataFrame, root: str) -> LandingZone:
 
     Each file appears by a rename, so neither a reader nor a retried task ever meets half a file.
     """
-    Folder(archive.sparkSession, root).create()
+    folder = Folder(archive.sparkSession, root)
+    folder.create()
+    location = folder.qualified()
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _arrow_file_system(root)
+        files, base = _arrow_file_system(location)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
                 target = posixpath.join(base, _escaped(path))
@@ -117,8 +119,8 @@ def _escaped(path: str) -> str:
     return UNSAFE_IN_PATH.sub(lambda unsafe: "".join(f"%{byte:02X}" for byte in unsafe[0].encode()), path)
 
 
-def _arrow_file_system(root: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of a Hadoop path. Hadoop's ``s3a`` scheme is Arrow's ``s3``."""
-    if root.startswith("file:") or "://" not in root:
-        return fs.LocalFileSystem(), re.sub(r"\Afile:(//)?", "", root)
-    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", root))
+def _arrow_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's view of a qualified Hadoop path. Hadoop's ``s3a`` scheme is Arrow's ``s3``."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location))

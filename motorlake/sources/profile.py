@@ -1,4 +1,4 @@
-"""What landed files hold, before anything is loaded: value types, misfits and the history of their fields.
+"""What landed files hold, before anything is loaded: value types, misfits, copies and the history of their fields.
 
 Every function takes a DataFrame of ``file_path``, ``modified_at`` and ``content``: an archive table, or the result of
 ``read_landed_files``.
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from motorlake.functions.columns import look_up
 from motorlake.functions.delimited import first_line, split_fields, split_lines
 from motorlake.functions.parsing import parse_as
+from motorlake.operators.joins import splittable_join
+from motorlake.session import stage
 from motorlake.sources.landing import NO_FEED, Feed, LandingZone, route_files
 from motorlake.sources.records import json_records
 
@@ -105,6 +107,31 @@ def drift_history(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     ).where("field IS NOT NULL")
 
 
+def copied_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """One row per feed and non-empty file that repeats an earlier file of that feed, with that ``original_file``.
+
+    Files are told apart by name, so the records of such a copy are loaded twice. Only digests are shuffled.
+    """
+    digests = (
+        route_files(files, feeds)
+        .where((F.col("feed") != NO_FEED) & (F.col("content") != ""))
+        .select("feed", "file_path", "modified_at", F.concat("feed", F.sha2("content", 256)).alias("digest"))
+    )
+    digests = stage(digests, "digests")
+    originals = digests.groupBy("digest").agg(F.min(F.struct("modified_at", "file_path")).alias("original"))
+    return (
+        splittable_join(digests, originals, "digest")
+        .where("file_path != original.file_path")
+        .select(
+            "feed",
+            "file_path",
+            "modified_at",
+            F.col("original.file_path").alias("original_file"),
+            F.col("original.modified_at").alias("original_modified_at"),
+        )
+    )
+
+
 def _csv_cells(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per non-empty line and header: ``feed``, ``file_path``, ``line_no`` from 1, ``field`` and ``value``.
 

@@ -14,6 +14,7 @@ from motorlake.functions.conditions import holds
 from motorlake.functions.json_text import as_written, json_objects
 from motorlake.functions.parsing import parse_as
 from motorlake.functions.text import without_byte_order_mark
+from motorlake.operators.cleanse import drop_blank_rows
 from motorlake.sources.landing import LINEAGE_COLUMNS, Feed
 
 
@@ -47,7 +48,8 @@ def type_records(records: DataFrame, feed: Feed, extra_columns: Sequence[str] =
     """Give records the feed's typed columns, then the extra text columns, ``rescued_data`` and ``file_path``.
 
     ``rescued_data`` is a JSON object of every value that does not fit its column's type or has no column. Pass
-    ``strays=False`` to skip the search for the latter when every field is known to have a column.
+    ``strays=False`` to skip the search for the latter when every field is known to have a column. Where the feed drops
+    blank rows, a row of nothing but misfits counts as blank.
     """
 
     def value_of(name: str, kind: str) -> Column:
@@ -55,18 +57,21 @@ def type_records(records: DataFrame, feed: Feed, extra_columns: Sequence[str] =
         return F.coalesce(*(parse_as(text, kind) for text in texts))
 
     misfits = _misfits(feed)
-    names, texts = constant_array(misfits, "string"), F.array(*misfits.values()).cast("array<string>")
+    stray_names = stray_texts = constant_array([], "string")
     if strays:
-        homeless = unknown_fields([*feed.headers, *extra_columns])
-        names = F.concat(names, homeless)
-        texts = F.concat(texts, F.transform(homeless, lambda header: _text_under(header, feed)))
+        stray_names = unknown_fields([*feed.headers, *extra_columns])
+        stray_texts = F.transform(stray_names, lambda header: _text_under(header, feed))
+    names = F.concat(constant_array(misfits, "string"), stray_names)
+    texts = F.concat(F.array(*misfits.values()), stray_texts)
     rescued = F.to_json(F.map_filter(F.map_from_arrays(names, texts), lambda _, text: text.isNotNull()))
-    return records.select(
+    rows = records.select(
         *(value_of(name, kind).alias(name) for name, kind in feed.columns.items()),
         *(_text_under(name, feed).alias(name) for name in extra_columns),
         F.when(F.array_max(texts).isNotNull(), rescued).alias("rescued_data"),
         "file_path",
+        F.array_max(stray_texts).alias("_any_stray"),
     )
+    return (drop_blank_rows(rows, ignore=LINEAGE_COLUMNS) if feed.drops_blank_rows else rows).drop("_any_stray")
 
 
 def drift_view(bronze: DataFrame, feed: Feed) -> DataFrame:

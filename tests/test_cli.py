@@ -7,7 +7,8 @@ import pytest
 from motorlake.cli import main
 from motorlake.insurance.feeds import CLAIMS, FEEDS
 from motorlake.plans.inputs import DEFAULT_RUN_DATE, RUN_DATE_SETTING
-from tests.support import VALID_ROWS, land, settings, tuples
+from motorlake.session import settings
+from tests.support import VALID_ROWS, land, tuples
 
 
 @pytest.fixture

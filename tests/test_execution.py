@@ -11,7 +11,8 @@ from motorlake.insurance.feeds import CARS
 from motorlake.operators import quality
 from motorlake.plans import catalog
 from motorlake.plans.inputs import open_tables
-from tests.support import LOADED, VALID_ROWS, executed_plan, settings
+from motorlake.session import settings
+from tests.support import LOADED, VALID_ROWS, executed_plan
 
 # Scales a cluster down to test size: no table is small enough to broadcast, and a few kilobytes count as skew.
 AS_ON_A_CLUSTER = {

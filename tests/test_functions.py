@@ -16,7 +16,8 @@ from motorlake.functions.json_text import as_written, json_objects, reply_text
 from motorlake.functions.money import money_mean, money_total
 from motorlake.functions.parsing import day_of_day_first_time, first_number, parse_as
 from motorlake.functions.text import fill_template, strip, two_decimals
-from tests.support import evaluate, frame, settings, tuples
+from motorlake.session import settings
+from tests.support import evaluate, frame, tuples
 
 
 def check(spark, function, kind, cases):

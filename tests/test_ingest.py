@@ -7,11 +7,12 @@ import pytest
 
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, SALES
 from motorlake.jobs.bronze import load_feed
+from motorlake.session import settings
 from motorlake.sources import ingest
 from motorlake.sources.landing import LandingZone, restore_files
 from motorlake.sources.profile import read_landed_files
 from motorlake.sources.records import drift_view
-from tests.support import frame, land, settings, tuples
+from tests.support import frame, land, tuples
 
 
 @pytest.fixture
@@ -79,9 +80,9 @@ def test_fields_that_get_no_column_are_rescued(load, monkeypatch):
 
 
 def test_only_listings_lose_their_blank_rows(load):
-    files = {"cars_sales.csv": "car_id,note\n,\nmisfit,\n,kept\n"}
-    assert load(CARS, files).count() == 3
-    assert tuples(load(SALES, {}), "note") == [("kept",)]
+    files = {"cars_sales.csv": "car_id,note,$\n,,\nmisfit\n,kept\n,,kept\n"}
+    assert load(CARS, files).count() == 4
+    assert tuples(drift_view(load(SALES, {}), SALES), "new_fields") == [("$=kept",), ("note=kept",)]
 
 
 def test_broken_json_is_reported_and_the_rest_is_loaded(load, warehouse):

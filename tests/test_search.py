@@ -14,7 +14,8 @@ from motorlake.operators.documents import embed_text
 from motorlake.plans import retrieval as queries
 from motorlake.plans.inputs import SCHEMAS
 from motorlake.plans.retrieval_sql import NEAREST_CHUNKS, RENDER_POLICY_DOCUMENTS
-from tests.support import frame, records, run_sql, settings, tuples, write_extract
+from motorlake.session import settings
+from tests.support import frame, records, run_sql, tuples, write_extract
 
 
 def clustered(count, seed):

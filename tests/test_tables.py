@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlake.operators.aggregate import keyed_max
-from motorlake.session import CHECKPOINT_SETTING, shared_folder, stage, tuned
-from tests.support import frame, settings, tuples
+from motorlake.session import CHECKPOINT_SETTING, settings, shared_folder, stage, tuned
+from tests.support import frame, tuples
 
 
 @pytest.fixture
