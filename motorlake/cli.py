@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from motorlake.insurance.dimensions import DIM_POLICY
 from motorlake.jobs import retrieval
+from motorlake.jobs.monitoring import monitor
 from motorlake.jobs.refresh import refresh, row_counts
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.plans.catalog import named_queries
@@ -34,6 +35,11 @@ def _refresh(arguments: argparse.Namespace) -> None:
     row_counts(warehouse).orderBy("layer", "dataset").show(ROWS_SHOWN, truncate=False)
 
 
+def _monitor(arguments: argparse.Namespace) -> None:
+    """After a refresh, update the tables of late policies, distinct listings, issue counts and claim alerts."""
+    monitor(Warehouse(_session(arguments), arguments.warehouse))
+
+
 def _list(_: argparse.Namespace) -> None:
     """Show the named queries."""
     for name, query in named_queries().items():
@@ -101,6 +107,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("landing", help="the folder tree in which files land")
     options.add_argument("warehouse", help="the root of the stored tables")
 
+    add("monitor", _monitor).add_argument("warehouse", help="the root of the stored tables")
+
     add("list", _list)
 
     options = add("run", _run)

@@ -20,17 +20,12 @@ SHAPES = {
 DAY_FIRST_TIME = r"\d\d-\d\d-(?!0000)\d{4} (?:[01]\d|2[0-3]):[0-5]\d"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """True if the whole text has the pattern. A trailing line feed does not slip through, as it would with ``$``."""
-    return text.rlike(rf"\A(?:{pattern})\z")
-
-
 def parse_as(text: Column, data_type: str, padded: bool = False) -> Column:
     """Read text as a string or as one of the types in ``SHAPES``; ``padded`` allows outer spaces."""
     if data_type == "string":
         return text
     shape = f" *{SHAPES[data_type]} *" if padded else SHAPES[data_type]
-    return F.when(matches(text, shape), text.try_cast(data_type))
+    return F.when(_matches(text, shape), text.try_cast(data_type))
 
 
 def first_number(text: Column) -> Column:
@@ -41,4 +36,9 @@ def first_number(text: Column) -> Column:
 def day_of_day_first_time(text: Column) -> Column:
     """The date of a ``dd-MM-yyyy HH:mm`` text. No timestamp is built, so the session's time zone plays no part."""
     iso = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
-    return F.when(matches(text, DAY_FIRST_TIME), iso.try_cast("date"))
+    return F.when(_matches(text, DAY_FIRST_TIME), iso.try_cast("date"))
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """True if the whole text has the pattern. A trailing line feed does not slip through, as it would with ``$``."""
+    return text.rlike(rf"\A{pattern}\z")

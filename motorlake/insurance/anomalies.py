@@ -40,6 +40,17 @@ SCORE_RULES = (
 PRIORITY_FLOORS = {"HIGH": 60, "MEDIUM": 30, "LOW": 0}
 BRIEF_QUOTAS = {"HIGH": 2, "MEDIUM": 2, "LOW": 1}
 
+# What scoring and the reports on it read of a silver claim.
+SCORED_COLUMNS = (
+    "claimid",
+    "policyid",
+    "incident_type",
+    "incident_severity",
+    "incident_date",
+    "claim_logged_on",
+    "bodily_injuries",
+    *OUTLIER_AMOUNTS,
+)
 CASE_COLUMNS = (
     "claimid",
     "claim_amount",

@@ -147,31 +147,29 @@ def customer_overview(claims: DataFrame, policies: DataFrame, customers: DataFra
 def sales_by_model(sales: DataFrame, cars: DataFrame) -> DataFrame:
     """How often, at what price and how fast each car model sells in each region.
 
-    The median is exact. It is taken from counts per number of days, which the calendar bounds.
+    One pass totals each group both by listing and by days to sell. The exact median comes from the latter totals,
+    whose number the calendar bounds.
     """
-    group = ["model", "region"]
-    listings = splittable_join(sales, cars.select("car_id", "model"), "car_id", how="left")
-    price = F.when(F.col("is_sold") & (F.col("net_selling_price") > 0), F.col("net_selling_price"))
-    volumes = (
-        listings.groupBy(*group, "sales_id")
-        .agg(F.max("is_sold").alias("sold"), F.sum(price).alias("takings"), F.count(price).alias("prices"))
-        .groupBy(*group)
-        .agg(
-            F.count("*").alias("listing_count"),
-            F.count_if("sold").alias("sold_count"),
-            (F.count_if("sold") / F.count("*")).alias("sell_through"),
-            F.try_divide(F.sum("takings"), F.sum("prices")).alias("avg_price"),
-        )
+    group, sold = ["model", "region"], F.col("is_sold")
+    price = F.when(sold & (F.col("net_selling_price") > 0), F.col("net_selling_price"))
+    totals = (
+        splittable_join(sales, cars.select("car_id", "model"), "car_id", how="left")
+        .withColumn("days", F.when(sold & (F.col("days_to_sell") >= 0), F.col("days_to_sell")))
+        .groupingSets([[*group, "sales_id"], [*group, "days"]], *group, "sales_id", "days")
+        .agg(F.count_if(sold).alias("sold_rows"), F.sum(price).alias("takings"), F.count(price).alias("prices"))
     )
-    medians = (
-        listings.where("is_sold AND days_to_sell >= 0")
-        .groupBy(*group, "days_to_sell")
-        .count()
-        .groupBy(F.struct(*group).alias("group"))
-        .agg(F.percentile("days_to_sell", 0.5, F.col("count")).alias("median_days_to_sell"))
+
+    def of_listing(total: str) -> Column:
+        return F.when(F.isnotnull("sales_id"), F.col(total))
+
+    sold_count = F.count_if(of_listing("sold_rows") > 0)
+    return totals.groupBy(*group).agg(
+        F.count("sales_id").alias("listing_count"),
+        sold_count.alias("sold_count"),
+        (sold_count / F.count("sales_id")).alias("sell_through"),
+        F.try_divide(F.sum(of_listing("takings")), F.sum(of_listing("prices"))).alias("avg_price"),
+        F.percentile("days", 0.5, F.col("sold_rows")).alias("median_days_to_sell"),
     )
-    # Structs are equal even where both hold a null, as they do for cars without a model.
-    return volumes.withColumn("group", F.struct(*group)).join(medians, "group", "left").drop("group")
 
 
 def unsold_listings(sales: DataFrame, cars: DataFrame, run_date: date) -> DataFrame:

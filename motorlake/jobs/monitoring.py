@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.insurance import anomalies, audits, claims
-from motorlake.insurance.feeds import SALES
+from motorlake.insurance.feeds import CLAIMS, POLICIES, SALES
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.sources.tables import Table
 from motorlake.streaming.join import JoinInput, drain_join
@@ -12,6 +12,15 @@ from motorlake.streaming.runner import drain, through
 from motorlake.streaming.sinks import distinct_sink, stateful_sink
 
 
+def monitor(warehouse: Warehouse) -> None:
+    """Bring all four monitoring tables of a refreshed warehouse up to date."""
+    raw_claims, raw_policies = warehouse.bronze(CLAIMS.name), warehouse.bronze(POLICIES.name)
+    match_claims(warehouse, raw_claims.stream(), raw_policies.stream())
+    deduplicate_listings(warehouse, warehouse.bronze(SALES.name).stream())
+    count_issues(warehouse, warehouse.silver("issues_combined").stream())
+    raise_claim_alerts(warehouse, raw_claims.stream(), raw_policies.read(), warehouse.silver("clean_claims").read())
+
+
 def match_claims(warehouse: Warehouse, raw_claims: DataFrame, raw_policies: DataFrame) -> Table:
     """Append to ``silver/claim_policy_matches`` each pair of claim and policy row, with which of them came first."""
     table = warehouse.silver("claim_policy_matches")
@@ -70,13 +79,11 @@ def raise_claim_alerts(
     if not fixed.exists():
         fixed.replace(anomalies.threshold_report(history))
     thresholds = {row.amount_name: row.p95 for row in fixed.read().collect()}
-
-    def alerts(batch: DataFrame) -> DataFrame:
-        scored = anomalies.score_claims(claims.clean(batch, raw_policies, carry=("load_timestamp",)), thresholds)
-        loaded = F.col("load_timestamp").alias("claim_loaded")
-        return scored.where(F.col("anomaly_score") >= anomalies.PRIORITY_FLOORS["HIGH"]).select(
-            "claimid", "policyid", "claim_amount", "anomaly_score", "triggered_rules", loaded
-        )
-
-    drain(raw_claims, table.checkpoint, through(alerts, table.append))
+    scored = anomalies.score_claims(claims.clean(raw_claims, raw_policies, carry=("load_timestamp",)), thresholds)
+    alerts = (
+        scored.where(F.col("anomaly_score") >= anomalies.PRIORITY_FLOORS["HIGH"])
+        .withColumnRenamed("load_timestamp", "claim_loaded")
+        .select("claimid", "policyid", "claim_amount", "anomaly_score", "triggered_rules", "claim_loaded")
+    )
+    drain(alerts, table.checkpoint, table.append)
     return table

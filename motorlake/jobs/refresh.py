@@ -40,9 +40,12 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
         *((name, "gold", warehouse.gold(name).read()) for name in gold_names),
         ("issue_explanations", "gold", gold.explanation_report(warehouse)),
     ]
-    counts = union_all(rows.select(F.lit(name).alias("dataset")) for name, _, rows in datasets).groupBy("dataset").count()
-    listing = small_table(warehouse.spark, [(name, layer) for name, layer, _ in datasets], "dataset string, layer string")
-    return listing.join(counts, "dataset", "left").select("dataset", "layer", F.zeroifnull("count").alias("row_count"))
+    tagged = union_all(rows.select(F.lit(name).alias("dataset")) for name, _, rows in datasets)
+    return (
+        small_table(warehouse.spark, [(name, layer) for name, layer, _ in datasets], "dataset string, layer string")
+        .join(tagged.groupBy("dataset").count(), "dataset", "left")
+        .select("dataset", "layer", F.zeroifnull("count").alias("row_count"))
+    )
 
 
 def _refresh_silver(warehouse: Warehouse, run_date: date) -> None:

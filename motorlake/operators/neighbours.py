@@ -41,7 +41,7 @@ class Search:
         return self.run_in_cells(queries.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0)), carry)
 
     def run_in_cells(self, probes: DataFrame, items: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-        """Like ``run``, but a query has one row per ``cell`` that it probes, and meets only the items of those cells."""
+        """Like ``run``, but a query has one row per ``cell`` that it probes, and meets only the items there."""
         probes = probes.select(self.query_key, "cell", "embedding")
         vectors = items.select(*self.item_keys, "cell", "embedding")
         keys = [probes.schema[self.query_key], *(vectors.schema[name] for name in self.item_keys)]

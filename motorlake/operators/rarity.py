@@ -1,6 +1,6 @@
 """A model of which combinations of values are usual, learned without labels.
 
-Each trait of a row is judged among the rows that share its context: a large repair bill is ordinary after major damage
+Each trait of a row is compared with the rows that share its context: a large repair bill is ordinary after major damage
 and odd after a scratch. Fitting is one aggregation whose size depends on the traits alone, and scoring is a sum of
 look-ups, so it needs no join and works on a stream.
 """

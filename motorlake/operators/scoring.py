@@ -22,7 +22,7 @@ class ScoreRule:
 
 
 def attach_thresholds(rows: DataFrame, thresholds: Mapping[str, float | None]) -> DataFrame:
-    """Add ``<column>_threshold`` for each column, for rules to compare with. They are constants, so there is no join."""
+    """Add ``<column>_threshold`` for each column, for rules to compare with. As constants, they need no join."""
     return rows.withColumns({f"{name}_threshold": F.lit(value).cast("double") for name, value in thresholds.items()})
 
 

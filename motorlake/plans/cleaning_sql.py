@@ -152,7 +152,9 @@ ODD_CLAIM_DETAILS = """
     OR nullif(collision_type, '?') NOT SIMILAR TO 'Front Collision|Rear Collision|Side Collision'
     OR nullif(police_report_available, '?') NOT SIMILAR TO 'YES|NO'
     OR nullif(property_damage, '?') NOT SIMILAR TO 'YES|NO'
-    OR NOT list_bool_and([n SIMILAR TO ' *[+]?[0-9]+ *' FOR n IN [number_of_vehicles_involved, bodily_injuries, witnesses]])
+    OR NOT list_bool_and([
+        n SIMILAR TO ' *[+]?[0-9]+ *' FOR n IN [number_of_vehicles_involved, bodily_injuries, witnesses]
+    ])
     OR NOT regexp_matches(number_of_vehicles_involved, '[1-9]')
 """
 

@@ -15,7 +15,7 @@ from motorlake.sources.folders import Folder
 from motorlake.sources.landing import Feed
 from motorlake.sources.tables import file_stream
 
-# The day as of which policies are judged and listings aged. It is a setting, so results do not depend on the clock.
+# The day as of which policies are checked and listings aged. It is a setting, so results do not depend on the clock.
 RUN_DATE_SETTING = "spark.motorlake.runDate"
 DEFAULT_RUN_DATE = "2025-01-01"
 

@@ -87,7 +87,8 @@ WHERE feed = '{feed.keyword}' AND is_data
 
 def _loaded_csv(feed: Feed) -> str:
     columns = ", ".join(
-        f"(max(value) FILTER (target = '{name}' AND NOT misfit))::{kind} AS {name}" for name, kind in feed.columns.items()
+        f"(max(value) FILTER (target = '{name}' AND NOT misfit))::{kind} AS {name}"
+        for name, kind in feed.columns.items()
     )
     return f"""
 SELECT {columns},
@@ -118,7 +119,8 @@ FROM (
 """
 
 RESCUED_VALUES = " UNION ALL ".join(
-    f"SELECT feed, file_path, line_no, field, value AS raw_value, expected_type FROM ({_typed_cells(feed)}) WHERE misfit"
+    f"SELECT feed, file_path, line_no, field, value AS raw_value, expected_type "
+    f"FROM ({_typed_cells(feed)}) WHERE misfit"
     for feed in (CUSTOMERS, CARS, POLICIES, SALES)
 )
 

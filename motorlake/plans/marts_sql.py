@@ -49,7 +49,8 @@ days AS (SELECT DISTINCT incident_state, unnest([claim_logged_on, claim_processe
 SELECT days.incident_state, activity_date,
     count(*) FILTER (claim_logged_on = activity_date) AS logged_count,
     count(*) FILTER (claim_processed_on = activity_date) AS processed_count,
-    count(*) FILTER (claim_logged_on <= activity_date AND (claim_processed_on > activity_date) IS NOT FALSE) AS open_count
+    count(*) FILTER (claim_logged_on <= activity_date AND (claim_processed_on > activity_date) IS NOT FALSE)
+        AS open_count
 FROM days JOIN claims ON days.incident_state IS NOT DISTINCT FROM claims.incident_state
 WHERE activity_date NOTNULL
 GROUP BY ALL
@@ -78,7 +79,8 @@ SELECT claimid, policyid, incident_date, row_number() OVER in_order AS claim_no,
 FROM ({VALUED_CLAIMS})
 WINDOW in_order AS (PARTITION BY policyid ORDER BY incident_date, claimid),
     recent AS (
-        PARTITION BY policyid ORDER BY incident_date RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+        PARTITION BY policyid ORDER BY incident_date
+        RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
     )
 """
 
@@ -116,8 +118,8 @@ FROM members JOIN (
 """
 
 SALES_BY_MODEL_AND_REGION = f"""
-SELECT model, region, count(DISTINCT sales_id) AS listing_count, count(DISTINCT sales_id) FILTER (is_sold) AS sold_count,
-    sold_count / listing_count AS sell_through,
+SELECT model, region, count(DISTINCT sales_id) AS listing_count,
+    count(DISTINCT sales_id) FILTER (is_sold) AS sold_count, sold_count / listing_count AS sell_through,
     avg(net_selling_price) FILTER (is_sold AND net_selling_price > 0) AS avg_price,
     median(days_to_sell::DOUBLE) FILTER (is_sold AND days_to_sell >= 0) AS median_days_to_sell
 FROM ({FACT_SALES}) LEFT JOIN ({DIM_CARS}) USING (car_id)

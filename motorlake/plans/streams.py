@@ -20,7 +20,7 @@ from motorlake.jobs import gold, monitoring, silver
 from motorlake.jobs.silver import CLEAN, ISSUES, QUARANTINE
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators.quality import union_all
-from motorlake.plans.inputs import MIDDLE_OF_2024, START_OF_2024, open_tables
+from motorlake.plans.inputs import MIDDLE_OF_2024, START_OF_2024, Extract, open_tables
 from motorlake.session import run_together
 from motorlake.sources.replay import Replay
 from motorlake.sources.tables import Table
@@ -32,19 +32,19 @@ Stored = TypeVar("Stored")
 DELIVERY_STARTS = (START_OF_2024, MIDDLE_OF_2024)
 
 
-def stream_quality_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_fanout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feed the car stream into its clean, quarantine and issue tables, and count what each holds per file."""
 
     def job(warehouse: Warehouse, raw: Streams) -> list[Table]:
         return silver.check_feed(warehouse, CARS, cars.RULES, raw["cars"], CLEAN, QUARANTINE, ISSUES)
 
-    stored = _backfill(spark, {"cars": open_tables(spark, data_dir).raw(CARS)}, job)
+    stored = _backfill(spark, output, {"cars": open_tables(spark, data_dir).raw(CARS)}, job)
     targets = (F.lit("clean"), F.concat(F.lit("quarantine_"), F.lower("validation_action")), F.lit("issues"))
     rows = union_all(table.read().select(name.alias("target"), "file_path") for table, name in zip(stored, targets))
     return rows.groupBy("target", "file_path").agg(F.count("*").alias("row_count"))
 
 
-def stream_claims_policy_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_claims_policy_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join the claim stream to the policy stream, releasing each claim whenever its policy arrives."""
     tables = open_tables(spark, data_dir)
     inputs = {
@@ -55,38 +55,40 @@ def stream_claims_policy_join(spark: SparkSession, data_dir: str) -> DataFrame:
     def job(warehouse: Warehouse, raw: Streams) -> Table:
         return monitoring.match_claims(warehouse, raw["claims"], raw["policies"])
 
-    return _backfill(spark, inputs, job).read()
+    return _backfill(spark, output, inputs, job).read()
 
 
-def stream_customer_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the customer dimension current from a stream, with a count of the records behind each row."""
 
     def job(warehouse: Warehouse, raw: Streams) -> Table:
         return gold.maintain_tracked_dimension(warehouse, DIM_CUSTOMERS, customers.clean(raw["customers"]))
 
-    return _backfill(spark, {"customers": open_tables(spark, data_dir).raw(CUSTOMERS)}, job).read()
+    return _backfill(spark, output, {"customers": open_tables(spark, data_dir).raw(CUSTOMERS)}, job).read()
 
 
-def stream_sales_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sales_distinct(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove resent listings from the sales stream, however far apart the copies arrive."""
 
     def job(warehouse: Warehouse, raw: Streams) -> Table:
         return monitoring.deduplicate_listings(warehouse, raw["sales"])
 
-    return _backfill(spark, {"sales": open_tables(spark, data_dir).raw(SALES)}, job).read().drop("inserted_at")
+    return _backfill(spark, output, {"sales": open_tables(spark, data_dir).raw(SALES)}, job).read().drop("inserted_at")
 
 
-def stream_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_issue_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unite the five issue streams and keep daily counts per rule."""
     tables = open_tables(spark, data_dir)
 
     def job(warehouse: Warehouse, raw: Streams) -> Table:
         return monitoring.count_issues(warehouse, audits.combined_issues(audits.issue_logs(raw, tables.run_date)))
 
-    return _backfill(spark, tables.all_raw(), job).read()
+    return _backfill(spark, output, _issue_inputs(tables), job).read()
 
 
-def stream_issues_capped(spark: SparkSession, data_dir: str, caps: Mapping[str, int] = audits.ISSUE_CAPS) -> DataFrame:
+def stream_issues_capped(
+    spark: SparkSession, data_dir: str, output: str | None = None, caps: Mapping[str, int] = audits.ISSUE_CAPS
+) -> DataFrame:
     """Unite the five issue streams, admitting only a few claim and customer issues in all, and count the log."""
     tables = open_tables(spark, data_dir)
 
@@ -95,10 +97,13 @@ def stream_issues_capped(spark: SparkSession, data_dir: str, caps: Mapping[str,
 
     names = [book.table_name for book in audits.rule_books(tables.run_date).values()]
     counts = [(F.lit(name), F.count_if(F.col("table_name") == name)) for name in names]
-    return _backfill(spark, tables.all_raw(), job).read().agg(rows_of(counts, "table_name", "stored_count"))
+    log = _backfill(spark, output, _issue_inputs(tables), job).read()
+    return log.agg(rows_of(counts, "table_name", "stored_count"))
 
 
-def stream_claim_alerts(spark: SparkSession, data_dir: str, live_from: datetime = START_OF_2024) -> DataFrame:
+def stream_claim_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, live_from: datetime = START_OF_2024
+) -> DataFrame:
     """Fix outlier thresholds from the claims loaded before a moment, and raise an alert for each later HIGH claim."""
     tables = open_tables(spark, data_dir)
     raw_claims, raw_policies = tables.raw(CLAIMS), tables.raw(POLICIES)
@@ -108,12 +113,20 @@ def stream_claim_alerts(spark: SparkSession, data_dir: str, live_from: datetime
     def job(warehouse: Warehouse, raw: Streams) -> Table:
         return monitoring.raise_claim_alerts(warehouse, raw["claims"], raw_policies, history)
 
-    return _backfill(spark, {"claims": raw_claims.where(live)}, job).read()
+    return _backfill(spark, output, {"claims": raw_claims.where(live)}, job).read()
 
 
-def _backfill(spark: SparkSession, inputs: Streams, job: Callable[[Warehouse, Streams], Stored]) -> Stored:
-    """Run the job once per delivery, in a new warehouse, and return what its last run returned."""
-    warehouse = Warehouse.at(spark, None)
+def _issue_inputs(tables: Extract) -> Streams:
+    """The five raw tables. Of the claims, by far the largest, only the columns with an issue rule are replayed."""
+    checked = [rule.column.lower() for rule in claims.RULES.issues]
+    return tables.all_raw() | {CLAIMS.name: tables.raw(CLAIMS).select(*checked, "file_path", "load_timestamp")}
+
+
+def _backfill(
+    spark: SparkSession, output: str | None, inputs: Streams, job: Callable[[Warehouse, Streams], Stored]
+) -> Stored:
+    """Run the job once per delivery, and return what its last run returned."""
+    warehouse = Warehouse.at(spark, output)
     inbox = f"{warehouse.root}/inbox"
     cuts = [partial(Replay, rows, f"{inbox}/{name}", DELIVERY_STARTS) for name, rows in inputs.items()]
     replays = run_together(spark, cuts)

@@ -1,5 +1,6 @@
 """Session set-up, the shared working folder, and ways to reuse an intermediate result."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -24,24 +25,22 @@ STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOCAL_SETTINGS = {
+    SHUFFLE_SETTING: str(os.cpu_count()),
+    "spark.ui.showConsoleProgress": "false",
+    # On a local disk the default manager starts several processes for each checkpoint file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. No result depends on them, only speed."""
-    builder = SparkSession.builder.appName("motorlake").config(map={**STARTUP_SETTINGS, **(overrides or {})})
-    return tuned((builder.master(master) if master else builder).getOrCreate())
-
-
-def local_settings(cores: int) -> dict[str, str]:
-    """Further settings for a single machine."""
-    return {
-        SHUFFLE_SETTING: str(cores),
-        "spark.ui.showConsoleProgress": "false",
-        # On a local disk the default manager starts several processes for each checkpoint file that it renames.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-        ),
-    }
+    builder = SparkSession.builder.appName("motorlake").config(map=STARTUP_SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return tuned(builder.config(map=dict(overrides or {})).getOrCreate())
 
 
 def tuned(spark: SparkSession) -> SparkSession:

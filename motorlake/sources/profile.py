@@ -15,7 +15,7 @@ from motorlake.functions.parsing import parse_as
 from motorlake.operators.joins import splittable_join
 from motorlake.session import stage
 from motorlake.sources.landing import NO_FEED, Feed, LandingZone, route_files
-from motorlake.sources.records import json_records
+from motorlake.sources.records import json_documents
 
 # The types that a CSV column can be given, narrowest first, with the column that counts the evidence for each.
 CANDIDATE_TYPES = {
@@ -49,22 +49,22 @@ def infer_types(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def rescue_values(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per CSV value that does not fit its column, with the feed, file, line and field that it stands in."""
-    typed = [
-        (feed.keyword, header, feed.columns[column])
+    types = {
+        f"{feed.keyword}/{header}": feed.columns[column]
         for feed in feeds
         for header, column in feed.headers.items()
         if feed.columns[column] != "string"
-    ]
-    expected = look_up({f"{keyword}/{header}": kind for keyword, header, kind in typed}, F.concat_ws("/", "feed", "field"))
+    }
+    typed_headers = sorted({name.partition("/")[2] for name in types})
     misfits = [
         F.when(F.col("expected_type") == kind, parse_as(F.col("raw_value"), kind).isNull())
-        for kind in sorted({kind for _, _, kind in typed})
+        for kind in sorted(set(types.values()))
     ]
     return (
         _csv_cells(files, feeds)
-        .where(F.col("field").isin([header for _, header, _ in typed]) & F.isnotnull("value"))
+        .where(F.col("field").isin(typed_headers) & F.isnotnull("value"))
         .withColumnRenamed("value", "raw_value")
-        .withColumn("expected_type", expected)
+        .withColumn("expected_type", look_up(types, F.concat_ws("/", "feed", "field")))
         .where(F.coalesce(*misfits))
     )
 
@@ -80,13 +80,13 @@ def drift_history(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         .select(*identity, F.lower(first_line(F.col("content"))).alias("header"))
         .select(*identity, split_fields(F.col("header")).alias("fields"))
     )
-    keys = json_records(_files_of(files, feeds, "json")).select(*identity, "fields")
+    all_keys = F.transform(F.array_distinct(F.flatten(F.transform("objects", F.map_keys))), F.lower)
+    keys = json_documents(_files_of(files, feeds, "json")).select(*identity, all_keys.alias("fields"))
     # Every file with fields also reports a null field, whose group then describes the feed as a whole.
-    fields = F.when(F.size("fields") > 0, F.array_append("fields", None))
+    fields = F.when(F.size("fields") > 0, F.array_append(F.array_distinct("fields"), None))
     per_field = (
         headers.unionByName(keys)
         .select(*identity, F.explode(fields).alias("field"))
-        .distinct()
         .groupBy("feed", "field")
         .agg(
             F.min(F.struct("modified_at", "file_path")).alias("first"),

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.columns import constant_array, quoted
-from motorlake.functions.conditions import holds
 from motorlake.functions.json_text import as_written, json_objects
 from motorlake.functions.parsing import parse_as
 from motorlake.functions.text import without_byte_order_mark
@@ -18,24 +17,27 @@ from motorlake.operators.cleanse import drop_blank_rows
 from motorlake.sources.landing import LINEAGE_COLUMNS, Feed
 
 
+def json_documents(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by its ``objects``: null unless it is one whole object, or a whole array of only objects."""
+    return (
+        files.withColumn("content", without_byte_order_mark(F.col("content")))
+        .withColumn("objects", json_objects(F.col("content")))
+        .withColumn("objects", F.when(F.forall("objects", F.isnotnull), F.col("objects")))
+        .drop("content")
+    )
+
+
 def json_records(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by one record per object.
+    """One record per object, with its ``file_path``. A file without objects gives one row with null fields.
 
-    A file without objects gives one row with null fields. ``readable`` is false if it is neither an object nor an
-    array of objects; a file that was cut off gives none of its objects.
+    ``readable`` is false if the file is broken. One that was cut off gives none of its objects.
     """
-    others = [name for name in files.columns if name != "content"]
-    return (
-        files.select(*others, without_byte_order_mark(F.col("content")).alias("document"))
-        .select(*others, json_objects(F.col("document")).alias("objects"))
-        .withColumn("readable", holds(F.forall("objects", F.isnotnull)))
-        .select(*others, "readable", F.explode_outer(F.when(F.col("readable"), F.col("objects"))).alias("object"))
-        .select(
-            *others,
-            "readable",
-            F.transform(F.map_keys("object"), F.lower).alias("fields"),
-            F.transform(F.map_values("object"), as_written).alias("texts"),
-        )
+    documents = json_documents(files).withColumn("readable", F.isnotnull("objects"))
+    return documents.withColumn("object", F.explode_outer("objects")).select(
+        "file_path",
+        "readable",
+        F.transform(F.map_keys("object"), F.lower).alias("fields"),
+        F.transform(F.map_values("object"), as_written).alias("texts"),
     )
 
 

@@ -1,5 +1,6 @@
 """Replay of a stored table as a stream of dated deliveries, to backfill a streaming job in steps."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,13 +15,19 @@ HELD_BACK = "_held_back"
 
 
 class Replay:
-    """Rows, unchanged, cut into one delivery per period of load time and held back until they are released."""
+    """Rows, unchanged, cut into one delivery per period of load time and held back until they are released.
+
+    If the path holds a replay already, that one is resumed and the rows are not read again.
+    """
 
     def __init__(self, rows: DataFrame, path: str, period_starts: Sequence[datetime]):
         spark = rows.sparkSession
-        period = sum((flag(F.col("load_timestamp") >= start) for start in period_starts), F.lit(0))
-        rows.withColumn("delivery", period).write.partitionBy("delivery").parquet(f"{path}/{HELD_BACK}")
         self._folder = Folder(spark, path)
+        if not self._folder.has(HELD_BACK):
+            draft = f"_draft-{uuid.uuid4().hex}"
+            period = sum((flag(F.col("load_timestamp") >= start) for start in period_starts), F.lit(0))
+            rows.withColumn("delivery", period).write.partitionBy("delivery").parquet(f"{path}/{draft}")
+            self._folder.publish(draft, HELD_BACK)
         self._waiting = set(Folder(spark, f"{path}/{HELD_BACK}").names())
         self.stream = file_stream(spark).schema(rows.schema).parquet(path)
 

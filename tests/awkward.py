@@ -1,6 +1,7 @@
 """A small extract full of awkward values. All of it is made up for the tests, and much is corrupted on purpose."""
 
 import json
+import math
 from datetime import UTC, date, datetime
 from pathlib import Path
 from random import Random
@@ -42,7 +43,8 @@ TIME_TEXTS = [
 ]
 REGION_TEXTS = ["West", "W", "w", " east ", "\tEast", "N", "North", "CENTRAL", "South"]
 ODD_BY_COLUMN = {
-    **dict.fromkeys(["claimid", "policyid", "witnesses", "bodily_injuries", "number_of_vehicles_involved"], COUNT_TEXTS),
+    **dict.fromkeys(["claimid", "policyid"], COUNT_TEXTS),
+    **dict.fromkeys(["witnesses", "bodily_injuries", "number_of_vehicles_involved"], COUNT_TEXTS),
     **dict.fromkeys(["injury", "property", "vehicle"], AMOUNT_TEXTS),
     **dict.fromkeys(["incident_date", "claim_logged_on", "claim_processed_on"], DAY_TEXTS),
     **dict.fromkeys(["region", "reg"], REGION_TEXTS),
@@ -60,7 +62,8 @@ ODD_BY_COLUMN = {
     "authorities_contacted": ["None"],
     "police_report_available": ["NO", "yes"],
 }
-CSV_TEXTS = ["", '""', " ", "NULL", '"a, b"', '"12"', "5.5", "-0", "+4", "99999999999", "TRUE", "2023-02-30", "2023-2-3"]
+BAD_DATES = ["2023-02-30", "2023-2-3"]
+CSV_TEXTS = ["", '""', " ", "NULL", '"a, b"', '"12"', "5.5", "-0", "+4", "99999999999", "TRUE", *BAD_DATES]
 REPLIES = [
     None,
     "",
@@ -83,7 +86,7 @@ def write_awkward_extract(folder: Path, seed: int = 0) -> str:
     """Write every input table. Ids come from a small range, so that they repeat and sometimes fail to match."""
     random = Random(seed)
     vectors = [[random.uniform(-1, 1) for _ in range(32)] for _ in range(30)]
-    vectors += [None, [], [1.0] * 31, *([odd, *[1.0] * 31] for odd in (None, float("nan"), float("inf"), -float("inf")))]
+    vectors += [None, [], [1.0] * 31, *([odd, *[1.0] * 31] for odd in (None, math.nan, math.inf, -math.inf))]
     questions = [None, " ", "Which car does policy 3 cover?", "Which car does policy 3 cover?"]
     return write_extract(
         folder,

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 import tests
 from motorlake.jobs.warehouse import Warehouse
-from motorlake.session import CHECKPOINT_SETTING, build_session, local_settings
+from motorlake.session import CHECKPOINT_SETTING, SHUFFLE_SETTING, build_session
 
 # Models that the tests define travel to the Python workers with their tasks.
 cloudpickle.register_pickle_by_value(tests)
@@ -19,7 +19,7 @@ cloudpickle.register_pickle_by_value(tests)
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
-        **local_settings(cores=8),
+        SHUFFLE_SETTING: "8",
         CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
         # Test inputs are too small to repay the optimising compiler.

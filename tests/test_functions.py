@@ -69,7 +69,8 @@ def test_utc_date_ignores_the_session_time_zone(spark):
 
 
 def test_strip_removes_unicode_white_space_only_at_the_ends(spark):
-    check(spark, strip, "string", {"\xa0\n a\n b\u3000": "a\n b", "x": "x", " \t": "", "\u200ba": "\u200ba", None: None})
+    cases = {"\xa0\n a\n b\u3000": "a\n b", "x": "x", " \t": "", "\u200ba": "\u200ba", None: None}
+    check(spark, strip, "string", cases)
 
 
 def test_amounts_print_with_two_decimals_and_no_exponent(spark):
@@ -94,7 +95,12 @@ def test_constants_keep_quotes_and_backslashes(spark):
 
 @pytest.mark.parametrize(
     ("amounts", "total", "mean"),
-    [([1e15, 0.01, -1e15, None], 0.01, 0.0), ([1.0, 1.01], 2.01, 1.01), ([1e30, 1.0], 1e30, 5e29), ([None], None, None)],
+    [
+        ([1e15, 0.01, -1e15, None], 0.01, 0.0),
+        ([1.0, 1.01], 2.01, 1.01),
+        ([1e30, 1.0], 1e30, 5e29),
+        ([None], None, None),
+    ],
 )
 def test_money_is_added_to_the_cent(spark, amounts, total, mean):
     rows = frame(spark, "amount double", [(amount,) for amount in amounts])

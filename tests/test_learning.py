@@ -38,7 +38,8 @@ def test_a_stored_model_scores_unseen_values_after_an_empty_or_one_sided_history
         return claims.clean(raw_frame(spark, "raw_claims", *changes), raw_frame(spark, "raw_policies", {}))
 
     learning.train_rejection_model(warehouse, silver(*[{}] * history))
-    usual, unseen = records(learning.score_rejections(warehouse, silver({}, {"incident_type": "Flood", "injury": None})))
+    new_claims = silver({}, {"incident_type": "Flood", "injury": None})
+    usual, unseen = records(learning.score_rejections(warehouse, new_claims))
     assert 0 < unseen["reject_probability"] < 1
     assert usual["reject_probability"] < 0.1 if history else usual["reject_probability"] == 0.5
 

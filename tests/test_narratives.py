@@ -11,8 +11,9 @@ from motorlake.jobs import gold
 from motorlake.models import TextModel
 from motorlake.operators.generation import generate_text
 from motorlake.operators.quality import issue_log
-from motorlake.plans import anomalies, anomalies_sql, cleaning_sql, insights, insights_sql, retrieval, retrieval_sql
+from motorlake.plans import anomalies, anomalies_sql, cleaning_sql, insights, retrieval, retrieval_sql
 from motorlake.plans.inputs import SCHEMAS
+from motorlake.plans.insights_sql import KPI_CLAIMS_PERFORMANCE, KPI_CUSTOMER_PROFILE, KPI_POLICY_PORTFOLIO
 from motorlake.sources.tables import file_stream
 from tests.support import assert_same_rows, deliver, frame, raw_table, records, run_sql, tuples
 
@@ -85,7 +86,7 @@ def test_each_kpi_is_asked_about_once_and_survives_a_failed_call(spark, small_da
     model = RecordingModel(tmp_path / "calls", fails_on="Total Claims Filed")
     published = records(insights.business_insights(spark, small_data, model=model))
     figures = {}
-    for sql in (insights_sql.KPI_POLICY_PORTFOLIO, insights_sql.KPI_CLAIMS_PERFORMANCE, insights_sql.KPI_CUSTOMER_PROFILE):
+    for sql in (KPI_POLICY_PORTFOLIO, KPI_CLAIMS_PERFORMANCE, KPI_CUSTOMER_PROFILE):
         figures |= run_sql(small_data, sql).to_pylist()[0]
 
     payloads = {}

@@ -21,8 +21,8 @@ from tests.support import assert_same_rows, frame, tuples
 
 
 def test_nan_is_not_blank(spark):
-    rows = frame(spark, "a double, b string, origin string", [(math.nan, None, "1"), (None, "", "2"), (None, None, "3")])
-    assert tuples(drop_blank_rows(rows, ignore=["origin"]), "origin") == [("1",), ("2",)]
+    rows = frame(spark, "a double, b string, origin int", [(math.nan, None, 1), (None, "", 2), (None, None, 3)])
+    assert tuples(drop_blank_rows(rows, ignore=["origin"]), "origin") == [(1,), (2,)]
 
 
 def test_merged_maxima_equal_the_maxima_of_all_rows(spark):
@@ -33,7 +33,8 @@ def test_merged_maxima_equal_the_maxima_of_all_rows(spark):
 
 
 def test_only_keys_whose_maxima_match_no_row_are_blended(spark):
-    rows = [(1, 1, None), (1, None, 1), (1, None, 1), (2, 1, 1), (2, 1, None), (3, None, None), (4, None, 1), (4, None, 2)]
+    blended = [(1, 1, None), (1, None, 1), (1, None, 1)]
+    rows = [*blended, (2, 1, 1), (2, 1, None), (3, None, None), (4, None, 1), (4, None, 2)]
     assert tuples(blended_keys(frame(spark, "id int, a int, b int", rows), "id")) == [(1, 3, 2)]
 
 

@@ -132,7 +132,8 @@ def test_a_replayed_batch_adds_nothing_to_a_customers_count(spark, warehouse, fe
 
 
 def test_listings_are_remembered_across_stops(spark, warehouse, feeds):
-    stored = feeds.play(lambda: monitoring.deduplicate_listings(warehouse, open_tables(spark, feeds.folder).stream(SALES)))
+    tables = open_tables(spark, feeds.folder)
+    stored = feeds.play(lambda: monitoring.deduplicate_listings(warehouse, tables.stream(SALES)))
     assert_same_rows(stored.read().drop("inserted_at"), run_sql(feeds.folder, streams_sql.STREAM_SALES_DISTINCT))
 
 

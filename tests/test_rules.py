@@ -115,7 +115,8 @@ def test_an_unknown_outcome_fails_an_expectation(spark):
 def test_customers_are_conformed_even_if_some_headers_never_arrived(spark):
     raw = raw_frame(spark, "raw_customers", {"reg": " c ", "education": "married", "marital_status": None})
     conformed = customers.conform(raw.drop("region", "cust_id", "edu"))
-    assert tuples(conformed, "customer_id", "region", "education", "marital_status") == [(101, "Central", None, "married")]
+    columns = ("customer_id", "region", "education", "marital_status")
+    assert tuples(conformed, *columns) == [(101, "Central", None, "married")]
 
 
 def test_claim_dates_are_chained_from_the_bind_date(spark):
@@ -148,7 +149,8 @@ def test_fraud_flags_see_the_raw_text(spark):
         ({**quiet, "claim_processed_on": None}, "flag_unprocessed_claim"),
     ]
     flagged = records(claims.fraud_flags(raw_frame(spark, "raw_claims", *(change for change, _ in cases))))
-    assert [[name for name in claims.FLAGS if row[name]] for row in flagged] == [[name] * bool(name) for _, name in cases]
+    raised = [[name for name in claims.FLAGS if row[name]] for row in flagged]
+    assert raised == [[name] if name else [] for _, name in cases]
 
 
 def test_claims_can_be_quarantined_for_odd_details_on_request(spark):

@@ -99,8 +99,8 @@ def test_clustering_leaves_out_unusable_vectors_and_copes_with_few_others(spark,
 
 
 def test_answers_cite_quote_and_are_logged_after_earlier_ones(spark, warehouse):
-    passages = [(9, 0, "é" * 199, [0.0]), (3, 0, "b", [1.0]), (9, 1, "c", [-1.0]), (4, 0, "d", [2.0]), (5, 0, "e", [2.0])]
-    chunks = frame(spark, SCHEMAS["policy_chunks"], [*passages, (6, 0, "tied but later", [2.0])])
+    passages = [(9, 0, "é" * 199, [0.0]), (3, 0, "b", [1.0]), (9, 1, "c", [-1.0]), (4, 0, "d", [2.0])]
+    chunks = frame(spark, SCHEMAS["policy_chunks"], [*passages, (5, 0, "e", [2.0]), (6, 0, "tied but later", [2.0])])
     for _ in range(2):
         answers = tuples(retrieval.answer_and_log(warehouse, question_frame(spark, [[0.0]]), chunks))
         answer = f"Answer based on policies [9, 3, 4, 5]: {'é' * 199}\n..."
@@ -121,7 +121,8 @@ def test_the_index_holds_every_document_with_a_unit_vector_of_its_own(spark, sma
 
 def test_a_question_that_names_a_policy_finds_it(spark, tmp_path):
     numbers = range(30_000_000_100, 30_000_000_140)
-    asked = [(1, "What does policy 30000000123 cost?"), (2, "What does policy 30000000123 cost?"), (3, None), (4, "\xa0")]
+    question = "What does policy 30000000123 cost?"
+    asked = [(1, question), (2, question), (3, None), (4, "\xa0")]
     data = write_extract(tmp_path, raw_policies=[{"policy_number": n} for n in numbers], policy_questions=asked)
     first, second = records(queries.ask_policy_questions(spark, data).orderBy("question_id"))
 

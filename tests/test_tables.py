@@ -40,7 +40,7 @@ def test_readers_keep_their_rows_through_later_and_failed_writes(spark, table):
     table.replace(spark.range(2))
     earlier = table.read()
     table.replace(spark.range(5, 6))
-    failing = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(100).withColumn("id", F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")))
     with pytest.raises(Exception, match="stop"):
         table.replace(failing)
     assert tuples(earlier) == [(0,), (1,)]
