@@ -110,12 +110,8 @@ def quarantine(raw: DataFrame, book: RuleBook) -> DataFrame:
     actions = F.array(*(F.when(book.quarantined(action), action.upper()) for action in book.quarantine))
     return (
         raw.where(any_of(condition for conditions in book.quarantine.values() for condition in conditions))
-        .select(
-            "*",
-            F.current_timestamp().alias("quarantine_timestamp"),
-            F.lit(False).alias("invalid_data"),
-            F.explode(actions).alias("validation_action"),
-        )
+        .withColumns({"quarantine_timestamp": F.current_timestamp(), "invalid_data": F.lit(False)})
+        .withColumn("validation_action", F.explode(actions))
         .where("validation_action IS NOT NULL")
     )
 

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from motorlake.session import small_table
 MODEL_SCHEMA = "slot int, surprise double, reason string"
 PRIOR_COUNT = 0.5
 
+# The last two classes of every trait.
+UNUSABLE = ("invalid", "missing")
+
 
 @dataclass(frozen=True)
 class Categories:
@@ -30,19 +34,19 @@ class Categories:
     @property
     def labels(self) -> list[str]:
         """The names of the classes."""
-        return ["invalid", *self.domain, "missing"]
+        return [*self.domain, *UNUSABLE]
 
     def classify(self, value: Column) -> Column:
         """The value's position in ``labels``."""
         position = F.array_position(constant_array(self.domain, "string"), value).cast("int")
-        return F.coalesce(position, F.lit(len(self.domain) + 1))
+        return F.coalesce(F.pmod(position - 1, len(self.domain) + 1), F.lit(len(self.domain) + 1))
 
 
 @dataclass(frozen=True)
 class Bands:
     """A numeric column in ``count`` bands from ``first`` upwards, each twice as wide as the one before.
 
-    Negative values, values below ``first`` and null each have a class of their own.
+    Values from 0 to ``first`` have a class of their own, and negative ones are invalid.
     """
 
     first: int
@@ -54,7 +58,7 @@ class Bands:
         """The names of the classes."""
         edges = [0, *(self.first * 2**step for step in range(self.count))]
         inner = [str(low) if high == low + 1 else f"{low} to under {high}" for low, high in pairwise(edges)]
-        return [*inner, f"{edges[-1]} or more", "negative", "missing"]
+        return [*inner, f"{edges[-1]} or more", *UNUSABLE]
 
     def classify(self, value: Column) -> Column:
         """The value's position in ``labels``."""
@@ -67,14 +71,19 @@ Traits = Mapping[str, Categories | Bands]
 
 
 def fit_rarity(rows: DataFrame, traits: Traits) -> DataFrame:
-    """Learn, for each ``slot`` of a trait's class in a context, its ``surprise``: minus the log of its share there."""
+    """Learn, for each ``slot`` of a trait's class in a context, its ``surprise``: minus the log of its share there.
+
+    An invalid or missing value is a fault of the export, which the quality checks report. It gets the mean surprise of
+    its context, so that it makes a row neither more nor less unusual.
+    """
     seen = _with_slots(rows, traits).select(F.explode("slots").alias("slot")).groupBy("slot").count()
     counts = dict(seen.collect())
     model = []
     for reasons in _contexts(traits):
         slots = range(len(model), len(model) + len(reasons))
-        weights = [counts.get(slot, 0) + PRIOR_COUNT for slot in slots]
-        model += zip(slots, [math.log(sum(weights) / weight) for weight in weights], reasons)
+        weights = [counts.get(slot, 0) + PRIOR_COUNT for slot in slots[: -len(UNUSABLE)]]
+        surprises = [math.log(sum(weights) / weight) for weight in weights]
+        model += zip(slots, surprises + [fmean(surprises, weights)] * len(UNUSABLE), reasons)
     return small_table(rows.sparkSession, model, MODEL_SCHEMA)
 
 

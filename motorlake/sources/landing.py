@@ -23,6 +23,10 @@ LINEAGE_COLUMNS = {"rescued_data": "string", "file_path": "string", "load_timest
 
 # Characters that would hide a restored file from Spark, be read as a pattern, or lead out of the folder.
 UNSAFE_IN_PATH = re.compile(r"(?<![^/])[_./]|/\Z|[^A-Za-z0-9_./-]")
+# Escaping can make a name too long for a file system. It is then folded into nested folders, and a file gets a short
+# last name without its escapes, by which its feed still finds it.
+LONGEST_NAME = 240
+FOLD, SHORT_NAME = "~/~", "/~~"
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,7 @@ class LandingZone:
         """The path below the root, given the column in which Spark reports a file's URI."""
         root = rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{Folder(spark, self.root).depth()}}}/"
         path = F.url_decode(F.replace(F.regexp_replace(uri, root, ""), F.lit("+"), F.lit("%2B")))
-        return F.url_decode(path) if self.escaped_names else path
+        return F.url_decode(F.regexp_replace(path, f"{SHORT_NAME}.*|{FOLD}", "")) if self.escaped_names else path
 
 
 def route_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
@@ -116,7 +120,10 @@ def restore_files(archive: DataFrame, root: str) -> LandingZone:
 
 
 def _escaped(path: str) -> str:
-    return UNSAFE_IN_PATH.sub(lambda unsafe: "".join(f"%{byte:02X}" for byte in unsafe[0].encode()), path)
+    escaped = UNSAFE_IN_PATH.sub(lambda unsafe: "".join(f"%{byte:02X}" for byte in unsafe[0].encode()), path)
+    folded = re.sub(f"[^/]{{{LONGEST_NAME}}}(?=[^/])", lambda piece: piece[0] + FOLD, escaped)
+    name = posixpath.basename(escaped)
+    return folded + SHORT_NAME + re.sub("(%..)+", "-", name) if len(name) > LONGEST_NAME else folded
 
 
 def _arrow_file_system(location: str) -> tuple[fs.FileSystem, str]:

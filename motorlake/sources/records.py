@@ -66,13 +66,15 @@ def type_records(records: DataFrame, feed: Feed, extra_columns: Sequence[str] =
     names = F.concat(constant_array(misfits, "string"), stray_names)
     texts = F.concat(F.array(*misfits.values()), stray_texts)
     rescued = F.to_json(F.map_filter(F.map_from_arrays(names, texts), lambda _, text: text.isNotNull()))
-    rows = records.select(
-        *(value_of(name, kind).alias(name) for name, kind in feed.columns.items()),
-        *(_text_under(name, feed).alias(name) for name in extra_columns),
-        F.when(F.array_max(texts).isNotNull(), rescued).alias("rescued_data"),
-        "file_path",
-        F.array_max(stray_texts).alias("_any_stray"),
-    )
+    columns = {
+        **{name: value_of(name, kind) for name, kind in feed.columns.items()},
+        **{name: _text_under(name, feed) for name in extra_columns},
+        "rescued_data": F.when(F.array_max(texts).isNotNull(), rescued),
+        "file_path": F.col("file_path"),
+        "_any_stray": F.array_max(stray_texts),
+    }
+    # Naming the columns afterwards keeps a header such as "fields" from shadowing the record's own column.
+    rows = records.select(*columns.values()).toDF(*columns)
     return (drop_blank_rows(rows, ignore=LINEAGE_COLUMNS) if feed.drops_blank_rows else rows).drop("_any_stray")
 
 

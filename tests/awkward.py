@@ -62,6 +62,8 @@ ODD_BY_COLUMN = {
     "authorities_contacted": ["None"],
     "police_report_available": ["NO", "yes"],
 }
+# Some of these are names that the library uses for columns of its own.
+NEW_HEADERS = ["Colour", "unit.price", "two words", "file_path", "fields", "texts", "validation_action"]
 BAD_DATES = ["2023-02-30", "2023-2-3"]
 CSV_TEXTS = ["", '""', " ", "NULL", '"a, b"', '"12"', "5.5", "-0", "+4", "99999999999", "TRUE", *BAD_DATES]
 REPLIES = [
@@ -112,7 +114,7 @@ def _raw_row(random: Random, feed: Feed) -> dict:
 
 def _landed_file(random: Random, feed: Feed, number: int) -> tuple[str, datetime, str]:
     folder = random.choice(["", "a/", "a b/é+%20/", "_hidden/.too/", "day=1/[x]{y}*/", "cars/"])
-    prefix = random.choice(["", "", "_", ".", "cars_", "x:"])
+    prefix = random.choice(["", "", "_", ".", "cars_", "x:", "車" * 40])
     suffix = random.choice([feed.file_format] * 8 + [feed.file_format.upper(), "txt"])
     rows = [_raw_row(random, feed) for _ in range(random.choice([0, 1, 8, 30]))]
     content = _json_content(random, rows) if feed is CLAIMS else _csv_content(random, feed, rows)
@@ -120,7 +122,7 @@ def _landed_file(random: Random, feed: Feed, number: int) -> tuple[str, datetime
 
 
 def _csv_content(random: Random, feed: Feed, rows: list[dict]) -> str:
-    columns = random.sample([*feed.columns, "Colour", "unit.price", "two words", "file_path"], len(feed.columns) + 1)
+    columns = random.sample([*feed.columns, *NEW_HEADERS], len(feed.columns) + len(NEW_HEADERS) - 3)
 
     def text(value: object) -> str:
         plain = "" if value is None else str(value).replace("\n", " ")

@@ -100,7 +100,7 @@ def test_broken_json_is_reported_and_the_rest_is_loaded(load, warehouse):
 
 
 def test_restored_files_stay_below_their_root_and_read_back_unchanged(spark, root):
-    paths = ["../out.csv", "/top.csv", "_a/.b", "a//b", "é %41+:*.csv", "dir/"]
+    paths = ["../out.csv", "/top.csv", "_a/.b", "a//b", "é %41+:*.csv", "dir/", "車_" * 60 + "/" + "車." * 60]
     archive = frame(spark, "file_path string, content string", [(path, f"\ufeff{path}\r\n") for path in paths])
     landing = restore_files(archive, str(root))
     assert tuples(read_landed_files(spark, landing), "file_path", "content") == tuples(archive)

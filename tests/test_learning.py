@@ -45,7 +45,7 @@ def test_a_stored_model_scores_unseen_values_after_an_empty_or_one_sided_history
 
 
 def test_bands_hold_their_lower_edge():
-    assert Bands(1, 3).labels == ["0", "1", "2 to under 4", "4 or more", "negative", "missing"]
+    assert Bands(1, 3).labels == ["0", "1", "2 to under 4", "4 or more", "invalid", "missing"]
 
 
 def test_values_fall_in_the_band_that_names_them(spark):
@@ -56,17 +56,22 @@ def test_values_fall_in_the_band_that_names_them(spark):
     assert evaluate(spark, bands.classify, "double", [0.0, math.inf, -0.01, None]) == [0, 10, 11, 12]
 
 
+def test_texts_fall_in_their_category(spark):
+    assert evaluate(spark, Categories(["a", "b"]).classify, "string", ["a", "b", "c", None]) == [0, 1, 2, 3]
+
+
 def test_the_outlier_score_is_minus_the_log_of_the_smoothed_shares(spark):
     traits = {"kind": Categories(["a", "b"]), "size": Bands(1, 2, given=["kind"])}
-    rows = [("a", 0)] * 30 + [("b", 1)] * 20 + [("a", 1), (None, None)]
-    table = frame(spark, "kind string, size int", rows)
-    model = fit_rarity(table, traits)
+    rows = [("a", 0)] * 30 + [("b", 1)] * 20 + [("a", 1)]
+    table = frame(spark, "kind string, size int", [*rows, ("a", None), ("a", -1)])
+    model = fit_rarity(table.where("size >= 0"), traits)
     scored = {row[:2]: row[2:] for row in tuples(score_rarity(table, traits, model))}
 
     kinds = Counter(kind for kind, _ in rows)
     for row, count in Counter(rows).items():
-        share = (kinds[row[0]] + 0.5) / (len(rows) + 4 * 0.5) * (count + 0.5) / (kinds[row[0]] + 5 * 0.5)
+        share = (kinds[row[0]] + 0.5) / (len(rows) + 2 * 0.5) * (count + 0.5) / (kinds[row[0]] + 3 * 0.5)
         assert scored[row][0] == pytest.approx(-math.log(share))
+    assert scored["a", 0][0] < scored["a", None][0] == scored["a", -1][0] < scored["a", 1][0]
     assert scored["a", 1][1] == "size is 1 while kind is a"
     with pytest.raises(ValueError, match="other traits"):
         score_rarity(table, {"kind": traits["kind"]}, model)
