@@ -73,6 +73,7 @@ class HashingEncoder(SentenceEncoder):
         weights = (np.minimum(pc.utf8_length(words.dictionary).to_numpy(), 11) ** 2).astype(np.int8)
 
         word_vectors = (signs * weights[:, None])[words.indices.to_numpy()]
-        sums = np.add.reduceat(word_vectors, split.offsets.to_numpy()[:-1], dtype=np.int32).astype(np.float64)
+        per_text = np.split(word_vectors, split.offsets.to_numpy()[1:-1])
+        sums = np.array([vectors.sum(axis=0, dtype=np.int32) for vectors in per_text], dtype=np.float64)
         sums[~sums.any(axis=1), 0] = 1
         return sums / np.linalg.norm(sums, axis=1, keepdims=True)

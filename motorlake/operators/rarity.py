@@ -76,7 +76,8 @@ def fit_rarity(rows: DataFrame, traits: Traits) -> DataFrame:
     An invalid or missing value is a fault of the export, which the quality checks report. It gets the mean surprise of
     its context, so that it makes a row neither more nor less unusual.
     """
-    seen = _with_slots(rows, traits).select(F.explode("slots").alias("slot")).groupBy("slot").count()
+    # For a plain explode Catalyst would compute the slots twice more, to test that there are any.
+    seen = _with_slots(rows, traits).select(F.explode_outer("slots").alias("slot")).groupBy("slot").count()
     counts = dict(seen.collect())
     model = []
     for reasons in _contexts(traits):
@@ -92,14 +93,14 @@ def score_rarity(rows: DataFrame, traits: Traits, model: DataFrame) -> DataFrame
     _, surprises, reasons = zip(*sorted(model.collect()))
     if list(reasons) != [reason for context in _contexts(traits) for reason in context]:
         raise ValueError("The model was fitted with other traits")
-    surprise_of, places = constant_array(surprises, "double"), range(len(traits))
+    surprise_of = constant_array(surprises, "double")
     worst_slot = F.element_at("slots", F.array_position("surprises", F.array_max("surprises")).cast("int"))
     return (
         _with_slots(rows, traits)
-        .withColumn("surprises", F.array(*(F.get(surprise_of, F.get("slots", place)) for place in places)))
+        .withColumn("surprises", F.transform("slots", lambda slot: F.get(surprise_of, slot)))
         .select(
             *rows.columns,
-            sum(F.get("surprises", place) for place in places).alias("outlier_score"),
+            F.aggregate("surprises", F.lit(0.0), lambda total, surprise: total + surprise).alias("outlier_score"),
             F.get(constant_array(reasons, "string"), worst_slot).alias("reason"),
         )
     )
@@ -115,13 +116,14 @@ def _contexts(traits: Traits) -> Iterator[list[str]]:
 
 def _with_slots(rows: DataFrame, traits: Traits) -> DataFrame:
     """Add ``slots``: per trait, the number of the row's context and class, counted through all traits."""
-    slots, first_slot = [], 0
+    places, first_slots = [], [0]
     for name, trait in traits.items():
-        slot, size = F.lit(0), 1
-        for part in (*trait.given, name):
-            classes = len(traits[part].labels)
-            slot, size = slot * classes + F.col(f"{part}_class"), size * classes
-        slots.append(slot + first_slot)
-        first_slot += size
+        place, size = F.col(f"{name}_class"), len(trait.labels)
+        for other in reversed(trait.given):
+            place, size = place + F.col(f"{other}_class") * size, size * len(traits[other].labels)
+        places.append(place)
+        first_slots.append(first_slots[-1] + size)
+    # The lambda keeps all this out of whole-stage code generation, whose one method would be too long for the JIT.
+    slots = F.zip_with(constant_array(first_slots[:-1], "int"), F.array(*places), lambda first, place: first + place)
     classified = rows.withColumns({f"{name}_class": trait.classify(F.col(name)) for name, trait in traits.items()})
-    return classified.withColumn("slots", F.array(*slots))
+    return classified.withColumn("slots", slots)

@@ -105,8 +105,7 @@ def issues_claims(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def issues_combined(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One log of the issues of all five feeds."""
-    tables = open_tables(spark, data_dir)
-    logs = audits.issue_logs(tables.all_streams(), tables.run_date)
+    logs = open_tables(spark, data_dir).issue_streams()
     return silver.combine_issues(Warehouse.at(spark, output), logs).read().drop(*STORED_ONLY)
 
 

@@ -4,12 +4,12 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlake.insurance import cars, claims, customers, policies, sales
-from motorlake.insurance.audits import rule_books
+from motorlake.insurance import claims, customers, policies, sales
+from motorlake.insurance.audits import issue_logs, rule_books
 from motorlake.insurance.dimensions import FACT_CLAIMS, Dimension
-from motorlake.insurance.feeds import CLAIMS, FEEDS, POLICIES, SALES
+from motorlake.insurance.feeds import CLAIMS, CUSTOMERS, FEEDS, POLICIES, SALES
 from motorlake.jobs.warehouse import Warehouse
-from motorlake.operators.quality import RuleBook
+from motorlake.operators.quality import RuleBook, expect_drop
 from motorlake.session import stage, tuned
 from motorlake.sources.folders import Folder
 from motorlake.sources.landing import Feed
@@ -61,17 +61,18 @@ class Extract:
         """The feed's bronze rows as a stream. The braces make a glob of the name, so that it may be a single file."""
         return file_stream(self.spark).schema(feed.bronze_schema).parquet(f"{self.folder}/{{raw_{feed.name}.parquet}}")
 
-    def all_streams(self) -> dict[str, DataFrame]:
-        """The bronze stream of every feed, by its name."""
-        return {feed.name: self.stream(feed) for feed in FEEDS}
+    def issue_streams(self) -> dict[str, DataFrame]:
+        """The issue log of every feed as a stream, by its name."""
+        return issue_logs({feed.name: self.stream(feed) for feed in FEEDS}, self.run_date)
 
     def silver(self, feed: Feed) -> DataFrame:
         """The feed's clean rows."""
+        raw = self.raw(feed)
         if feed is CLAIMS:
-            return claims.clean(self.raw(CLAIMS), self.raw(POLICIES))
-        if feed is POLICIES:
-            return policies.clean(self.raw(POLICIES), self.run_date)
-        return {"customers": customers, "cars": cars, "sales": sales}[feed.name].clean(self.raw(feed))
+            return claims.clean(raw, self.raw(POLICIES))
+        if feed is CUSTOMERS:
+            return customers.clean(raw)
+        return expect_drop(raw, self.rules(feed).expectations)
 
     def gold(self, table: Dimension) -> DataFrame:
         """A dimension, or the claims fact."""
@@ -102,6 +103,9 @@ class Refreshed(Extract):
     def stream(self, feed: Feed) -> DataFrame:
         return self._warehouse.bronze(feed.name).stream()
 
+    def issue_streams(self) -> dict[str, DataFrame]:
+        return {feed.name: self._warehouse.silver(f"issues_{feed.name}").stream() for feed in FEEDS}
+
     def silver(self, feed: Feed) -> DataFrame:
         return self._warehouse.silver(f"clean_{feed.name}").read()
 

@@ -40,8 +40,7 @@ def issue_explanations(
     spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = EchoModel()
 ) -> DataFrame:
     """Have every data-quality issue explained, once, to a non-technical reader."""
-    tables = open_tables(spark, data_dir)
-    issues = audits.combined_issues(audits.issue_logs(tables.all_streams(), tables.run_date))
+    issues = audits.combined_issues(open_tables(spark, data_dir).issue_streams())
     report = gold.explain_new_issues(Warehouse.at(spark, output), issues, model)
     return report.drop("issue_id", "generation_error", "generated_timestamp")
 

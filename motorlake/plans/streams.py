@@ -1,13 +1,7 @@
-"""Backfills of the streaming jobs.
+"""Backfills of the streaming jobs. Each replays the raw tables in three deliveries, with a stop after each."""
 
-Each query replays the raw tables, unchanged, as deliveries by load time. The job works through one delivery, stops,
-and resumes from its checkpoint for the next, just as it would when run on a schedule.
-"""
-
-from collections.abc import Callable, Mapping
-from datetime import datetime
-from functools import partial
-from typing import TypeVar
+from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,28 +11,20 @@ from motorlake.insurance import audits, cars, claims, customers
 from motorlake.insurance.dimensions import DIM_CUSTOMERS
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES, SALES
 from motorlake.jobs import gold, monitoring, silver
+from motorlake.jobs.backfill import Backfill
 from motorlake.jobs.silver import CLEAN, ISSUES, QUARANTINE
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators.quality import union_all
-from motorlake.plans.inputs import MIDDLE_OF_2024, START_OF_2024, Extract, open_tables
-from motorlake.session import run_together
-from motorlake.sources.replay import Replay
-from motorlake.sources.tables import Table
-
-Streams = Mapping[str, DataFrame]
-Stored = TypeVar("Stored")
+from motorlake.plans.inputs import START_OF_2024, Extract, open_tables
 
-# The load times at which the second and later deliveries begin.
-DELIVERY_STARTS = (START_OF_2024, MIDDLE_OF_2024)
+# The load times at which the second and third deliveries begin.
+DELIVERY_STARTS = (datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 8, 1, tzinfo=UTC))
 
 
 def stream_quality_fanout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feed the car stream into its clean, quarantine and issue tables, and count what each holds per file."""
-
-    def job(warehouse: Warehouse, raw: Streams) -> list[Table]:
-        return silver.check_feed(warehouse, CARS, cars.RULES, raw["cars"], CLEAN, QUARANTINE, ISSUES)
-
-    stored = _backfill(spark, output, {"cars": open_tables(spark, data_dir).raw(CARS)}, job)
+    backfill = _backfill(spark, output, cars=open_tables(spark, data_dir).raw(CARS))
+    stored = backfill.run(silver.check_feed, CARS, cars.RULES, backfill.streams["cars"], CLEAN, QUARANTINE, ISSUES)
     targets = (F.lit("clean"), F.concat(F.lit("quarantine_"), F.lower("validation_action")), F.lit("issues"))
     rows = union_all(table.read().select(name.alias("target"), "file_path") for table, name in zip(stored, targets))
     return rows.groupBy("target", "file_path").agg(F.count("*").alias("row_count"))
@@ -47,43 +33,34 @@ def stream_quality_fanout(spark: SparkSession, data_dir: str, output: str | None
 def stream_claims_policy_join(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join the claim stream to the policy stream, releasing each claim whenever its policy arrives."""
     tables = open_tables(spark, data_dir)
-    inputs = {
-        "claims": tables.raw(CLAIMS).select("claimid", "policyid", "load_timestamp"),
-        "policies": tables.raw(POLICIES).select("policy_number", "policy_bind_date", "load_timestamp"),
-    }
-
-    def job(warehouse: Warehouse, raw: Streams) -> Table:
-        return monitoring.match_claims(warehouse, raw["claims"], raw["policies"])
-
-    return _backfill(spark, output, inputs, job).read()
+    backfill = _backfill(
+        spark,
+        output,
+        claims=tables.raw(CLAIMS).select("claimid", "policyid", "load_timestamp"),
+        policies=tables.raw(POLICIES).select("policy_number", "policy_bind_date", "load_timestamp"),
+    )
+    return backfill.run(monitoring.match_claims, backfill.streams["claims"], backfill.streams["policies"]).read()
 
 
 def stream_customer_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the customer dimension current from a stream, with a count of the records behind each row."""
-
-    def job(warehouse: Warehouse, raw: Streams) -> Table:
-        return gold.maintain_tracked_dimension(warehouse, DIM_CUSTOMERS, customers.clean(raw["customers"]))
-
-    return _backfill(spark, output, {"customers": open_tables(spark, data_dir).raw(CUSTOMERS)}, job).read()
+    backfill = _backfill(spark, output, customers=open_tables(spark, data_dir).raw(CUSTOMERS))
+    clean = customers.clean(backfill.streams["customers"])
+    return backfill.run(gold.maintain_tracked_dimension, DIM_CUSTOMERS, clean).read()
 
 
 def stream_sales_distinct(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove resent listings from the sales stream, however far apart the copies arrive."""
-
-    def job(warehouse: Warehouse, raw: Streams) -> Table:
-        return monitoring.deduplicate_listings(warehouse, raw["sales"])
-
-    return _backfill(spark, output, {"sales": open_tables(spark, data_dir).raw(SALES)}, job).read().drop("inserted_at")
+    backfill = _backfill(spark, output, sales=open_tables(spark, data_dir).raw(SALES))
+    return backfill.run(monitoring.deduplicate_listings, backfill.streams["sales"]).read().drop("inserted_at")
 
 
 def stream_issue_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Unite the five issue streams and keep daily counts per rule."""
     tables = open_tables(spark, data_dir)
-
-    def job(warehouse: Warehouse, raw: Streams) -> Table:
-        return monitoring.count_issues(warehouse, audits.combined_issues(audits.issue_logs(raw, tables.run_date)))
-
-    return _backfill(spark, output, _issue_inputs(tables), job).read()
+    backfill = _backfill(spark, output, **_issue_inputs(tables))
+    issues = audits.combined_issues(audits.issue_logs(backfill.streams, tables.run_date))
+    return backfill.run(monitoring.count_issues, issues).read()
 
 
 def stream_issues_capped(
@@ -91,13 +68,10 @@ def stream_issues_capped(
 ) -> DataFrame:
     """Unite the five issue streams, admitting only a few claim and customer issues in all, and count the log."""
     tables = open_tables(spark, data_dir)
-
-    def job(warehouse: Warehouse, raw: Streams) -> Table:
-        return silver.combine_issues(warehouse, audits.issue_logs(raw, tables.run_date), caps)
-
+    backfill = _backfill(spark, output, **_issue_inputs(tables))
+    log = backfill.run(silver.combine_issues, audits.issue_logs(backfill.streams, tables.run_date), caps).read()
     names = [book.table_name for book in audits.rule_books(tables.run_date).values()]
     counts = [(F.lit(name), F.count_if(F.col("table_name") == name)) for name in names]
-    log = _backfill(spark, output, _issue_inputs(tables), job).read()
     return log.agg(rows_of(counts, "table_name", "stored_count"))
 
 
@@ -109,30 +83,15 @@ def stream_claim_alerts(
     raw_claims, raw_policies = tables.raw(CLAIMS), tables.raw(POLICIES)
     live = F.col("load_timestamp") >= live_from
     history = claims.clean(raw_claims.where(~live), raw_policies)
+    backfill = _backfill(spark, output, claims=raw_claims.where(live))
+    return backfill.run(monitoring.raise_claim_alerts, backfill.streams["claims"], raw_policies, history).read()
 
-    def job(warehouse: Warehouse, raw: Streams) -> Table:
-        return monitoring.raise_claim_alerts(warehouse, raw["claims"], raw_policies, history)
 
-    return _backfill(spark, output, {"claims": raw_claims.where(live)}, job).read()
+def _backfill(spark: SparkSession, output: str | None, **inputs: DataFrame) -> Backfill:
+    return Backfill(Warehouse.at(spark, output), inputs, DELIVERY_STARTS)
 
 
-def _issue_inputs(tables: Extract) -> Streams:
+def _issue_inputs(tables: Extract) -> dict[str, DataFrame]:
     """The five raw tables. Of the claims, by far the largest, only the columns with an issue rule are replayed."""
     checked = [rule.column.lower() for rule in claims.RULES.issues]
     return tables.all_raw() | {CLAIMS.name: tables.raw(CLAIMS).select(*checked, "file_path", "load_timestamp")}
-
-
-def _backfill(
-    spark: SparkSession, output: str | None, inputs: Streams, job: Callable[[Warehouse, Streams], Stored]
-) -> Stored:
-    """Run the job once per delivery, and return what its last run returned."""
-    warehouse = Warehouse.at(spark, output)
-    inbox = f"{warehouse.root}/inbox"
-    cuts = [partial(Replay, rows, f"{inbox}/{name}", DELIVERY_STARTS) for name, rows in inputs.items()]
-    replays = run_together(spark, cuts)
-    streams = {name: replay.stream for name, replay in zip(inputs, replays)}
-    for delivery in range(len(DELIVERY_STARTS) + 1):
-        for replay in replays:
-            replay.release(delivery)
-        stored = job(warehouse, streams)
-    return stored

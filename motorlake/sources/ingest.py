@@ -1,5 +1,6 @@
 """Incremental loading of landed CSV and JSON files into a bronze table whose schema grows with them."""
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from motorlake.sources.records import json_records, type_records, unknown_fields
 from motorlake.sources.tables import Table
 from motorlake.streaming.runner import drain
 
+log = logging.getLogger(__name__)
+
 # A file that lacks its header line turns data into headers. So a table takes only this many undeclared columns, with
 # names of this shape; the values of any other field are kept in the rescued data.
 MAX_EXTRA_COLUMNS = 200
@@ -88,6 +91,8 @@ def _append_records(records: DataFrame, headers: DataFrame, feed: Feed, bronze:
     unknown = headers.select(F.explode(unknown_fields(known)).alias("name")).distinct()
     candidates = [row.name for row in unknown.orderBy("name").limit(MAX_EXTRA_COLUMNS + 1).collect()]
     admitted = _usable_names(candidates, [*known, *LINEAGE_COLUMNS])[: MAX_EXTRA_COLUMNS - len(extras)]
+    if admitted:
+        log.info("The %s feed has new columns: %s", feed.name, ", ".join(admitted))
 
     rows = type_records(records, feed, [*extras, *admitted], strays=admitted != candidates)
     bronze.append(_stamped(rows), batch_id)

@@ -97,7 +97,8 @@ def route_files(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def restore_files(archive: DataFrame, root: str) -> LandingZone:
     """Lay out an archive table of ``file_path`` and ``content`` as files below a root, from the executors.
 
-    Each file appears by a rename, so neither a reader nor a retried task ever meets half a file.
+    Each file appears by a rename, so neither a reader nor a retried task ever meets half a file. Files that are there
+    already are left alone.
     """
     folder = Folder(archive.sparkSession, root)
     folder.create()
@@ -108,6 +109,8 @@ def restore_files(archive: DataFrame, root: str) -> LandingZone:
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
                 target = posixpath.join(base, _escaped(path))
+                if files.get_file_info(target).is_file:
+                    continue
                 draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid.uuid4().hex}")
                 files.create_dir(posixpath.dirname(target))
                 with files.open_output_stream(draft, compression=None) as stream:

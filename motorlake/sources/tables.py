@@ -8,6 +8,7 @@ A table has one writer at a time and, like a streaming checkpoint, needs a file
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructType
 from motorlake.session import cached
 from motorlake.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 VERSION_PREFIX = "version="
 MANIFEST = "_manifest.json"
 # The thread property in which Spark names the stream whose batch is being written. It survives restarts.
@@ -136,6 +139,7 @@ class Table:
         manifest = vars(version) | {"schema": version.schema.jsonValue()}
         self._folder.write_text(f"{draft}/{MANIFEST}", json.dumps(manifest))
         self._folder.publish(draft, name)
+        log.info("Wrote version %d of %s", version.number, self.path)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

@@ -11,11 +11,13 @@ from motorlake.insurance import audits, cars, claims, customers
 from motorlake.insurance.dimensions import DIM_CUSTOMERS, DIM_POLICY
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES, SALES
 from motorlake.jobs import gold, monitoring, silver
-from motorlake.plans import cleaning, cleaning_sql, dimensions, dimensions_sql, streams_sql
+from motorlake.jobs.bronze import load_feed
+from motorlake.plans import cleaning, cleaning_sql, dimensions, dimensions_sql, streams, streams_sql
 from motorlake.plans.audits_sql import EXPECTATIONS_CARS, EXPECTATIONS_CLAIMS
 from motorlake.plans.inputs import open_tables
 from motorlake.sources.folders import Folder
-from tests.support import assert_same_rows, deliver, raw_frame, raw_table, run_sql, tuples
+from motorlake.sources.landing import LandingZone
+from tests.support import assert_same_rows, deliver, land, raw_frame, raw_table, run_sql, tuples
 
 # Two deliveries. The second brings the policy that a claim has waited for, and resends a row of every feed.
 FIRST = {
@@ -32,7 +34,7 @@ SECOND = {
     "raw_sales": [{"sold_on": "NULL", "city": None}, {"sales_id": None}, {}],
     "raw_claims": [{"claim_rejected": "Y"}, {"claimid": "11", "policyid": "502"}],
 }
-MAX_STOPS = 10
+MAX_STOPS = 20
 
 
 @dataclass
@@ -137,22 +139,33 @@ def test_listings_are_remembered_across_stops(spark, warehouse, feeds):
     assert_same_rows(stored.read().drop("inserted_at"), run_sql(feeds.folder, streams_sql.STREAM_SALES_DISTINCT))
 
 
-def issue_streams(spark, feeds):
-    tables = open_tables(spark, feeds.folder)
-    return audits.issue_logs(tables.all_streams(), tables.run_date)
-
-
 def test_issue_counts_survive_stops(spark, warehouse, feeds):
-    stored = feeds.play(lambda: monitoring.count_issues(warehouse, audits.combined_issues(issue_streams(spark, feeds))))
+    tables = open_tables(spark, feeds.folder)
+    stored = feeds.play(lambda: monitoring.count_issues(warehouse, audits.combined_issues(tables.issue_streams())))
     assert_same_rows(stored.read(), run_sql(feeds.folder, streams_sql.STREAM_ISSUE_COUNTS))
 
 
 def test_a_stop_does_not_reset_the_caps(spark, warehouse, feeds):
-    stored = feeds.play(lambda: silver.combine_issues(warehouse, issue_streams(spark, feeds), audits.ISSUE_CAPS))
+    tables = open_tables(spark, feeds.folder)
+    stored = feeds.play(lambda: silver.combine_issues(warehouse, tables.issue_streams(), audits.ISSUE_CAPS))
     counts = dict(tuples(stored.read().groupBy("table_name").count()))
     assert counts == {"bronze.customers": 5, "bronze.cars": 2, "bronze.sales": 2, "bronze.claims": 1}
 
 
+def test_a_backfill_resumes_with_the_delivery_it_was_stopped_in(spark, warehouse, feeds):
+    feeds.deliver({"raw_customers": [{}, *({"load_timestamp": start} for start in streams.DELIVERY_STARTS)]})
+    stored = feeds.run_with_stops(lambda: streams.stream_customer_upserts(spark, feeds.folder, warehouse.root))
+    assert tuples(stored, "customer_id", "source_rows") == [(101, 3)]
+
+
+@pytest.mark.parametrize(("feed", "content"), [(CARS, "name,new_%d\nx,y"), (CLAIMS, '{"new_%d": 1}')])
+def test_loading_takes_each_file_once(warehouse, feeds, tmp_path, feed, content):
+    for number in range(2):
+        land(tmp_path / "landing", {f"{feed.keyword}_{number}.{feed.file_format}": content % number})
+        bronze = feeds.run_with_stops(lambda: load_feed(warehouse, LandingZone(str(tmp_path / "landing")), feed))
+    assert tuples(bronze.read().selectExpr("count(*)", "count(new_0)", "count(new_1)")) == [(2, 1, 1)]
+
+
 def test_alert_thresholds_stay_as_they_were_first_fixed(spark, warehouse, feeds):
     def job():
         tables = open_tables(spark, feeds.folder)
