@@ -21,6 +21,14 @@ from motorlake.sources.landing import LandingZone
 from motorlake.sources.profile import read_landed_files
 
 ROWS_SHOWN = 30
+POSITIONALS = {
+    "landing": {"help": "the folder tree in which files land"},
+    "warehouse": {"help": "the root of the stored tables"},
+    "data": {"help": "a warehouse, or a folder with one NAME.parquet per input table"},
+    "name": {"help": "one of the names that list shows", "choices": named_queries(), "metavar": "name"},
+    "statement": {"help": "one SQL query"},
+    "questions": {"help": "one or more questions, each in quotes", "nargs": "+"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,14 +41,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     """Load the files that have landed, and bring every table of the warehouse up to date."""
-    warehouse = Warehouse(_session(arguments), arguments.warehouse)
+    warehouse = _warehouse(arguments)
     refresh(warehouse, LandingZone(arguments.landing), arguments.model(), arguments.run_date)
     row_counts(warehouse).orderBy("layer", "dataset").show(ROWS_SHOWN, truncate=False)
 
 
 def _monitor(arguments: argparse.Namespace) -> None:
     """After a refresh, update the tables of late policies, distinct listings, issue counts and claim alerts."""
-    monitor(Warehouse(_session(arguments), arguments.warehouse))
+    monitor(_warehouse(arguments))
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -61,15 +69,29 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(ROWS_SHOWN, truncate=60)
 
 
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run Spark SQL over the warehouse, whose tables are named like gold_fact_claims."""
+    warehouse = _warehouse(arguments)
+    warehouse.create_views()
+    warehouse.spark.sql(arguments.statement).show(ROWS_SHOWN, truncate=60)
+
+
+def _unused(arguments: argparse.Namespace) -> None:
+    """Print the files and folders that no table needs any more. Nothing is deleted."""
+    for table in _warehouse(arguments).tables().values():
+        for path in table.unused_paths():
+            print(path)
+
+
 def _index(arguments: argparse.Namespace) -> None:
     """Rebuild the search index from the warehouse's policy dimension."""
-    warehouse = Warehouse(_session(arguments), arguments.warehouse)
+    warehouse = _warehouse(arguments)
     retrieval.index_policies(warehouse, warehouse.gold(DIM_POLICY.name).read(), arguments.encoder())
 
 
 def _ask(arguments: argparse.Namespace) -> None:
     """Answer questions about policies from the search index, and log the answers."""
-    warehouse = Warehouse(_session(arguments), arguments.warehouse)
+    warehouse = _warehouse(arguments)
     asked = small_table(warehouse.spark, enumerate(arguments.questions, 1), "question_id bigint, question string")
     answers = retrieval.ask(warehouse, asked, arguments.encoder())
     answers.orderBy("question_id").show(len(arguments.questions), truncate=False, vertical=True)
@@ -85,6 +107,10 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.master, {RUN_DATE_SETTING: arguments.run_date.isoformat()})
 
 
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(arguments), arguments.warehouse)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -101,32 +127,22 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="motorlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None], *positionals: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, parents=[shared], help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
+        for positional in positionals:
+            options.add_argument(positional, **POSITIONALS[positional])
         return options
 
-    options = add("refresh", _refresh)
-    options.add_argument("landing", help="the folder tree in which files land")
-    options.add_argument("warehouse", help="the root of the stored tables")
-
-    add("monitor", _monitor).add_argument("warehouse", help="the root of the stored tables")
-
+    add("refresh", _refresh, "landing", "warehouse")
+    add("monitor", _monitor, "warehouse")
     add("list", _list)
-
-    options = add("run", _run)
-    options.add_argument("name", choices=named_queries(), metavar="name", help="one of the names that list shows")
-    options.add_argument("data", help="a warehouse, or a folder with one NAME.parquet per input table")
-    options.add_argument("--output", help="the root for the tables that the query keeps between runs")
-    options.add_argument("--save", help="a new folder for the result, as Parquet")
-
-    add("index", _index).add_argument("warehouse", help="the root of the stored tables")
-
-    options = add("ask", _ask)
-    options.add_argument("warehouse", help="the root of the stored tables")
-    options.add_argument("questions", nargs="+")
-
-    options = add("archive", _archive)
-    options.add_argument("landing", help="the folder tree in which files land")
-    options.add_argument("data", help="the folder in which to write landing_files.parquet")
+    run = add("run", _run, "name", "data")
+    run.add_argument("--output", help="the root for the tables that the query keeps between runs")
+    run.add_argument("--save", help="a new folder for the result, as Parquet")
+    add("sql", _sql, "warehouse", "statement")
+    add("index", _index, "warehouse")
+    add("ask", _ask, "warehouse", "questions")
+    add("archive", _archive, "landing", "data")
+    add("unused", _unused, "warehouse")
     return parser

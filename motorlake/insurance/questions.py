@@ -44,10 +44,18 @@ def policy_documents(policies: DataFrame, template: str = POLICY_TEMPLATE) -> Da
     return render(policies, "document", template).select("policy_number", "document")
 
 
-def policy_index(policies: DataFrame, encoder: SentenceEncoder, template: str = POLICY_TEMPLATE) -> DataFrame:
-    """The chunks of the policy documents, each with its ``embedding``."""
-    chunks = split_into_chunks(policy_documents(policies, template), "policy_number", "document")
-    return embed_text(chunks.drop("word_count"), "chunk", encoder)
+def policy_index(
+    policies: DataFrame, encoder: SentenceEncoder, template: str = POLICY_TEMPLATE, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The chunks of the policy documents, each with its ``embedding``.
+
+    Encoding is the slow part, so chunks that an ``earlier`` index by the same encoder holds keep their vectors.
+    """
+    chunks = split_into_chunks(policy_documents(policies, template), "policy_number", "document").drop("word_count")
+    if earlier is None:
+        return embed_text(chunks, "chunk", encoder)
+    changed = embed_text(chunks.join(earlier, chunks.columns, "left_anti"), "chunk", encoder)
+    return earlier.join(chunks, chunks.columns, "left_semi").unionByName(changed)
 
 
 def retrieve_context(questions: DataFrame, chunks: DataFrame, search: Search = CHUNK_SEARCH) -> DataFrame:

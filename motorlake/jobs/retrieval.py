@@ -19,16 +19,21 @@ TRAINING_ROWS_PER_CELL = 100
 
 
 def index_policies(warehouse: Warehouse, dim_policy: DataFrame, encoder: SentenceEncoder) -> Table:
-    """Replace ``gold/policy_index`` by the chunks and vectors of all policies."""
+    """Replace ``gold/policy_index`` by the chunks and vectors of all policies, encoding only those that changed."""
     table = warehouse.gold("policy_index")
-    table.replace(questions.policy_index(dim_policy, encoder))
+    earlier = table.read().where(F.col("encoder") == encoder.name).drop("encoder") if table.exists() else None
+    index = questions.policy_index(dim_policy, encoder, earlier=earlier)
+    table.replace(index.withColumn("encoder", F.lit(encoder.name)))
     return table
 
 
 def ask(warehouse: Warehouse, asked: DataFrame, encoder: SentenceEncoder) -> DataFrame:
     """Answer and log rows of ``question_id`` and ``question`` from the index that this encoder built."""
+    index = warehouse.gold("policy_index").read()
+    if not index.where(F.col("encoder") != encoder.name).isEmpty():
+        raise ValueError(f"The policy index was not built by {encoder.name}; build it again first")
     encoded = embed_text(asked.select("question_id", "question"), "question", encoder)
-    return answer_and_log(warehouse, encoded, warehouse.gold("policy_index").read())
+    return answer_and_log(warehouse, encoded, index)
 
 
 def answer_and_log(warehouse: Warehouse, asked: DataFrame, chunks: DataFrame) -> DataFrame:

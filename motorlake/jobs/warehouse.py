@@ -5,8 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from motorlake.session import work_folder
+from motorlake.sources.folders import Folder
 from motorlake.sources.tables import Table
 
+LAYERS = ("bronze", "silver", "gold", "state")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -24,6 +27,20 @@ class Warehouse:
         """A table of any layer."""
         return Table(self.spark, f"{self.root.rstrip('/')}/{layer}/{name}")
 
+    def tables(self) -> dict[str, Table]:
+        """Every table that has been written, as ``<layer>_<name>``."""
+        found = {
+            f"{layer}_{name}": self.table(layer, name)
+            for layer in LAYERS
+            for name in sorted(Folder(self.spark, f"{self.root}/{layer}").names())
+        }
+        return {name: table for name, table in found.items() if table.exists()}
+
+    def create_views(self) -> None:
+        """Let Spark SQL see the tables, as they are now, under the names that ``tables`` gives."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
     def bronze(self, name: str) -> Table:
         """Records as they were delivered."""
         return self.table("bronze", name)

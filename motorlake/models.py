@@ -29,7 +29,7 @@ class TextModel(ABC):
 
 
 class SentenceEncoder(ABC):
-    """A model that turns texts into vectors of a fixed length."""
+    """A model that turns texts into vectors of a fixed length. Change ``name`` whenever the vectors change."""
 
     name: str
     dimensions: int
@@ -57,11 +57,10 @@ class HashingEncoder(SentenceEncoder):
     square of their length, so that ids and amounts count for more than "in" and "its".
     """
 
-    name = "offline-stand-in-hashing"
-
     def __init__(self, dimensions: int = 64):
         if dimensions <= 0 or dimensions % 64:
             raise ValueError(f"dimensions must be a positive multiple of 64, not {dimensions}")
+        self.name = f"offline-stand-in-hashing-{dimensions}"
         self.dimensions = dimensions
 
     def encode(self, texts: Sequence[str]) -> np.ndarray:

@@ -16,7 +16,7 @@ tested AS (
         ({outlier("injury_amount")}, 'High Injury Outlier', 25),
         ({outlier("vehicle_damage_amount")}, 'High Vehicle Damage', 20),
         ({outlier("property_damage_amount")}, 'High Property Damage', 15),
-        (injury_amount > 20000 AND incident_severity SIMILAR TO 'Trivial Damage|Minor Damage', 'Severity Mismatch', 15),
+        (injury_amount > 20000 AND incident_severity IN ('Trivial Damage', 'Minor Damage'), 'Severity Mismatch', 15),
         (injury_amount > 15000 AND bodily_injuries = 0, 'Zero Injury Conflict', 15),
         (claim_logged_in_days > 10, 'Delay Conflict', 15)
     ]::STRUCT(fires BOOLEAN, label VARCHAR, weight INT)[] AS rules

@@ -18,14 +18,14 @@ EXPECTATIONS_CUSTOMERS = _expectations(
     silver.CONFORMED_CUSTOMERS,
     drop={
         "valid_customer_id": "customer_id NOTNULL",
-        "valid_region": "region SIMILAR TO 'Central|East|South|West'",
+        "valid_region": f"region IN {silver.REGIONS}",
         "valid_state": "state NOTNULL",
         "valid_balance": "balance >= 0",
     },
     warn={
         "valid_city": "city NOTNULL",
-        "valid_education": "education SIMILAR TO 'primary|secondary|tertiary'",
-        "valid_marital": "marital_status SIMILAR TO 'married|single|divorced'",
+        "valid_education": f"education IN {silver.EDUCATION_LEVELS}",
+        "valid_marital": f"marital_status IN {silver.MARITAL_STATUSES}",
         "valid_default_flag": "default_flag BETWEEN 0 AND 1",
         "valid_hhinsurance_flag": "hh_insurance BETWEEN 0 AND 1",
         "valid_carloan_flag": "car_loan BETWEEN 0 AND 1",
@@ -38,7 +38,7 @@ EXPECTATIONS_CARS = _expectations(
         "valid_car_id": "car_id NOTNULL",
         "valid_car_name": "name NOTNULL",
         "valid_km": "km_driven > 0",
-        "valid_fuel": "fuel SIMILAR TO 'Petrol|Diesel|CNG|LPG'",
+        "valid_fuel": f"fuel IN {silver.FUELS}",
     },
     warn={
         "valid_transmission": "transmission NOTNULL",
@@ -60,10 +60,10 @@ EXPECTATIONS_POLICIES = _expectations(
     },
     warn={
         "valid_state": "policy_state NOTNULL",
-        "valid_csl": "policy_csl SIMILAR TO '100/300|250/500|500/1000'",
-        "valid_deductible": "list_contains([500, 1000, 2000], policy_deductable)",
+        "valid_csl": f"policy_csl IN {silver.SINGLE_LIMITS}",
+        "valid_deductible": "policy_deductable IN (500, 1000, 2000)",
         "valid_umbrella": "umbrella_limit >= 0",
-        "valid_umbrella_csl": "umbrella_limit <= 5e6 OR policy_csl <> '100/300'",
+        "valid_umbrella_csl": "umbrella_limit <= 5000000 OR policy_csl <> '100/300'",
     },
 )
 
@@ -72,7 +72,7 @@ EXPECTATIONS_SALES = _expectations(
     drop={
         "valid_sales_id": "sales_id NOTNULL",
         "valid_car_id": "car_id NOTNULL",
-        "valid_region": "region SIMILAR TO 'Central|East|South|West'",
+        "valid_region": f"region IN {silver.REGIONS}",
     },
     warn={
         "valid_ad_placed_on": "regexp_replace(ad_placed_on, '[0-9]', '0', 'g') = '00-00-0000 00:00'",
@@ -80,8 +80,8 @@ EXPECTATIONS_SALES = _expectations(
         "valid_selling_price": "original_selling_price NOTNULL",
         "valid_state": "state <> 'NULL'",
         "valid_city": "city <> 'NULL'",
-        "valid_seller_type": "seller_type SIMILAR TO 'Dealer|Individual|Trustmark Dealer'",
-        "valid_owner": "owner SIMILAR TO 'First Owner|Second Owner|Third Owner|Fourth & Above Owner'",
+        "valid_seller_type": f"seller_type IN {silver.SELLER_TYPES}",
+        "valid_owner": f"owner IN {silver.OWNERS}",
     },
 )
 
@@ -92,15 +92,13 @@ EXPECTATIONS_CLAIMS = _expectations(
         "valid_policy_id": "policyid NOTNULL",
         "valid_incident_date": "incident_date NOTNULL",
         "valid_claim_logged_date": "claim_logged_on NOTNULL",
-        "valid_claim_rejected": "claim_rejected SIMILAR TO 'Y|N'",
+        "valid_claim_rejected": "claim_rejected IN ('Y', 'N')",
     },
     warn={
-        "valid_incident_type": (
-            "incident_type SIMILAR TO 'Multi-vehicle Collision|Single Vehicle Collision|Vehicle Theft|Parked Car'"
-        ),
-        "valid_collision_type": "collision_type SIMILAR TO 'Front Collision|Rear Collision|Side Collision'",
-        "valid_incident_severity": "incident_severity SIMILAR TO 'Trivial Damage|Minor Damage|Major Damage'",
-        "valid_authorities_contacted": "authorities_contacted SIMILAR TO 'Police|Fire|Ambulance|Other|None'",
+        "valid_incident_type": f"incident_type IN {silver.INCIDENT_TYPES}",
+        "valid_collision_type": f"collision_type IN {silver.COLLISION_TYPES}",
+        "valid_incident_severity": f"incident_severity IN {silver.SEVERITIES}",
+        "valid_authorities_contacted": f"authorities_contacted IN {silver.AUTHORITIES}",
         "valid_police_report": "police_report_available NOTNULL",
         "valid_property_damage": "property_damage NOTNULL",
         "valid_vehicles_involved": "number_of_vehicles_involved >= 0",

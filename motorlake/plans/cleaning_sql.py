@@ -1,5 +1,19 @@
 """The silver tables in DuckDB SQL, over views named as the raw tables."""
 
+# The valid values of each categorical field. They are stated again here, so that a slip in a rule book shows up.
+REGIONS = ("Central", "East", "South", "West")
+REGION_CODES = ("Central", "East", "South", "West", "C", "E", "S", "W")
+EDUCATION_LEVELS = ("primary", "secondary", "tertiary")
+MARITAL_STATUSES = ("married", "single", "divorced")
+FUELS = ("Petrol", "Diesel", "CNG", "LPG")
+SINGLE_LIMITS = ("100/300", "250/500", "500/1000")
+SELLER_TYPES = ("Dealer", "Individual", "Trustmark Dealer")
+OWNERS = ("First Owner", "Second Owner", "Third Owner", "Fourth & Above Owner")
+INCIDENT_TYPES = ("Multi-vehicle Collision", "Single Vehicle Collision", "Vehicle Theft", "Parked Car")
+COLLISION_TYPES = ("Front Collision", "Rear Collision", "Side Collision")
+SEVERITIES = ("Trivial Damage", "Minor Damage", "Major Damage")
+AUTHORITIES = ("Police", "Fire", "Ambulance", "Other", "None")
+
 
 def _number(column: str, kind: str) -> str:
     decimals = r"(\.\d+)?" if kind == "DOUBLE" else ""
@@ -43,19 +57,19 @@ CONFORMED_CUSTOMERS = f"""
 SELECT id AS customer_id, coalesce(standard, area) AS region, state, town AS city,
     if(swapped, household, schooling) AS education, if(swapped, schooling, household) AS marital_status,
     job, default_flag, balance, hhinsurance AS hh_insurance, carloan AS car_loan, file_path, load_timestamp
-FROM (SELECT *, list_contains(['married', 'single', 'divorced'], schooling) AS swapped FROM ({SENT_CUSTOMERS}))
+FROM (SELECT *, schooling IN {MARITAL_STATUSES} AS swapped FROM ({SENT_CUSTOMERS}))
 LEFT JOIN (SELECT unnest(['Central', 'East', 'North', 'South', 'West']) AS standard)
     ON upper(trim(area, ' ')) IN (upper(standard), standard[1])
 """
 
 CLEAN_CUSTOMERS = f"""
 FROM ({CONFORMED_CUSTOMERS})
-WHERE COLUMNS(['customer_id', 'state']) IS NOT NULL AND balance >= 0 AND region SIMILAR TO 'Central|East|South|West'
+WHERE COLUMNS(['customer_id', 'state']) IS NOT NULL AND balance >= 0 AND region IN {REGIONS}
 """
 
-CLEAN_CARS = """
+CLEAN_CARS = f"""
 FROM raw_cars
-WHERE COLUMNS(['car_id', 'name']) IS NOT NULL AND km_driven > 0 AND fuel SIMILAR TO 'Petrol|Diesel|CNG|LPG'
+WHERE COLUMNS(['car_id', 'name']) IS NOT NULL AND km_driven > 0 AND fuel IN {FUELS}
 """
 
 CLEAN_POLICIES = """
@@ -64,8 +78,8 @@ WHERE COLUMNS(['policy_number', 'policy_csl', 'policy_annual_premium', 'car_id',
     AND policy_bind_date <= DATE '2025-01-01'
 """
 
-CLEAN_SALES = """
-FROM raw_sales WHERE COLUMNS(['sales_id', 'car_id']) IS NOT NULL AND region SIMILAR TO 'Central|East|South|West'
+CLEAN_SALES = f"""
+FROM raw_sales WHERE COLUMNS(['sales_id', 'car_id']) IS NOT NULL AND region IN {REGIONS}
 """
 
 READ_CLAIMS = f"""
@@ -108,50 +122,50 @@ FROM ({READ_CLAIMS}) AS claim JOIN raw_policies USING (policy_number)
 
 CLEAN_CLAIMS_WITH_LINEAGE = f"""
 FROM ({CONFORMED_CLAIMS})
-WHERE COLUMNS(['claimid', 'incident_date', 'claim_logged_on']) IS NOT NULL AND claim_rejected SIMILAR TO 'Y|N'
+WHERE COLUMNS(['claimid', 'incident_date', 'claim_logged_on']) IS NOT NULL AND claim_rejected IN ('Y', 'N')
 """
 
 CLEAN_CLAIMS = f"SELECT * EXCLUDE (file_path, load_timestamp) FROM ({CLEAN_CLAIMS_WITH_LINEAGE})"
 
 # Per feed, the conditions for DROP and for WARN.
 CUSTOMER_FAULTS = (
-    """coalesce(customerid, customer_id, cust_id) IS NULL OR state IS NULL OR (balance >= 0) IS NOT TRUE
-    OR coalesce(region, reg) NOT SIMILAR TO 'Central|East|South|West|C|E|S|W'""",
-    """coalesce(city, city_in_state) IS NULL
-    OR coalesce(education, edu) NOT SIMILAR TO 'primary|secondary|tertiary'
-    OR coalesce(marital_status, marital) NOT SIMILAR TO 'married|single|divorced'
+    f"""coalesce(customerid, customer_id, cust_id) IS NULL OR state IS NULL OR (balance >= 0) IS NOT TRUE
+    OR coalesce(region, reg) NOT IN {REGION_CODES}""",
+    f"""coalesce(city, city_in_state) IS NULL
+    OR coalesce(education, edu) NOT IN {EDUCATION_LEVELS}
+    OR coalesce(marital_status, marital) NOT IN {MARITAL_STATUSES}
     OR least(default_flag, hhinsurance, carloan) < 0 OR greatest(default_flag, hhinsurance, carloan) > 1""",
 )
 CAR_FAULTS = (
-    "car_id IS NULL OR name IS NULL OR fuel NOT SIMILAR TO 'Petrol|Diesel|CNG|LPG'",
+    f"car_id IS NULL OR name IS NULL OR fuel NOT IN {FUELS}",
     """(km_driven >= 0) IS NOT TRUE OR transmission IS NULL OR NOT (regexp_matches(mileage, '(?is)kmpl|km.*kg')
     AND regexp_matches(engine, '(?i)cc') AND regexp_matches(max_power, '(?i)bhp'))""",
 )
 POLICY_FAULTS = (
-    """list_count([policy_number, car_id, customer_id]) < 3
+    """policy_number IS NULL OR car_id IS NULL OR customer_id IS NULL
     OR (policy_bind_date <= DATE '2025-01-01' AND policy_annual_premium > 0) IS NOT TRUE""",
-    """(umbrella_limit >= 0 AND length(policy_state) = 2) IS NOT TRUE
-    OR (policy_csl = '100/300' AND umbrella_limit > 5e6) OR policy_csl NOT SIMILAR TO '100/300|250/500|500/1000'
-    OR policy_deductable::VARCHAR NOT SIMILAR TO '500|1000|2000'""",
+    f"""(umbrella_limit >= 0 AND length(policy_state) = 2) IS NOT TRUE
+    OR (policy_csl = '100/300' AND umbrella_limit > 5000000) OR policy_csl NOT IN {SINGLE_LIMITS}
+    OR policy_deductable NOT IN (500, 1000, 2000)""",
 )
 SALE_FAULTS = (
-    """sales_id IS NULL OR car_id IS NULL OR (original_selling_price > 0) IS NOT TRUE
-    OR region NOT SIMILAR TO 'Central|East|South|West'""",
-    """'NULL' IN (sold_on, state, city) OR regexp_replace(ad_placed_on, '[0-9]', '0', 'g') <> '00-00-0000 00:00'
-    OR seller_type NOT SIMILAR TO 'Dealer|Individual|Trustmark Dealer'
-    OR owner NOT SIMILAR TO 'First Owner|Second Owner|Third Owner|Fourth & Above Owner'""",
+    f"""sales_id IS NULL OR car_id IS NULL OR (original_selling_price > 0) IS NOT TRUE
+    OR region NOT IN {REGIONS}""",
+    f"""'NULL' IN (sold_on, state, city) OR regexp_replace(ad_placed_on, '[0-9]', '0', 'g') <> '00-00-0000 00:00'
+    OR seller_type NOT IN {SELLER_TYPES}
+    OR owner NOT IN {OWNERS}""",
 )
 CLAIM_FAULTS = (
-    "'NULL' IN (claimid, policyid, incident_date, claim_logged_on) OR claim_rejected NOT SIMILAR TO 'Y|N'",
+    "'NULL' IN (claimid, policyid, incident_date, claim_logged_on) OR claim_rejected NOT IN ('Y', 'N')",
     "false",
 )
-ODD_CLAIM_DETAILS = """
-    incident_type NOT SIMILAR TO 'Multi-vehicle Collision|Single Vehicle Collision|Vehicle Theft|Parked Car'
-    OR incident_severity NOT SIMILAR TO 'Trivial Damage|Minor Damage|Major Damage'
-    OR authorities_contacted NOT SIMILAR TO 'Police|Fire|Ambulance|Other|None'
-    OR nullif(collision_type, '?') NOT SIMILAR TO 'Front Collision|Rear Collision|Side Collision'
-    OR nullif(police_report_available, '?') NOT SIMILAR TO 'YES|NO'
-    OR nullif(property_damage, '?') NOT SIMILAR TO 'YES|NO'
+ODD_CLAIM_DETAILS = f"""
+    incident_type NOT IN {INCIDENT_TYPES}
+    OR incident_severity NOT IN {SEVERITIES}
+    OR authorities_contacted NOT IN {AUTHORITIES}
+    OR nullif(collision_type, '?') NOT IN {COLLISION_TYPES}
+    OR nullif(police_report_available, '?') NOT IN ('YES', 'NO')
+    OR nullif(property_damage, '?') NOT IN ('YES', 'NO')
     OR NOT list_bool_and([
         n SIMILAR TO ' *[+]?[0-9]+ *' FOR n IN [number_of_vehicles_involved, bodily_injuries, witnesses]
     ])
@@ -168,7 +182,7 @@ QUARANTINE_CLAIMS_WITH_WARNINGS = _quarantine("raw_claims", CLAIM_FAULTS[0], ODD
 CUSTOMER_FINDINGS = f"""
     (id IS NULL, 'customer_id', 'Missing customer identifier', NULL,
         {_label(State="state", City="town", File="string_split(file_path, 'landing/')[-1]")}),
-    (area NOT SIMILAR TO 'Central|East|South|West|C|E|S|W', 'region', 'Invalid region code', area,
+    (area NOT IN {REGION_CODES}, 'region', 'Invalid region code', area,
         {_label(CustomerID="id")}),
     (state IS NULL, 'state', 'Missing state information', NULL, {_label(CustomerID="id", Region="area")}),
     (balance < 0, 'balance', 'Balance out of valid range', balance::DECIMAL(38, 2)::VARCHAR, {_label(CustomerID="id")})
@@ -178,7 +192,7 @@ CAR_FINDINGS = f"""
     (name IS NULL, 'name', 'Missing car name', 'NULL', {_label(CarID="car_id", Model="model", Fuel="fuel")}),
     ((km_driven >= 0) IS NOT TRUE, 'km_driven', 'Missing or invalid kilometers driven', km_driven::VARCHAR,
         {_label(CarID="car_id", Name="name")}),
-    (fuel NOT SIMILAR TO 'Petrol|Diesel|CNG|LPG', 'fuel', 'Invalid fuel type', fuel,
+    (fuel NOT IN {FUELS}, 'fuel', 'Invalid fuel type', fuel,
         {_label(CarID="car_id", Name="name")})
 """
 POLICY_FINDINGS = """
@@ -195,7 +209,7 @@ SALE_FINDINGS = f"""
         {_label(CarID="car_id", Region="region", State="state")}),
     ((original_selling_price > 0) IS NOT TRUE, 'original_selling_price', 'Missing or invalid selling price',
         original_selling_price::DECIMAL(38, 2)::VARCHAR, {_label(SalesID="sales_id", CarID="car_id")}),
-    (region NOT SIMILAR TO 'Central|East|South|West', 'Region', 'Invalid region code', region,
+    (region NOT IN {REGIONS}, 'Region', 'Invalid region code', region,
         {_label(SalesID="sales_id", CarID="car_id", State="state")}),
     (car_id IS NULL, 'car_id', 'Missing car identifier', 'NULL',
         {_label(SalesID="sales_id", Region="region", State="state", City="city")})
@@ -205,7 +219,7 @@ CLAIM_FINDINGS = """
         printf('ClaimID is %s and incident logged in %s', policyid, regexp_extract(incident_date, '^[^:]*'))),
     (policyid = 'NULL', 'PolicyID', 'Missing Policy ID', claimid,
         printf('ClaimID is %s and incident logged in %s', claimid, regexp_extract(incident_date, '^[^:]*'))),
-    (claim_rejected NOT SIMILAR TO 'Y|N', 'Claim_Rejected', 'Invalid rejection flag', claim_rejected, ids),
+    (claim_rejected NOT IN ('Y', 'N'), 'Claim_Rejected', 'Invalid rejection flag', claim_rejected, ids),
     (incident_date = 'NULL', 'incident_date', 'Missing incident date', 'NULL', ids),
     (claim_logged_on = 'NULL', 'Claim_Logged_On', 'Missing claim logged date', 'NULL', ids)
 """

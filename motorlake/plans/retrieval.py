@@ -31,7 +31,7 @@ def build_policy_index(
 ) -> DataFrame:
     """Store the policy dimension as a search index of chunks and their vectors."""
     policies = open_tables(spark, data_dir).gold(DIM_POLICY)
-    return retrieval.index_policies(Warehouse.at(spark, output), policies, encoder).read()
+    return retrieval.index_policies(Warehouse.at(spark, output), policies, encoder).read().drop("encoder")
 
 
 def ask_policy_questions(

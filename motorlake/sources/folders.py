@@ -1,7 +1,17 @@
 """Folder operations on any file system that Spark can reach. Nothing here deletes."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+# Spark's readers pass over names that start with an underscore.
+DRAFT_PREFIX = "_draft-"
+
+
+def draft_name() -> str:
+    """A new, hidden name under which to write something until it is complete."""
+    return DRAFT_PREFIX + uuid.uuid4().hex
+
 
 class Folder:
     """A folder on a local, HDFS or cloud file system. Names are relative to it."""

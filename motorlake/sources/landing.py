@@ -2,7 +2,6 @@
 
 import posixpath
 import re
-import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from motorlake.functions.columns import quoted
-from motorlake.sources.folders import Folder
+from motorlake.sources.folders import Folder, draft_name
 from motorlake.sources.tables import file_stream
 
 NO_FEED = "none"
@@ -111,7 +110,7 @@ def restore_files(archive: DataFrame, root: str) -> LandingZone:
                 target = posixpath.join(base, _escaped(path))
                 if files.get_file_info(target).is_file:
                     continue
-                draft = posixpath.join(posixpath.dirname(target), f"_draft-{uuid.uuid4().hex}")
+                draft = posixpath.join(posixpath.dirname(target), draft_name())
                 files.create_dir(posixpath.dirname(target))
                 with files.open_output_stream(draft, compression=None) as stream:
                     stream.write(content.as_buffer())

@@ -1,6 +1,5 @@
 """Replay of a stored table as a stream of dated deliveries, to backfill a streaming job in steps."""
 
-import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.conditions import flag
-from motorlake.sources.folders import Folder
+from motorlake.sources.folders import Folder, draft_name
 from motorlake.sources.tables import file_stream
 
 HELD_BACK = "_held_back"
@@ -24,7 +23,7 @@ class Replay:
         spark = rows.sparkSession
         self._folder = Folder(spark, path)
         if not self._folder.has(HELD_BACK):
-            draft = f"_draft-{uuid.uuid4().hex}"
+            draft = draft_name()
             period = sum((flag(F.col("load_timestamp") >= start) for start in period_starts), F.lit(0))
             rows.withColumn("delivery", period).write.partitionBy("delivery").parquet(f"{path}/{draft}")
             self._folder.publish(draft, HELD_BACK)

@@ -9,7 +9,6 @@ A table has one writer at a time and, like a streaming checkpoint, needs a file
 
 import json
 import logging
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
@@ -20,7 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from motorlake.session import cached
-from motorlake.sources.folders import Folder
+from motorlake.sources.folders import DRAFT_PREFIX, Folder, draft_name
 
 log = logging.getLogger(__name__)
 
@@ -113,6 +112,16 @@ class Table:
                 kept = sorted(_parts(stored.inputFiles()) - _parts(touched))
                 self._publish(replace(version, parts=kept), combine(rows.repartitionByRange(key)), batch_id)
 
+    def unused_paths(self) -> list[str]:
+        """Superseded files and abandoned drafts. They can go once no job that started earlier is still running."""
+        parts = set(self._current().parts)
+        partly_used = {part.partition("/")[0] for part in parts} - parts
+        unused = [name for name in self._folder.names() if name.startswith((VERSION_PREFIX, DRAFT_PREFIX))]
+        for version in partly_used:
+            names = Folder(self.spark, f"{self.path}/{version}").names()
+            unused += [f"{version}/{name}" for name in names if name.endswith(".parquet")]
+        return [f"{self.path}/{name}" for name in sorted(set(unused) - parts - partly_used)]
+
     def _running_stream(self) -> str | None:
         return self.spark.sparkContext.getLocalProperty(STREAM_ID)
 
@@ -131,7 +140,7 @@ class Table:
 
     def _publish(self, base: Version, rows: DataFrame, batch_id: int | None) -> None:
         """Make the next version out of the base's parts and the rows."""
-        draft, name = f"_draft-{uuid.uuid4().hex}", f"{VERSION_PREFIX}{base.number + 1:010d}"
+        draft, name = draft_name(), f"{VERSION_PREFIX}{base.number + 1:010d}"
         version = replace(base, number=base.number + 1, parts=[*base.parts, name])
         if batch_id is not None:
             version = replace(version, stream_id=self._running_stream(), batch_id=batch_id)

@@ -47,6 +47,9 @@ def test_a_warehouse_is_refreshed_queried_and_asked(spark, run, tmp_path, wareho
     star = spark.read.parquet(str(tmp_path / "star"))
     assert tuples(star, "claimid", "claim_amount", "region", "model") == [(9, 24500.0, "East", "Comet")]
 
+    assert "21000.0" in run("sql", warehouse.root, "SELECT injury_amount FROM gold_fact_claims")
+    assert "gold/business_insights/version=0000000000" in run("unused", warehouse.root)
+
     run("monitor", warehouse.root)
     assert tuples(warehouse.silver("claim_policy_matches").read(), "claimid", "policy_was_late") == [("9", True)]
 

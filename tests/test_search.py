@@ -15,7 +15,7 @@ from motorlake.plans import retrieval as queries
 from motorlake.plans.inputs import SCHEMAS
 from motorlake.plans.retrieval_sql import NEAREST_CHUNKS, RENDER_POLICY_DOCUMENTS
 from motorlake.session import settings
-from tests.support import frame, records, run_sql, tuples, write_extract
+from tests.support import frame, raw_frame, records, run_sql, tuples, write_extract
 
 
 def clustered(count, seed):
@@ -138,6 +138,28 @@ def test_a_long_policy_document_is_indexed_in_several_chunks(spark):
     assert [len(chunk.split()) for _, chunk in tuples(index, "chunk_no", "chunk")] == [200, 200, 50]
 
 
+class NegatedEncoder(HashingEncoder):
+    """Goes by the same name but gives other vectors, which shows which chunks were encoded anew."""
+
+    def encode(self, texts):
+        return -super().encode(texts)
+
+
+def test_indexing_again_encodes_only_what_changed(spark, warehouse):
+    def index(encoder, *policies):
+        stored = retrieval.index_policies(warehouse, raw_frame(spark, "raw_policies", *policies), encoder)
+        return tuples(stored.read(), "policy_number", "chunk", "embedding")
+
+    index(HashingEncoder(), {"policy_number": 1}, {"policy_number": 2}, {"policy_number": 3})
+    rebuilt = index(NegatedEncoder(), {"policy_number": 1}, {"policy_number": 2, "car_id": 8}, {"policy_number": 4})
+    kept = [(number, HashingEncoder().encode([chunk])[0] @ vector > 0) for number, chunk, vector in rebuilt]
+    assert kept == [(1, True), (2, False), (4, False)]
+
+    assert [len(vector) for _, _, vector in index(HashingEncoder(128), {"policy_number": 1})] == [128]
+    with pytest.raises(ValueError, match="was not built by"):
+        retrieval.ask(warehouse, question_frame(spark, []), HashingEncoder())
+
+
 class ShortEncoder(HashingEncoder):
     def encode(self, texts):
         return np.zeros((len(texts), 3))

@@ -1,6 +1,7 @@
 """Stored tables, and the shared folder."""
 
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -60,6 +61,17 @@ def test_an_upsert_rewrites_only_the_files_with_changed_keys(spark, table):
         assert len(before - set(table.read().inputFiles())) == 1
 
 
+def test_unused_paths_cover_exactly_the_files_that_are_no_longer_read(spark, table):
+    files = spark.sparkContext.defaultParallelism + 1
+    table.replace(spark.range(1))
+    table.replace(spark.range(files, numPartitions=files).withColumn("n", F.lit(1)))
+    table.upsert(frame(spark, "id bigint, n int", [(0, 2)]), "id", partial(keyed_max, key="id"))
+
+    unused = tuple(table.unused_paths())
+    others = {path.name for path in Path(table.path).rglob("*.parquet") if not str(path).startswith(unused)}
+    assert len(unused) == 2 and others == {Path(uri).name for uri in table.read().inputFiles()}
+
+
 def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     staged = stage(spark.range(3), "numbers")
     assert staged.count() == 3
