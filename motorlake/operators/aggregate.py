@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.operators.joins import splittable_join
+
 
 def keyed_max(rows: DataFrame, key: str, instead: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per key, holding the greatest non-null value of each other column.
@@ -17,8 +19,13 @@ def keyed_max(rows: DataFrame, key: str, instead: Mapping[str, Column] | None =
 
 
 def count_versions(rows: DataFrame, key: str, *also: Column) -> DataFrame:
-    """Per key, its ``row_count``, its ``version_count`` of distinct rows, and further aggregates of those versions."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """Per repeated key, its ``row_count``, its ``version_count`` of distinct rows, and further aggregates of those.
+
+    Most keys occur once, so they are weeded out by the key alone before whole rows are compared.
+    """
+    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    candidates = splittable_join(rows, repeated, key, how="left_semi")
+    versions = candidates.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
     return versions.groupBy(key).agg(F.sum("copies").alias("row_count"), F.count("*").alias("version_count"), *also)
 
 

@@ -4,6 +4,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlake.functions.dates import utc_date
 from motorlake.session import shuffle_partitions, stage
 
 MAX_ID_RANGES = 1000
@@ -12,22 +13,22 @@ MAX_ID_RANGES = 1000
 def version_history(rows: DataFrame, key: str, moment: str) -> DataFrame:
     """One row per state of each key, with ``version_no`` from 1, ``valid_from``, and ``valid_to`` unless it is current.
 
-    A row that repeats the state before it opens no version. Rows of one key and moment are merged by their maxima
-    first, so a key's window holds one row per load, not one per record.
+    The last row of each UTC day gives that day's state, ties going to the greater row. So a key's window holds one row
+    per day, not one per record. A day that repeats the state before it opens no version.
     """
-    attributes = [name for name in rows.columns if name not in (key, moment)]
-    state, in_order = F.struct(*attributes), Window.partitionBy(key).orderBy(moment)
+    state = F.struct(*(name for name in rows.columns if name not in (key, moment))).alias("state")
+    in_order = Window.partitionBy(key).orderBy("valid_from")
     return (
-        rows.groupBy(key, moment)
-        .agg(*(F.max(name).alias(name) for name in attributes))
-        .withColumn("repeats", state.eqNullSafe(F.lag(state).over(in_order)))
+        rows.groupBy(key, utc_date(F.col(moment)).alias("valid_from"))
+        .agg(F.max(F.struct(moment, state))["state"].alias("state"))
+        .withColumn("repeats", F.lag("state").over(in_order).eqNullSafe(F.col("state")))
         .where("NOT repeats")
         .select(
             key,
             F.row_number().over(in_order).alias("version_no"),
-            *attributes,
-            F.col(moment).alias("valid_from"),
-            F.lead(moment).over(in_order).alias("valid_to"),
+            "state.*",
+            "valid_from",
+            F.lead("valid_from").over(in_order).alias("valid_to"),
         )
     )
 

@@ -191,8 +191,7 @@ def duplicate_keys(rows: DataFrame, key: str, attributes: Sequence[str]) -> Data
 
     Counts are aggregated and joined back. A window over the key would put all rows of a placeholder id in one task.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    return splittable_join(keyed, count_versions(keyed.select(key, *attributes), key).where("row_count > 1"), key)
+    return splittable_join(rows, count_versions(rows.select(key, *attributes), key), key)
 
 
 def _of_rule(texts: Iterable[str]) -> Column:

@@ -61,7 +61,7 @@ def merge_policy_changes(
 
 
 def policy_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every state that each policy has been delivered in, with the period in which it was the latest."""
+    """The states of each policy, day by day, with the period in which each was the latest."""
     return DIM_POLICY.history(open_tables(spark, data_dir).silver(POLICIES))
 
 

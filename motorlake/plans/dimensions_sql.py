@@ -47,9 +47,13 @@ FROM merged JOIN delivery USING (policy_number)
 
 POLICY_HISTORY = f"""
 WITH loads AS (
-    SELECT policy_number, max(COLUMNS(* EXCLUDE (policy_number, rescued_data, file_path, load_timestamp))),
-        load_timestamp AS valid_from, row_number() OVER (PARTITION BY policy_number ORDER BY load_timestamp) AS n
-    FROM ({CLEAN_POLICIES}) GROUP BY policy_number, load_timestamp
+    SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY valid_from) AS n
+    FROM (
+        SELECT DISTINCT ON (policy_number, valid_from) * EXCLUDE (rescued_data, file_path, load_timestamp),
+            make_timestamp(epoch_us(load_timestamp))::DATE AS valid_from
+        FROM ({CLEAN_POLICIES})
+        ORDER BY load_timestamp DESC, COLUMNS(*) DESC NULLS LAST
+    )
 ),
 changes AS (SELECT * EXCLUDE (valid_from) FROM loads EXCEPT SELECT * EXCLUDE (valid_from, n), n + 1 FROM loads)
 SELECT policy_number, (row_number() OVER in_order)::INT AS version_no, * EXCLUDE (policy_number, n),
