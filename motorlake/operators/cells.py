@@ -91,6 +91,8 @@ def probe_cells(queries: DataFrame, cells: Cells, count: int, reach: float = 0.5
     within ``reach`` times that radius. So a query in the middle of a tight cell probes few cells, and one in no man's
     land probes many. Raise ``reach`` towards 1 for more recall.
     """
+    if not cells.sizes.any():
+        return queries.withColumn("cell", F.lit(0)).limit(0)
 
     def cells_for(query: np.ndarray) -> np.ndarray:
         to_members = np.where(cells.sizes > 0, ((cells.centres - query) ** 2).sum(axis=1) + cells.spreads, np.inf)

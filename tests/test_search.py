@@ -68,6 +68,19 @@ def test_approximate_search_finds_nearly_all_true_neighbours(spark, warehouse, w
     assert np.mean([hit[4] <= np.sort(true[hit[0]])[count - 1] + 1e-9 for hit in hits]) >= 0.95
 
 
+@pytest.mark.parametrize(
+    "query", [queries.nearest_chunks_approx, queries.answer_questions, queries.ask_policy_questions]
+)
+def test_without_anything_to_search_no_question_gets_a_row(spark, tmp_path, query):
+    assert query(spark, write_extract(tmp_path, policy_questions=[(1, "Any policy?", [1.0] * 32)])).isEmpty()
+
+
+def test_both_ways_of_searching_give_the_same_contexts(spark):
+    asked, chunks = question_frame(spark, clustered(10, seed=1)), chunk_frame(spark, clustered(60, seed=2))
+    broadcast, tiles = (tuples(questions.retrieve_context(asked, chunks, search)) for search in SEARCHES.values())
+    assert len(tiles) == 10 and tiles == broadcast
+
+
 def test_approximate_search_on_sample_data(spark, medium_data):
     fifth = {hit[0]: hit[4] for hit in tuples(run_sql(medium_data, NEAREST_CHUNKS)) if hit[1] == 5}
     hits = tuples(queries.nearest_chunks_approx(spark, medium_data))
