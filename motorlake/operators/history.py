@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.dates import utc_date
+from motorlake.operators.joins import splittable_join
 from motorlake.session import shuffle_partitions, stage
 
+# The most events of one owner that go through one task, and the most parts into which a larger owner's day is cut.
+MAX_EVENTS_PER_WINDOW = 500_000
 MAX_ID_RANGES = 1000
 
 
@@ -40,38 +43,56 @@ def event_history(events: DataFrame, lookback_days: int) -> DataFrame:
     ``event_no`` from 1, ``days_since_previous``, and ``prior_events`` and ``prior_amount`` for 1 to ``lookback_days``
     days earlier.
 
-    A window over the owner would put all events of a fleet in one task. So events are cut into cells by owner, day and
-    range of ids. The owner's window sees only one row per cell, and an event is ranked only within its cell. The id
-    ranges are quantiles, so even if all events share one owner and day, a cell holds only a small share of them.
+    A window over the owner would put all events of a fleet in one task, so owners with very many go another way.
     """
-    cell = ["owner", "day", "id_range"]
-    ranged = _with_id_range(stage(events, "events"), min(shuffle_partitions(events.sparkSession), MAX_ID_RANGES))
-
-    of_owner = Window.partitionBy("owner")
-    earlier_cells = of_owner.orderBy("day_no", "id_range").rowsBetween(Window.unboundedPreceding, -1)
-    recent_days = of_owner.orderBy("day_no").rangeBetween(-lookback_days, -1)
-    cells = (
-        ranged.groupBy(*cell)
-        .agg(F.unix_date("day").alias("day_no"), F.count("*").alias("events"), F.sum("amount").alias("total"))
-        .select(
-            *cell,
-            F.zeroifnull(F.sum("events").over(earlier_cells)).alias("events_before"),
-            (F.col("day_no") - F.max("day_no").over(earlier_cells)).alias("gap"),
-            F.zeroifnull(F.sum("events").over(recent_days)).alias("prior_events"),
-            F.zeroifnull(F.sum("total").over(recent_days)).alias("prior_amount"),
-        )
-    )
+    events = stage(events, "events")
+    sizes = events.groupBy("owner").count()
+    crowded = stage(sizes.where(F.col("count") > MAX_EVENTS_PER_WINDOW).select("owner"), "crowded-owners")
+
+    as_cell_of_one = {"events": F.lit(1), "total": F.col("amount"), "place": F.lit(1)}
+    ordinary = splittable_join(events, crowded, "owner", how="left_anti").withColumns(as_cell_of_one)
+    placed = _with_earlier_cells(ordinary, "event_id", lookback_days)
+    if not crowded.isEmpty():
+        in_cells = _place_in_cells(splittable_join(events, crowded, "owner"), lookback_days)
+        placed = placed.unionByName(in_cells)
+
     place = F.col("place")
+    return placed.select(
+        *events.columns,
+        (F.col("events_before") + place).alias("event_no"),
+        F.when(place == 1, F.col("gap")).otherwise(0).alias("days_since_previous"),
+        "prior_events",
+        "prior_amount",
+    )
+
+
+def _place_in_cells(events: DataFrame, lookback_days: int) -> DataFrame:
+    """Cut events into cells by owner, day and range of ids, and give each its ``place`` and its cell's figures.
+
+    The owner's window then sees only one row per cell, and an event is ranked only within its cell. The id ranges are
+    quantiles, so even if all events share one owner and day, a cell holds only a small share of them.
+    """
+    cell = ["owner", "day", "id_range"]
+    ranged = _with_id_range(events, min(shuffle_partitions(events.sparkSession), MAX_ID_RANGES))
+    cells = ranged.groupBy(*cell).agg(F.count("*").alias("events"), F.sum("amount").alias("total"))
     return (
         ranged.withColumn("place", F.row_number().over(Window.partitionBy(*cell).orderBy("event_id")))
-        .join(cells, cell)
-        .select(
-            *events.columns,
-            (F.col("events_before") + place).alias("event_no"),
-            F.when(place == 1, F.col("gap")).otherwise(0).alias("days_since_previous"),
-            "prior_events",
-            "prior_amount",
-        )
+        .join(_with_earlier_cells(cells, "id_range", lookback_days), cell)
+        .drop("id_range")
+    )
+
+
+def _with_earlier_cells(cells: DataFrame, order_in_day: str, lookback_days: int) -> DataFrame:
+    """To cells with their number of ``events`` and their ``total``, add what the owner had before each."""
+    day_no, of_owner = F.col("day_no"), Window.partitionBy("owner")
+    earlier = of_owner.orderBy(day_no, order_in_day).rowsBetween(Window.unboundedPreceding, -1)
+    recent_days = of_owner.orderBy(day_no).rangeBetween(-lookback_days, -1)
+    return cells.withColumn("day_no", F.unix_date("day")).select(
+        "*",
+        F.zeroifnull(F.sum("events").over(earlier)).alias("events_before"),
+        (day_no - F.max(day_no).over(earlier)).alias("gap"),
+        F.zeroifnull(F.sum("events").over(recent_days)).alias("prior_events"),
+        F.zeroifnull(F.sum("total").over(recent_days)).alias("prior_amount"),
     )
 
 

@@ -54,6 +54,8 @@ def tuned(spark: SparkSession) -> SparkSession:
         # are scaled to what rows take in memory, where they compare with those that adaptive execution measures.
         "spark.sql.sources.fileCompressionFactor": "8",
         "spark.sql.autoBroadcastJoinThreshold": "64m",
+        # The rows of a hot key compress so well that the default, 256 MB, can be tens of millions of them.
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         # Otherwise a cached result keeps all its shuffle partitions, however small it is.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # The default, INT96, has no statistics, so a filter on a timestamp could skip nothing.

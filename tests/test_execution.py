@@ -42,7 +42,8 @@ def largest_share(rows):
     return tasks.value_counts(normalize=True).max()
 
 
-def test_a_fleet_policy_owner_and_placeholder_car_are_spread_over_tasks(spark):
+def test_a_fleet_policy_owner_and_placeholder_car_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("motorlake.operators.history.MAX_EVENTS_PER_WINDOW", ROWS // 32)
     number = F.col("id")
     hot = F.when(number % 3 == 0, 1).otherwise(number)
     raw_claims = generated(spark, "raw_claims", claimid=number.cast("string"), policyid=hot.cast("string"))

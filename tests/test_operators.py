@@ -111,7 +111,9 @@ def test_chunks_join_up_to_the_whole_text(spark):
     assert chunks == expected
 
 
-def test_event_history_equals_brute_force_with_a_crowded_owner_and_day(spark):
+@pytest.mark.parametrize("window_limit", [0, 100, 1000])
+def test_event_history_equals_brute_force_with_a_crowded_owner_and_day(spark, monkeypatch, window_limit):
+    monkeypatch.setattr("motorlake.operators.history.MAX_EVENTS_PER_WINDOW", window_limit)
     random = Random(0)
     ids = [*random.sample(range(-1000, 1000), 300), 2**63 - 1, 2**63 - 2]
     days = [date(2024, 1, 1) + timedelta(offset) for offset in [0, 1, 30, 31, 32, 200, *[31] * 6]]
