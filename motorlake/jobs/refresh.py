@@ -17,6 +17,9 @@ from motorlake.operators.quality import union_all
 from motorlake.session import run_together, small_table
 from motorlake.sources.landing import LandingZone
 
+# A stop wastes the model calls of the batch that it falls in, so a large backlog of issues is explained in steps.
+ISSUE_FILES_PER_BATCH = 1000
+
 
 def refresh(warehouse: Warehouse, landing: LandingZone, model: TextModel, run_date: date) -> None:
     """Bring every table up to date with the files that have landed.
@@ -71,9 +74,10 @@ def _refresh_gold(warehouse: Warehouse) -> None:
 
 def _refresh_reports(warehouse: Warehouse, model: TextModel) -> None:
     kpi_inputs = [warehouse.gold(table.name).read() for table in (DIM_POLICY, FACT_CLAIMS, DIM_CUSTOMERS)]
+    issues = warehouse.silver("issues_combined").stream(ISSUE_FILES_PER_BATCH)
     jobs = [
         partial(gold.publish_insights, warehouse, *kpi_inputs, model),
         partial(gold.publish_briefs, warehouse, warehouse.silver("clean_claims").read(), model),
-        partial(gold.explain_new_issues, warehouse, warehouse.silver("issues_combined").stream(), model),
+        partial(gold.explain_new_issues, warehouse, issues, model),
     ]
     run_together(warehouse.spark, jobs)

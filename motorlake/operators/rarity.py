@@ -39,7 +39,7 @@ class Categories:
     def classify(self, value: Column) -> Column:
         """The value's position in ``labels``."""
         position = F.array_position(constant_array(self.domain, "string"), value).cast("int")
-        return F.coalesce(F.pmod(position - 1, len(self.domain) + 1), F.lit(len(self.domain) + 1))
+        return F.when(position > 0, position - 1).when(position == 0, len(self.domain)).otherwise(len(self.domain) + 1)
 
 
 @dataclass(frozen=True)

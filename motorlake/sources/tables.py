@@ -79,9 +79,9 @@ class Table:
         version = self._written()
         return self.spark.read.schema(version.schema).parquet(f"{self.path}/{version.parts[-1]}")
 
-    def stream(self) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an append-only table as a stream, with all the columns that it has by now."""
-        return file_stream(self.spark).schema(self._written().schema).parquet(self.path)
+        return file_stream(self.spark, files_per_batch).schema(self._written().schema).parquet(self.path)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A column that the table lacks is added to it, and is null for older rows."""
@@ -151,9 +151,10 @@ class Table:
         log.info("Wrote version %d of %s", version.number, self.path)
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of new files at any depth. By default Spark would skip files a week older than the newest one."""
-    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
