@@ -33,7 +33,8 @@ def check_feed(warehouse: Warehouse, feed: Feed, book: RuleBook, raw: DataFrame,
         return through(lambda rows: audit(rows, book), table.append)
 
     tables = [warehouse.silver(f"{output}_{feed.name}") for output in outputs]
-    drain(raw, tables[0].checkpoint, fan_out(*map(sink_for, outputs, tables)))
+    # Each set of outputs is a stream of its own, so that a smaller set cannot use up rows that a larger one needs.
+    drain(raw, f"{tables[0].checkpoint}/{'-'.join(outputs)}", fan_out(*map(sink_for, outputs, tables)))
     return tables
 
 

@@ -121,8 +121,9 @@ def test_three_tables_of_one_stream_stay_in_step(spark, warehouse, feeds):
         assert_same_rows(table.read().drop(*cleaning.STORED_ONLY), run_sql(feeds.folder, sql))
     assert_same_rows(summed_metrics(warehouse, "cars"), run_sql(feeds.folder, EXPECTATIONS_CARS))
 
-    with pytest.raises(StreamingQueryException, match="fed by another job"):
-        cleaning.quarantine_cars(spark, feeds.folder, warehouse.root)
+    for single_output in (cleaning.clean_cars, cleaning.quarantine_cars):
+        with pytest.raises(StreamingQueryException, match="fed by another job"):
+            single_output(spark, feeds.folder, warehouse.root)
 
 
 def test_a_replayed_batch_adds_nothing_to_a_customers_count(spark, warehouse, feeds):
