@@ -139,7 +139,8 @@ def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str
     """
     spark = docs.sparkSession
     output = output or work_folder(spark, "token-files")
-    write_token_files(docs, output, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), end_id=0)
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(docs, output, tokenizer_file, end_id=0)
     return read_token_files(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -74,8 +74,8 @@ def write_token_files(
     contents.write.options(maxRecordsPerFile=1, compression="none").text(path)
 
     parts = dict(sorted(map(tuple, sizes.get["parts"])))
-    index = {"ids_by_rank": ids_by_rank.tolist(), "part_starts": dict(zip(parts, accumulate(parts.values(), initial=0)))}
-    Folder(spark, path).write_text(INDEX, json.dumps(index))
+    starts = dict(zip(parts, accumulate(parts.values(), initial=0)))
+    Folder(spark, path).write_text(INDEX, json.dumps({"ids_by_rank": ids_by_rank.tolist(), "part_starts": starts}))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

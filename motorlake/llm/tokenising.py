@@ -1,10 +1,10 @@
 """Token ids from a ``tokenizers`` file, several times faster than encoding whole texts and with the same result.
 
 A byte-level BPE tokenizer first splits a text by a fixed pattern and never merges across the splits. So texts are cut
-at places where that pattern is certain to split, and the library sees each distinct piece only once per task.
+at places where that pattern is certain to split, and the library sees each distinct piece only once per task. A
+piece that is a single word needs no further split, and goes straight to the library's merge step.
 """
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from motorlake.llm.batches import binary_array, byte_buffer, chunks
+from motorlake.llm.batches import binary_array, byte_buffer, chunks, utf8
 
 BYTES = np.arange(256)
 IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -22,10 +22,13 @@ IS_OTHER_ASCII = (BYTES < 0x80) & ~IS_LETTER
 IS_VISIBLE_ASCII = (BYTES > 0x20) & (BYTES < 0x7F)
 # Every white space character beyond ASCII starts with one of these bytes in UTF-8.
 STARTS_NO_SPACE = (BYTES > 0x20) & ~np.isin(BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+# Latin, Greek and Cyrillic letters, on which all versions of Unicode agree.
+SINGLE_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+\z"
+# Byte-level vocabularies spell a visible Latin-1 byte as itself, and number the other bytes from U+0100.
+INVISIBLE_BYTES = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+SPELLING_OF_BYTE = [256 + INVISIBLE_BYTES.index(byte) if byte in INVISIBLE_BYTES else byte for byte in range(256)]
 
 REMEMBERED_BYTES = 32 << 20
-# The library's result objects are large, so it gets only this much text per call.
-LIBRARY_CALL_BYTES = 16 << 10
 
 
 def id_type(tokenizer: Tokenizer, end_id: int) -> np.dtype:
@@ -42,8 +45,6 @@ def token_ids(spark: SparkSession, text: Column, tokenizer: Tokenizer, end_id: i
 
     @F.arrow_udf("binary")
     def tokenise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        # Spark runs a task per core already.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = PieceEncoder(Tokenizer.from_str(definition.value))
         for texts in batches:
             for ids, edges in map(encoder.encode, chunks(texts.fill_null(""))):
@@ -74,8 +75,7 @@ class PieceEncoder:
         known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, binary_array(data, cuts)]).dictionary_encode()
         self._pieces = coded.dictionary
-        fresh = chunks(self._pieces[known:].cast(pa.string()), LIBRARY_CALL_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *map(self._ask_library, fresh)])
+        self._ids = pa.concat_arrays([self._ids, self._ask_library(self._pieces[known:].cast(pa.string()))])
         ids = self._ids.take(coded.indices[known:])
         return np.asarray(ids.values), np.asarray(ids.offsets)[np.searchsorted(cuts, edges)]
 
@@ -83,9 +83,15 @@ class PieceEncoder:
         self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
     def _ask_library(self, pieces: pa.Array) -> pa.Array:
-        texts = pieces.to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+        merge, ids, edges = self._tokenizer.model.tokenize, [], [0]
+        single_words = np.asarray(pc.match_substring_regex(pieces, SINGLE_WORD)) & self._may_cut
+        for piece, is_single_word in zip(utf8(pieces), single_words.tolist()):
+            if is_single_word:
+                ids += [token.id for token in merge(piece.decode("latin-1").translate(SPELLING_OF_BYTE))]
+            else:
+                ids += self._tokenizer.encode(piece.decode(), add_special_tokens=False).ids
+            edges.append(len(ids))
+        return pa.ListArray.from_arrays(np.array(edges, np.int32), np.array(ids, np.uint32))
 
     def _cuts(self, texts: pa.Array, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
         """Cut before the space that leads a word, where ASCII letters end, and after a lone line break."""
@@ -94,7 +100,8 @@ class PieceEncoder:
             place = np.flatnonzero(IS_OTHER_ASCII.take(data[1:-1])) + 1
             inside = np.ones(len(data) + 1, bool)
             inside[edges] = False
-            before, here, leads_word = data[place - 1], data[place], STARTS_NO_SPACE[data[place + 1]] & inside[place + 1]
+            before, here = data[place - 1], data[place]
+            leads_word = STARTS_NO_SPACE[data[place + 1]] & inside[place + 1]
             cut[place[IS_LETTER[before] | (here == ord(" ")) & leads_word]] = True
             cut[place[(here == ord("\n")) & IS_VISIBLE_ASCII[before] & leads_word] + 1] = True
             for token in self._added:

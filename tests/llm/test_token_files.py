@@ -24,7 +24,7 @@ from tests.support import tuples
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 TOKENIZER_FILE = str(TOKENIZERS / queries.TOKENIZER_FILE)
 TOKENIZER = Tokenizer.from_file(TOKENIZER_FILE)
-PIECES = [*"aZs't.!1 \n\t\r\x1c\x7f\x85\xa0  　éà漢😀́", "  ", "'ll", " the", "<|endoftext|>"]
+PIECES = [*"aZs't.!1 \n\t\r\x1c\x7f\x85\xa0  　éà×ʹЖς漢😀́", "  ", "'ll", " the", "<|endoftext|>"]
 
 
 def library_ids(text, tokenizer=TOKENIZER):
@@ -63,7 +63,8 @@ def test_remembering_and_forgetting_pieces_changes_no_id(name, monkeypatch):
 
 def test_the_query_equals_the_library(spark, tables):
     ids = [(doc_id, [*library_ids(text), 0]) for doc_id, text in read_rows(tables, "documents", "doc_id", "text")]
-    starts, doc_ids, sizes, checksums = zip(*tuples(queries.token_stream(spark, tables), "start", "doc_id", "n_tokens", "ids_crc32"))
+    stream = tuples(queries.token_stream(spark, tables), "start", "doc_id", "n_tokens", "ids_crc32")
+    starts, doc_ids, sizes, checksums = zip(*sorted(stream))
     expected = [(doc_id, len(own), zlib.crc32(np.array(own, "<u4"))) for doc_id, own in ids]
     assert Counter(zip(doc_ids, sizes, checksums)) == Counter(expected)
     assert list(doc_ids) == sorted(doc_ids, key=lambda doc_id: (doc_id is not None, doc_id or 0))
