@@ -110,7 +110,7 @@ def flagged_claims(scored: DataFrame) -> DataFrame:
 def top_cases(scored: DataFrame, quotas: Mapping[str, int] = BRIEF_QUOTAS) -> DataFrame:
     """The most suspicious distinct cases of each priority."""
     order = [F.desc("anomaly_score"), *CASE_TIE_BREAKERS]
-    return tier_quota(flagged_claims(scored).distinct(), "priority", quotas, order)
+    return tier_quota(flagged_claims(scored), "priority", quotas, order)
 
 
 def random_cases(scored: DataFrame, count: int, seed: int) -> DataFrame:

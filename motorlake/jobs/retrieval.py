@@ -11,11 +11,12 @@ from motorlake.models import SentenceEncoder
 from motorlake.operators.cells import Cells, assign_cells, fit_cells, probe_cells
 from motorlake.operators.documents import embed_text
 from motorlake.operators.neighbours import Search
-from motorlake.operators.selection import sample_share
-from motorlake.session import cached
 from motorlake.sources.tables import Table
 
-TRAINING_ROWS_PER_CELL = 100
+# Search needs cells that fit the data, not stable ones.
+INDEX_UNSETTLED = 0.1
+# Cell centres go to every task. This is 128 MB of them, enough for 270 billion vectors of 32 values.
+MAX_CENTRE_VALUES = 1 << 24
 
 
 def index_policies(warehouse: Warehouse, dim_policy: DataFrame, encoder: SentenceEncoder) -> Table:
@@ -51,20 +52,28 @@ def cluster_chunks(warehouse: Warehouse, chunks: DataFrame, count: int, seed: in
     return assign_cells(chunks, cells)
 
 
-def build_cell_index(warehouse: Warehouse, chunks: DataFrame, seed: int, max_cells: int = 256) -> None:
+def build_cell_index(warehouse: Warehouse, chunks: DataFrame, seed: int) -> None:
     """Store every chunk vector, ordered by cell, so that a search reads only the cells that it probes.
 
-    Search does not need stable cells, so they are drawn from a sample and only the placing of the vectors is a full
-    pass. More cells make that pass slower and each later search faster.
+    There are as many cells as the square root of the vectors, refined on all of them. If the stored index was built
+    from the same vectors and seed, it is kept, and the call costs one scan.
     """
+    index, stored_cells = warehouse.gold("cell_index"), warehouse.gold("cell_index_cells")
     vectors = chunks.select(*questions.CHUNK_SEARCH.item_keys, "embedding")
-    total = max(vectors.count(), 1)
-    count = min(math.isqrt(total), max_cells)
-    with cached(sample_share(vectors, count * TRAINING_ROWS_PER_CELL / total, seed)) as training:
-        cells = fit_cells(training, count, seed, max_passes=2)
-    placed = assign_cells(vectors, cells).drop("distance")
-    warehouse.gold("cell_index").replace(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
-    warehouse.gold("cell_index_cells").replace(cells.to_frame(warehouse.spark))
+    checksum = F.sum(F.xxhash64(F.lit(seed), *vectors.columns).cast("decimal(38, 0)"))
+    [(total, dimensions, checksum)] = vectors.agg(F.count("*"), F.max(F.size("embedding")), checksum).collect()
+    built_from = F.lit(f"{total}:{checksum}")
+
+    def is_current(table: Table) -> bool:
+        return table.exists() and not table.read().limit(1).where(F.col("built_from") == built_from).isEmpty()
+
+    if is_current(index) and is_current(stored_cells):
+        return
+    count = min(math.isqrt(total), MAX_CENTRE_VALUES // (dimensions or 1))
+    cells = fit_cells(vectors, count, seed, INDEX_UNSETTLED)
+    placed = assign_cells(vectors, cells).drop("distance").withColumn("built_from", built_from)
+    index.replace(placed.hint("rebalance", "cell").sortWithinPartitions("cell"))
+    stored_cells.replace(cells.to_frame(warehouse.spark).withColumn("built_from", built_from))
 
 
 def search_cell_index(warehouse: Warehouse, asked: DataFrame, search: Search = questions.CHUNK_SEARCH) -> DataFrame:

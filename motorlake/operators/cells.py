@@ -4,6 +4,7 @@ Spark ML's ``KMeans`` stops when the centres stop moving and may leave cells emp
 guarantees: settled members, centres that are exactly their means, and the same cells however the data is laid out.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,6 +18,9 @@ from motorlake.operators.vectors import as_matrix, closest, squared_distances
 from motorlake.session import small_table
 
 SEED_ROWS_PER_CELL = 40
+# Up to this many cells, a vector is compared with them all. Beyond it they are searched in two levels.
+FLAT_CELLS = 256
+GROUPS_PER_VECTOR = 3
 CELLS_SCHEMA = "cell int, anchor array<double>, centre array<double>, size bigint, spread double"
 TOTALS_SCHEMA = (
     "cell int, members bigint, moved bigint, scatter double, total array<double>, gap double, farthest array<double>"
@@ -48,36 +52,63 @@ class Cells:
         return cls(*(np.array([row[name] for row in rows]) for name in ("anchor", "centre", "size", "spread")))
 
 
+class Anchors:
+    """Finds the nearest of some anchors. Many anchors form groups, and a vector tries only the groups nearest to it.
+
+    That takes a number of comparisons near the square root of the anchors, and now and then gives a runner-up.
+    """
+
+    def __init__(self, anchors: np.ndarray):
+        self.points = anchors
+        groups = math.isqrt(GROUPS_PER_VECTOR * len(anchors)) if len(anchors) > FLAT_CELLS else 1
+        group = closest(anchors, _spread_out(anchors, groups, np.random.default_rng(0)), 1)[0][:, 0]
+        self._members = [np.flatnonzero(group == number) for number in np.unique(group)]
+        self._heads = np.array([anchors[members].mean(axis=0) for members in self._members])
+
+    def nearest(self, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The position of each vector's anchor, and the squared distance to it."""
+        cell, distance = np.zeros(len(matrix), np.int64), np.full(len(matrix), np.inf)
+        tried = closest(matrix, self._heads, GROUPS_PER_VECTOR)[0]
+        for group in np.unique(tried):
+            rows, members = np.flatnonzero((tried == group).any(axis=1)), self._members[group]
+            found, gap = (column[:, 0] for column in closest(matrix[rows], self.points[members], 1))
+            better = gap < distance[rows]
+            cell[rows[better]], distance[rows[better]] = members[found[better]], gap[better]
+        return cell, distance
+
+
 def fit_cells(vectors: DataFrame, count: int, seed: int, unsettled: float = 0.015, max_passes: int = 200) -> Cells:
     """Group usable embeddings into cells, until at most the ``unsettled`` share would move to another cell's centre.
 
-    Each pass is one scan, from which only sums per cell come back. A cell that is left empty restarts from an outlying
-    vector. There are no cells if there are no vectors.
+    Each pass is one scan of all vectors, from which only sums per cell come back. A cell that is left empty restarts
+    from an outlying vector. There are no cells if there are no vectors. Cells that do not settle are an error.
     """
-    sample = _seed_sample(vectors, count * SEED_ROWS_PER_CELL, seed)
+    few = count <= FLAT_CELLS
+    sample = _seed_sample(vectors, count * SEED_ROWS_PER_CELL if few else count, seed)
     if not len(sample):
         return Cells(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64), np.empty(0))
-    anchors = _spread_out(as_matrix(sample), count, np.random.default_rng(seed))
+    anchors = _spread_out(as_matrix(sample), count, np.random.default_rng(seed)) if few else as_matrix(sample)
     cells, _, outliers = _assign_all(vectors, anchors, anchors)
     for _ in range(max_passes - 1):
         anchors = cells.centres.copy()
         empty = np.flatnonzero(cells.sizes == 0)[: len(outliers)]
         anchors[empty] = outliers[: len(empty)]
         refined, moved, outliers = _assign_all(vectors, anchors, cells.anchors)
-        if not len(empty) and moved <= unsettled * cells.sizes.sum():
-            break
+        if len(empty) <= unsettled * count and moved <= unsettled * cells.sizes.sum():
+            return cells
         cells = refined
-    return cells
+    raise RuntimeError(f"The cells did not settle within {max_passes} passes")
 
 
 def assign_cells(vectors: DataFrame, cells: Cells) -> DataFrame:
     """Add each usable embedding's ``cell`` and its squared ``distance`` from that cell's centre."""
+    anchors, centres = Anchors(cells.anchors) if len(cells.anchors) else None, cells.centres
 
     @F.arrow_udf("struct<cell: int, distance: double>")
     def place(embeddings: pa.Array) -> pa.Array:
         matrix = as_matrix(embeddings)
-        cell = closest(matrix, cells.anchors, 1)[0][:, 0]
-        distance = ((matrix - cells.centres[cell]) ** 2).sum(axis=1)
+        cell, _ = anchors.nearest(matrix)
+        distance = ((matrix - centres[cell]) ** 2).sum(axis=1)
         return pa.StructArray.from_arrays([pa.array(cell, pa.int32()), pa.array(distance)], ["cell", "distance"])
 
     return vectors.withColumn("place", place("embedding")).select(*vectors.columns, "place.*")
@@ -133,7 +164,8 @@ def _spread_out(sample: np.ndarray, count: int, random: np.random.Generator) ->
 
 def _assign_all(vectors: DataFrame, anchors: np.ndarray, previous: np.ndarray) -> tuple[Cells, int, np.ndarray]:
     """One scan: the cells of these anchors, how many vectors changed cell, and each cell's farthest member."""
-    partial = vectors.select("embedding").mapInArrow(lambda rows: _totals(rows, anchors, previous), TOTALS_SCHEMA)
+    now, before = Anchors(anchors), Anchors(previous)
+    partial = vectors.select("embedding").mapInArrow(lambda rows: _totals(rows, now, before), TOTALS_SCHEMA)
     per_cell = partial.groupBy("cell").agg(
         *(F.sum(name).alias(name) for name in ("members", "moved", "scatter")),
         F.array(*(F.sum(F.get("total", axis)) for axis in range(anchors.shape[1]))).alias("total"),
@@ -151,16 +183,17 @@ def _assign_all(vectors: DataFrame, anchors: np.ndarray, previous: np.ndarray) -
     return cells, sum(row.moved for row in totals), np.reshape(outliers, (-1, anchors.shape[1]))
 
 
-def _totals(batches: Iterator[pa.RecordBatch], anchors: np.ndarray, previous: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _totals(batches: Iterator[pa.RecordBatch], now: Anchors, before: Anchors) -> Iterator[pa.RecordBatch]:
     """Reduce one task's vectors to a row per cell."""
+    anchors = now.points
     members, moved = np.zeros((2, len(anchors)), np.int64)
     scatter, gap = np.zeros((2, len(anchors)))
     total, farthest = np.zeros((2, *anchors.shape))
     for batch in batches:
         matrix = as_matrix(batch["embedding"])
-        cell, distance = (column[:, 0] for column in closest(matrix, anchors, 1))
+        cell, distance = now.nearest(matrix)
         np.add.at(members, cell, 1)
-        np.add.at(moved, cell, cell != closest(matrix, previous, 1)[0][:, 0])
+        np.add.at(moved, cell, cell != before.nearest(matrix)[0])
         np.add.at(scatter, cell, distance)
         np.add.at(total, cell, matrix)
         np.maximum.at(gap, cell, distance)

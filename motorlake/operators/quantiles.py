@@ -61,7 +61,8 @@ def exact_percentiles(rows: DataFrame, columns: Sequence[str], share: float) ->
 def approximate_percentiles(rows: DataFrame, columns: Sequence[str], share: float, accuracy: int = 20_000) -> DataFrame:
     """One row per column with ``name``, ``value_count`` and ``value``, from one pass and sketches of bounded size.
 
-    The value is one of the column's own, and its rank is off by at most about ``value_count / accuracy``.
+    The value is one of the column's own, and its rank is off by at most about ``value_count / accuracy``. Give it
+    stored rows: their tasks are merged to bound the sketches, which would undo the splitting of a skewed join.
     """
     estimates = [(F.lit(name), F.count(name), F.percentile_approx(name, share, accuracy)) for name in columns]
     return rows.coalesce(MAX_SKETCHES).agg(rows_of(estimates, "name", "value_count", "value"))

@@ -1,14 +1,14 @@
 """A model of which combinations of values are usual, learned without labels.
 
 Each trait of a row is compared with the rows that share its context: a large repair bill is ordinary after major damage
-and odd after a scratch. Fitting is one aggregation whose size depends on the traits alone, and scoring is a sum of
+and odd after a scratch. Fitting is two aggregations whose sizes depend on the traits alone, and scoring is a sum of
 look-ups, so it needs no join and works on a stream.
 """
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from itertools import pairwise, product
+from dataclasses import dataclass, replace
+from itertools import accumulate, pairwise, product
 from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 from motorlake.functions.columns import constant_array
 from motorlake.session import small_table
 
-MODEL_SCHEMA = "slot int, surprise double, reason string"
+MODEL_SCHEMA = "slot int, surprise double, reason string, trait string, first double, tail_rate double"
 PRIOR_COUNT = 0.5
+# The share of a numeric trait's values that its closed bands are scaled to cover.
+BANDED_SHARE = 0.99
+LARGEST_POWER = 1023
+# Each doubling at least halves the odds. Otherwise a few absurd values would make their own kind look usual.
+LEAST_TAIL_RATE = math.log(2)
 
 # The last two classes of every trait.
 UNUSABLE = ("invalid", "missing")
@@ -46,12 +51,30 @@ class Categories:
 class Bands:
     """A numeric column in ``count`` bands from ``first`` upwards, each twice as wide as the one before.
 
-    Values from 0 to ``first`` have a class of their own, and negative ones are invalid.
+    Values from 0 to ``first`` have a class of their own, and negative ones are invalid. The last band is open: each
+    doubling beyond its edge adds ``tail_rate`` to the surprise. Fitting learns ``first`` and ``tail_rate``.
     """
 
-    first: int
     count: int
     given: Sequence[str] = ()
+    first: int = 1
+    tail_rate: float = 0.0
+
+    def fitted(self, counts: Mapping[int, int]) -> "Bands":
+        """These bands scaled to a column, given how many of its values lie just below each power of two."""
+        powers = sorted(counts)
+        totals_below = zip(powers, accumulate(map(counts.get, powers)))
+        covering = next((power for power, below in totals_below if below >= BANDED_SHARE * sum(counts.values())), 0)
+        top = max(covering, self.count - 1)
+        # The doublings beyond the top edge are taken as exponential, with one value one doubling beyond as a prior.
+        beyond = {power - top - 0.5: count for power, count in counts.items() if power > top}
+        rate = (1 + sum(beyond.values())) / (1 + sum(doublings * count for doublings, count in beyond.items()))
+        return replace(self, first=2 ** (top - self.count + 1), tail_rate=max(rate, LEAST_TAIL_RATE))
+
+    def tail_surprise(self, value: Column) -> Column:
+        """What a value adds to the surprise of its class by lying far into the open band; otherwise 0."""
+        times_the_edge = F.nanvl(value / float(self.first * 2 ** (self.count - 1)), F.lit(1.0))
+        return self.tail_rate * F.log2(F.greatest(times_the_edge, F.lit(1.0)))
 
     @property
     def labels(self) -> list[str]:
@@ -62,7 +85,7 @@ class Bands:
 
     def classify(self, value: Column) -> Column:
         """The value's position in ``labels``."""
-        doublings = F.log2(F.greatest(value * 2.0 / self.first, F.lit(1.0)))
+        doublings = F.log2(F.greatest(value * 2.0 / float(self.first), F.lit(1.0)))
         band = F.least(doublings, F.lit(float(self.count))).cast("int")
         return F.when(value >= 0, band).when(value < 0, self.count + 1).otherwise(self.count + 2)
 
@@ -76,28 +99,36 @@ def fit_rarity(rows: DataFrame, traits: Traits) -> DataFrame:
     An invalid or missing value is a fault of the export, which the quality checks report. It gets the mean surprise of
     its context, so that it makes a row neither more nor less unusual.
     """
+    traits = _with_fitted_bands(rows, traits)
     # For a plain explode Catalyst would compute the slots twice more, to test that there are any.
     seen = _with_slots(rows, traits).select(F.explode_outer("slots").alias("slot")).groupBy("slot").count()
     counts = dict(seen.collect())
     model = []
-    for reasons in _contexts(traits):
+    for name, reasons in _contexts(traits):
         slots = range(len(model), len(model) + len(reasons))
         weights = [counts.get(slot, 0) + PRIOR_COUNT for slot in slots[: -len(UNUSABLE)]]
         surprises = [math.log(sum(weights) / weight) for weight in weights]
-        model += zip(slots, surprises + [fmean(surprises, weights)] * len(UNUSABLE), reasons)
+        surprises += [fmean(surprises, weights)] * len(UNUSABLE)
+        scale = (float(traits[name].first), traits[name].tail_rate) if name in _numeric(traits) else (None, None)
+        model += [(*row, name, *scale) for row in zip(slots, surprises, reasons)]
     return small_table(rows.sparkSession, model, MODEL_SCHEMA)
 
 
 def score_rarity(rows: DataFrame, traits: Traits, model: DataFrame) -> DataFrame:
     """Add ``outlier_score``, the row's summed surprise, and ``reason``, its most surprising trait in words."""
-    _, surprises, reasons = zip(*sorted(model.collect()))
-    if list(reasons) != [reason for context in _contexts(traits) for reason in context]:
+    slots = sorted(model.collect())
+    surprises, reasons = [slot.surprise for slot in slots], [slot.reason for slot in slots]
+    scales = {slot.trait: {"first": int(slot.first), "tail_rate": slot.tail_rate} for slot in slots if slot.first}
+    bands = {name: replace(traits[name], **scales.get(name, {})) for name in _numeric(traits)}
+    traits = {**traits, **bands}
+    if reasons != [reason for _, context in _contexts(traits) for reason in context]:
         raise ValueError("The model was fitted with other traits")
     surprise_of = constant_array(surprises, "double")
+    tails = F.array(*(bands[name].tail_surprise(F.col(name)) if name in bands else F.lit(0.0) for name in traits))
     worst_slot = F.element_at("slots", F.array_position("surprises", F.array_max("surprises")).cast("int"))
     return (
         _with_slots(rows, traits)
-        .withColumn("surprises", F.transform("slots", lambda slot: F.get(surprise_of, slot)))
+        .withColumn("surprises", F.zip_with("slots", tails, lambda slot, tail: F.get(surprise_of, slot) + tail))
         .select(
             *rows.columns,
             F.aggregate("surprises", F.lit(0.0), lambda total, surprise: total + surprise).alias("outlier_score"),
@@ -106,12 +137,26 @@ def score_rarity(rows: DataFrame, traits: Traits, model: DataFrame) -> DataFrame
     )
 
 
-def _contexts(traits: Traits) -> Iterator[list[str]]:
-    """For each trait and context, in the order of their slots, a description of each class."""
+def _numeric(traits: Traits) -> list[str]:
+    return [name for name, trait in traits.items() if isinstance(trait, Bands)]
+
+
+def _with_fitted_bands(rows: DataFrame, traits: Traits) -> Traits:
+    names = _numeric(traits)
+    values = rows.select(F.posexplode(F.array(*names).cast("array<double>")).alias("trait", "value")).dropna()
+    power = F.least(F.floor(F.log2(F.greatest(F.col("value") * 2, F.lit(1.0)))), F.lit(LARGEST_POWER))
+    histograms = {name: {} for name in names}
+    for trait, power_above, count in values.where("value >= 0").groupBy("trait", power).count().collect():
+        histograms[names[trait]][power_above] = count
+    return {**traits, **{name: traits[name].fitted(histograms[name]) for name in names}}
+
+
+def _contexts(traits: Traits) -> Iterator[tuple[str, list[str]]]:
+    """For each trait and context, in the order of their slots, the trait's name and a description of each class."""
     for name, trait in traits.items():
         for context in product(*(traits[other].labels for other in trait.given)):
             setting = " and ".join(f"{other} is {label}" for other, label in zip(trait.given, context))
-            yield [f"{name} is {label} while {setting}" if setting else f"{name} is {label}" for label in trait.labels]
+            yield name, [f"{name} is {label}{setting and ' while '}{setting}" for label in trait.labels]
 
 
 def _with_slots(rows: DataFrame, traits: Traits) -> DataFrame:

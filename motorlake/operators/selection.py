@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from motorlake.session import shuffle_partitions
+
 
 def cap_rows(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
     """The first rows of a table in ascending order, nulls first; of a stream, the first to arrive over all its runs."""
@@ -12,17 +14,17 @@ def cap_rows(rows: DataFrame, count: int, order: Sequence[str]) -> DataFrame:
 
 
 def tier_quota(rows: DataFrame, tier: str, quotas: Mapping[str, int], order: Sequence[str | Column]) -> DataFrame:
-    """The first rows of each tier, up to its quota.
+    """The first distinct rows of each tier, up to its quota.
 
-    The filter on the largest quota is a constant, which lets Spark cut each tier down before the shuffle.
+    There are few tiers, so each is first cut down in as many slices as there are tasks. Equal rows share a slice. Only
+    what is left, a quota per slice, is made distinct and meets in one window.
     """
-    place = F.col("place")
+    place, largest = F.col("place"), max(quotas.values(), default=0)
     quota = F.coalesce(*(F.when(F.col(tier) == name, count) for name, count in quotas.items()), F.lit(0))
-    return (
-        rows.withColumn("place", F.row_number().over(Window.partitionBy(tier).orderBy(*order)))
-        .where((place <= max(quotas.values(), default=0)) & (place <= quota))
-        .drop("place")
-    )
+    own_slice = Window.partitionBy(tier, F.pmod(F.hash(*rows.columns), F.lit(shuffle_partitions(rows.sparkSession))))
+    shortlist = rows.withColumn("place", F.dense_rank().over(own_slice.orderBy(*order))).where(place <= largest)
+    ranked = shortlist.distinct().withColumn("place", F.row_number().over(Window.partitionBy(tier).orderBy(*order)))
+    return ranked.where((place <= largest) & (place <= quota)).drop("place")
 
 
 def lottery_ticket(seed: int, *columns: str | Column) -> Column:

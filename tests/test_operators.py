@@ -1,6 +1,7 @@
 """The general operators, against brute force and their algebraic laws."""
 
 import math
+import re
 from collections import Counter
 from datetime import date, timedelta
 from random import Random
@@ -17,7 +18,8 @@ from motorlake.operators.joins import orphan_keys, splittable_join
 from motorlake.operators.quality import union_all
 from motorlake.operators.quantiles import Percentile, approximate_percentiles, exact_percentiles
 from motorlake.operators.selection import sample_rows, tier_quota
-from tests.support import assert_same_rows, frame, tuples
+from motorlake.session import stage
+from tests.support import assert_same_rows, executed_plan, frame, tuples
 
 
 def test_nan_is_not_blank(spark):
@@ -84,6 +86,13 @@ def test_tier_quota(spark):
     assert tuples(tier_quota(rows, "tier", {"a": 2, "b": 1, "absent": 5}, ["n"])) == [("a", 1), ("a", 2), ("b", 1)]
 
 
+def test_a_large_quota_sends_no_whole_tier_through_one_task(spark):
+    rows = spark.range(60_000, numPartitions=4).select(F.lit("a").alias("tier"), (F.col("id") % 30_000).alias("n"))
+    first = tier_quota(stage(rows, "tiers"), "tier", {"a": 1001}, ["n"])
+    assert tuples(first) == [("a", n) for n in range(1001)]
+    assert re.search(r"hashpartitioning\(tier#\d+, \w+#", re.findall("Exchange .*", executed_plan(first))[-1])
+
+
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(spark):
     rows = spark.range(500).select((F.col("id") % 200).alias("n"))
     assert tuples(sample_rows(rows, 5, seed=1)) == tuples(sample_rows(rows.repartition(3), 5, seed=1))

@@ -9,7 +9,8 @@ from motorlake.insurance import questions
 from motorlake.insurance.questions import CHUNK_SEARCH
 from motorlake.jobs import retrieval
 from motorlake.models import HashingEncoder
-from motorlake.operators.cells import Cells
+from motorlake.operators import cells
+from motorlake.operators.cells import Anchors, Cells, fit_cells
 from motorlake.operators.documents import embed_text
 from motorlake.plans import retrieval as queries
 from motorlake.plans.inputs import SCHEMAS
@@ -88,6 +89,32 @@ def test_approximate_search_on_sample_data(spark, medium_data):
     assert np.mean([hit[4] <= fifth[hit[0]] + 1e-9 for hit in hits]) >= 0.95
 
 
+def test_the_cell_index_grows_with_the_chunks_and_is_reused_until_they_change(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(cells, "FLAT_CELLS", 20)
+    vectors, asked = clustered(3600, seed=4), clustered(30, seed=5)
+
+    def build(count):
+        retrieval.build_cell_index(warehouse, chunk_frame(spark, vectors[:count]), seed=0)
+        stored = Cells.from_frame(warehouse.gold("cell_index_cells").read())
+        return len(stored.sizes), stored.sizes.sum(), set(warehouse.gold("cell_index").read().inputFiles())
+
+    small, large, again = build(100), build(3600), build(3600)
+    assert (small[:2], large[:2]) == ((10, 100), (60, 3600)) and again == large
+    fifth = np.sort(distances(asked, vectors), axis=1)[:, 4]
+    hits = tuples(retrieval.search_cell_index(warehouse, question_frame(spark, asked)))
+    assert len(hits) == 150 and np.mean([hit[4] <= fifth[hit[0]] + 1e-9 for hit in hits]) >= 0.9
+
+
+def test_two_levels_of_anchors_nearly_always_give_the_nearest():
+    anchors, vectors = np.unique(clustered(3000, seed=6), axis=0), clustered(600, seed=7)
+    assert np.mean(Anchors(anchors).nearest(vectors)[0] == distances(vectors, anchors).argmin(axis=1)) > 0.85
+
+
+def test_cells_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_cells(chunk_frame(spark, clustered(900, seed=3)), 24, seed=0, unsettled=0, max_passes=2)
+
+
 def test_cells_are_stable_filled_and_centred_on_their_members(spark, warehouse):
     vectors = clustered(900, seed=3)
     placed = tuples(retrieval.cluster_chunks(warehouse, chunk_frame(spark, vectors), 24, seed=0).drop("embedding"))
