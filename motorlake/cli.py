@@ -10,10 +10,13 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from motorlake.insurance.dimensions import DIM_POLICY
+from motorlake.insurance.feeds import FEEDS
 from motorlake.jobs import retrieval
+from motorlake.jobs.bronze import typed_bronze
 from motorlake.jobs.monitoring import monitor
 from motorlake.jobs.refresh import refresh, row_counts
 from motorlake.jobs.warehouse import Warehouse
+from motorlake.jobs.withdrawal import withdraw
 from motorlake.plans.catalog import named_queries
 from motorlake.plans.inputs import RUN_DATE_SETTING
 from motorlake.session import build_session, small_table
@@ -26,6 +29,8 @@ POSITIONALS = {
     "warehouse": {"help": "the root of the stored tables"},
     "data": {"help": "a warehouse, or a folder with one NAME.parquet per input table"},
     "name": {"help": "one of the names that list shows", "choices": named_queries(), "metavar": "name"},
+    "feed": {"help": "the feed that the files belong to", "choices": [feed.name for feed in FEEDS]},
+    "files": {"help": "one or more paths below the landing folder", "nargs": "+"},
     "statement": {"help": "one SQL query"},
     "questions": {"help": "one or more questions, each in quotes", "nargs": "+"},
 }
@@ -51,6 +56,13 @@ def _monitor(arguments: argparse.Namespace) -> None:
     monitor(_warehouse(arguments))
 
 
+def _withdraw(arguments: argparse.Namespace) -> None:
+    """Back files out of the clean tables, dimensions and facts for good, and show the keys that change."""
+    warehouse = _warehouse(arguments)
+    rows = [(arguments.feed, path) for path in arguments.files]
+    withdraw(warehouse, small_table(warehouse.spark, rows, "entity string, file_path string")).show(ROWS_SHOWN, 60)
+
+
 def _list(_: argparse.Namespace) -> None:
     """Show the named queries."""
     for name, query in named_queries().items():
@@ -70,9 +82,12 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _sql(arguments: argparse.Namespace) -> None:
-    """Run Spark SQL over the warehouse, whose tables are named like gold_fact_claims."""
+    """Run Spark SQL over the warehouse, whose tables are named like gold_fact_claims; typed_cars types new columns."""
     warehouse = _warehouse(arguments)
     warehouse.create_views()
+    for feed in FEEDS:
+        if warehouse.bronze(feed.name).exists():
+            typed_bronze(warehouse, feed).createOrReplaceTempView(f"typed_{feed.name}")
     warehouse.spark.sql(arguments.statement).show(ROWS_SHOWN, truncate=60)
 
 
@@ -136,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("refresh", _refresh, "landing", "warehouse")
     add("monitor", _monitor, "warehouse")
+    add("withdraw", _withdraw, "warehouse", "feed", "files")
     add("list", _list)
     run = add("run", _run, "name", "data")
     run.add_argument("--output", help="the root for the tables that the query keeps between runs")

@@ -4,14 +4,17 @@ A plain cast is too forgiving for these feeds: it takes ``1e3``, ``NaN``, ``12d`
 therefore checks the shape of the text first.
 """
 
+import math
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Shapes of the text that each type accepts. A double with more than 308 digits would become infinite.
+# Shapes of the text that each type accepts.
 SHAPES = {
     "int": r"[+-]?[0-9]+",
     "bigint": r"[+-]?[0-9]+",
-    "double": r"[+-]?0*[0-9]{1,308}(?:\.[0-9]+)?",
+    "double": r"[+-]?[0-9]+(?:\.[0-9]+)?",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "boolean": r"(?i:true|false)",
 }
@@ -21,11 +24,19 @@ DAY_FIRST_TIME = r"\d\d-\d\d-(?!0000)\d{4} (?:[01]\d|2[0-3]):[0-5]\d"
 
 
 def parse_as(text: Column, data_type: str, padded: bool = False) -> Column:
-    """Read text as a string or as one of the types in ``SHAPES``; ``padded`` allows outer spaces."""
+    """Read text as a string or as one of the types in ``SHAPES``, within its range; ``padded`` allows outer spaces."""
     if data_type == "string":
         return text
-    shape = f" *{SHAPES[data_type]} *" if padded else SHAPES[data_type]
-    return F.when(_matches(text, shape), text.try_cast(data_type))
+    readable, value = has_shape(text, data_type, padded), text.try_cast(data_type)
+    if data_type == "double":
+        # Only a very long text can overflow, so no other is cast twice.
+        readable &= (F.octet_length(text) <= sys.float_info.max_10_exp) | (F.abs(value) < math.inf)
+    return F.when(readable, value)
+
+
+def has_shape(text: Column, data_type: str, padded: bool = False) -> Column:
+    """Whether text is written as one of the types in ``SHAPES``, whatever its size."""
+    return _matches(text, f" *{SHAPES[data_type]} *" if padded else SHAPES[data_type])
 
 
 def first_number(text: Column) -> Column:

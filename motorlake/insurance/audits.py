@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.conditions import holds
@@ -24,6 +24,7 @@ Frames = Mapping[str, DataFrame]
 ISSUE_CAPS = {"claims": 5, "customers": 5}
 ISSUE_ORDER = ("file_loaded_date", "file_path", "column_name", "record_id", "issue_value")
 
+RULE_COLUMNS = ("table_name", "column_name", "rule_name")
 AUDIT_MARKS = ("quarantined_drop", "quarantined_warn", "has_issue")
 
 
@@ -49,14 +50,28 @@ def combined_issues(logs: Frames, caps: Mapping[str, int] | None = None) -> Data
     return union_all(cap_rows(log, caps[feed], ISSUE_ORDER) if feed in caps else log for feed, log in logs.items())
 
 
-def daily_issue_counts(issues: DataFrame) -> DataFrame:
-    """Issues per rule and UTC day of loading, from a table or a stream."""
-    load_date = utc_date(F.col("file_loaded_date")).alias("load_date")
-    return issues.groupBy(load_date, "table_name", "column_name", "rule_name").agg(
-        F.count("*").alias("issue_count"), F.max("file_loaded_date").alias("last_loaded")
+def issue_sightings(issues: DataFrame) -> DataFrame:
+    """Each issue of a table or a stream as a count of one for its rule and UTC day of loading."""
+    loaded = F.col("file_loaded_date")
+    once = F.lit(1).cast("bigint").alias("issue_count")
+    return issues.select(utc_date(loaded).alias("load_date"), *RULE_COLUMNS, once, loaded.alias("last_loaded"))
+
+
+def daily_issue_counts(sightings: DataFrame) -> DataFrame:
+    """Issues per rule and day, from ``issue_sightings`` or from earlier counts."""
+    return sightings.groupBy("load_date", *RULE_COLUMNS).agg(
+        F.sum("issue_count").alias("issue_count"), F.max("last_loaded").alias("last_loaded")
     )
 
 
+def expectation_trend(history: DataFrame) -> DataFrame:
+    """The counts of every expectation at every refresh, with its ``failure_rate`` and the ``previous_rate``."""
+    counts = history.select("refresh_no", "entity", "rule_name", "action", "checked_rows", "failed_rows")
+    rated = counts.withColumn("failure_rate", F.try_divide("failed_rows", "checked_rows"))
+    in_order = Window.partitionBy("entity", "rule_name").orderBy("refresh_no")
+    return rated.withColumn("previous_rate", F.lag("failure_rate").over(in_order))
+
+
 def issue_rates(raw: Frames, run_date: date) -> DataFrame:
     """For each rule that was broken, the share of its feed's rows and the number of files that it affects."""
     return union_all(quality.issue_rates(raw[feed], book) for feed, book in rule_books(run_date).items())
@@ -74,6 +89,14 @@ def file_scorecard(raw: Frames, run_date: date) -> DataFrame:
     return files.join(F.broadcast(one_row_per_feed), "entity")
 
 
+def bad_files(scorecard: DataFrame, times: int = 2) -> DataFrame:
+    """The ``entity`` and ``file_path`` of files that drop over so many times their feed's share of rows, exactly."""
+    totals = [F.sum(name).cast("decimal(19, 0)").alias(f"all_{name}") for name in ("drop_count", "row_count")]
+    one_row_per_feed = F.broadcast(scorecard.groupBy("entity").agg(*totals))
+    is_bad = F.col("drop_count") * F.col("all_row_count") > times * F.col("row_count") * F.col("all_drop_count")
+    return scorecard.join(one_row_per_feed, "entity").where(is_bad).select("entity", "file_path")
+
+
 def reconciliation(raw: Frames, run_date: date) -> DataFrame:
     """Count each feed's raw rows by where they ended up. Rows with four false marks were lost without a trace."""
     marked = []

@@ -84,6 +84,7 @@ SILVER_COLUMNS = (
 
 IN_DOMAIN = {column: f"{column} IN {domain}" for column, domain in DOMAINS.items()}
 BAD_DECISION = f"NOT {IN_DOMAIN['claim_rejected']}"
+REQUIRED_FIELDS = ("claimid", "policyid", "incident_date", "claim_logged_on")
 BOTH_IDS = "ClaimID is {claimid} and PolicyID is {policyid}"
 
 RULES = RuleBook(
@@ -104,7 +105,7 @@ RULES = RuleBook(
         Expectation("valid_bodily_injuries", WARN, "bodily_injuries > 0"),
         Expectation("valid_witnesses", WARN, "witnesses > 0"),
     ),
-    quarantine={DROP: ("'NULL' IN (claimid, policyid, incident_date, claim_logged_on)", BAD_DECISION)},
+    quarantine={DROP: (*(f"{field} = 'NULL'" for field in REQUIRED_FIELDS), BAD_DECISION)},
     terms={"incident_day": "substring_index(incident_date, ':', 1)"},
     issues=(
         IssueRule(

@@ -13,6 +13,7 @@ CUSTOMERS = Feed(
     name="customers",
     keyword="customers",
     file_format="csv",
+    id_columns=("customerid", "customer_id", "cust_id"),
     columns={
         "customerid": "bigint",
         "customer_id": "bigint",
@@ -39,6 +40,7 @@ CARS = Feed(
     name="cars",
     keyword="cars",
     file_format="csv",
+    id_columns=("car_id",),
     columns={
         "car_id": "bigint",
         "name": "string",
@@ -58,6 +60,7 @@ POLICIES = Feed(
     name="policies",
     keyword="policy",
     file_format="csv",
+    id_columns=("policy_number",),
     columns={
         "policy_number": "bigint",
         "policy_bind_date": "date",
@@ -75,6 +78,7 @@ SALES = Feed(
     name="sales",
     keyword="sales",
     file_format="csv",
+    id_columns=("sales_id",),
     columns={
         "sales_id": "bigint",
         "ad_placed_on": "string",
@@ -94,6 +98,7 @@ CLAIMS = Feed(
     name="claims",
     keyword="claims",
     file_format="json",
+    id_columns=("claimid",),
     columns={
         "claimid": "string",
         "policyid": "string",

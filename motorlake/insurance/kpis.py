@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from motorlake.functions.columns import rows_of
 from motorlake.functions.money import money_mean, money_total, percent
-from motorlake.insurance.claims import is_rejected, payout
+from motorlake.insurance.claims import payout
 from motorlake.operators.quality import union_all
 
 
@@ -81,12 +81,15 @@ def policy_figures(dim_policy: DataFrame) -> DataFrame:
     )
 
 
-def claim_figures(fact_claims: DataFrame, processing_days: str = "days_to_process_claim") -> DataFrame:
+def claim_figures(
+    fact_claims: DataFrame, processing_days: str = "days_to_process_claim", rejected_value: str = "Y"
+) -> DataFrame:
     """One row with claim volume, rejections, processing time and payout.
 
-    Pass ``claim_processed_in_days`` to measure plainly from logging to processing.
+    Pass ``claim_processed_in_days`` to measure plainly from logging to processing. ``rejected_value`` is the decision
+    that counts as a rejection.
     """
-    claims, rejected = F.count("*"), F.count_if(is_rejected())
+    claims, rejected = F.count("*"), F.count_if(F.col("claim_rejected") == rejected_value)
     return fact_claims.agg(
         claims.alias("total_claims"),
         rejected.alias("rejected_claims"),

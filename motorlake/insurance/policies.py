@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from motorlake.operators.quality import DROP, WARN, Expectation, IssueRule, RuleBook, expect_drop
 
@@ -93,6 +93,6 @@ def clean(raw: DataFrame, run_date: date) -> DataFrame:
     return expect_drop(raw, rules(run_date).expectations)
 
 
-def bind_dates(raw: DataFrame) -> DataFrame:
+def bind_dates(raw: DataFrame, *carry: Column) -> DataFrame:
     """All that a claim needs of a policy row, valid or not: its number and the start of its cover."""
-    return raw.select("policy_number", "policy_bind_date")
+    return raw.select("policy_number", "policy_bind_date", *carry)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.conditions import holds
-from motorlake.functions.text import has_words
+from motorlake.functions.text import has_words, single_spaced, strip
 from motorlake.models import SentenceEncoder, TextModel
 from motorlake.operators.documents import embed_text, render, split_into_chunks
 from motorlake.operators.generation import Request, generate_text, generation_status
@@ -29,11 +29,11 @@ ANSWER_REQUEST = Request(
     temperature=0.3,
     system="You answer questions about motor policies from the passages you are shown, and from nothing else.",
 )
+LABELLED_PASSAGE = "[Policy %d] %s"
 ANSWER_PROMPT = """Passages, the most relevant first:
 
-{context}
+{passages}
 
-- Policies shown: {source_policies}
 - Question: {question}
 Answer in a few sentences, and give the policy number behind each statement. The passages are only the closest few, so \
 say so if the question asks for a count or an average, or if they do not settle it."""
@@ -61,12 +61,14 @@ def policy_index(
 def retrieve_context(questions: DataFrame, chunks: DataFrame, search: Search = CHUNK_SEARCH) -> DataFrame:
     """Per question with hits: the ``cited`` policies and the ``context`` in rank order, and a ``confidence_score``.
 
+    ``passages`` is the context with each chunk's policy number in front of it, since a chunk need not name its policy.
     Both inputs need a usable ``embedding``. Confidence is 1 for perfect hits and falls with their mean distance.
     """
     hits = search.run(questions, chunks, carry=["chunk"])
     # A question has at most search.count hits, so its list is small.
     ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "policy_number", "chunk", "distance")))
     mean_distance = F.aggregate("hits.distance", F.lit(0.0), lambda total, distance: total + distance) / F.size("hits")
+    labelled = F.transform("hits", lambda hit: F.format_string(LABELLED_PASSAGE, hit.policy_number, hit.chunk))
     return (
         hits.groupBy("question_id")
         .agg(ranked.alias("hits"))
@@ -77,6 +79,7 @@ def retrieve_context(questions: DataFrame, chunks: DataFrame, search: Search = C
             F.size("hits").alias("hit_count"),
             F.array_distinct("hits.policy_number").cast("array<string>").alias("cited"),
             F.array_join("hits.chunk", "\n\n").alias("context"),
+            F.array_join(labelled, "\n\n").alias("passages"),
             (1 / (1 + mean_distance)).alias("confidence_score"),
         )
     )
@@ -111,3 +114,27 @@ def generate_answers(contexts: DataFrame, model: TextModel) -> DataFrame:
         F.lit(model.name).alias("model_name"),
         generation_status(),
     )
+
+
+def history_report(history: DataFrame, low_confidence: float) -> DataFrame:
+    """Per question, regardless of case and spacing: how often it was asked, how many answers it got, and how surely.
+
+    A question that is asked over and over is first reduced to one row per answer that it got.
+    """
+    text = F.coalesce(single_spaced(strip(F.lower("question"))), F.lit("")).alias("question_text")
+    confidence = F.col("confidence_score")
+    per_answer = history.groupBy(text, "answer", "source_policies").agg(
+        F.count("*").alias("times"),
+        F.min(confidence).alias("least"),
+        F.sum(confidence).alias("total"),
+        F.count_if(confidence < low_confidence).alias("low"),
+    )
+    cited = F.flatten(F.collect_set(F.split("source_policies", ",").cast("array<bigint>")))
+    return per_answer.groupBy("question_text").agg(
+        F.sum("times").alias("times_asked"),
+        F.count_distinct("answer").alias("answer_count"),
+        F.array_join(F.sort_array(F.array_distinct(cited)).cast("array<string>"), ",").alias("cited_policies"),
+        F.min("least").alias("min_confidence"),
+        (F.sum("total") / F.sum("times")).alias("avg_confidence"),
+        F.sum("low").alias("low_confidence_count"),
+    )

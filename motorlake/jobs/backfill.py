@@ -1,13 +1,15 @@
 """Running a streaming job over stored history, one period at a time."""
 
-from collections.abc import Callable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from motorlake.jobs.warehouse import Warehouse
+from motorlake.operators.quality import union_all
 from motorlake.session import run_together
 from motorlake.sources.replay import Replay
 
@@ -20,7 +22,7 @@ class Backfill:
     def __init__(self, warehouse: Warehouse, inputs: Mapping[str, DataFrame], period_starts: Sequence[datetime]):
         cuts = [partial(Replay, rows, f"{warehouse.root}/inbox/{name}", period_starts) for name, rows in inputs.items()]
         self._replays = run_together(warehouse.spark, cuts)
-        self._deliveries = len(period_starts) + 1
+        self.deliveries = len(period_starts) + 1
         self._warehouse = warehouse
         self.streams = {name: replay.stream for name, replay in zip(inputs, self._replays)}
 
@@ -29,8 +31,19 @@ class Backfill:
 
         The job stops each time and resumes from its checkpoint, just as it does when it runs on a schedule.
         """
-        for delivery in range(self._deliveries):
-            for replay in self._replays:
-                replay.release(delivery)
+        for delivery in range(self.deliveries):
+            self.release(delivery)
             stored = job(self._warehouse, *arguments)
         return stored
+
+    def release(self, delivery: int) -> None:
+        """Let every stream see the rows of one period, counted from 0."""
+        for replay in self._replays:
+            replay.release(delivery)
+
+
+def equal_periods(inputs: Iterable[DataFrame], count: int) -> list[datetime]:
+    """The starts, but for the first, of that many equally long periods that cover the load times of the inputs."""
+    seconds = union_all(rows.select(F.unix_seconds("load_timestamp").alias("second")) for rows in inputs)
+    [(first, last)] = seconds.agg(F.min("second"), F.max("second")).fillna(0).collect()
+    return [datetime.fromtimestamp(first + (last - first) * step // count, UTC) for step in range(1, count)]

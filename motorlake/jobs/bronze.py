@@ -1,16 +1,48 @@
-"""From landed files to bronze tables."""
+"""From landed files to bronze tables, and the types of the columns that drift adds to them."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from motorlake.functions.columns import quoted
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.sources.ingest import ingest_csv, ingest_json
 from motorlake.sources.landing import Feed, LandingZone
+from motorlake.sources.profile import narrowest_type, type_evidence
+from motorlake.sources.records import extra_columns, new_field_values
 from motorlake.sources.tables import Table
+from motorlake.streaming.runner import drain, through
 
 
 def load_feed(warehouse: Warehouse, landing: LandingZone, feed: Feed) -> Table:
-    """Append the feed's new files to ``bronze/<feed>``. Broken JSON files are listed in ``unreadable_<feed>``."""
-    bronze = warehouse.bronze(feed.name)
-    if feed.file_format == "csv":
-        ingest_csv(landing, feed, bronze)
-    else:
-        ingest_json(landing, feed, bronze, warehouse.bronze(f"unreadable_{feed.name}"))
+    """Append the feed's new files to ``bronze/<feed>``. Faulty files are listed in ``unreadable_<feed>``."""
+    bronze, ingest = warehouse.bronze(feed.name), ingest_csv if feed.file_format == "csv" else ingest_json
+    ingest(landing, feed, bronze, warehouse.bronze(f"unreadable_{feed.name}"))
     return bronze
+
+
+def load_and_type_feed(warehouse: Warehouse, landing: LandingZone, feed: Feed) -> Table:
+    """Load the feed's new files, and count which types the values of their undeclared fields fit."""
+    bronze, evidence = load_feed(warehouse, landing, feed), _evidence(warehouse, feed)
+    count_fits = through(lambda values: values.groupBy("field").agg(*type_evidence("raw_value")), evidence.append)
+    drain(new_field_values(bronze.stream(), feed), evidence.checkpoint, count_fits)
+    return bronze
+
+
+def field_types(warehouse: Warehouse, feed: Feed) -> dict[str, str]:
+    """For each undeclared field that has had a value, the narrowest type that all its values so far fit."""
+    if not _evidence(warehouse, feed).exists():
+        return {}
+    evidence = _evidence(warehouse, feed).read()
+    totals = evidence.groupBy("field").agg(*(F.sum(name).alias(name) for name in evidence.columns[1:]))
+    return dict(totals.select("field", narrowest_type()).collect())
+
+
+def typed_bronze(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The bronze table with its undeclared columns in their ``field_types``. The stored text stays as it is."""
+    rows, inferred = warehouse.bronze(feed.name).read(), field_types(warehouse, feed)
+    types = {name: inferred.get(name, "string") for name in extra_columns(rows, feed)}
+    return rows.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items()})
+
+
+def _evidence(warehouse: Warehouse, feed: Feed) -> Table:
+    return warehouse.state(f"field_types_{feed.name}")

@@ -1,19 +1,29 @@
 """From silver rows to dimensions, facts and explained reports."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlake.insurance import anomalies, kpis, narratives, sales
-from motorlake.insurance.dimensions import Dimension
+from motorlake.insurance import anomalies, claims, kpis, narratives, policies, sales
+from motorlake.insurance.dimensions import FACT_CLAIMS, Dimension
+from motorlake.jobs.silver import claim_histories
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.models import TextModel
 from motorlake.operators.aggregate import classify_changes, keyed_max
+from motorlake.operators.quality import expect_drop
 from motorlake.sources.tables import Table
+from motorlake.streaming.join import JoinInput, drain_join
 from motorlake.streaming.runner import Sink, drain, through
 from motorlake.streaming.sinks import distinct_sink, merging_sink
 
+INSERTED_AT = "dw_insert_timestamp"
+
+# A stop wastes the model calls of the batch that it falls in, and a lost executor those of its tasks.
+ISSUE_BYTES_PER_BATCH = 16 << 20
+ISSUES_PER_TASK = 5_000
+
 
 def dimension_sink(warehouse: Warehouse, dimension: Dimension) -> Sink:
     """A sink that merges silver rows into ``gold/<dimension>``."""
@@ -27,6 +37,21 @@ def maintain_dimension(warehouse: Warehouse, dimension: Dimension, silver: DataF
     return table
 
 
+def maintain_fact_claims(warehouse: Warehouse, raw_claims: DataFrame, raw_policies: DataFrame) -> Table:
+    """Merge new valid pairs of claim and policy row straight into ``gold/fact_claims``, without a silver table.
+
+    Repeats cannot change a maximum, so resent policies need not multiply their claims first.
+    """
+    claims_seen, policies_seen = claim_histories(warehouse, FACT_CLAIMS.name)
+    merge = dimension_sink(warehouse, FACT_CLAIMS)
+    drain_join(
+        JoinInput(claims.parse(raw_claims), "policyid", claims_seen),
+        JoinInput(policies.bind_dates(raw_policies), "policy_number", policies_seen, distinct=True),
+        through(lambda pairs: expect_drop(claims.add_dates(pairs), claims.RULES.expectations), merge),
+    )
+    return warehouse.gold(FACT_CLAIMS.name)
+
+
 def maintain_tracked_dimension(warehouse: Warehouse, dimension: Dimension, silver: DataFrame) -> Table:
     """Keep ``gold/<dimension>_tracked``, which also shows how many records lie behind each row, and since when."""
     table = warehouse.gold(f"{dimension.name}_tracked")
@@ -50,7 +75,7 @@ def merge_delivery(warehouse: Warehouse, dimension: Dimension, delivery: DataFra
 def maintain_fact_sales(warehouse: Warehouse, silver: DataFrame) -> Table:
     """Add to ``gold/fact_sales`` the listings of a silver stream that it does not hold yet."""
     table = warehouse.gold("fact_sales")
-    drain(sales.sale_measures(silver), table.checkpoint, distinct_sink(table, "sales_id", "dw_insert_timestamp"))
+    drain(sales.sale_measures(silver), table.checkpoint, distinct_sink(table, "sales_id", INSERTED_AT))
     return table
 
 
@@ -76,15 +101,15 @@ def explain_new_issues(warehouse: Warehouse, issues: DataFrame, model: TextModel
     """Ask the model about the issues that have no stored explanation, and return the whole report.
 
     New issues of the stream are appended to ``gold/issue_explanations``, failed calls included. Calls that failed in
-    earlier runs are made again, and those that now succeed go to ``issue_explanations_retried``.
+    earlier runs are made again, and those that now succeed go to ``issue_explanations_retried``. The stream should come
+    from a stored log, so that ids are kept, in batches of ``ISSUE_BYTES_PER_BATCH``.
     """
     first_tries, retried = _explanation_tables(warehouse)
     if first_tries.exists():
         failed = explanation_report(warehouse).where(~_is_explained())
         if not failed.isEmpty():
-            retried.append(narratives.explain_prompted_issues(failed, model).where(_is_explained()))
-    # Issues crowd in a few dirty files and model calls are slow, so the issues are first spread over the tasks.
-    sink = through(lambda batch: narratives.explain_issues(batch.hint("rebalance"), model), first_tries.append)
+            retried.append(narratives.explain_prompted_issues(_by_calls(failed), model).where(_is_explained()))
+    sink = through(lambda batch: narratives.explain_issues(_by_calls(batch), model), first_tries.append)
     drain(issues, first_tries.checkpoint, sink)
     return explanation_report(warehouse)
 
@@ -99,6 +124,12 @@ def explanation_report(warehouse: Warehouse) -> DataFrame:
     return first.where(_is_explained()).unionByName(later).unionByName(still_failed)
 
 
+def _by_calls(issues: DataFrame) -> DataFrame:
+    """Spread issues over tasks by their number. They crowd in a few dirty files, and each costs a slow model call."""
+    count, cores = issues.count(), issues.sparkSession.sparkContext.defaultParallelism
+    return issues.repartition(max(math.ceil(count / ISSUES_PER_TASK), min(count, cores), 1), "issue_id")
+
+
 def _explanation_tables(warehouse: Warehouse) -> tuple[Table, Table]:
     return warehouse.gold("issue_explanations"), warehouse.gold("issue_explanations_retried")
 

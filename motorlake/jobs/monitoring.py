@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from motorlake.insurance import anomalies, audits, claims
 from motorlake.insurance.feeds import CLAIMS, POLICIES, SALES
+from motorlake.jobs.silver import claim_histories
 from motorlake.jobs.warehouse import Warehouse
+from motorlake.jobs.withdrawal import clean_stream
+from motorlake.session import small_table
 from motorlake.sources.tables import Table
 from motorlake.streaming.join import JoinInput, drain_join
 from motorlake.streaming.runner import drain, through
-from motorlake.streaming.sinks import distinct_sink, stateful_sink
+from motorlake.streaming.sinks import distinct_sink, totalling_sink
 
 
 def monitor(warehouse: Warehouse) -> None:
@@ -18,19 +21,16 @@ def monitor(warehouse: Warehouse) -> None:
     match_claims(warehouse, raw_claims.stream(), raw_policies.stream())
     deduplicate_listings(warehouse, warehouse.bronze(SALES.name).stream())
     count_issues(warehouse, warehouse.silver("issues_combined").stream())
-    raise_claim_alerts(warehouse, raw_claims.stream(), raw_policies.read(), warehouse.silver("clean_claims").read())
+    raise_claim_alerts(warehouse, clean_stream(warehouse, CLAIMS), warehouse.silver("clean_claims").read())
 
 
 def match_claims(warehouse: Warehouse, raw_claims: DataFrame, raw_policies: DataFrame) -> Table:
     """Append to ``silver/claim_policy_matches`` each pair of claim and policy row, with which of them came first."""
     table = warehouse.silver("claim_policy_matches")
-
-    def claim_side(raw: DataFrame) -> DataFrame:
-        number = claims.policy_number().alias("policy_number")
-        return raw.select("claimid", number, F.col("load_timestamp").alias("claim_loaded"))
-
-    def policy_side(raw: DataFrame) -> DataFrame:
-        return raw.select("policy_number", "policy_bind_date", F.col("load_timestamp").alias("policy_loaded"))
+    claims_seen, policies_seen = claim_histories(warehouse, "claim_policy_matches")
+    loaded, number = F.col("load_timestamp"), claims.policy_number().alias("policy_number")
+    claim_side = raw_claims.select("claimid", number, loaded.alias("claim_loaded"))
+    policy_side = raw_policies.select("policy_number", "policy_bind_date", loaded.alias("policy_loaded"))
 
     def describe(pairs: DataFrame) -> DataFrame:
         return pairs.select(
@@ -44,9 +44,8 @@ def match_claims(warehouse: Warehouse, raw_claims: DataFrame, raw_policies: Data
         )
 
     drain_join(
-        JoinInput(raw_claims, claim_side, "policy_number"),
-        JoinInput(raw_policies, policy_side, "policy_number"),
-        warehouse.state("claim_policy_matches"),
+        JoinInput(claim_side, "policy_number", claims_seen),
+        JoinInput(policy_side, "policy_number", policies_seen),
         through(describe, table.append),
     )
     return table
@@ -60,26 +59,24 @@ def deduplicate_listings(warehouse: Warehouse, raw_sales: DataFrame) -> Table:
 
 
 def count_issues(warehouse: Warehouse, issues: DataFrame) -> Table:
-    """Keep ``gold/daily_issue_counts`` current. Its state is one row per day and rule, so it needs no watermark."""
+    """Keep ``gold/daily_issue_counts`` current. It has one row per day and rule, so each batch rewrites it."""
     table = warehouse.gold("daily_issue_counts")
-    sink = stateful_sink(table, table.replace)
-    drain(audits.daily_issue_counts(issues), table.checkpoint, sink, output_mode="complete", state_partitions=2)
+    drain(audits.issue_sightings(issues), table.checkpoint, totalling_sink(table, audits.daily_issue_counts))
     return table
 
 
-def raise_claim_alerts(
-    warehouse: Warehouse, raw_claims: DataFrame, raw_policies: DataFrame, history: DataFrame
-) -> Table:
-    """Score a stream of raw claims against a table of policies, and append HIGH ones to ``gold/claim_alerts``.
+def raise_claim_alerts(warehouse: Warehouse, clean_claims: DataFrame, history: DataFrame) -> Table:
+    """Score a stream of silver claims that have their ``load_timestamp``; append HIGH ones to ``gold/claim_alerts``.
 
-    The first run fixes the outlier thresholds from ``history``, a table of silver claims, and stores them. Later runs
-    use the stored ones, so that a claim's score does not depend on when it is processed.
+    Each outlier threshold is fixed by the first run in which ``history``, a table of silver claims, has a value for
+    it. Later runs use the stored one, so that a claim's score does not depend on when it is processed.
     """
     table, fixed = warehouse.gold("claim_alerts"), warehouse.state("claim_alert_thresholds")
-    if not fixed.exists():
-        fixed.replace(anomalies.threshold_report(history))
-    thresholds = {row.amount_name: row.p95 for row in fixed.read().collect()}
-    scored = anomalies.score_claims(claims.clean(raw_claims, raw_policies, carry=("load_timestamp",)), thresholds)
+    thresholds = dict(fixed.read().dropna().collect()) if fixed.exists() else {}
+    if len(thresholds) < len(anomalies.OUTLIER_AMOUNTS):
+        thresholds = anomalies.outlier_thresholds(history) | thresholds
+        fixed.replace(small_table(warehouse.spark, thresholds.items(), "amount_name string, p95 double"))
+    scored = anomalies.score_claims(clean_claims, thresholds)
     alerts = (
         scored.where(F.col("anomaly_score") >= anomalies.PRIORITY_FLOORS["HIGH"])
         .withColumnRenamed("load_timestamp", "claim_loaded")

@@ -1,5 +1,6 @@
 """The whole warehouse, from landed files to explained reports, in one call."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,14 +13,12 @@ from motorlake.insurance.feeds import CLAIMS, FEEDS, POLICIES
 from motorlake.jobs import bronze, gold, silver
 from motorlake.jobs.silver import CLEAN, ISSUES, QUARANTINE
 from motorlake.jobs.warehouse import Warehouse
+from motorlake.jobs.withdrawal import clean_stream, remaining_raw
 from motorlake.models import TextModel
 from motorlake.operators.quality import union_all
 from motorlake.session import run_together, small_table
 from motorlake.sources.landing import LandingZone
 
-# A stop wastes the model calls of the batch that it falls in, so a large backlog of issues is explained in steps.
-ISSUE_FILES_PER_BATCH = 1000
-
 
 def refresh(warehouse: Warehouse, landing: LandingZone, model: TextModel, run_date: date) -> None:
     """Bring every table up to date with the files that have landed.
@@ -27,9 +26,11 @@ def refresh(warehouse: Warehouse, landing: LandingZone, model: TextModel, run_da
     Only new files are read. Bronze and silver are appended to, dimensions and facts are merged into, and the KPI and
     brief tables are replaced. Layers run one after another, and the jobs within a layer side by side.
     """
-    run_together(warehouse.spark, [partial(bronze.load_feed, warehouse, landing, feed) for feed in FEEDS])
-    _refresh_silver(warehouse, run_date)
-    _refresh_gold(warehouse)
+    run_together(warehouse.spark, [partial(bronze.load_and_type_feed, warehouse, landing, feed) for feed in FEEDS])
+    refresh_silver(warehouse, {feed.name: warehouse.bronze(feed.name).stream() for feed in FEEDS}, run_date)
+    logs = {feed.name: warehouse.silver(f"{ISSUES}_{feed.name}").stream() for feed in FEEDS}
+    jobs = [refresh_gold, partial(silver.combine_issues, logs=logs), silver.record_expectations]
+    run_together(warehouse.spark, [partial(job, warehouse) for job in jobs])
     _refresh_reports(warehouse, model)
 
 
@@ -51,30 +52,29 @@ def row_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _refresh_silver(warehouse: Warehouse, run_date: date) -> None:
-    raw = {feed.name: warehouse.bronze(feed.name).stream() for feed in FEEDS}
+def refresh_silver(
+    warehouse: Warehouse, streams: Mapping[str, DataFrame], run_date: date, audits: Sequence[str] = (QUARANTINE, ISSUES)
+) -> None:
+    """Append the new rows of each feed's raw stream to its clean table and to those of its ``audits``."""
+    raw = {feed.name: remaining_raw(warehouse, feed, streams[feed.name]) for feed in FEEDS}
     books = rule_books(run_date)
     jobs = [partial(silver.clean_claims, warehouse, raw[CLAIMS.name], raw[POLICIES.name])]
     for feed in FEEDS:
-        outputs = (QUARANTINE, ISSUES) if feed is CLAIMS else (CLEAN, QUARANTINE, ISSUES)
-        jobs.append(partial(silver.check_feed, warehouse, feed, books[feed.name], raw[feed.name], *outputs))
+        if outputs := audits if feed is CLAIMS else (CLEAN, *audits):
+            jobs.append(partial(silver.check_feed, warehouse, feed, books[feed.name], raw[feed.name], *outputs))
     run_together(warehouse.spark, jobs)
 
 
-def _refresh_gold(warehouse: Warehouse) -> None:
-    clean = {feed.name: warehouse.silver(f"{CLEAN}_{feed.name}").stream() for feed in FEEDS}
-    logs = {feed.name: warehouse.silver(f"{ISSUES}_{feed.name}").stream() for feed in FEEDS}
-    jobs = [
-        *(partial(gold.maintain_dimension, warehouse, table, clean[table.feed.name]) for table in KEYED_TABLES),
-        partial(gold.maintain_fact_sales, warehouse, clean["sales"]),
-        partial(silver.combine_issues, warehouse, logs),
-    ]
-    run_together(warehouse.spark, jobs)
+def refresh_gold(warehouse: Warehouse) -> None:
+    """Merge the new rows of the clean tables into the dimensions and facts."""
+    clean = {feed.name: clean_stream(warehouse, feed) for feed in FEEDS}
+    jobs = [partial(gold.maintain_dimension, warehouse, table, clean[table.feed.name]) for table in KEYED_TABLES]
+    run_together(warehouse.spark, [*jobs, partial(gold.maintain_fact_sales, warehouse, clean["sales"])])
 
 
 def _refresh_reports(warehouse: Warehouse, model: TextModel) -> None:
     kpi_inputs = [warehouse.gold(table.name).read() for table in (DIM_POLICY, FACT_CLAIMS, DIM_CUSTOMERS)]
-    issues = warehouse.silver("issues_combined").stream(ISSUE_FILES_PER_BATCH)
+    issues = warehouse.silver("issues_combined").stream(gold.ISSUE_BYTES_PER_BATCH)
     jobs = [
         partial(gold.publish_insights, warehouse, *kpi_inputs, model),
         partial(gold.publish_briefs, warehouse, warehouse.silver("clean_claims").read(), model),

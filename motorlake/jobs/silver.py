@@ -3,18 +3,25 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from motorlake.functions.conditions import flag
 from motorlake.insurance import audits, claims, customers, policies
-from motorlake.insurance.feeds import CLAIMS, CUSTOMERS
+from motorlake.insurance.feeds import CLAIMS, CUSTOMERS, FEEDS
 from motorlake.jobs.warehouse import Warehouse
-from motorlake.operators.quality import RuleBook, issue_log, quarantine
+from motorlake.operators.quality import RuleBook, issue_log, quarantine, union_all
 from motorlake.sources.landing import Feed
 from motorlake.sources.tables import Table
 from motorlake.streaming.join import JoinInput, drain_join
-from motorlake.streaming.runner import Sink, drain, fan_out, through
+from motorlake.streaming.runner import BEFORE_FIRST_BATCH, Sink, drain, fan_out, through
 from motorlake.streaming.sinks import stateful_sink, validated_sink
 
 CLEAN, QUARANTINE, ISSUES = "clean", "quarantine", "issues"
+AUDITS = {QUARANTINE: quarantine, ISSUES: issue_log}
+
+# A stored clean claim also says where its two rows came from, so that a delivery can be withdrawn.
+POLICY_FILE = "policy_file_path"
+CLAIM_LINEAGE = ("file_path", "load_timestamp")
 
 
 def check_feed(warehouse: Warehouse, feed: Feed, book: RuleBook, raw: DataFrame, *outputs: str) -> list[Table]:
@@ -29,38 +36,60 @@ def check_feed(warehouse: Warehouse, feed: Feed, book: RuleBook, raw: DataFrame,
         if output == CLEAN:
             validated = _validated(warehouse, feed, book)
             return through(customers.conform, validated) if feed is CUSTOMERS else validated
-        audit = {QUARANTINE: quarantine, ISSUES: issue_log}[output]
-        return through(lambda rows: audit(rows, book), table.append)
+        return through(lambda rows: AUDITS[output](rows, book), table.append)
 
     tables = [warehouse.silver(f"{output}_{feed.name}") for output in outputs]
     # Each set of outputs is a stream of its own, so that a smaller set cannot use up rows that a larger one needs.
-    drain(raw, f"{tables[0].checkpoint}/{'-'.join(outputs)}", fan_out(*map(sink_for, outputs, tables)))
+    checkpoint = f"{tables[0].checkpoint}/{'-'.join(outputs)}"
+    # Only what is applied to the stream, and not to its batches, narrows the scan. Expectations count every row.
+    if CLEAN in outputs:
+        drain(raw, checkpoint, fan_out(*map(sink_for, outputs, tables)))
+    elif len(outputs) == 1:
+        drain(AUDITS[outputs[0]](raw, book), checkpoint, tables[0].append)
+    else:
+        offending = raw.where(book.needs_quarantine() | book.breaks_a_rule())
+        drain(offending, checkpoint, fan_out(*map(sink_for, outputs, tables)))
     return tables
 
 
 def clean_claims(warehouse: Warehouse, raw_claims: DataFrame, raw_policies: DataFrame) -> Table:
     """Append to ``silver/clean_claims`` each valid pair of claim and policy row, as soon as both have arrived."""
-    pair_claims(warehouse.state("clean_claims"), raw_claims, raw_policies, _validated(warehouse, CLAIMS, claims.RULES))
-    return warehouse.silver(f"{CLEAN}_{CLAIMS.name}")
+    name, validated = f"{CLEAN}_{CLAIMS.name}", _validated(warehouse, CLAIMS, claims.RULES)
+    claims_seen, policies_seen = claim_histories(warehouse, name)
+    covers = policies.bind_dates(raw_policies, F.col("file_path").alias(POLICY_FILE))
+    drain_join(
+        JoinInput(claims.parse(raw_claims, CLAIM_LINEAGE), "policyid", claims_seen),
+        JoinInput(covers, "policy_number", policies_seen),
+        through(lambda pairs: claims.add_dates(pairs, (*CLAIM_LINEAGE, POLICY_FILE)), validated),
+    )
+    return warehouse.silver(name)
 
 
-def pair_claims(
-    progress: Table, raw_claims: DataFrame, raw_policies: DataFrame, sink: Sink, count_repeats: bool = True
-) -> None:
-    """Pass the sink each new pair of claim and policy row in the silver layout, before any is dropped.
+def claim_histories(warehouse: Warehouse, name: str) -> tuple[Table, Table]:
+    """The claims and the policies that the join behind a table has seen so far."""
+    return warehouse.state(f"{name}_claims"), warehouse.state(f"{name}_policies")
 
-    Turn ``count_repeats`` off for a sink that ignores equal rows, so that resent policies need not multiply claims.
-    """
 
-    def bind_dates(raw: DataFrame) -> DataFrame:
-        return policies.bind_dates(raw) if count_repeats else policies.bind_dates(raw).distinct()
+def recorded_refreshes(warehouse: Warehouse) -> int:
+    """How many refreshes ``gold/expectation_history`` holds."""
+    history = warehouse.gold("expectation_history")
+    return history.read_newest().first().refresh_no if history.exists() else 0
 
-    drain_join(
-        JoinInput(raw_claims, claims.parse, "policyid"),
-        JoinInput(raw_policies, bind_dates, "policy_number"),
-        progress,
-        through(claims.add_dates, sink),
-    )
+
+def record_expectations(warehouse: Warehouse) -> Table:
+    """Close a refresh: append to ``gold/expectation_history`` the counts of all batches since the last one closed."""
+    history, refresh_no = warehouse.gold("expectation_history"), recorded_refreshes(warehouse) + 1
+    recorded = dict(history.read_newest().select("entity", "last_batch_id").collect()) if history.exists() else {}
+
+    def batches(feed: Feed) -> DataFrame:
+        is_new = F.col("batch_id") > recorded.get(feed.name, BEFORE_FIRST_BATCH)
+        return _metrics(warehouse, feed).read().withColumns({"entity": F.lit(feed.name), "is_new": is_new})
+
+    counts = union_all(map(batches, FEEDS)).groupBy("entity", "rule_name", "action")
+    new_totals = [F.sum(flag(F.col("is_new")) * F.col(name)).alias(name) for name in ("checked_rows", "failed_rows")]
+    totals = counts.agg(*new_totals, F.max("batch_id").alias("last_batch_id"))
+    history.append(totals.select(F.lit(refresh_no).alias("refresh_no"), "*"))
+    return history
 
 
 def combine_issues(warehouse: Warehouse, logs: Mapping[str, DataFrame], caps: Mapping[str, int] | None = None) -> Table:
@@ -74,5 +103,8 @@ def combine_issues(warehouse: Warehouse, logs: Mapping[str, DataFrame], caps: Ma
 
 
 def _validated(warehouse: Warehouse, feed: Feed, book: RuleBook) -> Sink:
-    clean, metrics = warehouse.silver(f"{CLEAN}_{feed.name}"), warehouse.silver(f"expectations_{feed.name}")
-    return validated_sink(clean, metrics, book.expectations)
+    return validated_sink(warehouse.silver(f"{CLEAN}_{feed.name}"), _metrics(warehouse, feed), book.expectations)
+
+
+def _metrics(warehouse: Warehouse, feed: Feed) -> Table:
+    return warehouse.silver(f"expectations_{feed.name}")

@@ -51,3 +51,20 @@ def classify_changes(delivery: DataFrame, before: DataFrame, after: DataFrame, k
         .join(before.select(key, row.alias("old_row")), key, "left")
         .select(*after.columns, change.alias("change_type"), "delivered_rows")
     )
+
+
+def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The keys whose one row is gone or different afterwards: ``key_value``, ``change_type``, ``changed_columns``."""
+    old, new = F.col("old"), F.col("new")
+    differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in sorted(before.columns)]
+    row = F.struct(*before.columns)
+    return (
+        before.select(key, row.alias("old"))
+        .join(after.select(key, row.alias("new")), key, "left")
+        .where(~old.eqNullSafe(new))
+        .select(
+            F.col(key).alias("key_value"),
+            F.when(new.isNull(), "delete").otherwise("update").alias("change_type"),
+            F.when(new.isNotNull(), F.concat_ws(",", *differing)).alias("changed_columns"),
+        )
+    )

@@ -4,8 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-RIGHT_KEY = "_right_key"
-
 
 def splittable_join(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None, how: str = "inner"
@@ -24,8 +22,11 @@ def splittable_join(
     def image(key: str) -> Column:
         return F.bitwise_not(key) if is_integer else F.col(key).cast("binary")
 
-    renamed = right.withColumnRenamed(right_key or left_key, RIGHT_KEY)
-    return left.join(renamed, image(left_key) == image(RIGHT_KEY), how).drop(RIGHT_KEY)
+    unused = "_right_key"
+    while unused in left.columns + right.columns:
+        unused += "_"
+    renamed = right.withColumnRenamed(right_key or left_key, unused)
+    return left.join(renamed, image(left_key) == image(unused), how).drop(unused)
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:

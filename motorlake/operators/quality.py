@@ -64,9 +64,13 @@ class RuleBook:
         """Never null: whether the raw row is quarantined with this action."""
         return holds(any_of(self.quarantine.get(action, ())))
 
-    def has_issue(self) -> Column:
-        """Never null: whether the raw row breaks at least one issue rule."""
-        return holds(any_of(rule.condition for rule in self.issues))
+    def needs_quarantine(self) -> Column:
+        """True if the raw row is quarantined with any action. As a filter, this reaches the scan."""
+        return any_of(condition for conditions in self.quarantine.values() for condition in conditions)
+
+    def breaks_a_rule(self) -> Column:
+        """True if the raw row breaks at least one issue rule. As a filter, this reaches the scan."""
+        return any_of(rule.condition for rule in self.issues)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -109,7 +113,7 @@ def quarantine(raw: DataFrame, book: RuleBook) -> DataFrame:
     """Copy each offending raw row once per action that applies to it, with the time of quarantine."""
     actions = F.array(*(F.when(book.quarantined(action), action.upper()) for action in book.quarantine))
     return (
-        raw.where(any_of(condition for conditions in book.quarantine.values() for condition in conditions))
+        raw.where(book.needs_quarantine())
         .withColumns({"quarantine_timestamp": F.current_timestamp(), "invalid_data": F.lit(False)})
         .withColumn("validation_action", F.explode(actions))
         .where("validation_action IS NOT NULL")
@@ -118,7 +122,7 @@ def quarantine(raw: DataFrame, book: RuleBook) -> DataFrame:
 
 def issue_log(raw: DataFrame, book: RuleBook) -> DataFrame:
     """One issue, with a unique id, per raw row and rule that it breaks."""
-    faulty = raw.where(book.has_issue()).withColumns({name: F.expr(term) for name, term in book.terms.items()})
+    faulty = raw.where(book.breaks_a_rule()).withColumns({name: F.expr(term) for name, term in book.terms.items()})
     types = dict(faulty.dtypes)
     findings = [
         F.when(F.expr(rule.condition), F.array(fill_template(rule.value, types), fill_template(rule.record_id, types)))
@@ -181,7 +185,7 @@ def with_audit_marks(raw: DataFrame, book: RuleBook) -> DataFrame:
         {
             "quarantined_drop": book.quarantined(DROP),
             "quarantined_warn": book.quarantined(WARN),
-            "has_issue": book.has_issue(),
+            "has_issue": holds(book.breaks_a_rule()),
         }
     )
 

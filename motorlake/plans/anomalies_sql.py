@@ -26,7 +26,7 @@ SELECT *,
     coalesce(injury_amount, 0) + coalesce(property_damage_amount, 0) + coalesce(vehicle_damage_amount, 0)
         AS claim_amount,
     coalesce(list_sum([rule.weight FOR rule IN rules IF rule.fires]), 0)::INT AS anomaly_score,
-    ['LOW', 'MEDIUM', 'HIGH'][least(anomaly_score // 30, 2) + 1] AS priority,
+    CASE WHEN anomaly_score >= 60 THEN 'HIGH' WHEN anomaly_score >= 30 THEN 'MEDIUM' ELSE 'LOW' END AS priority,
     coalesce(array_to_string([rule.label FOR rule IN rules IF rule.fires], ', '), '') AS triggered_rules
 FROM tested
 """

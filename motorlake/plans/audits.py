@@ -1,11 +1,18 @@
 """Reports on the quality of the feeds."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.insurance import audits, claims, customers
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES, SALES
+from motorlake.jobs import silver
+from motorlake.jobs.backfill import Backfill
+from motorlake.jobs.refresh import refresh_silver
+from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators.quality import expectation_metrics
-from motorlake.plans.inputs import open_tables
+from motorlake.plans.inputs import MIDDLE_OF_2024, START_OF_2024, open_tables
 from motorlake.sources.landing import Feed
 
 
@@ -36,6 +43,22 @@ def expectations_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return expectation_metrics(claims.conform(tables.raw(CLAIMS), tables.raw(POLICIES)), claims.RULES.expectations)
 
 
+def expectation_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cut_offs: Sequence[datetime] = (START_OF_2024, MIDDLE_OF_2024),
+) -> DataFrame:
+    """Refresh silver once per period of load time, and show from the stored counts which rules get better or worse."""
+    tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, output)
+    backfill = Backfill(warehouse, tables.all_raw(), cut_offs)
+    for delivery in range(silver.recorded_refreshes(warehouse), backfill.deliveries):
+        backfill.release(delivery)
+        refresh_silver(warehouse, backfill.streams, tables.run_date, audits=())
+        silver.record_expectations(warehouse)
+    return audits.expectation_trend(warehouse.gold("expectation_history").read())
+
+
 def issue_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of rows and the number of files that each issue rule affects."""
     tables = open_tables(spark, data_dir)

@@ -75,7 +75,7 @@ EXPECTATIONS_SALES = _expectations(
         "valid_region": f"region IN {silver.REGIONS}",
     },
     warn={
-        "valid_ad_placed_on": "regexp_replace(ad_placed_on, '[0-9]', '0', 'g') = '00-00-0000 00:00'",
+        "valid_ad_placed_on": f"ad_placed_on SIMILAR TO '{silver.TIME_SHAPE}'",
         "valid_sold_on_format": "sold_on <> 'NULL'",
         "valid_selling_price": "original_selling_price NOTNULL",
         "valid_state": "state <> 'NULL'",
@@ -211,3 +211,67 @@ GROUP BY ALL"""
         ("dim_policy", "policy_number", gold.POLICY_RECORDS, gold.DIM_POLICY),
     ]
 )
+
+EXPECTATIONS = {
+    "customers": EXPECTATIONS_CUSTOMERS,
+    "cars": EXPECTATIONS_CARS,
+    "policies": EXPECTATIONS_POLICIES,
+    "sales": EXPECTATIONS_SALES,
+    "claims": EXPECTATIONS_CLAIMS,
+}
+
+
+def _from_raw_rows(condition: str, statement: str) -> str:
+    """A statement as it would come out if the raw tables had only the rows that meet a condition."""
+    tables = (f"raw_{name} AS (FROM main.raw_{name} WHERE {condition.format(entity=name)})" for name in EXPECTATIONS)
+    return f"WITH {', '.join(tables)} FROM ({statement})"
+
+
+_COUNTS_SO_FAR = " UNION ALL ".join(
+    f"SELECT {number} AS refresh_no, '{entity}' AS entity, * FROM ({_from_raw_rows(loaded, counts)})"
+    for number, cut_off in enumerate(("2024-01-01 00:00:00+00", "2024-07-01 00:00:00+00", "infinity"), 1)
+    for loaded in [f"load_timestamp < TIMESTAMPTZ '{cut_off}'"]
+    for entity, counts in EXPECTATIONS.items()
+)
+
+EXPECTATION_HISTORY = f"""
+SELECT *, lag(failure_rate) OVER (PARTITION BY entity, rule_name ORDER BY refresh_no) AS previous_rate
+FROM (
+    SELECT *, failed_rows / nullif(checked_rows, 0) AS failure_rate
+    FROM (
+        SELECT * REPLACE (
+            checked_rows - lag(checked_rows, 1, 0) OVER by_rule AS checked_rows,
+            failed_rows - lag(failed_rows, 1, 0) OVER by_rule AS failed_rows
+        )
+        FROM ({_COUNTS_SO_FAR})
+        WINDOW by_rule AS (PARTITION BY entity, rule_name ORDER BY refresh_no)
+    )
+)
+"""
+
+
+def _withdrawal_changes(dataset: str, key: str, table: str) -> str:
+    stays = "file_path NOT IN (SELECT file_path FROM withdrawn WHERE entity = '{entity}')"
+    rows_by_key = f"SELECT {key} AS key_value, list_sort(list(to_json(t))) AS found FROM ({table}) AS t GROUP BY {key}"
+    differing = "[name FOR name IN list_sort(json_keys(was)) IF (was ->> name) IS DISTINCT FROM (now ->> name)]"
+    return f"""
+SELECT '{dataset}' AS dataset, key_value, if(now ISNULL, 'delete', 'update') AS change_type,
+    if(now NOTNULL AND dataset <> 'fact_sales', array_to_string({differing}, ','), NULL) AS changed_columns
+FROM (
+    SELECT key_value, old.found[1] AS was, new.found[1] AS now
+    FROM ({rows_by_key}) AS old LEFT JOIN ({_from_raw_rows(stays, rows_by_key)}) AS new USING (key_value)
+    WHERE old.found IS DISTINCT FROM new.found
+)"""
+
+
+WITHDRAWAL_CHANGES = f"""
+WITH withdrawn AS (
+    FROM ({FILE_QUALITY_SCORECARD}) WINDOW feed AS (PARTITION BY entity)
+    QUALIFY drop_count * sum(row_count) OVER feed > 2 * row_count * sum(drop_count) OVER feed
+)
+{_withdrawal_changes("dim_customers", "customer_id", gold.DIM_CUSTOMERS)}
+UNION ALL {_withdrawal_changes("dim_cars", "car_id", gold.DIM_CARS)}
+UNION ALL {_withdrawal_changes("dim_policy", "policy_number", gold.DIM_POLICY)}
+UNION ALL {_withdrawal_changes("fact_claims", "claimid", gold.FACT_CLAIMS)}
+UNION ALL {_withdrawal_changes("fact_sales", "sales_id", gold.FACT_SALES)}
+"""

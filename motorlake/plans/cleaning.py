@@ -40,7 +40,8 @@ def clean_sales(spark: SparkSession, data_dir: str, output: str | None = None) -
 def clean_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Valid claims, typed, flagged and dated from their policy. A claim waits until its policy arrives."""
     tables = open_tables(spark, data_dir)
-    return silver.clean_claims(Warehouse.at(spark, output), tables.stream(CLAIMS), tables.stream(POLICIES)).read()
+    stored = silver.clean_claims(Warehouse.at(spark, output), tables.stream(CLAIMS), tables.stream(POLICIES))
+    return stored.read().select(*claims.SILVER_COLUMNS)
 
 
 def claim_fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,9 +105,10 @@ def issues_claims(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def issues_combined(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One log of the issues of all five feeds."""
-    logs = open_tables(spark, data_dir).issue_streams()
-    return silver.combine_issues(Warehouse.at(spark, output), logs).read().drop(*STORED_ONLY)
+    """One log of the issues of all five feeds, under the ids that they have in their own logs."""
+    warehouse = Warehouse.at(spark, output)
+    logs = open_tables(spark, data_dir).issue_streams(warehouse)
+    return silver.combine_issues(warehouse, logs).read().drop(*STORED_ONLY)
 
 
 def issues_capped(spark: SparkSession, data_dir: str, caps: Mapping[str, int] = audits.ISSUE_CAPS) -> DataFrame:

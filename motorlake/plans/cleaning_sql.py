@@ -13,6 +13,7 @@ INCIDENT_TYPES = ("Multi-vehicle Collision", "Single Vehicle Collision", "Vehicl
 COLLISION_TYPES = ("Front Collision", "Rear Collision", "Side Collision")
 SEVERITIES = ("Trivial Damage", "Minor Damage", "Major Damage")
 AUTHORITIES = ("Police", "Fire", "Ambulance", "Other", "None")
+TIME_SHAPE = r"\d{2}-\d{2}-\d{4} \d{2}:\d{2}"
 
 
 def _number(column: str, kind: str) -> str:
@@ -114,8 +115,8 @@ SELECT claim_number AS claimid, policy_number AS policyid, incident_state, incid
     {_number("property", "DOUBLE")} AS property_damage_amount,
     {_number("vehicle", "DOUBLE")} AS vehicle_damage_amount,
     {_number("bodily_injuries", "INT")} AS bodily_injuries, onlookers AS witnesses,
-    nullif(regexp_extract(police_report_available, '^(YES|NO)$'), '') AS police_report_available,
-    nullif(regexp_extract(property_damage, '^(YES|NO)$'), '') AS property_damage,
+    if(police_report_available IN ('YES', 'NO'), police_report_available, NULL) AS police_report_available,
+    if(property_damage IN ('YES', 'NO'), property_damage, NULL) AS property_damage,
     COLUMNS('^flag_'), claim.file_path, claim.load_timestamp
 FROM ({READ_CLAIMS}) AS claim JOIN raw_policies USING (policy_number)
 """
@@ -134,7 +135,7 @@ CUSTOMER_FAULTS = (
     f"""coalesce(city, city_in_state) IS NULL
     OR coalesce(education, edu) NOT IN {EDUCATION_LEVELS}
     OR coalesce(marital_status, marital) NOT IN {MARITAL_STATUSES}
-    OR least(default_flag, hhinsurance, carloan) < 0 OR greatest(default_flag, hhinsurance, carloan) > 1""",
+    OR default_flag NOT IN (0, 1) OR hhinsurance NOT IN (0, 1) OR carloan NOT IN (0, 1)""",
 )
 CAR_FAULTS = (
     f"car_id IS NULL OR name IS NULL OR fuel NOT IN {FUELS}",
@@ -151,7 +152,7 @@ POLICY_FAULTS = (
 SALE_FAULTS = (
     f"""sales_id IS NULL OR car_id IS NULL OR (original_selling_price > 0) IS NOT TRUE
     OR region NOT IN {REGIONS}""",
-    f"""'NULL' IN (sold_on, state, city) OR regexp_replace(ad_placed_on, '[0-9]', '0', 'g') <> '00-00-0000 00:00'
+    f"""'NULL' IN (sold_on, state, city) OR ad_placed_on NOT SIMILAR TO '{TIME_SHAPE}'
     OR seller_type NOT IN {SELLER_TYPES}
     OR owner NOT IN {OWNERS}""",
 )

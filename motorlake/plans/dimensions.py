@@ -5,14 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.insurance import cars, claims, customers, policies, sales
-from motorlake.insurance.dimensions import DIM_CARS, DIM_CUSTOMERS, DIM_POLICY, FACT_CLAIMS
-from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES, SALES
-from motorlake.jobs import gold, silver
+from motorlake.insurance import audits, cars, customers, policies, sales
+from motorlake.insurance.dimensions import DIM_CARS, DIM_CUSTOMERS, DIM_POLICY
+from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, FEEDS, POLICIES, SALES
+from motorlake.jobs import gold
+from motorlake.jobs.refresh import refresh_gold, refresh_silver
 from motorlake.jobs.warehouse import Warehouse
-from motorlake.operators.quality import expect_drop
+from motorlake.jobs.withdrawal import withdraw
 from motorlake.plans.inputs import MIDDLE_OF_2024, open_tables
-from motorlake.streaming.runner import through
 
 
 def dim_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -37,17 +37,13 @@ def dim_policy(spark: SparkSession, data_dir: str, output: str | None = None) ->
 def fact_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per claim, merged across resent claims and repeated policies."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, output)
-    merge = gold.dimension_sink(warehouse, FACT_CLAIMS)
-    merge_valid = through(lambda pairs: expect_drop(pairs, claims.RULES.expectations), merge)
-    progress = warehouse.state(FACT_CLAIMS.name)
-    silver.pair_claims(progress, tables.stream(CLAIMS), tables.stream(POLICIES), merge_valid, count_repeats=False)
-    return warehouse.gold(FACT_CLAIMS.name).read()
+    return gold.maintain_fact_claims(warehouse, tables.stream(CLAIMS), tables.stream(POLICIES)).read()
 
 
 def fact_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The distinct clean listings, with date keys, sold status and days to sell."""
     clean = sales.clean(open_tables(spark, data_dir).stream(SALES))
-    return gold.maintain_fact_sales(Warehouse.at(spark, output), clean).read().drop("dw_insert_timestamp")
+    return gold.maintain_fact_sales(Warehouse.at(spark, output), clean).read().drop(gold.INSERTED_AT)
 
 
 def merge_policy_changes(
@@ -60,6 +56,21 @@ def merge_policy_changes(
     return gold.merge_delivery(warehouse, DIM_POLICY, clean.where(delivered))
 
 
+def withdraw_deliveries(
+    spark: SparkSession, data_dir: str, output: str | None = None, files: DataFrame | None = None
+) -> DataFrame:
+    """Store the clean and gold tables, back bad deliveries out of them, and report every gold key that changes.
+
+    ``files`` has ``entity`` and ``file_path``. By default they are those with over twice their feed's drop ratio.
+    """
+    tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, output)
+    refresh_silver(warehouse, {feed.name: tables.stream(feed) for feed in FEEDS}, tables.run_date, audits=())
+    refresh_gold(warehouse)
+    if files is None:
+        files = audits.bad_files(audits.file_scorecard(tables.all_raw(), tables.run_date))
+    return withdraw(warehouse, files)
+
+
 def policy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The states of each policy, day by day, with the period in which each was the latest."""
     return DIM_POLICY.history(open_tables(spark, data_dir).silver(POLICIES))
@@ -67,4 +78,4 @@ def policy_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar behind the date keys of the sales fact."""
-    return sales.sales_calendar(open_tables(spark, data_dir).fact_sales())
+    return sales.sales_calendar(sales.sale_measures(open_tables(spark, data_dir).silver(SALES)))

@@ -1,19 +1,21 @@
 """The tables that the named queries start from."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.insurance import claims, customers, policies, sales
-from motorlake.insurance.audits import issue_logs, rule_books
+from motorlake.insurance.audits import rule_books
 from motorlake.insurance.dimensions import FACT_CLAIMS, Dimension
 from motorlake.insurance.feeds import CLAIMS, CUSTOMERS, FEEDS, POLICIES, SALES
+from motorlake.jobs.silver import ISSUES, check_feed
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators.quality import RuleBook, expect_drop
-from motorlake.session import stage, tuned
+from motorlake.session import run_together, stage
 from motorlake.sources.folders import Folder
 from motorlake.sources.landing import Feed
-from motorlake.sources.tables import file_stream
+from motorlake.sources.tables import Table, file_stream
 
 # The day as of which policies are checked and listings aged. It is a setting, so results do not depend on the clock.
 RUN_DATE_SETTING = "spark.motorlake.runDate"
@@ -61,9 +63,15 @@ class Extract:
         """The feed's bronze rows as a stream. The braces make a glob of the name, so that it may be a single file."""
         return file_stream(self.spark).schema(feed.bronze_schema).parquet(f"{self.folder}/{{raw_{feed.name}.parquet}}")
 
-    def issue_streams(self) -> dict[str, DataFrame]:
-        """The issue log of every feed as a stream, by its name."""
-        return issue_logs({feed.name: self.stream(feed) for feed in FEEDS}, self.run_date)
+    def issue_streams(self, output: Warehouse, bytes_per_batch: int | None = None) -> dict[str, DataFrame]:
+        """The stored issue log of every feed as a stream, by its name. An issue has one id wherever it goes."""
+        logs = run_together(self.spark, [partial(self.issue_log, feed, output) for feed in FEEDS])
+        return {feed.name: log.stream(bytes_per_batch) for feed, log in zip(FEEDS, logs)}
+
+    def issue_log(self, feed: Feed, output: Warehouse) -> Table:
+        """The feed's issue log, which is first brought up to date in the output warehouse."""
+        [log] = check_feed(output, feed, self.rules(feed), self.stream(feed), ISSUES)
+        return log
 
     def silver(self, feed: Feed) -> DataFrame:
         """The feed's clean rows."""
@@ -103,8 +111,8 @@ class Refreshed(Extract):
     def stream(self, feed: Feed) -> DataFrame:
         return self._warehouse.bronze(feed.name).stream()
 
-    def issue_streams(self) -> dict[str, DataFrame]:
-        return {feed.name: self._warehouse.silver(f"issues_{feed.name}").stream() for feed in FEEDS}
+    def issue_log(self, feed: Feed, output: Warehouse) -> Table:
+        return self._warehouse.silver(f"{ISSUES}_{feed.name}")
 
     def silver(self, feed: Feed) -> DataFrame:
         return self._warehouse.silver(f"clean_{feed.name}").read()
@@ -122,4 +130,4 @@ class Refreshed(Extract):
 def open_tables(spark: SparkSession, folder: str) -> Extract:
     """The tables of a data folder, whichever of the two kinds it is."""
     kind = Refreshed if Folder(spark, folder).has("bronze") else Extract
-    return kind(tuned(spark), folder)
+    return kind(spark, folder)

@@ -17,9 +17,9 @@ def kpi_policy_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.policy_figures(open_tables(spark, data_dir).gold(DIM_POLICY))
 
 
-def kpi_claims_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_claims_performance(spark: SparkSession, data_dir: str, rejected_value: str = "Y") -> DataFrame:
     """The number of claims, their rejection rate, processing time and total payout."""
-    return kpis.claim_figures(open_tables(spark, data_dir).gold(FACT_CLAIMS))
+    return kpis.claim_figures(open_tables(spark, data_dir).gold(FACT_CLAIMS), rejected_value=rejected_value)
 
 
 def kpi_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +40,9 @@ def issue_explanations(
     spark: SparkSession, data_dir: str, output: str | None = None, model: TextModel = EchoModel()
 ) -> DataFrame:
     """Have every data-quality issue explained, once, to a non-technical reader."""
-    issues = audits.combined_issues(open_tables(spark, data_dir).issue_streams())
-    report = gold.explain_new_issues(Warehouse.at(spark, output), issues, model)
+    warehouse = Warehouse.at(spark, output)
+    logs = open_tables(spark, data_dir).issue_streams(warehouse, gold.ISSUE_BYTES_PER_BATCH)
+    report = gold.explain_new_issues(warehouse, audits.combined_issues(logs), model)
     return report.drop("issue_id", "generation_error", "generated_timestamp")
 
 

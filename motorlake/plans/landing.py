@@ -1,19 +1,23 @@
 """Queries over ``landing_files``, an archive of the landing folder: loading it, and looking into it beforehand."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlake.functions.columns import look_up
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, FEEDS, POLICIES, SALES
-from motorlake.jobs.bronze import load_feed
+from motorlake.jobs.bronze import field_types, load_and_type_feed, load_feed
 from motorlake.jobs.refresh import refresh, row_counts
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.models import EchoModel, TextModel
+from motorlake.operators.quality import union_all
 from motorlake.plans.inputs import MIDDLE_OF_2024, open_tables
+from motorlake.session import run_together
 from motorlake.sources import profile
 from motorlake.sources.landing import Feed, LandingZone, restore_files, route_files
-from motorlake.sources.records import drift_view
+from motorlake.sources.records import drift_view, new_field_values
 
 
 def refresh_warehouse(
@@ -25,14 +29,18 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Rebuild every bronze, silver and gold table from the archive in two drops, and count its rows after each.
 
-    All streams stop after the first drop. The second refresh knows only what the first one stored.
+    All streams stop after the first drop. The second refresh knows only what the first one stored. A drop's counts are
+    stored when it is finished, and a later call with the same ``output`` passes over finished drops.
     """
     tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, output)
     late = F.col("modified_at") >= second_drop_from
     counts = []
     for drop, column in ((~late, "rows_after_first"), (late, "rows_after_second")):
-        refresh(warehouse, _land(tables.table("landing_files").where(drop), warehouse), model, tables.run_date)
-        counts.append(row_counts(warehouse).withColumnRenamed("row_count", column))
+        finished = warehouse.state(column)
+        if not finished.exists():
+            refresh(warehouse, _land(tables.table("landing_files").where(drop), warehouse), model, tables.run_date)
+            finished.replace(row_counts(warehouse).withColumnRenamed("row_count", column))
+        counts.append(finished.read())
     return counts[0].join(counts[1], ["dataset", "layer"])
 
 
@@ -61,6 +69,20 @@ def ingest_claims(spark: SparkSession, data_dir: str, output: str | None = None)
     return _ingest(spark, data_dir, output, CLAIMS).drop("misfits")
 
 
+def typed_new_fields(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load all feeds, and show every value under an undeclared header in the type that all its values fit."""
+    warehouse = Warehouse.at(spark, output)
+    landing, kind = _land(_archive(spark, data_dir), warehouse), F.col("inferred_type")
+
+    def values_of(feed: Feed) -> DataFrame:
+        values = new_field_values(load_and_type_feed(warehouse, landing, feed).read(), feed)
+        inferred = look_up(field_types(warehouse, feed), F.col("field"))
+        return values.select(F.lit(feed.keyword).alias("feed"), "*", inferred.alias("inferred_type"))
+
+    typed = {f"{name}_value": F.when(kind == name, F.col("raw_value").cast(name)) for name in profile.CANDIDATE_TYPES}
+    return union_all(run_together(spark, [partial(values_of, feed) for feed in FEEDS])).withColumns(typed)
+
+
 def route_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which feeds pick up each file, and which files none does."""
     routed = route_files(_archive(spark, data_dir), FEEDS)

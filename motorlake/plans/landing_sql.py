@@ -124,19 +124,54 @@ RESCUED_VALUES = " UNION ALL ".join(
     for feed in (CUSTOMERS, CARS, POLICIES, SALES)
 )
 
-INFER_COLUMN_TYPES = f"""
+
+def _inferred_types(cells: str) -> str:
+    return f"""
 SELECT feed, field, count(value) AS value_count,
     count(*) FILTER ({FITS["bigint"]}) AS integer_count,
     count(*) FILTER ({FITS["double"]}) AS number_count,
     count(*) FILTER ({FITS["date"]}) AS date_count,
     count(*) FILTER (lower(value) IN ('true', 'false')) AS boolean_count,
-    ['string', 'bigint', 'double', 'date', 'boolean', 'string'][
-        list_position([0, integer_count, number_count, date_count, boolean_count, value_count], value_count)
-    ] AS inferred_type
-FROM ({CSV_CELLS})
+    CASE value_count
+        WHEN 0 THEN 'string' WHEN integer_count THEN 'bigint' WHEN number_count THEN 'double'
+        WHEN date_count THEN 'date' WHEN boolean_count THEN 'boolean' ELSE 'string'
+    END AS inferred_type
+FROM ({cells})
 GROUP BY feed, field
 """
 
+
+def _new_csv_values(feed: Feed) -> str:
+    ids = (f"max(value) FILTER (target = '{name}' AND NOT misfit) OVER record" for name in feed.id_columns)
+    return f"""
+SELECT feed, file_path, coalesce({", ".join(ids)})::BIGINT::VARCHAR AS record_id, field, value
+FROM ({_typed_cells(feed)})
+WINDOW record AS (PARTITION BY file_path, line_no)
+QUALIFY target ISNULL AND value NOTNULL
+"""
+
+
+INFER_COLUMN_TYPES = _inferred_types(CSV_CELLS)
+
+TYPED_NEW_FIELDS = f"""
+WITH new_values AS (
+    {" UNION ALL ".join(map(_new_csv_values, (CUSTOMERS, CARS, POLICIES, SALES)))}
+    UNION ALL
+    SELECT feed, file_path, max(value) FILTER (field = 'claimid') OVER (PARTITION BY file_path, object_no), field, value
+    FROM (
+        SELECT *, lower(key) AS field, object ->> key AS value
+        FROM (SELECT *, unnest(json_keys(object)) AS key FROM ({JSON_OBJECTS}))
+    )
+    QUALIFY field NOT IN {tuple(CLAIMS.columns)} AND value NOTNULL
+)
+SELECT feed, file_path, record_id, field, value AS raw_value, inferred_type,
+    if(inferred_type = 'bigint', value, NULL)::BIGINT AS bigint_value,
+    if(inferred_type = 'double', value, NULL)::DOUBLE AS double_value,
+    if(inferred_type = 'date', value, NULL)::DATE AS date_value,
+    if(inferred_type = 'boolean', value, NULL)::BOOLEAN AS boolean_value
+FROM new_values JOIN ({_inferred_types("FROM new_values")}) USING (feed, field)
+"""
+
 SCHEMA_DRIFT_HISTORY = f"""
 WITH sightings AS (
     SELECT *, dense_rank() OVER (PARTITION BY feed ORDER BY modified_at, file_path) AS file_no,

@@ -1,10 +1,14 @@
 """Reports for analysts, over the dimensions and facts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlake.insurance import marts
+from motorlake.insurance import marts, prices
 from motorlake.insurance.dimensions import DIM_CARS, DIM_CUSTOMERS, DIM_POLICY, FACT_CLAIMS, Dimension
-from motorlake.plans.inputs import open_tables
+from motorlake.jobs import learning
+from motorlake.jobs.warehouse import Warehouse
+from motorlake.plans.inputs import MIDDLE_OF_2024, open_tables
 
 
 def claims_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +63,17 @@ def unsold_listing_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.unsold_listings(tables.fact_sales(), tables.gold(DIM_CARS), tables.run_date)
 
 
+def listing_price_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, sold_before: date = MIDDLE_OF_2024.date()
+) -> DataFrame:
+    """Learn prices from the sales before a date, store the model, and say what every other listing should fetch."""
+    tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, output)
+    listings, cars = tables.fact_sales(), tables.reusable(tables.gold(DIM_CARS))
+    past_sale = prices.is_past_sale(sold_before)
+    learning.train_price_model(warehouse, listings.where(past_sale), cars)
+    priced = learning.score_prices(warehouse, prices.listings_to_price(listings, past_sale), cars)
+    return priced.select("sales_id", "listed_price", "predicted_price")
+
+
 def _gold(spark: SparkSession, data_dir: str, *wanted: Dimension) -> list[DataFrame]:
     return list(map(open_tables(spark, data_dir).gold, wanted))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlake.insurance import questions
+from motorlake.insurance import figures, questions
 from motorlake.insurance.dimensions import DIM_POLICY
 from motorlake.jobs import retrieval
 from motorlake.jobs.warehouse import Warehouse
@@ -49,7 +49,7 @@ def nearest_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_chunks_approx(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:
-    """Store the chunk vectors by cell, and find five near chunks per question in the cells around it."""
+    """Find five near chunks per question in the cells around it. The stored index is rebuilt only if chunks change."""
     warehouse = Warehouse.at(spark, output)
     retrieval.build_cell_index(warehouse, _chunks(spark, data_dir), seed)
     return retrieval.search_cell_index(warehouse, _questions(spark, data_dir))
@@ -60,6 +60,23 @@ def answer_questions(spark: SparkSession, data_dir: str, output: str | None = No
     return retrieval.answer_and_log(Warehouse.at(spark, output), _questions(spark, data_dir), _chunks(spark, data_dir))
 
 
+def question_history_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, low_confidence: float = 0.8
+) -> DataFrame:
+    """Log the questions that the history lacks, and report which recur, get differing answers or unsure ones."""
+    warehouse, asked = Warehouse.at(spark, output), _questions(spark, data_dir)
+    history = warehouse.gold("question_history")
+    unanswered = asked.join(history.read(), "question_id", "left_anti") if history.exists() else asked
+    retrieval.answer_and_log(warehouse, unanswered, _chunks(spark, data_dir))
+    return questions.history_report(history.read(), low_confidence)
+
+
+def policy_question_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer lookup, count and average questions with exact figures from the whole policy dimension."""
+    tables = open_tables(spark, data_dir)
+    return figures.question_figures(tables.table("policy_questions"), tables.gold(DIM_POLICY))
+
+
 def generated_policy_answers(spark: SparkSession, data_dir: str, model: TextModel = EchoModel()) -> DataFrame:
     """Have a model answer each question from its nearest chunks, and check that it cites them."""
     contexts = questions.retrieve_context(_questions(spark, data_dir), _chunks(spark, data_dir))

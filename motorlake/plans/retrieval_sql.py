@@ -51,3 +51,35 @@ SELECT question_id, question, count(*)::INT AS hit_count,
 FROM hits JOIN policy_questions USING (question_id)
 GROUP BY question_id, question
 """
+
+QUESTION_HISTORY_REPORT = f"""
+SELECT coalesce(trim(regexp_replace(lower(question), '{WHITE_SPACE}+', ' ', 'g'), ' '), '') AS question_text,
+    count(*) AS times_asked, count(DISTINCT answer) AS answer_count,
+    array_to_string(list_sort(list_distinct(flatten(list(string_split(source_policies, ',')::BIGINT[])))), ',')
+        AS cited_policies,
+    min(confidence_score) AS min_confidence, avg(confidence_score) AS avg_confidence,
+    count(*) FILTER (confidence_score < 0.8) AS low_confidence_count
+FROM ({ANSWER_QUESTIONS})
+GROUP BY question_text
+"""
+
+POLICY_QUESTION_FIGURES = rf"""
+WITH asked AS (
+    SELECT question_id,
+        nullif(regexp_extract(question, '(?i)policy (?:number )?(\d+)', 1), '') AS number,
+        nullif(upper(regexp_extract(question, '\(([A-Za-z][A-Za-z])\)', 1)), '') AS state,
+        nullif(regexp_extract(question, '\d+/\d+'), '') AS csl,
+        nullif(replace(regexp_extract(question, '(?i)(\d(?:,?\d)*) deductible', 1), ',', ''), '') AS deductible
+    FROM policy_questions WHERE question NOT SIMILAR TO '{WHITE_SPACE}*'
+)
+SELECT question_id, try_cast(number AS BIGINT) AS policy_number, state AS policy_state, csl AS policy_csl,
+    try_cast(deductible AS BIGINT) AS policy_deductable, figures.*
+FROM asked, LATERAL (
+    SELECT count(*) AS policy_count, avg(policy_annual_premium) AS avg_premium,
+        min(policy_annual_premium) AS min_premium, max(policy_annual_premium) AS max_premium
+    FROM ({DIM_POLICY})
+    WHERE (number ISNULL OR try_cast(number AS BIGINT) = policy_number) AND (state ISNULL OR state = policy_state)
+        AND (csl ISNULL OR csl = policy_csl)
+        AND (deductible ISNULL OR try_cast(deductible AS BIGINT) = policy_deductable)
+) AS figures
+"""

@@ -1,7 +1,7 @@
 """Backfills of the streaming jobs. Each replays the raw tables in three deliveries, with a stop after each."""
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,13 @@ from motorlake.insurance import audits, cars, claims, customers
 from motorlake.insurance.dimensions import DIM_CUSTOMERS
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES, SALES
 from motorlake.jobs import gold, monitoring, silver
-from motorlake.jobs.backfill import Backfill
+from motorlake.jobs.backfill import Backfill, equal_periods
 from motorlake.jobs.silver import CLEAN, ISSUES, QUARANTINE
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators.quality import union_all
 from motorlake.plans.inputs import START_OF_2024, Extract, open_tables
 
-# The load times at which the second and third deliveries begin.
-DELIVERY_STARTS = (datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 8, 1, tzinfo=UTC))
+DELIVERIES = 3
 
 
 def stream_quality_fanout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -84,11 +83,12 @@ def stream_claim_alerts(
     live = F.col("load_timestamp") >= live_from
     history = claims.clean(raw_claims.where(~live), raw_policies)
     backfill = _backfill(spark, output, claims=raw_claims.where(live))
-    return backfill.run(monitoring.raise_claim_alerts, backfill.streams["claims"], raw_policies, history).read()
+    clean = claims.clean(backfill.streams["claims"], raw_policies, carry=("load_timestamp",))
+    return backfill.run(monitoring.raise_claim_alerts, clean, history).read()
 
 
 def _backfill(spark: SparkSession, output: str | None, **inputs: DataFrame) -> Backfill:
-    return Backfill(Warehouse.at(spark, output), inputs, DELIVERY_STARTS)
+    return Backfill(Warehouse.at(spark, output), inputs, equal_periods(inputs.values(), DELIVERIES))
 
 
 def _issue_inputs(tables: Extract) -> dict[str, DataFrame]:

@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+BATCH_SETTING = "spark.motorlake.batchBytes"
+BATCH_BYTES_PER_TASK = 64 << 20
 
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -88,6 +90,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_SETTING))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that a stream takes at once, which bounds what a batch caches and what a stop wastes."""
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return int(spark.conf.get(BATCH_SETTING, None) or tasks * BATCH_BYTES_PER_TASK)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach. Only a single machine may fall back on a temporary one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

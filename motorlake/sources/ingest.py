@@ -1,29 +1,34 @@
-"""Incremental loading of landed CSV and JSON files into a bronze table whose schema grows with them."""
+"""Incremental loading of landed CSV and JSON files into a bronze table whose schema grows with them.
+
+Files that give no records as they should are listed in a second table, with one of these reasons:
+
+- ``empty``: the file has no bytes or, for CSV, no line to take as its header;
+- ``malformed``: it is not one whole JSON object or array of objects;
+- ``no known header``: its first line names none of the feed's columns, and may be data. Its other lines are loaded.
+"""
 
 import logging
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlake.functions.columns import constant_array
 from motorlake.functions.delimited import split_fields, without_carriage_return
 from motorlake.operators.joins import splittable_join
-from motorlake.session import cached
+from motorlake.session import cached, run_together
 from motorlake.sources.landing import LINEAGE_COLUMNS, Feed, LandingZone
-from motorlake.sources.records import json_records, type_records, unknown_fields
+from motorlake.sources.records import extra_columns, json_records, type_records, unknown_fields
 from motorlake.sources.tables import Table
-from motorlake.streaming.runner import drain
+from motorlake.streaming.runner import BEFORE_FIRST_BATCH, drain
 
 log = logging.getLogger(__name__)
 
-# A file that lacks its header line turns data into headers. So a table takes only this many undeclared columns, with
-# names of this shape; the values of any other field are kept in the rescued data.
-MAX_EXTRA_COLUMNS = 200
-COLUMN_NAME = re.compile(r"[^\W_][^`$\x00-\x1f]{0,127}")
 
-
-def ingest_csv(landing: LandingZone, feed: Feed, bronze: Table) -> None:
+def ingest_csv(landing: LandingZone, feed: Feed, bronze: Table, unreadable: Table) -> None:
     """Append the feed's CSV files that have not been loaded yet, binding each file's values by its own header.
 
     Files are read line by line, so a large one is spread over many tasks. A quoted field cannot span lines.
@@ -40,31 +45,28 @@ def ingest_csv(landing: LandingZone, feed: Feed, bronze: Table) -> None:
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if bronze.holds(batch_id):
+        if bronze.holds(batch_id) and unreadable.holds(batch_id):
             return
-        place = F.struct("file_block_start", F.monotonically_increasing_id().alias("row"))
-        placed = batch.where("line != ''").select("uri", place.alias("place"), "line")
-        first_lines = placed.groupBy("uri").agg(F.min(F.struct("place", "line")).alias("first"))
+        placed = batch.where("line != ''").withColumn("row", F.monotonically_increasing_id())
+        first = F.min(F.struct("file_block_start", "row", "line")).alias("first")
+        first_lines = placed.mapInArrow(_opening_lines, placed.schema).groupBy("uri").agg(first)
         headers = first_lines.select(
             "uri",
             landing.relative_path(spark, "uri").alias("file_path"),
-            F.col("first.place").alias("header_place"),
+            F.col("first.row").alias("header_row"),
             split_fields(F.lower("first.line")).alias("fields"),
         )
-        with cached(placed), cached(headers):
-            data_lines = splittable_join(placed, headers, "uri").where("place != header_place")
+        fault = F.when(~F.arrays_overlap("fields", constant_array(feed.headers, "string")), "no known header")
+        with cached(headers):
+            data_lines = splittable_join(placed, headers, "uri").where("row != header_row")
             records = data_lines.select("file_path", "fields", split_fields(F.col("line")).alias("texts"))
-            _append_records(records, headers, feed, bronze, batch_id)
+            _store(records, headers.withColumn("reason", fault), landing, feed, bronze, unreadable, batch_id)
 
     drain(lines, bronze.checkpoint, load)
 
 
 def ingest_json(landing: LandingZone, feed: Feed, bronze: Table, unreadable: Table) -> None:
-    """Append the feed's JSON files that have not been loaded yet, and list broken ones in ``unreadable``.
-
-    A multi-line JSON document cannot be split, so each file is parsed by one task. Spark passes over files of no
-    bytes, so those are neither loaded nor listed.
-    """
+    """Append the feed's JSON files that have not been loaded yet. A document cannot be split, so one task parses it."""
     spark = bronze.spark
     files = (
         landing.new_files(spark, feed)
@@ -73,24 +75,57 @@ def ingest_json(landing: LandingZone, feed: Feed, bronze: Table, unreadable: Tab
     )
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if bronze.holds(batch_id):
+        if bronze.holds(batch_id) and unreadable.holds(batch_id):
             return
         with cached(json_records(batch)) as parsed:
-            unreadable.append(_stamped(parsed.where("NOT readable").select("file_path")), batch_id)
-            records = parsed.where("fields IS NOT NULL")
-            _append_records(records, records, feed, bronze, batch_id)
+            findings = parsed.withColumn("reason", F.when(~F.col("readable"), "malformed"))
+            _store(parsed.where("fields IS NOT NULL"), findings, landing, feed, bronze, unreadable, batch_id)
 
     drain(files, bronze.checkpoint, load)
 
 
+def _opening_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The few lines that may be a header: those that do not follow another line of the same part of the same file."""
+    for lines in batches:
+        same = (pc.equal(lines[name][1:], lines[name][:-1]) for name in ("uri", "file_block_start"))
+        yield lines.filter(np.append(True, pc.invert(pc.and_(*same))))
+
+
+def _store(
+    records: DataFrame,
+    findings: DataFrame,
+    landing: LandingZone,
+    feed: Feed,
+    bronze: Table,
+    unreadable: Table,
+    batch_id: int,
+) -> None:
+    """Store a batch, given ``findings`` on the files that gave any text: ``file_path``, ``fields`` and a ``reason``."""
+
+    def report_files() -> None:
+        reasons = findings.select("file_path", "reason")
+        if batch_id != BEFORE_FIRST_BATCH:
+            listed = _files_of_batch(bronze, batch_id).select(landing.relative_path(bronze.spark, "path"))
+            empty = listed.toDF("file_path").join(reasons.distinct(), "file_path", "left_anti")
+            reasons = reasons.union(empty.withColumn("reason", F.lit("empty")))
+        unreadable.append(_stamped(reasons.dropna()), batch_id)
+
+    run_together(bronze.spark, [report_files, lambda: _append_records(records, findings, feed, bronze, batch_id)])
+
+
+def _files_of_batch(bronze: Table, batch_id: int) -> DataFrame:
+    """The ``path`` of each file that the stream listed for a batch. No scan shows those that have no bytes."""
+    listing = f"{bronze.checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}"
+    return bronze.spark.read.json(listing, "path string, batchId bigint").where(F.col("batchId") == batch_id)
+
+
 def _append_records(records: DataFrame, headers: DataFrame, feed: Feed, bronze: Table, batch_id: int) -> None:
     """Append records, with a new column for each field that ``headers`` shows for the first time."""
-    stored = bronze.read().columns if bronze.exists() else []
-    extras = [name for name in stored if name not in feed.columns and name not in LINEAGE_COLUMNS]
+    extras = extra_columns(bronze.read(), feed) if bronze.exists() else []
     known = [*feed.headers, *extras]
     unknown = headers.select(F.explode(unknown_fields(known)).alias("name")).distinct()
-    candidates = [row.name for row in unknown.orderBy("name").limit(MAX_EXTRA_COLUMNS + 1).collect()]
-    admitted = _usable_names(candidates, [*known, *LINEAGE_COLUMNS])[: MAX_EXTRA_COLUMNS - len(extras)]
+    candidates = sorted(row.name for row in unknown.collect())
+    admitted = _free_names(candidates, ["", *known, *LINEAGE_COLUMNS])
     if admitted:
         log.info("The %s feed has new columns: %s", feed.name, ", ".join(admitted))
 
@@ -102,11 +137,15 @@ def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("load_timestamp", F.current_timestamp())
 
 
-def _usable_names(candidates: Sequence[str], reserved: Sequence[str]) -> list[str]:
-    """The candidates that can name a column. Spark compares column names without regard to case."""
-    taken = {name.upper() for name in reserved}
-    usable = {}
+def _free_names(candidates: Sequence[str], reserved: Sequence[str]) -> list[str]:
+    """The candidates that name no other column, regardless of case. The values of the rest go to the rescued data."""
+    taken, free = set(map(_without_case, reserved)), {}
     for name in candidates:
-        if COLUMN_NAME.fullmatch(name) and name.upper() not in taken:
-            usable.setdefault(name.upper(), name)
-    return list(usable.values())
+        if _without_case(name) not in taken:
+            free.setdefault(_without_case(name), name)
+    return list(free.values())
+
+
+def _without_case(name: str) -> str:
+    """The name as Spark compares it: letter by letter, so that ß and ss stay different."""
+    return "".join(letter.upper() if len(letter.upper()) == 1 else letter for letter in name)

@@ -33,13 +33,15 @@ class Feed:
     """A kind of delivered file: those whose name contains ``keyword`` and ends in ``.csv`` or ``.json``.
 
     ``columns`` maps the expected columns to their types. A column is filled from the header of its own name, in any
-    case, or from the header that ``other_headers`` gives for it.
+    case, or from the header that ``other_headers`` gives for it. The first of the ``id_columns`` that has a value names
+    a record.
     """
 
     name: str
     keyword: str
     file_format: str
     columns: Mapping[str, str]
+    id_columns: Sequence[str]
     other_headers: Mapping[str, str] = field(default_factory=dict)
     drops_blank_rows: bool = False
 
@@ -68,16 +70,16 @@ class LandingZone:
     """A folder tree into which senders move finished files.
 
     With ``escaped_names`` the names on disk are percent-encoded, as ``restore_files`` writes them. A load commits after
-    every ``files_per_batch`` files, which bounds both the work that a stop can waste and the table of their headers.
+    every ``bytes_per_batch`` of files, by default the session's ``batch_bytes``.
     """
 
     root: str
     escaped_names: bool = False
-    files_per_batch: int = 100_000
+    bytes_per_batch: int | None = None
 
     def new_files(self, spark: SparkSession, feed: Feed) -> DataStreamReader:
         """A stream reader that sees the files of one feed, at any depth."""
-        return file_stream(spark, self.files_per_batch).option("pathGlobFilter", feed.file_pattern)
+        return file_stream(spark, self.bytes_per_batch).option("pathGlobFilter", feed.file_pattern)
 
     def relative_path(self, spark: SparkSession, uri: str) -> Column:
         """The path below the root, given the column in which Spark reports a file's URI."""

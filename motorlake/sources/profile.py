@@ -6,12 +6,12 @@ Every function takes a DataFrame of ``file_path``, ``modified_at`` and ``content
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.columns import look_up
 from motorlake.functions.delimited import first_line, split_fields, split_lines
-from motorlake.functions.parsing import parse_as
+from motorlake.functions.parsing import has_shape, parse_as
 from motorlake.operators.joins import splittable_join
 from motorlake.session import stage
 from motorlake.sources.landing import NO_FEED, Feed, LandingZone, route_files
@@ -38,13 +38,29 @@ def read_landed_files(spark: SparkSession, landing: LandingZone) -> DataFrame:
 
 def infer_types(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """One row per CSV feed and header: how many values fit each type, and the narrowest type that all of them fit."""
-    evidence = [F.count(parse_as(F.col("value"), kind)).alias(counter) for kind, counter in CANDIDATE_TYPES.items()]
+    counts = _csv_cells(files, feeds).groupBy("feed", "field").agg(*type_evidence("value"))
+    return counts.withColumn("inferred_type", narrowest_type())
+
+
+def type_evidence(column: str) -> list[Column]:
+    """Aggregates that can be added up: ``value_count``, and how many values fit each of the ``CANDIDATE_TYPES``.
+
+    A number of any length counts as a double.
+    """
+
+    def fits(kind: str) -> Column:
+        return has_shape(F.col(column), kind) if kind == "double" else parse_as(F.col(column), kind).isNotNull()
+
+    by_type = [F.count_if(fits(kind)).alias(counter) for kind, counter in CANDIDATE_TYPES.items()]
+    return [F.count(column).alias("value_count"), *by_type]
+
+
+def narrowest_type() -> Column:
+    """The first type that all values fit, given their ``type_evidence``; string if none does or there are none."""
     choice = F.when(F.col("value_count") == 0, "string")
     for kind, counter in CANDIDATE_TYPES.items():
         choice = choice.when(F.col(counter) == F.col("value_count"), kind)
-    cells = _csv_cells(files, feeds)
-    counts = cells.groupBy("feed", "field").agg(F.count("value").alias("value_count"), *evidence)
-    return counts.withColumn("inferred_type", choice.otherwise("string"))
+    return choice.otherwise("string")
 
 
 def rescue_values(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:

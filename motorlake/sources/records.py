@@ -46,7 +46,7 @@ def unknown_fields(known: Iterable[str]) -> Column:
     return F.array_except("fields", constant_array(known, "string"))
 
 
-def type_records(records: DataFrame, feed: Feed, extra_columns: Sequence[str] = (), strays: bool = True) -> DataFrame:
+def type_records(records: DataFrame, feed: Feed, extras: Sequence[str] = (), strays: bool = True) -> DataFrame:
     """Give records the feed's typed columns, then the extra text columns, ``rescued_data`` and ``file_path``.
 
     ``rescued_data`` is a JSON object of every value that does not fit its column's type or has no column. Pass
@@ -61,21 +61,28 @@ def type_records(records: DataFrame, feed: Feed, extra_columns: Sequence[str] =
     misfits = _misfits(feed)
     stray_names = stray_texts = constant_array([], "string")
     if strays:
-        stray_names = unknown_fields([*feed.headers, *extra_columns])
+        stray_names = unknown_fields([*feed.headers, *extras])
         stray_texts = F.transform(stray_names, lambda header: _text_under(header, feed))
     names = F.concat(constant_array(misfits, "string"), stray_names)
     texts = F.concat(F.array(*misfits.values()), stray_texts)
     rescued = F.to_json(F.map_filter(F.map_from_arrays(names, texts), lambda _, text: text.isNotNull()))
     columns = {
         **{name: value_of(name, kind) for name, kind in feed.columns.items()},
-        **{name: _text_under(name, feed) for name in extra_columns},
+        **{name: _text_under(name, feed) for name in extras},
         "rescued_data": F.when(F.array_max(texts).isNotNull(), rescued),
         "file_path": F.col("file_path"),
-        "_any_stray": F.array_max(stray_texts),
     }
+    # A value without a column keeps a row from being blank. It is held in the one reserved name that is still free.
+    any_stray = {"load_timestamp": F.array_max(stray_texts)}
     # Naming the columns afterwards keeps a header such as "fields" from shadowing the record's own column.
-    rows = records.select(*columns.values()).toDF(*columns)
-    return (drop_blank_rows(rows, ignore=LINEAGE_COLUMNS) if feed.drops_blank_rows else rows).drop("_any_stray")
+    rows = records.select(*columns.values(), *any_stray.values()).toDF(*columns, *any_stray)
+    rows = drop_blank_rows(rows, ignore=["rescued_data", "file_path"]) if feed.drops_blank_rows else rows
+    return rows.drop(*any_stray)
+
+
+def extra_columns(bronze: DataFrame, feed: Feed) -> list[str]:
+    """The columns that drift has added to a bronze table."""
+    return [name for name in bronze.columns if name not in feed.columns and name not in LINEAGE_COLUMNS]
 
 
 def drift_view(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -83,20 +90,32 @@ def drift_view(bronze: DataFrame, feed: Feed) -> DataFrame:
 
     The two added columns list ``header=value`` entries, sorted by header and joined by ``|``, or are null.
     """
-    extras = [name for name in bronze.columns if name not in feed.columns and name not in LINEAGE_COLUMNS]
-    extra_values = F.map_from_arrays(constant_array(extras, "string"), F.array(*map(quoted, extras)))
-    rescued = F.coalesce(F.from_json("rescued_data", "map<string, string>"), F.create_map())
-    drift = F.filter(F.map_entries(F.map_concat(rescued, extra_values)), lambda entry: entry.value.isNotNull())
-    headers = constant_array(feed.headers, "string")
 
     def listed(declared: bool) -> Column:
-        entries = F.filter("_drift", lambda entry: F.array_contains(headers, entry.key) == declared)
+        entries = F.filter("drift", lambda entry: _is_declared(entry.key, feed) == declared)
         printed = F.transform(entries, lambda entry: F.concat_ws("=", entry.key, entry.value))
         return F.nullif(F.array_join(printed, "|"), F.lit(""))
 
-    return bronze.withColumn("_drift", F.sort_array(drift)).select(
-        *map(quoted, feed.columns), listed(True).alias("misfits"), listed(False).alias("new_fields"), "file_path"
-    )
+    rows = bronze.select(*feed.columns, "file_path", F.sort_array(_drift(bronze, feed)).alias("drift"))
+    return rows.select(*feed.columns, listed(True).alias("misfits"), listed(False).alias("new_fields"), "file_path")
+
+
+def new_field_values(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """A row per value under an undeclared header: ``file_path``, ``record_id``, ``field`` and ``raw_value``."""
+    values = bronze.select("file_path", F.coalesce(*feed.id_columns).cast("string"), F.inline(_drift(bronze, feed)))
+    return values.toDF("file_path", "record_id", "field", "raw_value").where(~_is_declared(F.col("field"), feed))
+
+
+def _drift(bronze: DataFrame, feed: Feed) -> Column:
+    """The ``key`` and ``value`` of everything in a bronze row that is not in a declared column."""
+    extras = extra_columns(bronze, feed)
+    added = F.map_from_arrays(constant_array(extras, "string"), F.array(*map(quoted, extras)).cast("array<string>"))
+    rescued = F.coalesce(F.from_json("rescued_data", "map<string, string>"), F.create_map())
+    return F.filter(F.concat(F.map_entries(rescued), F.map_entries(added)), lambda entry: entry.value.isNotNull())
+
+
+def _is_declared(header: Column, feed: Feed) -> Column:
+    return F.array_contains(constant_array(feed.headers, "string"), header)
 
 
 def _text_under(header: str | Column, feed: Feed) -> Column:

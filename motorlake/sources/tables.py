@@ -1,46 +1,54 @@
 """Parquet tables that take each write wholly or not at all.
 
 Spark's file sink can neither widen a schema nor update a row, and a plain overwrite leaves nothing to read if it is
-interrupted. So each write goes to a hidden folder, which one rename turns into ``version=N``. A small manifest in it
-names the folders and files that make up the table from then on, and the last stream batch that the table has taken.
+interrupted. So each write goes to a hidden folder, which one rename turns into ``version=N-append``, ``-replace`` or
+``-merge``. A table is its last replacement and the appends since. A table that is merged into is partitioned by key
+range instead, and is the newest folder of each range.
 
 A table has one writer at a time and, like a streaming checkpoint, needs a file system that renames atomically.
 """
 
 import json
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from motorlake.session import cached
+from motorlake.functions.columns import constant_array
+from motorlake.session import batch_bytes, cached
 from motorlake.sources.folders import DRAFT_PREFIX, Folder, draft_name
+from motorlake.sources.keys import LOWEST, Keys, place_among, range_count, ranges_reached
 
 log = logging.getLogger(__name__)
 
-VERSION_PREFIX = "version="
-MANIFEST = "_manifest.json"
+VERSION = "version"
+APPEND, REPLACE, MERGE = "append", "replace", "merge"
+KEY_FROM, KEY_TO = "key_from", "key_to"
+NOTE = "_note.json"
 # The thread property in which Spark names the stream whose batch is being written. It survives restarts.
 STREAM_ID = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table. ``parts`` are paths relative to the table, the newest last."""
+class Note:
+    """What is renamed into place along with each write: the table's schema and the last stream batch that it took.
+
+    For a merged table, ``ranges`` pairs the lowest key of each range with the version that holds it, if it has rows.
+    """
 
-    number: int
     schema: StructType
-    parts: Sequence[str]
     stream_id: str | None = None
     batch_id: int | None = None
+    ranges: Sequence[tuple[int, str | None]] = ((LOWEST, None),)
+    rows_merged: int = 0
 
-
-UNWRITTEN = Version(number=-1, schema=StructType(), parts=())
+    def range_folders(self) -> dict[int, str]:
+        """The folder of each range that has rows, by its lowest key."""
+        return {low: f"{version}/{KEY_FROM}={low}" for low, version in self.ranges if version}
 
 
 class Table:
@@ -58,103 +66,146 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything, even an empty batch, has been written."""
-        return self._current() is not UNWRITTEN
+        return bool(self._versions())
 
     def holds(self, batch_id: int | None) -> bool:
         """Whether this batch of the running stream has been written. Batches of two streams cannot be told apart."""
-        version = self._current()
-        if batch_id is None or version.batch_id is None:
+        if batch_id is None or (note := self._note(self._versions())).batch_id is None:
             return False
-        if len({version.stream_id, self._running_stream()} - {None}) > 1:
+        if len({note.stream_id, self._running_stream()} - {None}) > 1:
             raise RuntimeError(f"{self.path} is fed by another job; give this one a warehouse of its own")
-        return batch_id <= version.batch_id
+        return batch_id <= note.batch_id
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change what the DataFrame returns."""
-        version = self._written()
-        return self.spark.read.schema(version.schema).parquet(*(f"{self.path}/{part}" for part in version.parts))
+        return self._scan(*self._content())
 
     def read_newest(self) -> DataFrame:
-        """The rows of the last write."""
-        version = self._written()
-        return self.spark.read.schema(version.schema).parquet(f"{self.path}/{version.parts[-1]}")
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The rows of an append-only table as a stream, with all the columns that it has by now."""
-        return file_stream(self.spark, files_per_batch).schema(self._written().schema).parquet(self.path)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. A column that the table lacks is added to it, and is null for older rows."""
+        """The rows of the last append."""
+        schema, folders = self._content()
+        return self._scan(schema, folders[-1:])
+
+    def read_near(self, key: str, keys: Keys) -> DataFrame:
+        """Of a table written by ranges of the column ``key``, the rows of those that may hold any of the keys."""
+        schema, folders = self._content()
+        with_bounds = StructType([*schema, *StructType.fromDDL(f"{KEY_FROM} bigint, {KEY_TO} bigint")])
+        rows = self.spark.read.schema(with_bounds).option("basePath", self.path).parquet(*self._paths(folders))
+        within = F.col(key).between(keys.lowest, keys.highest) | F.isnull(key)
+        return rows.where(keys.may_lie_between(F.col(KEY_FROM), F.col(KEY_TO)) & within).select(*schema.names)
+
+    def stream(self, bytes_per_batch: int | None = None) -> DataFrame:
+        """The rows as they were appended, with all the columns that the table has by now."""
+        reader = file_stream(self.spark, bytes_per_batch).schema(self._content()[0])
+        return reader.parquet(f"{self.path}/{VERSION}=*-{APPEND}")
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, by: Keys | None = None) -> None:
+        """Add rows, in folders by key range if their keys are given. A new column is null for older rows."""
         if not self.holds(batch_id):
-            version = self._current()
-            self._publish(replace(version, schema=_widened(version.schema, rows.schema)), rows, batch_id)
+            note = self._note(self._versions())
+            note = replace(note, schema=_widened(note.schema, rows.schema))
+            self._publish(self._draft(_writer(rows, by)), APPEND, note, batch_id)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None, by: Keys | None = None) -> None:
         """Make the rows the whole content of the table."""
         if not self.holds(batch_id):
-            self._publish(replace(self._current(), schema=rows.schema, parts=()), rows, batch_id)
+            note = replace(self._note(self._versions()), schema=rows.schema)
+            self._publish(self._draft(_writer(rows, by)), REPLACE, note, batch_id)
 
     def upsert(
         self, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
-        """Merge one row per key into the table, rewriting only the files that hold a changed key.
+        """Merge one row per key into the table. ``combine`` reduces stored and changed rows to one per key."""
+        if not self.holds(batch_id):
+            with cached(changes):
+                merged = (lambda stored: combine(stored.unionByName(changes))) if self.exists() else lambda _: changes
+                self.rewrite(Keys(changes, key), merged, batch_id)
 
-        ``combine`` reduces stored and changed rows to one per key. Rewritten files each cover a range of keys, so
-        that later changes to recent keys leave the files of old keys alone.
+    def rewrite(self, keys: Keys, change: Callable[[DataFrame], DataFrame], batch_id: int | None = None) -> None:
+        """Replace the rows of the ranges that the keys fall in by what ``change`` makes of them.
+
+        Other ranges are neither read nor written. As the table grows, ranges are split where the new keys lie.
         """
-        if not self.exists():
-            self.replace(changes, batch_id)
-        elif not self.holds(batch_id):
-            version, stored = self._current(), self.read()
-            with cached(changes):
-                touched = files_with_keys(stored, changes.select(key))
-                rows = read_files(self.spark, version.schema, touched).unionByName(changes)
-                kept = sorted(_parts(stored.inputFiles()) - _parts(touched))
-                self._publish(replace(version, parts=kept), combine(rows.repartitionByRange(key)), batch_id)
+        versions = self._versions()
+        if versions and not versions[-1].endswith(MERGE):
+            raise ValueError(f"{self.path} is not kept by key range")
+        note = self._note(versions)
+        ranges, rows_merged = dict(note.ranges), note.rows_merged + keys.count
+        cuts = keys.cuts(1 + range_count(rows_merged) - len(ranges))
+        spans = keys.spans if note.range_folders() else []
+        touched = ranges_reached(list(ranges), [*spans, *zip(cuts, cuts)])
+        rows = change(self._scan(note.schema, [name for low, name in note.range_folders().items() if low in touched]))
+
+        ranges = dict(sorted((dict.fromkeys(cuts) | ranges | dict.fromkeys(touched)).items()))
+        draft = self._draft(_by_range(rows, keys, {KEY_FROM: list(ranges)}))
+        filled, version = set(Folder(self.spark, f"{self.path}/{draft}").names()), self._next_version(MERGE)
+        holders = [(low, version if f"{KEY_FROM}={low}" in filled else holder) for low, holder in ranges.items()]
+        note = replace(note, schema=rows.schema, ranges=holders, rows_merged=rows_merged)
+        self._publish(draft, MERGE, note, batch_id)
 
     def unused_paths(self) -> list[str]:
-        """Superseded files and abandoned drafts. They can go once no job that started earlier is still running."""
-        parts = set(self._current().parts)
-        partly_used = {part.partition("/")[0] for part in parts} - parts
-        unused = [name for name in self._folder.names() if name.startswith((VERSION_PREFIX, DRAFT_PREFIX))]
-        for version in partly_used:
-            names = Folder(self.spark, f"{self.path}/{version}").names()
-            unused += [f"{version}/{name}" for name in names if name.endswith(".parquet")]
-        return [f"{self.path}/{name}" for name in sorted(set(unused) - parts - partly_used)]
+        """Superseded folders and abandoned drafts. They can go once every job that reads them has caught up."""
+        live = set(self._content()[1])
+        partly_live = {self._versions()[-1], *(name.partition("/")[0] for name in live)} - live
+        names = [name for name in self._folder.names() if name.startswith((VERSION, DRAFT_PREFIX))]
+        for version in partly_live:
+            inside = Folder(self.spark, f"{self.path}/{version}").names()
+            names += [f"{version}/{name}" for name in inside if name.startswith(KEY_FROM)]
+        return self._paths(sorted(set(names) - live - partly_live))
 
     def _running_stream(self) -> str | None:
         return self.spark.sparkContext.getLocalProperty(STREAM_ID)
 
-    def _current(self) -> Version:
-        names = [name for name in self._folder.names() if name.startswith(VERSION_PREFIX)]
-        if not names:
-            return UNWRITTEN
-        manifest = json.loads(self._folder.read_text(f"{max(names)}/{MANIFEST}"))
-        return Version(**manifest | {"schema": StructType.fromJson(manifest["schema"])})
+    def _versions(self) -> list[str]:
+        return sorted(name for name in self._folder.names() if name.startswith(VERSION))
 
-    def _written(self) -> Version:
-        version = self._current()
-        if version is UNWRITTEN:
+    def _next_version(self, kind: str) -> str:
+        numbers = [int(name.partition("=")[2].partition("-")[0]) for name in self._versions()]
+        return f"{VERSION}={max(numbers, default=-1) + 1:010d}-{kind}"
+
+    def _note(self, versions: Sequence[str]) -> Note:
+        if not versions:
+            return Note(StructType())
+        stored = json.loads(self._folder.read_text(f"{versions[-1]}/{NOTE}"))
+        return Note(**stored | {"schema": StructType.fromJson(stored["schema"])})
+
+    def _content(self) -> tuple[StructType, list[str]]:
+        """The schema, and the folders that hold the current rows."""
+        versions = self._versions()
+        if not versions:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return version
+        note = self._note(versions)
+        if versions[-1].endswith(MERGE):
+            return note.schema, list(note.range_folders().values())
+        replaced = max((name for name in versions if name.endswith(REPLACE)), default="")
+        return note.schema, [name for name in versions if name >= replaced]
+
+    def _paths(self, folders: Sequence[str]) -> list[str]:
+        return [f"{self.path}/{name}" for name in folders]
+
+    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*self._paths(folders)) if folders else no_rows(self.spark, schema)
+
+    def _draft(self, writer: DataFrameWriter) -> str:
+        draft = draft_name()
+        writer.parquet(f"{self.path}/{draft}")
+        return draft
 
-    def _publish(self, base: Version, rows: DataFrame, batch_id: int | None) -> None:
-        """Make the next version out of the base's parts and the rows."""
-        draft, name = draft_name(), f"{VERSION_PREFIX}{base.number + 1:010d}"
-        version = replace(base, number=base.number + 1, parts=[*base.parts, name])
+    def _publish(self, draft: str, kind: str, note: Note, batch_id: int | None) -> None:
         if batch_id is not None:
-            version = replace(version, stream_id=self._running_stream(), batch_id=batch_id)
-        rows.write.parquet(f"{self.path}/{draft}")
-        manifest = vars(version) | {"schema": version.schema.jsonValue()}
-        self._folder.write_text(f"{draft}/{MANIFEST}", json.dumps(manifest))
-        self._folder.publish(draft, name)
-        log.info("Wrote version %d of %s", version.number, self.path)
+            note = replace(note, stream_id=self._running_stream(), batch_id=batch_id)
+        self._folder.write_text(f"{draft}/{NOTE}", json.dumps(vars(note) | {"schema": note.schema.jsonValue()}))
+        self._folder.publish(draft, version := self._next_version(kind))
+        log.info("Wrote %s/%s", self.path, version)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of new files at any depth. By default Spark would skip files a week older than the newest one."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def file_stream(spark: SparkSession, bytes_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of new files at any depth, in batches of bounded size.
+
+    By default Spark would skip files a week older than the newest one.
+    """
+    bound = bytes_per_batch or batch_bytes(spark)
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", maxBytesPerTrigger=bound)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -162,29 +213,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).where("false")
 
 
-def read_files(spark: SparkSession, schema: StructType, uris: Sequence[str]) -> DataFrame:
-    """The rows of some Parquet files, or of none, named by the URIs that Spark reports for them."""
-    return spark.read.schema(schema).parquet(*map(unquote, uris)) if uris else no_rows(spark, schema)
+def _writer(rows: DataFrame, keys: Keys | None) -> DataFrameWriter:
+    if keys is None:
+        return rows.write
+    cuts = keys.cuts(range_count(keys.count))
+    return _by_range(rows, keys, {KEY_FROM: [keys.lowest, *cuts], KEY_TO: [*(cut - 1 for cut in cuts), keys.highest]})
 
 
-def files_with_keys(stored: DataFrame, keys: DataFrame) -> list[str]:
-    """The files behind ``stored`` that may hold any of the keys, null included.
-
-    Only the key column is scanned, and only file names, which Spark lists for every scan anyway, are collected. With
-    no more files than cores, reading them all is as quick as finding out.
-    """
-    files = stored.inputFiles()
-    if len(files) <= stored.sparkSession.sparkContext.defaultParallelism:
-        return files
-    fingerprint = F.xxhash64(*keys.columns).alias("fingerprint")
-    holders = stored.select(fingerprint, "_metadata.file_path").join(
-        keys.distinct().select(fingerprint), "fingerprint", "left_semi"
-    )
-    return [row.file_path for row in holders.select("file_path").distinct().collect()]
-
-
-def _parts(uris: Iterable[str]) -> set[str]:
-    return {"/".join(uri.split("/")[-2:]) for uri in uris}
+def _by_range(rows: DataFrame, keys: Keys, bounds: Mapping[str, Sequence[int]]) -> DataFrameWriter:
+    """A writer of one folder per key range. Adaptive execution spreads a crowded range over several tasks."""
+    place = place_among(bounds[KEY_FROM], keys.column)
+    placed = rows.withColumns({name: F.get(constant_array(edges, "bigint"), place) for name, edges in bounds.items()})
+    return placed.hint("rebalance", KEY_FROM).sortWithinPartitions(*bounds, keys.name).write.partitionBy(*bounds)
 
 
 def _widened(stored: StructType, incoming: StructType) -> StructType:

@@ -1,62 +1,78 @@
-"""An inner join of two file streams with no time bound.
+"""An inner join of two streams on an integer key, with no time bound.
 
 Spark's own stream-to-stream join would keep both histories in the state store for ever, and all rows of a hot key in
-one task, since a stateful plan cannot be re-planned. But the rows are stored already, in the files that the streams
-read. So the only state here is which file came in which batch. Each batch adds just the pairs that it completes, by
-batch joins that adaptive execution can broadcast or split.
+one task, since a stateful plan cannot be re-planned. Here each side's history is a table partitioned by key range. A
+batch is joined with only the ranges that its keys touch, by joins that adaptive execution can broadcast or split.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.operators.joins import splittable_join
-from motorlake.sources.tables import Table, files_with_keys, read_files
+from motorlake.session import cached, run_together
+from motorlake.sources.keys import Keys
+from motorlake.sources.tables import Table
 from motorlake.streaming.runner import Sink, drain
 
 
 @dataclass(frozen=True)
 class JoinInput:
-    """One side of the join. ``prepare`` turns rows of the stream into the rows to join, which have the column ``key``.
-
-    The stream must come straight from Parquet files that are never changed or removed, as those of bronze are.
-    """
+    """One side of the join, and the table for its ``history``. With ``distinct``, equal rows of a batch count once."""
 
     stream: DataFrame
-    prepare: Callable[[DataFrame], DataFrame]
     key: str
+    history: Table
+    distinct: bool = False
 
-    def arrivals(self, side: str) -> DataFrame:
-        """A stream with one row for each new file that has rows."""
-        return self.stream.where("_metadata.row_index = 0").select(F.lit(side).alias("side"), "_metadata.file_path")
-
-    def read(self, files: Sequence[str]) -> DataFrame:
-        """The prepared rows of some of the stream's files."""
-        return self.prepare(read_files(self.stream.sparkSession, self.stream.schema, files))
-
+    def tagged(self, side: str) -> DataFrame:
+        """The stream with column names that cannot clash with those of the other side."""
+        return self.stream.toDF(*(f"{side}_{name}" for name in self.stream.columns))
 
-def drain_join(left: JoinInput, right: JoinInput, progress: Table, sink: Sink) -> None:
-    """Pass the sink each pair of rows with equal keys once, in the batch in which the later of the two arrives.
+    def rows_in(self, batch: DataFrame, side: str) -> DataFrame:
+        """This side's rows in a batch of both, except those without a key, which can never match."""
+        rows = batch.select(*(F.col(f"{side}_{name}").alias(name) for name in self.stream.columns))
+        rows = rows.where(F.isnotnull(self.key))
+        return rows.distinct() if self.distinct else rows
 
-    The left side should be the larger. Pairs have the left key but not the right one.
-    """
+    def earlier(self, keys: Keys, batch_id: int) -> DataFrame | None:
+        """The rows of earlier batches that may have one of the keys."""
+        if not keys.count or not self.history.exists():
+            return None
+        return self.history.read_near(self.key, keys).where(F.col("batch_id") < batch_id).drop("batch_id")
 
-    def join_batch(arrivals: DataFrame, batch_id: int) -> None:
-        progress.append(arrivals.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        files = progress.read().collect()
+    def remember(self, rows: DataFrame, keys: Keys, batch_id: int) -> None:
+        """Add a batch to the history."""
+        self.history.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, by=keys)
 
-        def arrived(side: str, first: int, last: int) -> list[str]:
-            return [file.file_path for file in files if file.side == side and first <= file.batch_id <= last]
 
-        new_left, all_right = left.read(arrived("left", batch_id, batch_id)), right.read(arrived("right", 0, batch_id))
-        pairs = splittable_join(new_left, all_right, left.key, right.key)
-        old_files, new_files = arrived("left", 0, batch_id - 1), arrived("right", batch_id, batch_id)
-        if old_files and new_files:
-            new_right = right.read(new_files)
-            waiting = files_with_keys(left.read(old_files), new_right.select(F.col(right.key).alias(left.key)))
-            pairs = pairs.unionByName(splittable_join(left.read(waiting), new_right, left.key, right.key))
-        sink(pairs, batch_id)
+def drain_join(left: JoinInput, right: JoinInput, sink: Sink) -> None:
+    """Pass the sink each pair of rows with equal keys once, in the batch in which the later of the two arrives.
 
-    drain(left.arrivals("left").unionByName(right.arrivals("right")), progress.checkpoint, join_batch)
+    Pairs have the left key but not the right one.
+    """
+    join = partial(splittable_join, left_key=left.key, right_key=right.key)
+
+    def join_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with cached(batch):
+            new_left, new_right = left.rows_in(batch, "left"), right.rows_in(batch, "right")
+            summaries = [partial(Keys, new_left, left.key), partial(Keys, new_right, right.key)]
+            left_keys, right_keys = run_together(spark, summaries)
+            lookups = [partial(left.earlier, right_keys, batch_id), partial(right.earlier, left_keys, batch_id)]
+            old_left, old_right = run_together(spark, lookups)
+
+            pairs = join(new_left, new_right if old_right is None else new_right.unionByName(old_right))
+            if old_left is not None:
+                pairs = pairs.unionByName(join(old_left, new_right))
+            writes = [
+                partial(sink, pairs, batch_id),
+                partial(left.remember, new_left, left_keys, batch_id),
+                partial(right.remember, new_right, right_keys, batch_id),
+            ]
+            run_together(spark, writes)
+
+    both = left.tagged("left").unionByName(right.tagged("right"), allowMissingColumns=True)
+    drain(both, left.history.checkpoint, join_batch)

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from motorlake.session import SHUFFLE_SETTING, cached, run_together, settings
+from motorlake.session import cached, run_together
 from motorlake.sources.tables import no_rows
 
 # Takes a batch and its id. A sink must ignore an id that it has finished: Spark replays the batch a stop fell in.
@@ -14,25 +14,20 @@ Sink = Callable[[DataFrame, int], None]
 BEFORE_FIRST_BATCH = -1
 
 
-def drain(
-    stream: DataFrame, checkpoint: str, sink: Sink, output_mode: str = "append", state_partitions: int | None = None
-) -> None:
+def drain(stream: DataFrame, checkpoint: str, sink: Sink) -> None:
     """Pass the sink everything that has arrived since the checkpoint was last advanced, then return.
 
     If nothing has, the sink gets an empty batch that ranks before all others. So its tables exist, with their columns,
     for the jobs downstream, even if the feed has never delivered a file.
-
-    Spark writes a file of state per shuffle partition and batch. Give ``state_partitions`` where the state is small.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     delivered = []
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         sink(batch, batch_id)
         delivered.append(batch_id)
 
-    with settings(stream.sparkSession, {SHUFFLE_SETTING: str(state_partitions)} if state_partitions else {}):
-        query = writer.foreachBatch(deliver).trigger(availableNow=True).start()
+    query = writer.foreachBatch(deliver).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

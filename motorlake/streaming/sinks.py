@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from motorlake.operators.quality import Expectation, describe_tally, expect_drop, expectation_metrics, expectation_tally
 from motorlake.session import cached, small_table
-from motorlake.sources.tables import Table, files_with_keys, read_files
+from motorlake.sources.keys import Keys
+from motorlake.sources.tables import Table
 from motorlake.streaming.runner import Sink
 
 
@@ -56,18 +57,27 @@ def merging_sink(table: Table, key: str, combine: Callable[[DataFrame], DataFram
 def distinct_sink(table: Table, key: str, inserted_at: str = "inserted_at") -> Sink:
     """Append the distinct rows that the table lacks, nulls counting as equal, stamped with the time of insertion.
 
-    ``key`` need not be unique. It only tells which stored files are worth comparing with the batch.
+    ``key`` need not be unique. It only tells which stored key ranges are worth comparing with the batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh, stamp = batch.distinct(), F.current_timestamp().alias(inserted_at)
-        if not table.exists():
-            table.append(fresh.select("*", stamp), batch_id)
-        elif not table.holds(batch_id):
-            with cached(fresh):
-                stored = table.read()
-                stored = read_files(table.spark, stored.schema, files_with_keys(stored, fresh.select(key)))
+        if table.holds(batch_id):
+            return
+        with cached(batch.distinct()) as fresh:
+            keys = Keys(fresh, key)
+            if table.exists():
+                stored = table.read_near(key, keys)
                 same = [fresh[name].eqNullSafe(stored[name]) for name in batch.columns]
-                table.append(fresh.join(stored, same, "left_anti").select("*", stamp), batch_id)
+                fresh = fresh.join(stored, same, "left_anti")
+            table.append(fresh.withColumn(inserted_at, F.current_timestamp()), batch_id, by=keys)
+
+    return write
+
+
+def totalling_sink(table: Table, add_up: Callable[[DataFrame], DataFrame]) -> Sink:
+    """Keep a small table of totals. ``add_up`` reduces rows to their totals, and must accept its own output."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.replace(add_up(batch.unionByName(table.read()) if table.exists() else batch), batch_id)
 
     return write

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -196,3 +197,8 @@ def executed_plan(result: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def files_of(rows: DataFrame) -> list[Path]:
+    """The local files behind a DataFrame."""
+    return [Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()]

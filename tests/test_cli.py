@@ -53,9 +53,14 @@ def test_a_warehouse_is_refreshed_queried_and_asked(spark, run, tmp_path, wareho
     run("monitor", warehouse.root)
     assert tuples(warehouse.silver("claim_policy_matches").read(), "claimid", "policy_was_late") == [("9", True)]
 
+    assert "Comet LX" in run("sql", warehouse.root, "SELECT name FROM typed_cars")
+
     run("index", warehouse.root)
     assert "Answer based on policies [500]" in run("ask", warehouse.root, "Who holds policy 500?")
 
+    assert "fact_claims" in run("withdraw", warehouse.root, "policies", "branch/policy.csv")
+    assert warehouse.gold("fact_claims").read().isEmpty()
+
 
 def test_a_landing_folder_is_profiled_before_loading(run, tmp_path):
     land(tmp_path / "landing", {"cars.csv": "car_id,seats\n1,five\n"})

@@ -2,17 +2,22 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from motorlake.insurance import audits, cars, claims, marts
 from motorlake.insurance.dimensions import DIM_CARS, DIM_CUSTOMERS, DIM_POLICY, FACT_CLAIMS
 from motorlake.insurance.feeds import CARS
+from motorlake.jobs import silver
 from motorlake.operators import quality
-from motorlake.plans import catalog
+from motorlake.plans import catalog, cleaning
 from motorlake.plans.inputs import open_tables
 from motorlake.session import settings
-from tests.support import LOADED, VALID_ROWS, executed_plan
+from motorlake.sources.tables import Table
+from motorlake.streaming.join import JoinInput, drain_join
+from motorlake.streaming.sinks import distinct_sink
+from tests.support import LOADED, VALID_ROWS, executed_plan, files_of
 
 # Scales a cluster down to test size: no table is small enough to broadcast, and a few kilobytes count as skew.
 AS_ON_A_CLUSTER = {
@@ -51,17 +56,80 @@ def test_a_fleet_policy_owner_and_placeholder_car_are_spread_over_tasks(spark, m
     raw_cars = generated(spark, "raw_cars", car_id=hot, km_driven=F.hash(number))
     people = generated(spark, "raw_customers", customer_id=number, hh_insurance=F.lit(0), car_loan=F.lit(0))
 
-    silver = claims.clean(raw_claims, raw_policies)
+    clean = claims.clean(raw_claims, raw_policies)
     star = marts.claims_star(
-        FACT_CLAIMS.merge(silver), DIM_POLICY.merge(raw_policies), DIM_CUSTOMERS.merge(people), DIM_CARS.merge(raw_cars)
+        FACT_CLAIMS.merge(clean), DIM_POLICY.merge(raw_policies), DIM_CUSTOMERS.merge(people), DIM_CARS.merge(raw_cars)
     )
     with settings(spark, AS_ON_A_CLUSTER):
         plain_join = raw_cars.join(raw_cars.groupBy("car_id").count(), "car_id")
         assert largest_share(plain_join) > 0.3
-        assert largest_share(silver) < 0.1
+        assert largest_share(clean) < 0.1
         assert largest_share(star) < 0.1
         assert largest_share(audits.duplicate_cars(raw_cars)) < 0.2
-        assert largest_share(marts.repeat_claims(silver)) < 0.1
+        assert largest_share(marts.repeat_claims(clean)) < 0.1
+        sharing = raw_policies.withColumn("customer_id", F.xxhash64("policy_number"))
+        assert largest_share(marts.shared_car_groups(clean, sharing)) < 0.3
+
+
+def largest_file_share(table):
+    sizes = [pq.read_metadata(path).num_rows for path in files_of(table.read())]
+    return max(sizes) / sum(sizes)
+
+
+def skewed_rows(spark, start=0):
+    key = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
+    return spark.range(start, start + ROWS, numPartitions=16).select(key.alias("key"), F.xxhash64("id").alias("value"))
+
+
+def test_the_stream_join_spreads_a_hot_key_over_tasks_and_files(spark, warehouse):
+    left, right, shares = warehouse.bronze("left"), warehouse.bronze("right"), []
+    left.append(skewed_rows(spark))
+    right.append(spark.range(ROWS))
+    with settings(spark, AS_ON_A_CLUSTER):
+        drain_join(
+            JoinInput(left.stream(), "key", warehouse.state("left")),
+            JoinInput(right.stream(), "id", warehouse.state("right")),
+            lambda pairs, _: shares.append(largest_share(pairs)),
+        )
+    assert max(shares) < 0.1 and largest_file_share(warehouse.state("left")) < 0.1
+
+
+def test_the_distinct_sink_spreads_a_hot_key_over_tasks_and_files(spark, warehouse, monkeypatch):
+    table, shares, append = warehouse.silver("distinct"), [], Table.append
+
+    def measure_and_append(self, rows, *arguments, **options):
+        shares.append(largest_share(rows))
+        append(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "append", measure_and_append)
+    with settings(spark, AS_ON_A_CLUSTER):
+        for batch_id in range(2):
+            distinct_sink(table, "key")(skewed_rows(spark, batch_id * ROWS // 2), batch_id)
+    assert table.read().count() == 1.5 * ROWS and max(shares) < 0.1 and largest_file_share(table) < 0.1
+
+
+def test_the_claim_issue_stream_reads_seven_columns_and_filters_in_the_scan(spark, small_data, monkeypatch):
+    plans, drain = [], silver.drain
+
+    def explain_and_drain(stream, checkpoint, sink):
+        writer = stream.writeStream.format("noop").option("checkpointLocation", f"{checkpoint}-plan")
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        plans.append(query._jsq.explainInternal(False))
+        drain(stream, checkpoint, sink)
+
+    monkeypatch.setattr(silver, "drain", explain_and_drain)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        cleaning.issues_claims(spark, small_data)
+    [(pushed, read)] = re.findall(r"PushedFilters: (.*), ReadSchema: (\S+)", plans[0])
+    assert "EqualTo(claimid,NULL)" in pushed and read.count(":") == 7
+
+
+def test_queries_leave_the_settings_of_the_session_alone(spark, small_data):
+    session = spark.newSession()
+    before = session.conf.getAll
+    cleaning.issues_cars(session, small_data).count()
+    assert session.conf.getAll == before
 
 
 @pytest.mark.parametrize("operator", [quality.quarantine, quality.issue_log])

@@ -1,18 +1,19 @@
 """Loading real folders of files into bronze. The files are made up, and some are corrupted on purpose."""
 
 import json
+import math
 import os
+from datetime import date
 
 import pytest
 
 from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, SALES
-from motorlake.jobs.bronze import load_feed
+from motorlake.jobs.bronze import load_and_type_feed, load_feed, typed_bronze
 from motorlake.session import settings
-from motorlake.sources import ingest
 from motorlake.sources.landing import LandingZone, restore_files
 from motorlake.sources.profile import read_landed_files
 from motorlake.sources.records import drift_view
-from tests.support import frame, land, tuples
+from tests.support import frame, land, records, tuples
 
 
 @pytest.fixture
@@ -61,7 +62,7 @@ def test_a_large_file_is_spread_over_tasks_and_keeps_its_header(spark, load):
 
 
 def test_files_are_committed_in_batches(load):
-    bronze = load(CARS, {f"cars_{n}.csv": f"car_id,extra_{n}\n{n},x" for n in range(3)}, files_per_batch=2)
+    bronze = load(CARS, {f"cars_{n}.csv": f"car_id,extra_{n}\n{n},x" for n in range(3)}, bytes_per_batch=40)
     assert tuples(drift_view(bronze, CARS), "car_id", "new_fields") == [(n, f"extra_{n}=x") for n in range(3)]
     assert len(set(tuples(bronze, "load_timestamp"))) == 2
 
@@ -72,11 +73,45 @@ def test_misfits_are_rescued_under_their_header(load):
     assert tuples(bronze, "cust_id", "default_flag", "rescued_data") == [(8, 1, None), (7, None, rescued)]
 
 
-def test_fields_that_get_no_column_are_rescued(load, monkeypatch):
-    monkeypatch.setattr(ingest, "MAX_EXTRA_COLUMNS", 2)
-    bronze = load(CARS, {"cars.csv": "a,b,c,d,file_path,car_id,car_id\n1,2,3,,5,6,7"})
-    assert tuples(bronze, "a", "b", "car_id", "rescued_data") == [("1", "2", 6, '{"c":"3","file_path":"5"}')]
-    assert tuples(drift_view(bronze, CARS), "new_fields", "file_path") == [("a=1|b=2|c=3|file_path=5", "cars.csv")]
+def test_every_new_header_becomes_a_column_whatever_their_number_and_spelling(load):
+    odd = ["_source", "price_$", "# owners", "a`b.c", "x" * 300, "a\tb", "_right_key", "version", "drift", "ß", "ss"]
+    headers = [*odd, *(f"#{number}" for number in range(250)), "colour"]
+    load(CARS, {"cars_1.csv": ",".join(headers) + "\n" + ",".join(map(str, range(len(headers))))})
+    bronze = load(CARS, {"cars_2.csv": "Colour\nred"})
+
+    first, second = sorted(records(bronze), key=lambda row: row["file_path"])
+    assert [first[name] for name in headers] == [str(number) for number in range(len(headers))]
+    assert [second[name] for name in headers] == [None] * (len(headers) - 1) + ["red"]
+    assert tuples(drift_view(bronze, CARS), "file_path", "new_fields")[1] == ("cars_2.csv", "colour=red")
+
+
+def test_fields_whose_name_is_taken_or_empty_are_rescued(load):
+    bronze = load(CARS, {"cars.csv": "a,,file_path,car_id,car_id\n1,2,5,6,7"})
+    assert tuples(bronze, "a", "car_id", "rescued_data") == [("1", 6, '{"":"2","file_path":"5"}')]
+    assert tuples(drift_view(bronze, CARS), "new_fields", "file_path") == [("=2|a=1|file_path=5", "cars.csv")]
+
+
+def test_files_without_a_header_line_are_reported(spark, load, warehouse):
+    files = {"cars_0.csv": "", "é cars_1.csv": "\r\n\n", "cars_2.csv": "7,Comet\n8,Nova", "cars_3.csv": "car_id"}
+    with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+        load(CARS, dict(list(files.items())[:1]))
+        assert load(CARS, files).count() == 1
+    reported = tuples(warehouse.bronze("unreadable_cars").read(), "file_path", "reason")
+    assert reported == [("cars_0.csv", "empty"), ("cars_2.csv", "no known header"), ("é cars_1.csv", "empty")]
+
+
+def test_new_columns_take_the_type_of_all_their_values_and_keep_their_text(warehouse, root):
+    def typed_after(name, content):
+        land(root, {name: content})
+        load_and_type_feed(warehouse, LandingZone(str(root)), CARS)
+        return typed_bronze(warehouse, CARS).select("car_id", "doors", "sold", "seen")
+
+    first = typed_after("cars_1.csv", "car_id,doors,sold,seen\n1,+04,TRUE,")
+    assert [kind for _, kind in first.dtypes] == ["bigint", "bigint", "boolean", "string"]
+    assert tuples(first) == [(1, 4, True, None)]
+    second = typed_after("cars_2.csv", f"car_id,doors,sold,seen\n2,{'9' * 400},maybe,2024-02-29")
+    assert set(tuples(second)) == {(1, 4.0, "TRUE", None), (2, math.inf, "maybe", date(2024, 2, 29))}
+    assert tuples(warehouse.bronze("cars").read(), "doors")[0] == ("+04",)
 
 
 def test_only_listings_lose_their_blank_rows(load):
@@ -87,7 +122,7 @@ def test_only_listings_lose_their_blank_rows(load):
 
 def test_broken_json_is_reported_and_the_rest_is_loaded(load, warehouse):
     whole = json.dumps([{"ClaimID": "1"}, {"claimid": 2, "Towed": True}, {}], indent=2)
-    load(CLAIMS, {"claims_1.json": whole, "claims_2.json": whole[:-3], "claims_3.json": "[]"})
+    load(CLAIMS, {"claims_1.json": whole, "claims_2.json": whole[:-3], "claims_3.json": "[]", "claims_0.json": ""})
     bronze = load(CLAIMS, {"claims_4.json": '{"CLAIMID": "", "injury": 4090.50}', "claims_5.json": "[{}, null]"})
 
     assert set(tuples(bronze, "claimid", "injury", "towed")) == {
@@ -96,7 +131,8 @@ def test_broken_json_is_reported_and_the_rest_is_loaded(load, warehouse):
         (None, None, None),
         ("", "4090.50", None),
     }
-    assert tuples(warehouse.bronze("unreadable_claims").read(), "file_path") == [("claims_2.json",), ("claims_5.json",)]
+    reported = tuples(warehouse.bronze("unreadable_claims").read(), "file_path", "reason")
+    assert reported == [("claims_0.json", "empty"), ("claims_2.json", "malformed"), ("claims_5.json", "malformed")]
 
 
 def test_restored_files_stay_below_their_root_and_read_back_unchanged(spark, root):

@@ -1,4 +1,4 @@
-"""The two learned models, on held-out claims and on planted oddities."""
+"""The learned models, on held-out rows and on planted oddities."""
 
 import math
 from collections import Counter
@@ -11,8 +11,8 @@ from motorlake.insurance import claims
 from motorlake.insurance.learning import REJECTION_TESTS
 from motorlake.jobs import learning
 from motorlake.operators.rarity import Bands, Categories, fit_rarity, score_rarity
-from motorlake.plans import anomalies
-from motorlake.plans.dimensions_sql import FACT_CLAIMS
+from motorlake.plans import anomalies, marts
+from motorlake.plans.dimensions_sql import FACT_CLAIMS, FACT_SALES
 from tests.support import evaluate, frame, raw_frame, records, run_sql, tuples, write_extract
 
 
@@ -45,11 +45,11 @@ def test_a_stored_model_scores_unseen_values_after_an_empty_or_one_sided_history
 
 
 def test_bands_hold_their_lower_edge():
-    assert Bands(1, 3).labels == ["0", "1", "2 to under 4", "4 or more", "invalid", "missing"]
+    assert Bands(3).labels == ["0", "1", "2 to under 4", "4 or more", "invalid", "missing"]
 
 
 def test_values_fall_in_the_band_that_names_them(spark):
-    bands = Bands(250, 10)
+    bands = Bands(10, first=250)
     edges = [250.0 * 2**step for step in range(10)]
     assert evaluate(spark, bands.classify, "double", edges) == list(range(1, 11))
     assert evaluate(spark, bands.classify, "double", [edge - 0.01 for edge in edges]) == list(range(10))
@@ -61,7 +61,7 @@ def test_texts_fall_in_their_category(spark):
 
 
 def test_the_outlier_score_is_minus_the_log_of_the_smoothed_shares(spark):
-    traits = {"kind": Categories(["a", "b"]), "size": Bands(1, 2, given=["kind"])}
+    traits = {"kind": Categories(["a", "b"]), "size": Bands(2, given=["kind"])}
     rows = [("a", 0)] * 30 + [("b", 1)] * 20 + [("a", 1)]
     table = frame(spark, "kind string, size int", [*rows, ("a", None), ("a", -1)])
     model = fit_rarity(table.where("size >= 0"), traits)
@@ -89,4 +89,39 @@ def test_an_odd_combination_that_fires_no_rule_is_an_outlier(spark, tmp_path):
 
     [outlier] = [claim for claim in scored if claim["is_outlier"]]
     assert len(scored) == 401 and outlier["claimid"] == 400 and outlier["missed_by_rules"]
-    assert outlier["reason"].startswith("vehicle_damage_amount is 32000 to under 64000 while incident_severity is Triv")
+    assert outlier["reason"].startswith("vehicle_damage_amount is 32768 to under 65536 while incident_severity is Triv")
+
+
+@pytest.mark.parametrize("scale", [1, 10**9])
+def test_bands_follow_the_data_and_a_far_larger_value_is_more_unusual(spark, scale):
+    traits, far = {"amount": Bands(6)}, [130_000, 13_000_000, 10**12]
+    rows = frame(spark, "amount double", [(float(scale * value),) for value in [*range(1000, 3000), *far]])
+    scores = dict(tuples(score_rarity(rows, traits, fit_rarity(rows, traits)), "amount", "outlier_score"))
+    in_order = [scores[float(scale * value)] for value in (1500, *far)]
+    assert all(lower + 1 < higher for lower, higher in zip(in_order, in_order[1:]))
+
+
+def test_outliers_are_held_against_the_thresholds_that_the_rules_use(spark, tmp_path):
+    resent_often, single = [{"vehicle": "100"}] * 40, {"claimid": "10", "vehicle": "200"}
+    data = write_extract(tmp_path, raw_claims=[*resent_often, single], raw_policies=[{}])
+    by_rules = set(tuples(anomalies.claim_anomaly_scores(spark, data), "claimid", "anomaly_score"))
+    assert set(tuples(anomalies.claim_outlier_model(spark, data), "claimid", "anomaly_score")) == by_rules
+    assert by_rules == {(9, 30), (10, 50)}
+
+
+def test_later_listings_are_priced_well_and_repeatably(spark, medium_data):
+    priced = tuples(marts.listing_price_model(spark, medium_data))
+    sold = "sold_date_key < 20240701 AND original_selling_price > 0 AND isfinite(original_selling_price)"
+    listings = f"SELECT sales_id, max(original_selling_price) FROM ({FACT_SALES}) GROUP BY sales_id"
+    others = f"{listings} HAVING NOT max(({sold}) IS TRUE)"
+    assert [row[:2] for row in priced] == tuples(run_sql(medium_data, others))
+    assert all(0 < predicted < math.inf for _, _, predicted in priced)
+    assert np.median([abs(predicted / listed - 1) for _, listed, predicted in priced if (listed or 0) > 0]) <= 0.18
+    assert tuples(marts.listing_price_model(spark, medium_data)) == priced
+
+
+@pytest.mark.parametrize(("past_sales", "expected"), [([], None), ([{}], pytest.approx(15000, rel=1e-5))])
+def test_an_unknown_car_is_priced_if_there_was_any_sale(spark, tmp_path, past_sales, expected):
+    unsold = {"sales_id": 2, "sold_on": "NULL", "car_id": 8, "owner": None, "original_selling_price": None}
+    data = write_extract(tmp_path, raw_sales=[*past_sales, unsold], raw_cars=[{}])
+    assert tuples(marts.listing_price_model(spark, data)) == [(2, None, expected)]

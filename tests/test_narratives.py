@@ -1,6 +1,7 @@
 """Jobs that call a text model. The models and their replies are made up for these tests."""
 
 import json
+import re
 import uuid
 from pathlib import Path
 
@@ -122,11 +123,23 @@ def test_a_spot_check_is_a_chat_about_five_flagged_claims(spark, small_data, mod
     assert [[message["role"] for message in call["messages"]] for call in model.calls] == [["system", "user"]] * 5
 
 
+class QuotingModel(TextModel):
+    """Answers with the start of its prompt."""
+
+    name = "quoting"
+
+    def reply(self, messages, max_tokens, temperature):
+        return messages[-1]["content"][:100]
+
+
 def test_generated_answers_are_checked_for_citations(spark, small_data, model):
     quoted = run_sql(small_data, f"FROM ({retrieval_sql.ANSWER_QUESTIONS}) WHERE regexp_matches(question, '\\w')")
-    citing = retrieval.generated_policy_answers(spark, small_data).toArrow()
+    citing = retrieval.generated_policy_answers(spark, small_data, QuotingModel()).toArrow()
     assert tuples(citing, "question_id", "source_policies") == tuples(quoted, "question_id", "source_policies")
-    assert all(row["cites_sources"] and row["question"] in row["prompt"] for row in citing.to_pylist())
+    for row in citing.to_pylist():
+        assert row["cites_sources"] and row["question"] in row["prompt"]
+        labels = re.findall(r"^\[Policy (\d+)\] ", row["prompt"], re.MULTILINE)
+        assert len(labels) == row["hit_count"] and ",".join(dict.fromkeys(labels)) == row["source_policies"]
 
     silent = retrieval.generated_policy_answers(spark, small_data, model)
     assert set(tuples(silent, "answer", "cites_sources")) == {("Noted.", False)}

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from motorlake.insurance import audits, cars, claims, customers
 from motorlake.insurance.dimensions import DIM_CUSTOMERS, DIM_POLICY
-from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES, SALES
+from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, FEEDS, POLICIES, SALES
 from motorlake.jobs import gold, monitoring, silver
 from motorlake.jobs.bronze import load_feed
 from motorlake.plans import cleaning, cleaning_sql, dimensions, dimensions_sql, streams, streams_sql
@@ -17,7 +17,7 @@ from motorlake.plans.audits_sql import EXPECTATIONS_CARS, EXPECTATIONS_CLAIMS
 from motorlake.plans.inputs import open_tables
 from motorlake.sources.folders import Folder
 from motorlake.sources.landing import LandingZone
-from tests.support import assert_same_rows, deliver, land, raw_frame, raw_table, run_sql, tuples
+from tests.support import LOADED, assert_same_rows, deliver, land, raw_frame, raw_table, run_sql, tuples
 
 # Two deliveries. The second brings the policy that a claim has waited for, and resends a row of every feed.
 FIRST = {
@@ -85,6 +85,11 @@ def feeds(tmp_path, monkeypatch):
     return Feeds(str(tmp_path / "data"), deliver_all, run_with_stops)
 
 
+def issue_streams(spark, folder):
+    tables = open_tables(spark, folder)
+    return audits.issue_logs({feed.name: tables.stream(feed) for feed in FEEDS}, tables.run_date)
+
+
 def summed_metrics(warehouse, feed):
     metrics = warehouse.silver(f"expectations_{feed}").read().groupBy("rule_name", "action")
     return metrics.sum("checked_rows", "failed_rows").toDF("rule_name", "action", "checked_rows", "failed_rows")
@@ -141,22 +146,22 @@ def test_listings_are_remembered_across_stops(spark, warehouse, feeds):
 
 
 def test_issue_counts_survive_stops(spark, warehouse, feeds):
-    tables = open_tables(spark, feeds.folder)
-    stored = feeds.play(lambda: monitoring.count_issues(warehouse, audits.combined_issues(tables.issue_streams())))
+    issues = audits.combined_issues(issue_streams(spark, feeds.folder))
+    stored = feeds.play(lambda: monitoring.count_issues(warehouse, issues))
     assert_same_rows(stored.read(), run_sql(feeds.folder, streams_sql.STREAM_ISSUE_COUNTS))
 
 
 def test_a_stop_does_not_reset_the_caps(spark, warehouse, feeds):
-    tables = open_tables(spark, feeds.folder)
-    stored = feeds.play(lambda: silver.combine_issues(warehouse, tables.issue_streams(), audits.ISSUE_CAPS))
+    stored = feeds.play(lambda: silver.combine_issues(warehouse, issue_streams(spark, feeds.folder), audits.ISSUE_CAPS))
     counts = dict(tuples(stored.read().groupBy("table_name").count()))
     assert counts == {"bronze.customers": 5, "bronze.cars": 2, "bronze.sales": 2, "bronze.claims": 1}
 
 
 def test_a_backfill_resumes_with_the_delivery_it_was_stopped_in(spark, warehouse, feeds):
-    feeds.deliver({"raw_customers": [{}, *({"load_timestamp": start} for start in streams.DELIVERY_STARTS)]})
+    feeds.deliver({"raw_customers": [{"load_timestamp": LOADED + timedelta(days)} for days in range(3)]})
     stored = feeds.run_with_stops(lambda: streams.stream_customer_upserts(spark, feeds.folder, warehouse.root))
     assert tuples(stored, "customer_id", "source_rows") == [(101, 3)]
+    assert len(Folder(spark, f"{warehouse.root}/inbox/customers").names()) > streams.DELIVERIES
 
 
 @pytest.mark.parametrize(("feed", "content"), [(CARS, "name,new_%d\nx,y"), (CLAIMS, '{"new_%d": 1}')])
@@ -171,7 +176,8 @@ def test_alert_thresholds_stay_as_they_were_first_fixed(spark, warehouse, feeds)
     def job():
         tables = open_tables(spark, feeds.folder)
         history = claims.clean(tables.raw(CLAIMS), tables.raw(POLICIES))
-        return monitoring.raise_claim_alerts(warehouse, tables.stream(CLAIMS), tables.raw(POLICIES), history)
+        clean = claims.clean(tables.stream(CLAIMS), tables.raw(POLICIES), carry=("load_timestamp",))
+        return monitoring.raise_claim_alerts(warehouse, clean, history)
 
     feeds.deliver(FIRST)
     assert feeds.run_with_stops(job).read().isEmpty()

@@ -1,7 +1,9 @@
 """Stored tables, and the shared folder."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +11,8 @@ from pyspark.sql import functions as F
 
 from motorlake.operators.aggregate import keyed_max
 from motorlake.session import CHECKPOINT_SETTING, settings, shared_folder, stage, tuned
-from tests.support import frame, tuples
+from motorlake.streaming.runner import drain
+from tests.support import files_of, frame, tuples
 
 
 @pytest.fixture
@@ -48,28 +51,37 @@ def test_readers_keep_their_rows_through_later_and_failed_writes(spark, table):
     assert tuples(table.read()) == [(5,)]
 
 
-def test_an_upsert_rewrites_only_the_files_with_changed_keys(spark, table):
-    files = spark.sparkContext.defaultParallelism + 3
-    expected = dict.fromkeys(range(10 * files), 1)
-    table.replace(spark.range(10 * files, numPartitions=files).withColumn("n", F.lit(1)))
+def upsert(table, rows):
+    table.upsert(rows, "id", partial(keyed_max, key="id"))
 
-    for changes in ({3: 7, 4: 0, -1: 5}, {25: 2}):
-        before = set(table.read().inputFiles())
-        table.upsert(frame(spark, "id bigint, n int", list(changes.items())), "id", partial(keyed_max, key="id"))
-        expected |= {key: max(value, expected.get(key, value)) for key, value in changes.items()}
-        assert tuples(table.read()) == sorted(expected.items())
-        assert len(before - set(table.read().inputFiles())) == 1
+
+def test_upserts_split_ranges_as_keys_grow_and_keep_one_row_per_key(spark, table):
+    expected, random = {}, Random(0)
+    extremes = [None, -(2**63), 2**63 - 1, 2**63 - 2]
+    batches = [[], range(3000), range(3000, 20_000), extremes, [random.getrandbits(63) for _ in range(9000)], [5, None]]
+    for number, keys in enumerate(batches):
+        upsert(table, frame(spark, "id bigint, n int", [(key, number) for key in keys]))
+        expected |= dict.fromkeys(keys, number)
+    assert Counter(tuples(table.read())) == Counter(expected.items())
+    sizes = tuples(table.read().groupBy(F.regexp_extract(F.input_file_name(), "key_from=[^/]*", 0)).count(), "count")
+    assert len(sizes) == 6 and max(sizes) < (len(expected) / 3,)
 
 
 def test_unused_paths_cover_exactly_the_files_that_are_no_longer_read(spark, table):
-    files = spark.sparkContext.defaultParallelism + 1
-    table.replace(spark.range(1))
-    table.replace(spark.range(files, numPartitions=files).withColumn("n", F.lit(1)))
-    table.upsert(frame(spark, "id bigint, n int", [(0, 2)]), "id", partial(keyed_max, key="id"))
-
-    unused = tuple(table.unused_paths())
-    others = {path.name for path in Path(table.path).rglob("*.parquet") if not str(path).startswith(unused)}
-    assert len(unused) == 2 and others == {Path(uri).name for uri in table.read().inputFiles()}
+    for rows in (spark.range(1), spark.range(10_000), spark.range(1), spark.range(0)):
+        upsert(table, rows.withColumn("n", F.lit(1)))
+
+    unused = tuple(f"{path}/" for path in table.unused_paths())
+    others = {path for path in Path(table.path).rglob("*.parquet") if not str(path).startswith(unused)}
+    assert len(unused) == 2 and others == set(files_of(table.read()))
+
+
+def test_a_stream_sees_each_append_once_and_no_replacement(spark, table, warehouse):
+    copy = warehouse.gold("copy")
+    for write, numbers in ((table.append, (0, 3)), (table.replace, (0, 2)), (table.append, (7, 8))):
+        write(spark.range(*numbers))
+        drain(table.stream(), copy.checkpoint, copy.append)
+    assert tuples(table.read()) == [(0,), (1,), (7,)] and tuples(copy.read()) == [(0,), (1,), (2,), (7,)]
 
 
 def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
