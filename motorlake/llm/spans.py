@@ -71,14 +71,17 @@ def outermost(spans: Column) -> Column:
     return let(F.sort_array(keyed)["span"], uncovered)
 
 
-def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], Column]) -> Column:
-    """The text with each ``outermost`` span replaced, so that nothing of any span is left."""
+def replace_spans(text: Column, spans: Column, replacement: Callable[[Column, Column], Column]) -> Column:
+    """The text with each ``outermost`` span replaced by ``replacement(span, its text)``."""
 
     def rewrite(ordered: Column, excerpt: Callable[[Column, Column], Column]) -> Column:
         def since_previous(at: Column, until: Column) -> Column:
             return excerpt(F.coalesce(F.get(ordered, at - 1)["end"], F.lit(0)), until)
 
-        pieces = F.transform(ordered, lambda span, at: F.concat(since_previous(at, span["start"]), replacement(span)))
-        return F.concat(F.array_join(pieces, ""), since_previous(F.size(ordered), F.length(text)))
+        def up_to_end(span: Column, at: Column) -> Column:
+            return F.concat(since_previous(at, span["start"]), replacement(span, excerpt(span["start"], span["end"])))
+
+        rest = since_previous(F.size(ordered), F.length(text))
+        return F.concat(F.array_join(F.transform(ordered, up_to_end), ""), rest)
 
     return let(outermost(spans), lambda ordered: with_excerpts(text, lambda excerpt: rewrite(ordered, excerpt)))

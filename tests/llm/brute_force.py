@@ -114,7 +114,7 @@ def personal_data(rows: Rows) -> list[tuple]:
     for doc_id, text in rows:
         text = text if re.search("[0-9@]", text or "") else ""
         spans = [
-            [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text) if is_personal(kind, match[0])]
+            [f"{kind}:{hit.start()}:{hit.end()}" for hit in re.finditer(pattern, text) if is_personal(kind, hit[0])]
             for kind, pattern in PERSONAL_DATA.items()
         ]
         result.append((doc_id, *map(len, spans), digest(",".join(sum(spans, [])))))

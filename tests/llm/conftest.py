@@ -7,7 +7,7 @@ from tests.llm.corpora import odd_texts, prose, write_tables
 
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
-    items = [(10, prose(1, 30)), (9, prose(1, 20)), (9, prose(1, 20)), (3, "Two, words!"), (4, None), (5, "?!"), (6, "É é")]
+    items = [(10, prose(1, 30)), *[(9, prose(1, 20))] * 2, (3, "Two, words!"), (4, None), (5, "?!"), (6, "É é")]
     return write_tables(tmp_path_factory.mktemp("odd"), documents=odd_texts(), benchmark=items)
 
 

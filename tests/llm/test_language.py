@@ -19,14 +19,15 @@ def predictions(spark, examples, texts, **options):
 def test_held_out_documents_get_their_language(spark, medium_data):
     truth = dict(read_rows(medium_data, "documents", "doc_id", "lang"))
     found = tuples(queries.document_languages(spark, medium_data))
-    assert [(doc_id, held_out) for doc_id, held_out, _, _ in found] == [(n, brute_force.in_fold(n, 2, 4)) for n in sorted(truth)]
+    assert [row[:2] for row in found] == [(n, brute_force.in_fold(n, 2, 4)) for n in sorted(truth)]
     right = [truth[doc_id] == lang for doc_id, held_out, lang, _ in found if held_out]
     assert sum(right) >= 0.98 * len(right) and all(0 <= score <= 1 for *_, score in found)
 
 
 def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
     rows = [(n, prose(n, 20), "secret" if brute_force.in_fold(n, 2, 4) else "en") for n in range(30)]
-    assert set(tuples(queries.document_languages(spark, write_tables(tmp_path, documents=rows)), "lang_pred")) == {("en",)}
+    found = queries.document_languages(spark, write_tables(tmp_path, documents=rows))
+    assert set(tuples(found, "lang_pred")) == {("en",)}
 
 
 def test_a_known_word_is_scored_by_its_frequency_whatever_its_letters_say(spark):

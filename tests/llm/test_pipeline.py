@@ -43,7 +43,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     junk = [(n, prose(n, 100).replace(" ", "### "), "en", "src0") for n in range(100, 140)]
     copy, leak = (200, clean[7][1].replace(" ", "  "), "en", "src0"), (201, prose(500, 100), "en", "src0")
     labels = [(doc_id, int(doc_id < 100)) for doc_id in range(0, 140, 2)]
-    folder = write_tables(tmp_path, documents=[*clean, *junk, copy, leak], labels=labels, benchmark=[(1, prose(500, 20))])
+    items = [(1, prose(500, 20))]
+    folder = write_tables(tmp_path, documents=[*clean, *junk, copy, leak], labels=labels, benchmark=items)
 
     results = through_stages(spark, queries.read_table(spark, folder, "documents"), folder)
     ids = {name: [doc_id for doc_id, in tuples(rows, "doc_id")] for name, rows in results.items()}

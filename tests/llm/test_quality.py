@@ -68,7 +68,8 @@ def test_odd_rows_are_scored_and_kept_whole(spark):
 
     kept = classifier.keep_accepted(docs)
     assert kept.schema == docs.schema
-    assert_same_rows(kept.where("doc_id BETWEEN 100 AND 180"), docs.where("doc_id BETWEEN 100 AND 180 AND doc_id % 4 > 0"))
+    labelled = F.col("doc_id").between(100, 180)
+    assert_same_rows(kept.where(labelled), docs.where(labelled).where("doc_id % 4 > 0"))
 
 
 def test_without_labels_everything_is_accepted(spark):
