@@ -104,16 +104,21 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     """
     wanted = F.least(*map(mixture.weight, LEVELS)) > 0
     leaves = leaves.withColumn("capacity", F.when(wanted, F.col("available") * mixture.max_epochs).otherwise(0))
-    total = F.sum("available") if mixture.total_tokens is None else F.max(F.lit(mixture.total_tokens))
+    total = mixture.total_tokens
+    if total is None:
+        total = leaves.agg(F.sum("available")).first()[0] or 0
 
     def path(depth: int) -> Column:
-        return F.array(*LEVELS[:depth]).cast("array<string>")
+        return F.array(F.lit("corpus"), *LEVELS[:depth])
 
-    budgets = leaves.groupBy(path(0).alias("node")).agg(total.alias("budget"))
-    for depth, level in enumerate(LEVELS):
-        keys = path(depth).alias("parent"), path(depth + 1).alias("node"), mixture.weight(level).alias("weight")
-        children = leaves.where("capacity > 0").groupBy(*keys).agg(F.sum("capacity").alias("capacity"))
-        budgets = _share_out(children.join(budgets.toDF("parent", "budget"), "parent"))
+    def children(depth: int) -> DataFrame:
+        weight = mixture.weight(LEVELS[depth]).alias("weight")
+        nodes = leaves.where("capacity > 0").groupBy(path(depth).alias("parent"), path(depth + 1).alias("node"), weight)
+        return nodes.agg(F.sum("capacity").alias("capacity"))
+
+    budgets = _share_out(children(0).withColumn("budget", F.lit(total)))
+    for depth in range(1, len(LEVELS)):
+        budgets = _share_out(children(depth).join(budgets.toDF("parent", "budget"), "parent"))
     return leaves.withColumn("node", path(len(LEVELS))).join(budgets, "node", "left").fillna(0, "budget").drop("node")
 
 

@@ -22,7 +22,7 @@ LEAVES = [
     ("books", None, "scans", 50),
 ]
 # A third of the rows come from one source.
-ROWS = [(n, "word " * (1 + n * 7 % 23), "en" if n % 5 else "de", "hot" if n % 3 == 0 else f"s{n % 4}") for n in range(900)]
+ROWS = [(n, "word " * (1 + n * 7 % 23), "en" if n % 5 else "de", f"s{n % 4}" if n % 3 else "hot") for n in range(900)]
 
 
 def budgets(spark, **options):
@@ -64,7 +64,7 @@ def test_each_leaf_reads_whole_epochs_and_then_a_prefix_of_the_next(spark):
     tickets = [lottery_ticket(5, F.lit(epoch), F.xxhash64("doc_id", "text")) for epoch in range(3)]
     order = tuples(sized.select("lang", "source", F.posexplode(F.array(*tickets)), "doc_id", "size"))
 
-    left = {(lang, source): budget for lang, source, budget in tuples(leaf_budgets(leaves, mixture), "lang", "source", "budget")}
+    left = {row[:2]: row[2] for row in tuples(leaf_budgets(leaves, mixture), "lang", "source", "budget")}
     expected = Counter()
     for lang, source, epoch, _, doc_id, size in sorted(order):
         if left[lang, source] > 0:
