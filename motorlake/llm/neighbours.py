@@ -17,7 +17,7 @@ from itertools import chain, takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from motorlake.llm.batches import offsets
@@ -42,7 +42,7 @@ class ProjectionIndex:
     neighbours: int
     cell_vectors: int
 
-    def search(self, queries: DataFrame, confidence: float = 0.98, tile_queries: int = 256) -> DataFrame:
+    def search(self, queries: DataFrame, confidence: float = 0.98, tile_queries: int = 2_048) -> DataFrame:
         """The nearest vectors found for rows of ``vec_id`` and ``embedding``, other than those of the query's own id.
 
         Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance; ties go to the
@@ -55,7 +55,7 @@ class ProjectionIndex:
         @F.arrow_udf("array<int>")
         def cells_in_reach(embeddings: pa.Array, radii: pa.Array) -> pa.Array:
             points, reaches = _project(as_matrix(embeddings), directions), stretch * np.asarray(radii) ** 2
-            return pa.array(list(map(_cells_within, [cells] * len(points), points, reaches)), pa.list_(pa.int32()))
+            return pa.array([_cells_within(cells, *ball) for ball in zip(points, reaches)], pa.list_(pa.int32()))
 
         asked = _usable(queries, len(directions)).withColumnRenamed("vec_id", "query_id").distinct()
         asked = stage(asked.withColumn("cell", _cell_of(cells, directions)), "queries")
@@ -77,7 +77,7 @@ class ProjectionIndex:
 
         grid = parts(self.vectors, 2 * self.cell_vectors, "rows").join(parts(visits, tile_queries, "columns"), "cell")
 
-        def tiled(side: DataFrame, key: str, own: str, across: str):
+        def tiled(side: DataFrame, key: str, own: str, across: str) -> GroupedData:
             placed = splittable_join(side, grid, "cell").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)))
             copied = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
             return copied.toDF(*copied.columns).groupBy("cell", "rows", "columns")
@@ -131,12 +131,6 @@ def build_index(
     return ProjectionIndex(located, directions, cells, neighbours, cell_vectors)
 
 
-def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the exact neighbours (``query_id``, ``vec_id``) that a search found; 1 if there are none."""
-    wanted = exact.count()
-    return exact.join(found, ["query_id", "vec_id"], "left_semi").count() / wanted if wanted else 1.0
-
-
 def chi_square_quantile(probability: float, degrees: int) -> float:
     """The value that a chi-square variable stays below with that probability."""
     if not 0 < probability < 1:
@@ -215,7 +209,7 @@ class _Tile:
         return ids, distances
 
     def _projected_neighbours(self, point: np.ndarray, reach: Callable[[], float]) -> Iterator[np.ndarray]:
-        """Rows by projected distance, in growing steps, until the next is beyond the squared ``reach`` of the moment."""
+        """Rows by projected distance, in growing steps, until the next lies beyond the current squared ``reach``."""
         rows, distances, opened, step = np.empty(0, np.int64), np.empty(0), [], FIRST_STEP
         leaves = chain(self.tree.leaves_by_distance(point), [(math.inf, None)])
         for seen, (frontier, leaf) in enumerate(leaves):
