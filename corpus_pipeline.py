@@ -33,7 +33,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents to the training mixture's weights. One drawn in two epochs comes twice; one without words never."""
+    """Draw documents to the mixture's weights. One drawn in two epochs comes twice, and one without words never."""
     return mix(docs, queries.TRAINING_MIXTURE).select("document.*")
 
 
