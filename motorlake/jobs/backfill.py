@@ -17,14 +17,18 @@ Stored = TypeVar("Stored")
 
 
 class Backfill:
-    """Raw tables as ``streams``, by name, whose rows arrive unchanged in one delivery per period of load time."""
+    """Raw tables as ``streams``, by name, whose rows arrive unchanged in one delivery per period of load time.
+
+    An input that is a stream already is passed on as it is.
+    """
 
     def __init__(self, warehouse: Warehouse, inputs: Mapping[str, DataFrame], period_starts: Sequence[datetime]):
-        cuts = [partial(Replay, rows, f"{warehouse.root}/inbox/{name}", period_starts) for name, rows in inputs.items()]
+        stored = {name: rows for name, rows in inputs.items() if not rows.isStreaming}
+        cuts = [partial(Replay, rows, f"{warehouse.root}/inbox/{name}", period_starts) for name, rows in stored.items()]
         self._replays = run_together(warehouse.spark, cuts)
         self.deliveries = len(period_starts) + 1
         self._warehouse = warehouse
-        self.streams = {name: replay.stream for name, replay in zip(inputs, self._replays)}
+        self.streams = {**inputs, **{name: replay.stream for name, replay in zip(stored, self._replays)}}
 
     def run(self, job: Callable[..., Stored], *arguments: object) -> Stored:
         """Call ``job(warehouse, *arguments)`` after each delivery, and return what it returned last.

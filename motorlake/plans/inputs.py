@@ -63,6 +63,10 @@ class Extract:
         """The feed's bronze rows as a stream. The braces make a glob of the name, so that it may be a single file."""
         return file_stream(self.spark).schema(feed.bronze_schema).parquet(f"{self.folder}/{{raw_{feed.name}.parquet}}")
 
+    def deliveries(self, feed: Feed) -> DataFrame:
+        """The feed's bronze rows for a backfill: as a stream if they are stored by delivery, and else as a table."""
+        return self.raw(feed)
+
     def issue_streams(self, output: Warehouse, bytes_per_batch: int | None = None) -> dict[str, DataFrame]:
         """The stored issue log of every feed as a stream, by its name. An issue has one id wherever it goes."""
         logs = run_together(self.spark, [partial(self.issue_log, feed, output) for feed in FEEDS])
@@ -111,6 +115,9 @@ class Refreshed(Extract):
     def stream(self, feed: Feed) -> DataFrame:
         return self._warehouse.bronze(feed.name).stream()
 
+    def deliveries(self, feed: Feed) -> DataFrame:
+        return self.stream(feed)
+
     def issue_log(self, feed: Feed, output: Warehouse) -> Table:
         return self._warehouse.silver(f"{ISSUES}_{feed.name}")
 

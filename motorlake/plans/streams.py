@@ -1,4 +1,7 @@
-"""Backfills of the streaming jobs. Each replays the raw tables in three deliveries, with a stop after each."""
+"""Backfills of the streaming jobs.
+
+An extract is replayed in three deliveries, with a stop after each. A warehouse is streamed as it is stored.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from motorlake.functions.columns import rows_of
 from motorlake.insurance import audits, cars, claims, customers
 from motorlake.insurance.dimensions import DIM_CUSTOMERS
-from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, POLICIES, SALES
+from motorlake.insurance.feeds import CARS, CLAIMS, CUSTOMERS, FEEDS, POLICIES, SALES
 from motorlake.jobs import gold, monitoring, silver
 from motorlake.jobs.backfill import Backfill, equal_periods
 from motorlake.jobs.silver import CLEAN, ISSUES, QUARANTINE
@@ -22,7 +25,7 @@ DELIVERIES = 3
 
 def stream_quality_fanout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feed the car stream into its clean, quarantine and issue tables, and count what each holds per file."""
-    backfill = _backfill(spark, output, cars=open_tables(spark, data_dir).raw(CARS))
+    backfill = _backfill(spark, output, cars=open_tables(spark, data_dir).deliveries(CARS))
     stored = backfill.run(silver.check_feed, CARS, cars.RULES, backfill.streams["cars"], CLEAN, QUARANTINE, ISSUES)
     targets = (F.lit("clean"), F.concat(F.lit("quarantine_"), F.lower("validation_action")), F.lit("issues"))
     rows = union_all(table.read().select(name.alias("target"), "file_path") for table, name in zip(stored, targets))
@@ -35,22 +38,22 @@ def stream_claims_policy_join(spark: SparkSession, data_dir: str, output: str |
     backfill = _backfill(
         spark,
         output,
-        claims=tables.raw(CLAIMS).select("claimid", "policyid", "load_timestamp"),
-        policies=tables.raw(POLICIES).select("policy_number", "policy_bind_date", "load_timestamp"),
+        claims=tables.deliveries(CLAIMS).select("claimid", "policyid", "load_timestamp"),
+        policies=tables.deliveries(POLICIES).select("policy_number", "policy_bind_date", "load_timestamp"),
     )
     return backfill.run(monitoring.match_claims, backfill.streams["claims"], backfill.streams["policies"]).read()
 
 
 def stream_customer_upserts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the customer dimension current from a stream, with a count of the records behind each row."""
-    backfill = _backfill(spark, output, customers=open_tables(spark, data_dir).raw(CUSTOMERS))
+    backfill = _backfill(spark, output, customers=open_tables(spark, data_dir).deliveries(CUSTOMERS))
     clean = customers.clean(backfill.streams["customers"])
     return backfill.run(gold.maintain_tracked_dimension, DIM_CUSTOMERS, clean).read()
 
 
 def stream_sales_distinct(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Remove resent listings from the sales stream, however far apart the copies arrive."""
-    backfill = _backfill(spark, output, sales=open_tables(spark, data_dir).raw(SALES))
+    backfill = _backfill(spark, output, sales=open_tables(spark, data_dir).deliveries(SALES))
     return backfill.run(monitoring.deduplicate_listings, backfill.streams["sales"]).read().drop("inserted_at")
 
 
@@ -82,16 +85,18 @@ def stream_claim_alerts(
     raw_claims, raw_policies = tables.raw(CLAIMS), tables.raw(POLICIES)
     live = F.col("load_timestamp") >= live_from
     history = claims.clean(raw_claims.where(~live), raw_policies)
-    backfill = _backfill(spark, output, claims=raw_claims.where(live))
+    backfill = _backfill(spark, output, claims=tables.deliveries(CLAIMS).where(live))
     clean = claims.clean(backfill.streams["claims"], raw_policies, carry=("load_timestamp",))
     return backfill.run(monitoring.raise_claim_alerts, clean, history).read()
 
 
 def _backfill(spark: SparkSession, output: str | None, **inputs: DataFrame) -> Backfill:
-    return Backfill(Warehouse.at(spark, output), inputs, equal_periods(inputs.values(), DELIVERIES))
+    tables = [rows for rows in inputs.values() if not rows.isStreaming]
+    return Backfill(Warehouse.at(spark, output), inputs, equal_periods(tables, DELIVERIES) if tables else [])
 
 
 def _issue_inputs(tables: Extract) -> dict[str, DataFrame]:
     """The five raw tables. Of the claims, by far the largest, only the columns with an issue rule are replayed."""
     checked = [rule.column.lower() for rule in claims.RULES.issues]
-    return tables.all_raw() | {CLAIMS.name: tables.raw(CLAIMS).select(*checked, "file_path", "load_timestamp")}
+    raw = {feed.name: tables.deliveries(feed) for feed in FEEDS}
+    return raw | {CLAIMS.name: raw[CLAIMS.name].select(*checked, "file_path", "load_timestamp")}

@@ -107,6 +107,8 @@ def restore_files(archive: DataFrame, root: str) -> LandingZone:
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _arrow_file_system(location)
+        if files.get_file_info(base).type != fs.FileType.Directory:
+            raise RuntimeError(f"An executor cannot see {location}; use a folder that all machines share")
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["content"]):
                 target = posixpath.join(base, _escaped(path))

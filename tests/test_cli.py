@@ -50,6 +50,9 @@ def test_a_warehouse_is_refreshed_queried_and_asked(spark, run, tmp_path, wareho
     assert "21000.0" in run("sql", warehouse.root, "SELECT injury_amount FROM gold_fact_claims")
     assert "gold/business_insights/version=0000000000" in run("unused", warehouse.root)
 
+    assert "Dayton" in run("run", "stream_sales_distinct", warehouse.root, "--output", tmp_path / "kept")
+    assert not (tmp_path / "kept" / "inbox").exists()
+
     run("monitor", warehouse.root)
     assert tuples(warehouse.silver("claim_policy_matches").read(), "claimid", "policy_was_late") == [("9", True)]
 
