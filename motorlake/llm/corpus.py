@@ -2,8 +2,9 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from motorlake.session import shuffle_partitions
 
@@ -34,26 +35,39 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def part_count(docs: DataFrame, total_bytes: int, part_bytes: int) -> int:
-    """How many parts keep each within ``part_bytes`` and, unless they would be tiny, give every task one."""
-    for_all_tasks = min(shuffle_partitions(docs.sparkSession), total_bytes // SMALLEST_PART_BYTES)
-    return max(math.ceil(total_bytes / part_bytes), for_all_tasks, 1)
+    """How many parts of about ``part_bytes`` give every task the same number, unless they would then be tiny."""
+    tasks = shuffle_partitions(docs.sparkSession)
+    if total_bytes >= tasks * part_bytes:
+        return tasks * round(total_bytes / (tasks * part_bytes))
+    return min(tasks, max(total_bytes // SMALLEST_PART_BYTES, math.ceil(total_bytes / part_bytes), 1))
 
 
-def in_blocks(docs: DataFrame, blocks: int) -> DataFrame:
-    """Deal documents evenly into numbered blocks: ``block``, ``doc_id``, ``text`` and ``copies``.
+def in_turn(rows: DataFrame, number: str, groups: int) -> DataFrame:
+    """Deal numbered groups to the tasks in turn. A hash would give some tasks several times as many as others."""
+    return rows.repartitionById(min(groups, shuffle_partitions(rows.sparkSession)), number)
+
+
+class Blocks:
+    """Documents dealt evenly into numbered blocks, as rows of ``block``, ``doc_id``, ``text`` and ``copies``.
 
     A block is the unit in which a task asks for corpus-wide figures and gets them back. It depends on the row alone, so
     a retried task finds the same blocks. Copies of a text are spread by their ids; a row repeated whole is counted.
-    All uses of the result within one query read a single shuffle.
+    All uses of the blocks within one query read a single shuffle.
     """
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
-    dealt = ids_and_texts(docs).withColumn("block", block).repartition("block")
-    return dealt.groupBy("block", "doc_id", "text").agg(F.count("*").alias("copies"))
 
+    def __init__(self, docs: DataFrame, count: int):
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
+        dealt = in_turn(ids_and_texts(docs).withColumn("block", block), "block", count)
+        self._rows, self._count = dealt.groupBy("block", "doc_id", "text").agg(F.count("*").alias("copies")), count
+
+    def each(self) -> GroupedData:
+        """The blocks as groups."""
+        # New column ids let these groups meet answers that derive from them.
+        return self._rows.toDF(*self._rows.columns).groupBy("block")
 
-def with_answers(blocks: DataFrame, answers: DataFrame):
-    """Each block cogrouped with the rows addressed to it. New column ids let the answers derive from the blocks."""
-    return blocks.toDF(*blocks.columns).groupBy("block").cogroup(answers.toDF(*answers.columns).groupBy("block"))
+    def each_with(self, answers: DataFrame) -> PandasCogroupedOps:
+        """Each block together with the rows that name it as their ``block``."""
+        return self.each().cogroup(in_turn(answers, "block", self._count).groupBy("block"))
 
 
 def each_copy(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.llm.batches import Words, binary_array, chunks, offsets, owners, split_words
-from motorlake.llm.corpus import each_copy, in_blocks, part_count, text_bytes, with_answers
+from motorlake.llm.corpus import Blocks, each_copy, part_count, text_bytes
 from motorlake.llm.markov import SYMBOL, HiddenMarkovModel, baum_welch
 from motorlake.session import stage
 
@@ -110,10 +110,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             }
         )
 
-    blocks = in_blocks(docs, part_count(docs, text_bytes(docs), BLOCK_BYTES))
+    blocks = Blocks(docs, part_count(docs, text_bytes(docs), BLOCK_BYTES))
     # A block asks for a word once, and never for a frequent one, so this join has no hot key.
-    answers = blocks.groupBy("block").applyInArrow(rare_words, "block int, word string").join(vocabulary.counts, "word")
-    return each_copy(with_answers(blocks, answers).applyInArrow(encode_block, f"{ENCODED}, copies bigint"))
+    answers = blocks.each().applyInArrow(rare_words, "block int, word string").join(vocabulary.counts, "word")
+    return each_copy(blocks.each_with(answers).applyInArrow(encode_block, f"{ENCODED}, copies bigint"))
 
 
 def score_encoded(encoded: DataFrame, model: HiddenMarkovModel) -> DataFrame:

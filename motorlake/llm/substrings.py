@@ -24,10 +24,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from motorlake.llm.batches import extend_hash, offsets, owners, split_words, utf8
-from motorlake.llm.corpus import each_copy, in_blocks, part_count, text_bytes, with_answers
+from motorlake.llm.corpus import Blocks, each_copy, in_turn, part_count, text_bytes
 
 ROUTE = ("block", "shard")
 FINGERPRINT = ["shard", "cell", "check"]
@@ -57,16 +57,20 @@ def remove_repeated_passages(
     for every window. A task holds about ``block_bytes`` of text, or the sketch of ``shard_bytes`` of text, at a time.
     """
     total = text_bytes(docs)
-    passes = _Passes(window_words, part_count(docs, total, shard_bytes), sketch_depth, counters_per_window)
-    blocks = in_blocks(docs, part_count(docs, total, block_bytes))
+    blocks, shards = Blocks(docs, part_count(docs, total, block_bytes)), part_count(docs, total, shard_bytes)
+    passes = _Passes(window_words, shards, sketch_depth, counters_per_window)
 
-    sketches = blocks.groupBy("block").applyInArrow(lambda block: passes.sketch(block), f"{CELLS}, count array<byte>")
-    repeated = sketches.groupBy("shard").applyInArrow(lambda shard: passes.merge(shard), CELLS)
-    candidates = with_answers(blocks, repeated).applyInArrow(
+    def each_shard(rows: DataFrame) -> GroupedData:
+        return in_turn(rows, "shard", shards).groupBy("shard")
+
+    # Spark counts a function's parameters to tell whether it wants the key, and would count a method's self.
+    sketches = blocks.each().applyInArrow(lambda block: passes.sketch(block), f"{CELLS}, count array<byte>")
+    repeated = each_shard(sketches).applyInArrow(lambda shard: passes.merge(shard), CELLS)
+    candidates = blocks.each_with(repeated).applyInArrow(
         lambda block, cells: passes.candidates(block, cells), f"{FIRSTS}, shared array<boolean>"
     )
-    firsts = candidates.groupBy("shard").applyInArrow(_first_documents, FIRSTS)
-    return each_copy(with_answers(blocks, firsts).applyInArrow(lambda block, found: passes.cut(block, found), RESULT))
+    firsts = each_shard(candidates).applyInArrow(_first_documents, FIRSTS)
+    return each_copy(blocks.each_with(firsts).applyInArrow(lambda block, found: passes.cut(block, found), RESULT))
 
 
 def estimate_counts(cells: np.ndarray, counts: np.ndarray, depth: int, width: int) -> np.ndarray:
