@@ -2,6 +2,7 @@
 
 Bronze, the quarantine tables and the issue logs stay as the record of what was delivered. The clean tables lose the
 files' rows, and every gold key that those rows were merged into is worked out again from the rows that remain.
+KPIs and briefs follow at the next refresh.
 """
 
 from collections.abc import Callable, Mapping

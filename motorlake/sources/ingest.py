@@ -7,6 +7,7 @@ Files that give no records as they should are listed in a second table, with one
 - ``no known header``: its first line names none of the feed's columns, and may be data. Its other lines are loaded.
 """
 
+import json
 import logging
 from collections.abc import Iterator, Sequence
 
@@ -20,6 +21,7 @@ from motorlake.functions.columns import constant_array
 from motorlake.functions.delimited import split_fields, without_carriage_return
 from motorlake.operators.joins import splittable_join
 from motorlake.session import cached, run_together
+from motorlake.sources.folders import Folder
 from motorlake.sources.landing import LINEAGE_COLUMNS, Feed, LandingZone
 from motorlake.sources.records import extra_columns, json_records, type_records, unknown_fields
 from motorlake.sources.tables import Table
@@ -115,8 +117,16 @@ def _store(
 
 def _files_of_batch(bronze: Table, batch_id: int) -> DataFrame:
     """The ``path`` of each file that the stream listed for a batch. No scan shows those that have no bytes."""
-    listing = f"{bronze.checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}"
-    return bronze.spark.read.json(listing, "path string, batchId bigint").where(F.col("batchId") == batch_id)
+    checkpoint = Folder(bronze.spark, bronze.checkpoint)
+
+    def listings_until(batch: int) -> int:
+        return json.loads(checkpoint.read_text(f"offsets/{batch}").splitlines()[-1])["logOffset"] + 1
+
+    # A stop just after a listing leaves it to the next batch, which then has several.
+    listings = range(listings_until(batch_id - 1) if batch_id else 0, listings_until(batch_id))
+    paths = [f"{checkpoint.path}/sources/0/{{{number},{number}.compact}}" for number in listings]
+    entries = bronze.spark.read.json(paths, "path string, batchId bigint")
+    return entries.where(F.col("batchId").isin(*listings)).distinct()
 
 
 def _append_records(records: DataFrame, headers: DataFrame, feed: Feed, bronze: Table, batch_id: int) -> None:

@@ -4,6 +4,7 @@ import json
 import math
 import os
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -100,6 +101,14 @@ def test_files_without_a_header_line_are_reported(spark, load, warehouse):
     assert reported == [("cars_0.csv", "empty"), ("cars_2.csv", "no known header"), ("é cars_1.csv", "empty")]
 
 
+def test_a_stop_between_listing_and_loading_reports_no_loaded_file_as_empty(load, warehouse):
+    load(CARS, {"cars_0.csv": "car_id\n0"})
+    Path(warehouse.bronze("cars").checkpoint, "sources/0/1").write_text("v1")
+    load(CARS, {"cars_1.csv": "car_id\n1", "cars_2.csv": ""})
+    assert load(CARS, {"cars_3.csv": "car_id\n3"}).count() == 3
+    assert tuples(warehouse.bronze("unreadable_cars").read(), "file_path") == [("cars_2.csv",)]
+
+
 def test_new_columns_take_the_type_of_all_their_values_and_keep_their_text(warehouse, root):
     def typed_after(name, content):
         land(root, {name: content})
