@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlake.insurance import anomalies, claims, kpis, narratives, policies, sales
@@ -13,6 +13,7 @@ from motorlake.jobs.warehouse import Warehouse
 from motorlake.models import TextModel
 from motorlake.operators.aggregate import classify_changes, keyed_max
 from motorlake.operators.quality import expect_drop
+from motorlake.session import batch_bytes
 from motorlake.sources.tables import Table
 from motorlake.streaming.join import JoinInput, drain_join
 from motorlake.streaming.runner import Sink, drain, through
@@ -21,7 +22,7 @@ from motorlake.streaming.sinks import distinct_sink, merging_sink
 INSERTED_AT = "dw_insert_timestamp"
 
 # A stop wastes the model calls of the batch that it falls in, and a lost executor those of its tasks.
-ISSUE_BYTES_PER_BATCH = 16 << 20
+ISSUE_BATCH_SHARE = 1 / 32
 ISSUES_PER_TASK = 5_000
 
 
@@ -97,12 +98,17 @@ def publish_briefs(
     return table
 
 
+def issue_batch_bytes(spark: SparkSession) -> int:
+    """How much of an issue log to explain at once: a small share of what other streams take."""
+    return math.ceil(ISSUE_BATCH_SHARE * batch_bytes(spark))
+
+
 def explain_new_issues(warehouse: Warehouse, issues: DataFrame, model: TextModel) -> DataFrame:
     """Ask the model about the issues that have no stored explanation, and return the whole report.
 
     New issues of the stream are appended to ``gold/issue_explanations``, failed calls included. Calls that failed in
     earlier runs are made again, and those that now succeed go to ``issue_explanations_retried``. The stream should come
-    from a stored log, so that ids are kept, in batches of ``ISSUE_BYTES_PER_BATCH``.
+    from a stored log, so that ids are kept, in batches of ``issue_batch_bytes``.
     """
     first_tries, retried = _explanation_tables(warehouse)
     if first_tries.exists():

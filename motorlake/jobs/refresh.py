@@ -74,7 +74,7 @@ def refresh_gold(warehouse: Warehouse) -> None:
 
 def _refresh_reports(warehouse: Warehouse, model: TextModel) -> None:
     kpi_inputs = [warehouse.gold(table.name).read() for table in (DIM_POLICY, FACT_CLAIMS, DIM_CUSTOMERS)]
-    issues = warehouse.silver("issues_combined").stream(gold.ISSUE_BYTES_PER_BATCH)
+    issues = warehouse.silver("issues_combined").stream(gold.issue_batch_bytes(warehouse.spark))
     jobs = [
         partial(gold.publish_insights, warehouse, *kpi_inputs, model),
         partial(gold.publish_briefs, warehouse, warehouse.silver("clean_claims").read(), model),

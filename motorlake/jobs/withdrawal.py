@@ -2,19 +2,18 @@
 
 Bronze, the quarantine tables and the issue logs stay as the record of what was delivered. The clean tables lose the
 files' rows, and every gold key that those rows were merged into is worked out again from the rows that remain.
-KPIs and briefs follow at the next refresh.
+Only the batches and key ranges that hold such rows are rewritten. KPIs and briefs follow at the next refresh.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.insurance import sales
-from motorlake.insurance.dimensions import KEYED_TABLES
+from motorlake.insurance.dimensions import KEYED_TABLES, Dimension
 from motorlake.insurance.feeds import CLAIMS, FEEDS, POLICIES, SALES
-from motorlake.jobs.gold import INSERTED_AT
 from motorlake.jobs.silver import CLEAN, POLICY_FILE, claim_histories
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators.aggregate import changed_keys
@@ -39,9 +38,8 @@ def withdraw(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     record.append(files.subtract(record.read()) if record.exists() else files)
     withdrawal_no = record.read().count()
 
-    mends = [partial(_mend_keyed, warehouse, table.name, table.feed, table.key, table.merge) for table in KEYED_TABLES]
-    mends.append(partial(_mend_sales, warehouse))
-    reports = run_together(warehouse.spark, [partial(mend, withdrawal_no) for mend in mends])
+    mends = [partial(_mend_keyed, warehouse, table, withdrawal_no) for table in KEYED_TABLES]
+    reports = run_together(warehouse.spark, [*mends, partial(_mend_sales, warehouse, withdrawal_no)])
 
     claims_seen, policies_seen = claim_histories(warehouse, f"{CLEAN}_{CLAIMS.name}")
     purges = [
@@ -63,13 +61,11 @@ def clean_stream(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return _remaining(warehouse, _clean_table(warehouse, feed).stream(), _clean_lineage(feed))
 
 
-def _mend_keyed(
-    warehouse: Warehouse, name: str, feed: Feed, key: str, merge: Callable[[DataFrame], DataFrame], withdrawal_no: int
-) -> DataFrame:
-    table = warehouse.gold(name)
-    keys, remaining = _affected(warehouse, feed, key)
-    rebuilt = stage(merge(remaining), "rebuilt")
-    report = _report(warehouse, name, changed_keys(_having(table.read(), keys), rebuilt, key), withdrawal_no)
+def _mend_keyed(warehouse: Warehouse, dimension: Dimension, withdrawal_no: int) -> DataFrame:
+    table, key = warehouse.gold(dimension.name), dimension.key
+    keys, remaining = _affected(warehouse, dimension.feed, key)
+    rebuilt = stage(dimension.merge(remaining), "rebuilt")
+    report = _report(warehouse, dimension.name, changed_keys(_having(table.read(), keys), rebuilt, key), withdrawal_no)
     table.rewrite(Keys(keys, key), lambda stored: _having(stored, keys, "left_anti").unionByName(rebuilt))
     return report
 
@@ -77,24 +73,26 @@ def _mend_keyed(
 def _mend_sales(warehouse: Warehouse, withdrawal_no: int) -> DataFrame:
     table = warehouse.gold("fact_sales")
     keys, remaining = _affected(warehouse, SALES, "sales_id")
-    stored, supported = table.read(), sales.sale_measures(remaining)
-    before = _having(stored, keys)
-    same = [before[name].eqNullSafe(supported[name]) for name in supported.columns]
-    after = stage(before.join(supported, same, "left_semi"), "rebuilt")
+    supported = stage(sales.sale_measures(remaining).distinct(), "rebuilt")
 
-    changes = changed_keys(before.groupBy("sales_id").count(), after.groupBy("sales_id").count(), "sales_id")
-    changes = changes.withColumn("changed_columns", F.lit(None).cast("string"))
+    def keep(rows: DataFrame) -> DataFrame:
+        in_doubt = _having(rows, keys)
+        same = [in_doubt[name].eqNullSafe(supported[name]) for name in supported.columns]
+        return _having(rows, keys, "left_anti").unionByName(in_doubt.join(supported, same, "left_semi"))
+
+    # A listing can only lose rows, so it has changed exactly if their number has.
+    counts = (rows.groupBy("sales_id").count() for rows in (_having(table.read(), keys), supported))
+    changes = changed_keys(*counts, "sales_id").withColumn("changed_columns", F.lit(None).cast("string"))
     report = _report(warehouse, "fact_sales", changes, withdrawal_no)
-    if not keys.isEmpty():
-        rows = _having(stored, keys, "left_anti").unionByName(after).select(*supported.columns, INSERTED_AT)
-        table.replace(rows, by=Keys(stored, "sales_id"))
+    table.revise([keys], keep, "sales_id")
     return report
 
 
 def _affected(warehouse: Warehouse, feed: Feed, key: str) -> tuple[DataFrame, DataFrame]:
     """The keys of the clean rows that are to go, and the clean rows of those keys that stay."""
     clean, lineage = _clean_table(warehouse, feed).read(), _clean_lineage(feed)
-    keys = stage(_withdrawn(warehouse, clean, lineage).select(key).distinct(), "withdrawn-keys")
+    withdrawn = union_all(_having(clean, files) for files in _files(warehouse, lineage))
+    keys = stage(withdrawn.select(key).distinct(), "withdrawn-keys")
     return keys, _remaining(warehouse, _having(clean, keys), lineage)
 
 
@@ -106,19 +104,13 @@ def _report(warehouse: Warehouse, dataset: str, changes: DataFrame, withdrawal_n
 
 
 def _purge(warehouse: Warehouse, table: Table, lineage: Lineage, key: str | None = None) -> None:
-    rows = table.read()
-    if not _withdrawn(warehouse, rows, lineage).isEmpty():
-        table.replace(_remaining(warehouse, rows, lineage), by=Keys(rows, key) if key else None)
+    table.revise(_files(warehouse, lineage), lambda rows: _remaining(warehouse, rows, lineage), key)
 
 
 def _having(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     return splittable_join(rows, keys, keys.columns[0], how=how)
 
 
-def _withdrawn(warehouse: Warehouse, rows: DataFrame, lineage: Lineage) -> DataFrame:
-    return union_all(_having(rows, files) for files in _files(warehouse, lineage))
-
-
 def _remaining(warehouse: Warehouse, rows: DataFrame, lineage: Lineage) -> DataFrame:
     for files in _files(warehouse, lineage) if _record(warehouse).exists() else []:
         rows = _having(rows, files, "left_anti")

@@ -41,7 +41,7 @@ def issue_explanations(
 ) -> DataFrame:
     """Have every data-quality issue explained, once, to a non-technical reader."""
     warehouse = Warehouse.at(spark, output)
-    logs = open_tables(spark, data_dir).issue_streams(warehouse, gold.ISSUE_BYTES_PER_BATCH)
+    logs = open_tables(spark, data_dir).issue_streams(warehouse, gold.issue_batch_bytes(spark))
     report = gold.explain_new_issues(warehouse, audits.combined_issues(logs), model)
     return report.drop("issue_id", "generation_error", "generated_timestamp")
 

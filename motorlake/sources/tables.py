@@ -1,9 +1,9 @@
 """Parquet tables that take each write wholly or not at all.
 
 Spark's file sink can neither widen a schema nor update a row, and a plain overwrite leaves nothing to read if it is
-interrupted. So each write goes to a hidden folder, which one rename turns into ``version=N-append``, ``-replace`` or
-``-merge``. A table is its last replacement and the appends since. A table that is merged into is partitioned by key
-range instead, and is the newest folder of each range.
+interrupted. So each write goes to a hidden folder, which one rename turns into ``version=N-<kind of write>``. A table
+is its last replacement and the appends since, some of which a revision may stand in for. A table that is merged into is
+partitioned by key range instead, and is the newest folder of each range.
 
 A table has one writer at a time and, like a streaming checkpoint, needs a file system that renames atomically.
 """
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from motorlake.functions.columns import constant_array
+from motorlake.operators.joins import splittable_join
 from motorlake.session import batch_bytes, cached
 from motorlake.sources.folders import DRAFT_PREFIX, Folder, draft_name
 from motorlake.sources.keys import LOWEST, Keys, place_among, range_count, ranges_reached
@@ -26,7 +27,7 @@ from motorlake.sources.keys import LOWEST, Keys, place_among, range_count, range
 log = logging.getLogger(__name__)
 
 VERSION = "version"
-APPEND, REPLACE, MERGE = "append", "replace", "merge"
+APPEND, REPLACE, REVISE, MERGE = "append", "replace", "revise", "merge"
 KEY_FROM, KEY_TO = "key_from", "key_to"
 NOTE = "_note.json"
 # The thread property in which Spark names the stream whose batch is being written. It survives restarts.
@@ -38,6 +39,7 @@ class Note:
     """What is renamed into place along with each write: the table's schema and the last stream batch that it took.
 
     For a merged table, ``ranges`` pairs the lowest key of each range with the version that holds it, if it has rows.
+    ``revised`` names the versions that revisions stand in for.
     """
 
     schema: StructType
@@ -45,6 +47,7 @@ class Note:
     batch_id: int | None = None
     ranges: Sequence[tuple[int, str | None]] = ((LOWEST, None),)
     rows_merged: int = 0
+    revised: Sequence[str] = ()
 
     def range_folders(self) -> dict[int, str]:
         """The folder of each range that has rows, by its lowest key."""
@@ -105,11 +108,28 @@ class Table:
             note = replace(note, schema=_widened(note.schema, rows.schema))
             self._publish(self._draft(_writer(rows, by)), APPEND, note, batch_id)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None, by: Keys | None = None) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make the rows the whole content of the table."""
         if not self.holds(batch_id):
             note = replace(self._note(self._versions()), schema=rows.schema)
-            self._publish(self._draft(_writer(rows, by)), REPLACE, note, batch_id)
+            self._publish(self._draft(rows.write), REPLACE, note, batch_id)
+
+    def revise(self, having: Sequence[DataFrame], keep: Callable[[DataFrame], DataFrame], key: str | None) -> None:
+        """Replace the writes that hold any of some values by what ``keep`` leaves of them, and let the others be.
+
+        Each table in ``having`` lists values of one column. Name the ``key`` if the table is written by key range.
+        Streams do not see a revision.
+        """
+        note, stored, affected = self._note(self._versions()), self.read(), set()
+        version = F.regexp_extract(stored.metadataColumn("_metadata")["file_path"], f".*/({VERSION}=[^/]*)/", 1)
+        for values in having:
+            [name] = values.columns
+            holders = splittable_join(stored.select(name, version.alias(VERSION)), values, name, how="left_semi")
+            affected.update(row[VERSION] for row in holders.select(VERSION).distinct().collect())
+        if affected:
+            rows = self._scan(note.schema, sorted(affected))
+            draft = self._draft(_writer(keep(rows), Keys(rows, key) if key else None))
+            self._publish(draft, REVISE, replace(note, revised=sorted({*note.revised, *affected})), None)
 
     def upsert(
         self, changes: DataFrame, key: str, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -177,7 +197,7 @@ class Table:
         if versions[-1].endswith(MERGE):
             return note.schema, list(note.range_folders().values())
         replaced = max((name for name in versions if name.endswith(REPLACE)), default="")
-        return note.schema, [name for name in versions if name >= replaced]
+        return note.schema, [name for name in versions if name >= replaced and name not in note.revised]
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.path}/{name}" for name in folders]

@@ -84,6 +84,16 @@ def test_a_stream_sees_each_append_once_and_no_replacement(spark, table, warehou
     assert tuples(table.read()) == [(0,), (1,), (7,)] and tuples(copy.read()) == [(0,), (1,), (2,), (7,)]
 
 
+def test_a_revision_rewrites_only_the_appends_that_hold_its_values(spark, table):
+    for start in (0, 3, 6):
+        table.append(spark.range(start, start + 3, numPartitions=1))
+    before = set(files_of(table.read()))
+    for gone in (4, 5, 5):
+        table.revise([spark.range(gone, gone + 1)], lambda rows: rows.where(F.col("id") != gone), None)
+    assert tuples(table.read()) == [(number,) for number in (0, 1, 2, 3, 6, 7, 8)]
+    assert len(before - set(files_of(table.read()))) == 1 and len(table.unused_paths()) == 2
+
+
 def test_staged_rows_lie_in_the_folder_that_the_session_names(spark):
     staged = stage(spark.range(3), "numbers")
     assert staged.count() == 3
