@@ -20,8 +20,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def identity() -> Column:
     """A join key for a document that is never null, and tells apart different texts under one id or under none."""
-    digest = F.xxhash64(F.coalesce("text", F.lit("")))
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), digest.alias("digest"))
+    # This is the type that the key has once stored. Any other would cost a join a cast, and with it a shuffle.
+    return F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).cast("struct<doc_id: bigint, digest: bigint>")
 
 
 def in_fold(fold: int, folds: int) -> Column:

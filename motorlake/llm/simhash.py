@@ -56,11 +56,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Among rows with the same id, the hash of the text and then the other columns decide.
     """
-    leaders = _groups(docs, shingle_words, max_distance).where("identity = leader").select("identity")
-    others = F.to_json(F.col("row").dropFields("text"))
+    leaders = _groups(docs, shingle_words, max_distance).where("identity = leader").select("identity").distinct()
+    same_document = Window.partitionBy("identity").orderBy(F.to_json(F.col("row").dropFields("text")))
     rows = docs.select(F.struct("*").alias("row"), identity().alias("identity"))
-    once = rows.withColumn("copy", F.row_number().over(Window.partitionBy("identity").orderBy(others))).where("copy = 1")
-    return once.join(leaders, "identity", "left_semi").select("row.*")
+    once = rows.withColumn("copy", F.row_number().over(same_document)).where("copy = 1")
+    return once.join(leaders, "identity").select("row.*")
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, crowd_size: int = 32) -> DataFrame:

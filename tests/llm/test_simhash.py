@@ -8,9 +8,10 @@ import pytest
 from motorlake.llm import queries
 from motorlake.llm.simhash import close_links, drop_near_duplicates
 from motorlake.operators.components import connected_components
+from motorlake.session import settings
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, odd_texts, read_rows
-from tests.support import frame, tuples
+from tests.support import executed_plan, frame, tuples
 
 
 def as_frame(spark, fingerprints):
@@ -33,8 +34,8 @@ def test_blocks_and_midpoints_lose_no_link_and_add_none(spark, distance, crowd_s
     while len(values) < 300:
         values.append(flipped(draw.choice(values), draw.sample(range(64), draw.randint(1, 4))))
 
-    groups = defaultdict(set)
-    for node, component in tuples(connected_components(close_links(as_frame(spark, set(values)), distance, crowd_size))):
+    groups, links = defaultdict(set), close_links(as_frame(spark, set(values)), distance, crowd_size)
+    for node, component in tuples(connected_components(links)):
         groups[component].add(node)
     expected = {group for group in brute_force.hamming_groups(set(values), distance) if len(group) > 1}
     assert set(map(frozenset, groups.values())) == expected
@@ -56,6 +57,12 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert tuples(kept.where("doc_id = 4"), "lang", "identity") == [("de", "extra")]
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, small_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(drop_near_duplicates(queries.read_table(spark, small_data, "documents")))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_an_impractical_distance_is_refused(spark):
     with pytest.raises(ValueError, match="max_distance"):
         close_links(as_frame(spark, []), 9)
