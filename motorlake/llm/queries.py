@@ -29,9 +29,9 @@ QUERY_EVERY = 100
 
 # As many tokens as the corpus has, with curated sources and smaller languages read up to twice.
 TRAINING_MIXTURE = Mixture(
-    domains={f"src{number}": "books" if number < 16 else "reference" for number in range(12, 20)},
+    domains={f"src{number}": "books" if number < 16 else "academic" for number in range(12, 20)},
     default_domain="web",
-    domain_weights={"web": 0.5, "books": 0.3, "reference": 0.2},
+    domain_weights={"web": 0.5, "books": 0.3, "academic": 0.2},
     language_weights={"en": 5, "de": 2, "fr": 2, "es": 2},
     max_epochs=2,
     seed=17,

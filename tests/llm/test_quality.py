@@ -26,8 +26,8 @@ def test_held_out_documents_of_both_classes_are_recognised(spark, medium_data):
     assert all(held_out == brute_force.in_fold(doc_id, 1, 3) for doc_id, held_out, _, _ in scored)
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, _, score, predicted in scored)
     for label in (0, 1):
-        verdicts = [predicted for doc_id, held_out, _, predicted in scored if held_out and labels.get(doc_id) == label]
-        assert verdicts.count(label) >= 0.95 * len(verdicts) > 0
+        answers = [predicted for doc_id, held_out, _, predicted in scored if held_out and labels.get(doc_id) == label]
+        assert answers.count(label) >= 0.95 * len(answers) > 0
 
 
 def test_held_out_labels_change_no_score(spark, tmp_path_factory):
