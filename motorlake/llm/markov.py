@@ -2,10 +2,14 @@
 
 A sequence is a non-empty binary value of little-endian 16-bit symbols. Tasks work out the expected counts of their own
 sequences, Spark sums them by symbol, and only those sums, whose size is that of the model, are collected.
+
+The recursions advance many sequences at once. A very long one would advance alone, so it is cut into segments that run
+side by side. Each is first reduced to a matrix, from which the exact state probabilities at the cuts follow.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +21,7 @@ from motorlake.llm.batches import byte_buffer, chunks, offsets, owners
 SYMBOL = np.dtype("<u2")
 # The most state probabilities in one working array, unless a single sequence needs more.
 BLOCK_VALUES = 6 << 20
+SEGMENT_SYMBOLS = 1 << 14
 # States that start out persistent find languages and subjects within a few passes.
 INITIAL_PERSISTENCE = 0.9
 
@@ -36,7 +41,8 @@ class HiddenMarkovModel:
         def forward_likelihood(sequences: pa.Array) -> pa.Array:
             totals = []
             for steps in self._in_steps(sequences):
-                _, scales = self._forward(steps, self.emission.take(steps.symbols, axis=0))
+                entering, _ = self._at_cuts(steps)
+                _, scales = self._forward(steps, entering, self.emission.take(steps.symbols, axis=0))
                 totals.append(np.bincount(steps.sequence, np.log10(scales)))
             return pa.array(np.concatenate(totals))
 
@@ -64,10 +70,32 @@ class HiddenMarkovModel:
     def _in_steps(self, sequences: pa.Array) -> Iterator["_Steps"]:
         return map(_interleave, chunks(sequences, BLOCK_VALUES // len(self.start) * SYMBOL.itemsize))
 
-    def _forward(self, steps: "_Steps", filtered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _at_cuts(self, steps: "_Steps") -> tuple[np.ndarray, np.ndarray]:
+        """Per segment, the odds of its first state given all before it, and of all after it given its last state."""
+        entering = np.tile(self.start, (len(steps.first), 1))
+        leaving, later = np.ones_like(entering), np.flatnonzero(steps.continues)
+        across = self._transfers(steps, np.union1d(steps.first[later - 1], steps.first[later])) if len(later) else {}
+        for segment in later:
+            entering[segment] = _shares(entering[segment - 1] @ across[steps.first[segment - 1]] @ self.transition)
+        for segment in later[::-1]:
+            leaving[segment - 1] = _shares(self.transition @ across[steps.first[segment]] @ leaving[segment])
+        return entering, leaving
+
+    def _transfers(self, steps: "_Steps", lanes: np.ndarray) -> dict[int, np.ndarray]:
+        """For some ascending lanes, the odds of the segment's symbols and last state, given its first state."""
+        products = np.tile(np.eye(len(self.start)), (len(lanes), 1, 1))
+        for low, high in steps.bounds:
+            running = products[: lanes.searchsorted(high - low)]
+            if low:
+                running[:] = running.reshape(-1, len(self.start)).dot(self.transition).reshape(running.shape)
+            running *= self.emission[steps.symbols[low + lanes[: len(running)]], None]
+            running /= running.sum(axis=(1, 2), keepdims=True)
+        return dict(zip(lanes, products))
+
+    def _forward(self, steps: "_Steps", entering: np.ndarray, filtered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Turn emission probabilities, in place, into state probabilities given the past; also return the scales."""
         scales, ones = np.empty((len(filtered), 1)), np.ones((len(self.start), 1))
-        predicted = self.start[None, :]
+        predicted = entering[np.argsort(steps.first)]
         for low, high in steps.bounds:
             now = filtered[low:high]
             now *= predicted[: high - low]
@@ -77,8 +105,14 @@ class HiddenMarkovModel:
 
     def _forward_backward(self, steps: "_Steps") -> np.ndarray:
         evidence = self.emission.take(steps.symbols, axis=0)
-        posterior, scales = self._forward(steps, evidence.copy())
+        entering, leaving = self._at_cuts(steps)
+        posterior, scales = self._forward(steps, entering, evidence.copy())
         evidence /= scales[:, None]
+        at_ends = posterior[steps.last]
+        leaving /= (at_ends * leaving).sum(axis=1, keepdims=True)
+        posterior[steps.last] *= leaving
+        evidence[steps.last] *= leaving
+
         moves, reverse = np.zeros_like(self.transition), self.transition.T.copy()
         for (before, _), (low, high) in zip(steps.bounds[-2::-1], steps.bounds[:0:-1]):
             continuing = slice(before, before + high - low)
@@ -87,7 +121,8 @@ class HiddenMarkovModel:
             backward = ahead.dot(reverse)
             earlier *= backward
             evidence[continuing] *= backward
-        starts = posterior[slice(*steps.bounds[0])].sum(axis=0)
+        moves += at_ends[:-1][steps.continues[1:]].T @ evidence[steps.first[steps.continues]]
+        starts = posterior[steps.first[~steps.continues]].sum(axis=0)
         emitted = np.column_stack([np.bincount(steps.symbols, state, len(self.emission)) for state in posterior.T])
         return np.vstack([starts, moves * self.transition, emitted])
 
@@ -112,27 +147,37 @@ def baum_welch(
 
 @dataclass(frozen=True)
 class _Steps:
-    """Sequences interleaved so that one matrix product advances them all: every first symbol, every second, and so on.
+    """Segments interleaved so that one matrix product advances them all: every first symbol, every second, and so on.
 
-    Longer sequences come first within a step, so those that go on are a prefix of the step before.
+    Longer segments take the first lanes of a step, so those that go on are a prefix of the step before. ``first`` and
+    ``last`` are the places of each segment's ends, and ``continues`` says whether it follows on from the one before.
     """
 
     symbols: np.ndarray
     sequence: np.ndarray
     bounds: list[tuple[int, int]]
+    first: np.ndarray
+    last: np.ndarray
+    continues: np.ndarray
 
 
 def _interleave(sequences: pa.Array) -> _Steps:
     data, edges = byte_buffer(sequences)
     edges = edges // SYMBOL.itemsize
-    lengths = np.diff(edges)
-    sequence = owners(lengths)
-    step = np.arange(edges[-1]) - edges[sequence]
-    step_edges = offsets(np.bincount(step))
-    order = np.empty(len(step), np.int64)
-    order[step_edges[step] + np.argsort(np.argsort(-lengths))[sequence]] = np.arange(len(step))
-    bounds = list(zip(step_edges[:-1].tolist(), step_edges[1:].tolist()))
-    return _Steps(data.view(SYMBOL)[order].astype(np.intp), sequence[order], bounds)
+    sequence = owners(np.diff(edges))
+    step = (np.arange(edges[-1]) - edges[sequence]) % SEGMENT_SYMBOLS
+    cuts, step_edges = np.flatnonzero(step == 0), offsets(np.bincount(step))
+    lengths = np.diff(cuts, append=len(step))
+    lanes, order = np.argsort(np.argsort(-lengths)), np.empty(len(step), np.int64)
+    order[step_edges[step] + np.repeat(lanes, lengths)] = np.arange(len(step))
+    return _Steps(
+        symbols=data.view(SYMBOL)[order].astype(np.intp),
+        sequence=sequence[order],
+        bounds=list(pairwise(step_edges.tolist())),
+        first=lanes,
+        last=step_edges[lengths - 1] + lanes,
+        continues=cuts != edges[sequence[cuts]],
+    )
 
 
 def _shares(weights: np.ndarray, axis: int = 0) -> np.ndarray:

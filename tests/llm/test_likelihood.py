@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from motorlake.llm import queries
+from motorlake.llm import markov, queries
 from motorlake.llm.likelihood import count_vocabulary, encode, score_likelihood
 from motorlake.llm.markov import SYMBOL, HiddenMarkovModel, baum_welch
 from tests.llm import brute_force
@@ -23,6 +23,11 @@ MODEL = HiddenMarkovModel(
 SEQUENCES = [[2], [0, 1, 2, 2, 0, 1], [1, 1, 0], [2, 0, 0], [0]]
 
 
+@pytest.fixture(params=[1, 2, 4, 100])
+def segments(request, monkeypatch):
+    monkeypatch.setattr(markov, "SEGMENT_SYMBOLS", request.param)
+
+
 def packed(sequence):
     return np.array(sequence, SYMBOL).tobytes()
 
@@ -47,7 +52,7 @@ def test_the_baseline_equals_brute_force(spark, tables):
     assert held_out["score"].sum() > held_out["base_score"].sum()
 
 
-def test_the_forward_recursion_sums_over_all_paths(spark):
+def test_the_forward_recursion_sums_over_all_paths(spark, segments):
     scored = as_frame(spark, SEQUENCES).select("symbols", MODEL.log_likelihood(F.col("symbols")))
     expected = {packed(own): pytest.approx(math.log10(sum(dict(paths(own)).values()))) for own in SEQUENCES}
     assert dict(tuples(scored)) == expected
@@ -55,10 +60,10 @@ def test_the_forward_recursion_sums_over_all_paths(spark):
 
 def test_scaling_keeps_a_very_long_sequence_exact(spark):
     alike = HiddenMarkovModel(MODEL.start, MODEL.transition, np.array([[0.1, 0.1], [0.9, 0.9]]))
-    assert evaluate(spark, alike.log_likelihood, "binary", [packed([0] * 100_000)]) == [pytest.approx(-100_000)]
+    assert evaluate(spark, alike.log_likelihood, "binary", [packed([0] * 10**6)]) == [pytest.approx(-(10**6))]
 
 
-def test_expected_counts_summed_over_partitions_are_those_of_all_paths(spark):
+def test_expected_counts_summed_over_partitions_are_those_of_all_paths(spark, segments):
     expected = np.zeros((6, 2))
     for sequence in SEQUENCES:
         total = sum(dict(paths(sequence)).values())
