@@ -43,12 +43,17 @@ class Note:
     """
 
     schema: StructType
+    number: int = -1
     stream_id: str | None = None
     batch_id: int | None = None
     ranges: Sequence[tuple[int, str | None]] = ((LOWEST, None),)
     rows_merged: int = 0
     revised: Sequence[str] = ()
 
+    def next_version(self, kind: str) -> str:
+        """The folder name of the write that follows this one."""
+        return f"{VERSION}={self.number + 1:010d}-{kind}"
+
     def range_folders(self) -> dict[int, str]:
         """The folder of each range that has rows, by its lowest key."""
         return {low: f"{version}/{KEY_FROM}={low}" for low, version in self.ranges if version}
@@ -157,7 +162,7 @@ class Table:
 
         ranges = dict(sorted((dict.fromkeys(cuts) | ranges | dict.fromkeys(touched)).items()))
         draft = self._draft(_by_range(rows, keys, {KEY_FROM: list(ranges)}))
-        filled, version = set(Folder(self.spark, f"{self.path}/{draft}").names()), self._next_version(MERGE)
+        filled, version = set(Folder(self.spark, f"{self.path}/{draft}").names()), note.next_version(MERGE)
         holders = [(low, version if f"{KEY_FROM}={low}" in filled else holder) for low, holder in ranges.items()]
         note = replace(note, schema=rows.schema, ranges=holders, rows_merged=rows_merged)
         self._publish(draft, MERGE, note, batch_id)
@@ -178,10 +183,6 @@ class Table:
     def _versions(self) -> list[str]:
         return sorted(name for name in self._folder.names() if name.startswith(VERSION))
 
-    def _next_version(self, kind: str) -> str:
-        numbers = [int(name.partition("=")[2].partition("-")[0]) for name in self._versions()]
-        return f"{VERSION}={max(numbers, default=-1) + 1:010d}-{kind}"
-
     def _note(self, versions: Sequence[str]) -> Note:
         if not versions:
             return Note(StructType())
@@ -212,10 +213,13 @@ class Table:
         return draft
 
     def _publish(self, draft: str, kind: str, note: Note, batch_id: int | None) -> None:
+        if max(self._versions(), default="") >= note.next_version(""):
+            raise FileExistsError(f"Another job has written to {self.path} in the meantime")
+        version, note = note.next_version(kind), replace(note, number=note.number + 1)
         if batch_id is not None:
             note = replace(note, stream_id=self._running_stream(), batch_id=batch_id)
         self._folder.write_text(f"{draft}/{NOTE}", json.dumps(vars(note) | {"schema": note.schema.jsonValue()}))
-        self._folder.publish(draft, version := self._next_version(kind))
+        self._folder.publish(draft, version)
         log.info("Wrote %s/%s", self.path, version)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from motorlake.operators.aggregate import keyed_max
 from motorlake.session import CHECKPOINT_SETTING, settings, shared_folder, stage, tuned
+from motorlake.sources.keys import Keys
 from motorlake.streaming.runner import drain
 from tests.support import files_of, frame, tuples
 
@@ -32,6 +33,16 @@ def test_a_replayed_batch_is_written_once(spark, table):
     assert table.read().count() == 3
 
 
+def test_a_write_that_another_overtook_is_refused(spark, table):
+    def overtaken(_):
+        table.append(spark.range(1))
+        return spark.range(5)
+
+    with pytest.raises(FileExistsError, match="Another job"):
+        table.rewrite(Keys(spark.range(5), "id"), overtaken)
+    assert tuples(table.read()) == [(0,)]
+
+
 def test_columns_can_be_added_but_not_change_their_type(spark, table):
     table.append(frame(spark, "a int", [(1,)]))
     table.append(frame(spark, "b string, a int", [("x", 2)]))
