@@ -9,14 +9,17 @@ Most windows of words occur once, and grouping them all would shuffle several ti
 
 A sketch of fixed size would fill up and pass everything. This one is cut into shards, by the window's hash, whose
 number grows with the corpus. It is never collected or broadcast: the task that merges a shard tells each block which
-of its cells are repeated. A block names a window once, however often it holds it, so a common passage makes no hot key.
-What one block and one shard tell each other travels as a single row of arrays.
+of its cells are repeated. What one block and one shard tell each other travels as rows of arrays.
+
+A block names a window once, however often it holds it. A passage that is in every block still comes up once for each,
+so a shard is read in portions, and whatever a portion settles is answered at once and forgotten.
 
 A window is identified by its shard and 96 further bits of hash. The odds that any two different windows of 100 TB
 agree in all of them are below one in a billion.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress
 
@@ -37,6 +40,9 @@ RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept_text string, cop
 
 AFTER_ALL_IDS = np.iinfo(np.int64).max
 WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
+# The sketch is sized before any word is counted. Shorter words only let more unique windows pass.
+TYPICAL_WORD_BYTES = 6
+PORTION_BYTES = 16 << 20
 
 
 def remove_repeated_passages(
@@ -58,14 +64,17 @@ def remove_repeated_passages(
     """
     total = text_bytes(docs)
     blocks, shards = Blocks(docs, part_count(docs, total, block_bytes)), part_count(docs, total, shard_bytes)
-    passes = _Passes(window_words, shards, sketch_depth, counters_per_window)
+    passes, width = _Passes(window_words, shards), int(counters_per_window * total / shards / TYPICAL_WORD_BYTES)
+
+    def merge(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _repeated_cells(shard, CountMinSketch(sketch_depth, width))
 
     def each_shard(rows: DataFrame) -> GroupedData:
         return in_turn(rows, "shard", shards).groupBy("shard")
 
     # Spark counts a function's parameters to tell whether it wants the key, and would count a method's self.
     sketches = blocks.each().applyInArrow(lambda block: passes.sketch(block), f"{CELLS}, count array<byte>")
-    repeated = each_shard(sketches).applyInArrow(lambda shard: passes.merge(shard), CELLS)
+    repeated = each_shard(sketches).applyInArrow(merge, CELLS)
     candidates = blocks.each_with(repeated).applyInArrow(
         lambda block, cells: passes.candidates(block, cells), f"{FIRSTS}, shared array<boolean>"
     )
@@ -73,27 +82,37 @@ def remove_repeated_passages(
     return each_copy(blocks.each_with(firsts).applyInArrow(lambda block, found: passes.cut(block, found), RESULT))
 
 
-def estimate_counts(cells: np.ndarray, counts: np.ndarray, depth: int, width: int) -> np.ndarray:
-    """Add the counts of 32-bit cells into a count-min sketch, and return its estimate for each of them."""
-    estimates = np.full(len(cells), np.iinfo(np.int32).max, np.int32)
-    state, counts = np.zeros(len(cells), np.uint64), counts.astype(np.int32)
-    for _ in range(depth):
-        state = extend_hash(state, cells.view(np.uint32))
-        column = (state % np.uint64(width)).view(np.int64)
-        counters = np.zeros(width, np.int32)
-        np.add.at(counters, column, counts)
-        np.minimum(estimates, counters[column], out=estimates)
-    return estimates
+class CountMinSketch:
+    """Counts 32-bit cells in ``depth`` rows of ``width`` counters."""
+
+    def __init__(self, depth: int, width: int):
+        self._counters = np.zeros((depth, max(width, 1)), np.int32)
+
+    def add(self, cells: np.ndarray, counts: np.ndarray) -> None:
+        """Add each cell's count to one counter of every row."""
+        for row, columns in self._places(cells):
+            np.add.at(row, columns, counts.astype(np.int32))
+
+    def estimate(self, cells: np.ndarray) -> np.ndarray:
+        """The least counter of each cell, which is never below its true count."""
+        estimates = np.full(len(cells), np.iinfo(np.int32).max, np.int32)
+        for row, columns in self._places(cells):
+            np.minimum(estimates, row[columns], out=estimates)
+        return estimates
+
+    def _places(self, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        state = np.zeros(len(cells), np.uint64)
+        for row in self._counters:
+            state = extend_hash(state, cells.view(np.uint32))
+            yield row, (state % np.uint64(len(row))).view(np.int64)
 
 
 @dataclass(frozen=True)
 class _Passes:
-    """What a task does with one block or one shard."""
+    """What a task does with one block."""
 
     window_words: int
     shards: int
-    depth: int
-    counters_per_window: float
 
     def sketch(self, block: pa.Table) -> pa.Table:
         """A block's sketch in sparse form: its cells, each standing for one counter per row, counted up to two."""
@@ -103,13 +122,6 @@ class _Passes:
         cells = {"shard": (address >> 32).astype(np.int32), "cell": address.astype(np.int32)}
         return _pack(_sent_by(block, pa.table(cells | {"count": np.minimum(counts, 2).astype(np.int8)})))
 
-    def merge(self, sketches: pa.Table) -> pa.Table:
-        """Merge one shard of all blocks' sketches, and give each block back its cells that are estimated repeated."""
-        cells = _unpack(sketches)
-        width = max(1, int(self.counters_per_window * len(cells)))
-        estimates = estimate_counts(cells["cell"].to_numpy(), cells["count"].to_numpy(), self.depth, width)
-        return _pack(cells.drop_columns("count").filter(estimates >= 2))
-
     def candidates(self, block: pa.Table, repeated: pa.Table) -> pa.Table:
         """A block's distinct windows in repeated cells, with their first id there and whether others share them."""
         windows, _ = self._windows(block)
@@ -120,7 +132,7 @@ class _Passes:
         return _pack(_sent_by(block, found.sort_by("shard")))
 
     def cut(self, block: pa.Table, firsts: pa.Table) -> pa.Table:
-        """Remove the words of the windows whose first document is an earlier one."""
+        """Remove the words of the windows for which ``firsts`` names an earlier document."""
         windows, lengths = self._windows(block)
         matched = windows.join(_unpack(firsts), FINGERPRINT, join_type="inner", use_threads=False)
         starts = matched["start"].filter(pc.less(matched["first"], matched["doc_id"])).to_numpy()
@@ -164,14 +176,47 @@ class _Passes:
         return pa.table(windows), words.lengths
 
 
-def _first_documents(candidates: pa.Table) -> pa.Table:
-    """Group a shard's candidates exactly, and name a window's first document to the blocks that hold a later one."""
-    windows = _unpack(candidates)
-    earliest = windows.group_by(FINGERPRINT, use_threads=False).aggregate([("first", "min")])
-    later = windows.join(earliest, FINGERPRINT, join_type="inner", use_threads=False)
-    later = later.filter(pc.or_(later["shared"], pc.less(later["first_min"], later["first"])))
-    answers = later.select(["block", *FINGERPRINT]).append_column("first", later["first_min"])
-    return _pack(answers.sort_by("block"))
+def _repeated_cells(sketches: Iterator[pa.RecordBatch], merged: CountMinSketch) -> Iterator[pa.RecordBatch]:
+    """Merge one shard of all blocks' sketches, and give each block back its cells that are estimated repeated.
+
+    Estimates only grow, so just the cells that have come once need wait for further portions.
+    """
+    waiting = []
+    for portion in _portions(sketches):
+        merged.add(portion["cell"].to_numpy(), portion["count"].to_numpy())
+        cells = pa.concat_tables([*waiting, portion.drop_columns("count")])
+        repeated = merged.estimate(cells["cell"].to_numpy()) >= 2
+        yield from _pack(cells.filter(repeated)).to_batches()
+        waiting = [cells.filter(~repeated)]
+
+
+def _first_documents(candidates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Group a shard's candidates exactly, and name a window's first document to the blocks that hold a later one.
+
+    Any earlier document removes as much as the very first, so only the blocks with the first one so far need wait.
+    """
+    waiting = []
+    for portion in _portions(candidates):
+        windows = pa.concat_tables([*waiting, portion])
+        earliest = windows.group_by(FINGERPRINT, use_threads=False).aggregate([("first", "min")])
+        windows = windows.join(earliest, FINGERPRINT, join_type="inner", use_threads=False)
+        later = pc.less(windows["first_min"], windows["first"])
+        answers = windows.select(["block", *FINGERPRINT]).append_column("first", windows["first_min"])
+        yield from _pack(answers.filter(pc.or_(later, windows["shared"])).sort_by("block")).to_batches()
+        waiting = [windows.select(portion.column_names).filter(pc.invert(later))]
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of a shard, unpacked as soon as ``PORTION_BYTES`` of them have come."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= PORTION_BYTES:
+            yield _unpack(pa.Table.from_batches(held))
+            held, size = [], 0
+    if held:
+        yield _unpack(pa.Table.from_batches(held))
 
 
 def _sent_by(block: pa.Table, rows: pa.Table) -> pa.Table:

@@ -1,15 +1,20 @@
 """Removal of repeated passages."""
 
 from collections import Counter
+from functools import partial
+from itertools import starmap
+from operator import length_hint
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from motorlake.llm import queries
-from motorlake.llm.substrings import estimate_counts, remove_repeated_passages
+from motorlake.llm import queries, substrings
+from motorlake.llm.substrings import CELLS, FIRSTS, CountMinSketch, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpora import bag, documents, prose, read_rows
-from tests.support import executed_plan, tuples
+from tests.support import arrow_table, executed_plan, tuples
 
 
 def test_the_query_equals_brute_force(spark, tables):
@@ -41,11 +46,49 @@ def test_the_sketch_never_underestimates_and_lets_few_unique_windows_pass():
     cells = random.integers(-(2**31), 2**31, 50_000).astype(np.int32)
     cells = np.concatenate([cells, cells[:500]])
     _, which, true_counts = np.unique(cells, return_inverse=True, return_counts=True)
-    estimates = estimate_counts(cells, np.ones(len(cells)), depth=3, width=4 * len(cells))
+    sketch = CountMinSketch(depth=3, width=4 * len(cells))
+    for part in np.array_split(cells, 3):
+        sketch.add(part, np.ones(len(part)))
+    estimates = sketch.estimate(cells)
     assert (estimates >= true_counts[which]).all()
     assert 0 < (estimates[true_counts[which] == 1] > 1).mean() < 0.02
 
 
+def test_a_window_that_every_block_holds_is_answered_as_the_blocks_come(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "PORTION_BYTES", 1)
+
+    def longest_wait(step, schema, rows):
+        unread, answered, waits = iter(arrow_table(schema, rows).to_batches(1)), 0, []
+        for answers in step(unread):
+            waits.append(len(rows) - length_hint(unread) - answered)
+            answered += len(answers)
+        return max(waits), answered
+
+    merge = partial(substrings._repeated_cells, merged=CountMinSketch(3, 100))
+    assert longest_wait(merge, f"{CELLS}, count array<byte>", [(n, 0, [7], [1]) for n in range(200)]) == (2, 200)
+    candidates = [(n, 0, [7], [8], [n * 37 % 200], [False]) for n in range(200, 0, -1)]
+    assert longest_wait(substrings._first_documents, f"{FIRSTS}, shared array<boolean>", candidates) == (2, 199)
+
+
+@pytest.mark.parametrize("portion_bytes", [1, 500])
+def test_reading_a_shard_in_portions_changes_no_result(monkeypatch, portion_bytes):
+    monkeypatch.setattr(substrings, "PORTION_BYTES", portion_bytes)
+    rows = [(n, f"{prose(n, n % 9)} {prose(0, 12) if n % 3 == 0 else ''} {prose(n % 50, 8)}") for n in range(300)]
+    docs = pa.Table.from_pylist([{"block": -n % 20, "doc_id": n, "text": text, "copies": 1} for n, text in rows])
+    blocks, passes = [docs.filter(pc.field("block") == n) for n in range(20)], substrings._Passes(4, shards=1)
+
+    def with_answers(batches):
+        answers = pa.Table.from_batches(batches)
+        return [(block, answers.filter(pc.field("block") == n)) for n, block in enumerate(blocks)]
+
+    sketches = pa.concat_tables(map(passes.sketch, blocks)).to_batches()
+    repeated = with_answers(substrings._repeated_cells(sketches, CountMinSketch(3, 10_000)))
+    candidates = pa.concat_tables(starmap(passes.candidates, repeated)).to_batches()
+    cut = tuples(pa.concat_tables(starmap(passes.cut, with_answers(substrings._first_documents(candidates)))))
+    digests = [(*counts, brute_force.digest(" ".join(kept.split()))) for *counts, kept, _ in cut]
+    assert digests == brute_force.repeated_passages(rows, 4)
+
+
 def test_the_three_passes_share_one_shuffle_of_the_texts_and_broadcast_nothing(spark, small_data):
     plan = executed_plan(queries.repeated_passages(spark, small_data))
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 2 and "Broadcast" not in plan
