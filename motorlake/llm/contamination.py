@@ -1,26 +1,28 @@
 """Benchmark decontamination: one Aho-Corasick automaton finds every window of every test item in one scan of a text.
 
 Texts and items are normalised alike: A to Z in lower case, split at every ASCII character that is neither letter nor
-digit. The automaton reads one letter per word, a byte of its hash, which makes it a sixth of the size of one over
-characters. Each match is then confirmed on the words themselves and mapped back to offsets in the original text.
+digit. The automaton reads one letter per word, a byte of its hash. It holds a short item whole, and a longer one cut
+into pieces of just over half a window, so that every window contains a piece and each word is stored about once. The
+windows around a match are confirmed by a 128-bit digest of their words, and mapped back to offsets in the original.
 """
 
 import math
 import re
 import zlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import compress
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from motorlake.llm.batches import chunk_slices, utf8
+from motorlake.llm.batches import chunk_slices, owners, utf8
 from motorlake.llm.corpus import identity, text_bytes
 from motorlake.session import stage
 
@@ -31,8 +33,9 @@ RANGES = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 FINDINGS = pa.struct(
     {"n_words": pa.int64(), "n_hit": pa.int64(), "item_ids": pa.list_(pa.string()), "spans": RANGES, "runs": RANGES}
 )
-# An automaton and its windows take about a hundred times the memory of the items' text.
-AUTOMATON_TEXT_BYTES = 2 << 20
+# An automaton and its digests take about ten times the memory of the items' text.
+AUTOMATON_TEXT_BYTES = 16 << 20
+DIGEST = np.dtype("S16")
 
 
 def find_contamination(
@@ -60,7 +63,7 @@ def find_contamination(
 
     def matcher(part: int) -> Broadcast:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).where("text != ''")
-        return context.broadcast(_build_matcher(chosen.distinct().collect(), window_words))
+        return context.broadcast(_Matcher(chosen.distinct().collect(), window_words))
 
     rows = docs.select(F.struct("*").alias("document"), identity().alias("identity"))
     text, nothing = F.col("document.text"), F.lit(None).cast(from_arrow_type(pa.list_(FINDINGS)))
@@ -85,17 +88,48 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return find_contamination(docs, benchmark, **options).where("NOT contaminated").select("document.*")
 
 
-def _build_matcher(items: Iterable[tuple[str | None, str]], window_words: int) -> tuple[ahocorasick.Automaton, dict]:
-    """The automaton, which reports the length of each match, and the ids of the items that hold each window."""
-    automaton, holders = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), defaultdict(list)
-    for item_id, text in items:
-        words = _words(text.encode())
-        letters, size = _letters(words), min(window_words, len(words))
-        for start in range(len(words) - size + 1 if words else 0):
-            automaton.add_word(letters[start : start + size])
-            holders[b" ".join(words[start : start + size])].append(item_id)
-    automaton.make_automaton()
-    return automaton, dict(holders)
+class _Matcher:
+    """The automaton over some items, and the sorted digests of their windows, each with the number of its item."""
+
+    def __init__(self, items: Iterable[tuple[str | None, str]], window_words: int):
+        self._window_words, self._piece_words = window_words, window_words // 2 + 1
+        self._automaton, self._item_ids, digests = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), [], []
+        for item_id, text in items:
+            if words := _words(text.encode()):
+                for piece in self._pieces(_letters(words)):
+                    self._automaton.add_word(piece)
+                starts = range(max(len(words) - window_words, 0) + 1)
+                digests.append(b"".join({_digest(words[start : start + window_words]) for start in starts}))
+                self._item_ids.append(item_id)
+        self._automaton.make_automaton()
+        windows = np.frombuffer(b"".join(digests), DIGEST)
+        order, counts = np.argsort(windows), np.fromiter(map(len, digests), np.int64) // DIGEST.itemsize
+        self._digests, self._holders = windows[order], owners(counts)[order]
+
+    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str | None]]:
+        """The ranges of words that are a window of some item, and the ids of those items."""
+        ranges = list(set(self._around_matches(words))) if self._item_ids else []
+        if not ranges:
+            return [], set()
+        digests = np.frombuffer(b"".join(_digest(words[start:end]) for start, end in ranges), DIGEST)
+        lows, highs = (self._digests.searchsorted(digests, side) for side in ("left", "right"))
+        holders = set().union(*(self._holders[low:high].tolist() for low, high in set(zip(lows, highs))))
+        return list(compress(ranges, lows < highs)), {self._item_ids[holder] for holder in holders}
+
+    def _pieces(self, letters: str) -> list[str]:
+        if len(letters) < self._window_words:
+            return [letters]
+        size, stride = self._piece_words, self._window_words - self._piece_words + 1
+        return [letters[start : start + size] for start in range(0, len(letters) - size + 1, stride)]
+
+    def _around_matches(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """Each match, which may be a short item, and every window that contains a match of a piece's length."""
+        for last, size in self._automaton.iter(_letters(words)):
+            start, end = last + 1 - size, last + 1
+            yield start, end
+            if size == self._piece_words:
+                for first in range(max(end - self._window_words, 0), min(start, len(words) - self._window_words) + 1):
+                    yield first, first + self._window_words
 
 
 def _scan(matcher: Broadcast, text: Column, earlier: Column) -> Column:
@@ -104,7 +138,7 @@ def _scan(matcher: Broadcast, text: Column, earlier: Column) -> Column:
     @F.arrow_udf(from_arrow_type(FINDINGS))
     def scan_for_items(texts: pa.Array, others: pa.Array) -> pa.Array:
         findings = [
-            _findings(text, other or [], *matcher.value)
+            _findings(text, other or [], matcher.value)
             for part in chunk_slices(texts)
             for text, other in zip(utf8(texts[part]), others[part].to_pylist())
         ]
@@ -114,15 +148,12 @@ def _scan(matcher: Broadcast, text: Column, earlier: Column) -> Column:
     return scan_for_items.asNondeterministic()(text, earlier)
 
 
-def _findings(text: bytes, earlier: list[dict], automaton: ahocorasick.Automaton, holders: dict) -> dict:
-    words, windows = _words(text), set()
-    ranges = [(run["start"], run["end"]) for found in earlier for run in found["runs"]]
-    for last, size in automaton.iter(_letters(words)) if holders else ():
-        window = b" ".join(words[last + 1 - size : last + 1])
-        if window in holders:
-            windows.add(window)
-            ranges.append((last + 1 - size, last + 1))
-    item_ids = set().union(*map(holders.get, windows), *(found["item_ids"] for found in earlier))
+def _findings(text: bytes, earlier: list[dict], matcher: _Matcher) -> dict:
+    words = _words(text)
+    ranges, item_ids = matcher.find(words)
+    for found in earlier:
+        ranges += [(run["start"], run["end"]) for run in found["runs"]]
+        item_ids.update(found["item_ids"])
     runs = list(_merged(ranges))
     places = [match.span() for match in WORD.finditer(text.decode(errors="replace"))] if runs else []
     return {
@@ -142,6 +173,10 @@ def _letters(words: list[bytes]) -> str:
     return np.fromiter(map(zlib.crc32, words), np.uint32, len(words)).astype(np.uint8).tobytes().decode("latin-1")
 
 
+def _digest(words: list[bytes]) -> bytes:
+    return xxhash.xxh3_128_digest(b" ".join(words))
+
+
 def _merged(ranges: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Ranges in order, with those that overlap or touch made one."""
     low = high = None

@@ -2,12 +2,18 @@
 
 from collections import Counter
 
-from motorlake.llm import queries
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from motorlake.llm import contamination, queries
 from motorlake.llm.contamination import drop_contaminated, find_contamination
 from tests.llm import brute_force
 from tests.llm.corpora import SCHEMAS, bag, documents, odd_texts, read_rows
 from tests.support import assert_same_rows, executed_plan, frame, records, tuples
 
+# So few different words make windows overlap and recur. The automaton reads the last two as the same letter.
+WORDS = st.lists(st.sampled_from([b"a", b"b", b"kh"]), max_size=20)
+
 
 def test_the_query_equals_brute_force(spark, tables):
     rows, items = read_rows(tables, "documents", "doc_id", "text"), read_rows(tables, "benchmark", "item_id", "text")
@@ -16,6 +22,22 @@ def test_the_query_equals_brute_force(spark, tables):
     assert {contaminated for *_, contaminated in expected} == {True, False}
 
 
+@settings(database=None, deadline=None, max_examples=1000)
+@given(st.lists(WORDS, max_size=4), WORDS, st.slices(20), st.integers(1, 13))
+def test_pieces_of_items_lead_to_every_window_and_to_nothing_else(items, other, quoted, size):
+    words = [*other[:3], *(word for item in items[:2] for word in item[quoted]), *other[3:]]
+    windows = [(n, item[at : at + size]) for n, item in enumerate(items) for at in range(max(len(item) - size, 0) + 1)]
+    hits = [
+        (n, (at, at + len(window)))
+        for n, window in windows
+        for at in range(len(words))
+        if window and words[at : at + len(window)] == window
+    ]
+    matcher = contamination._Matcher([(n, b" ".join(item).decode()) for n, item in enumerate(items)], size)
+    ranges, item_ids = matcher.find(words)
+    assert (set(ranges), item_ids) == ({span for _, span in hits}, {n for n, _ in hits})
+
+
 def test_questions_and_answers_are_found_at_their_offsets_in_the_original(spark):
     items = frame(
         spark,
