@@ -45,8 +45,9 @@ def write_token_files(
 ) -> None:
     """Encode every whole text, append ``end_id`` to it, and write the ids to a folder that does not exist yet.
 
-    A null or empty text is just ``end_id``. Rows without an id come first, repeated rows are written each time, and
-    rows of one id are ordered by their tokens. A file exceeds ``tokens_per_file`` only to hold one longer document.
+    A null or empty text is just ``end_id``. Rows without an id come first, and repeated rows are written each time.
+    Rows of one id are ordered by a hash of their tokens, and spread over several tasks if they are many. A file exceeds
+    ``tokens_per_file`` only to hold one longer document.
     """
     spark, tokenizer = docs.sparkSession, Tokenizer.from_file(tokenizer_file)
     kind = id_type(tokenizer, end_id)
@@ -66,7 +67,7 @@ def write_token_files(
                 written += len(ranks)
         yield _file_row(None, part, written)
 
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered = _in_id_order(tokens)
     files, sizes = ordered.mapInArrow(encode_part, "content binary, part bigint, written bigint"), Observation()
     # Each part ends with a row without content, which reports its size: one pair of numbers per task.
     files = files.observe(sizes, F.collect_set(F.when(F.isnull("content"), F.array("part", "written"))).alias("parts"))
@@ -114,6 +115,14 @@ def decode_file(content: bytes, index: dict) -> pa.RecordBatch:
     )
 
 
+def _in_id_order(stored: DataFrame) -> DataFrame:
+    """Sort rows into even ranges. Equal rows are told apart by where they are stored, which a retry cannot change."""
+    origin = stored.metadataColumn("_metadata")
+    ties = {"digest": F.xxhash64("ids"), "origin": F.hash(origin["file_path"], origin["row_index"])}
+    ranges = stored.withColumns(ties).repartitionByRange("doc_id", *ties)
+    return ranges.sortWithinPartitions("doc_id", "digest").drop(*ties)
+
+
 def _ids_by_frequency(tokens: DataFrame, kind: np.dtype, vocabulary_size: int) -> np.ndarray:
     """The ids that occur, commonest first and ties by id."""
 

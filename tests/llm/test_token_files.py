@@ -89,6 +89,16 @@ def test_files_of_many_tasks_form_one_stream_in_the_order_of_their_names(spark,
     assert sum(path.stat().st_size for path in files) < 1.6 * len(stream)
 
 
+def test_one_row_repeated_throughout_is_spread_over_tasks_and_stays_in_order(spark, tmp_path):
+    rows, folder = [(n, "text") if n % 4 == 0 else (401, "a repeated row") for n in range(800)], tmp_path / "tokens"
+    with session.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(documents(spark, rows), str(folder), TOKENIZER_FILE)
+    index = json.loads((folder / INDEX).read_text())
+    parts = [decode_file(path.read_bytes(), index) for path in sorted(folder.glob("part-*"))]
+    assert pa.Table.from_batches(parts)["doc_id"].to_pylist() == sorted(doc_id for doc_id, _ in rows)
+    assert max(map(len, parts)) < len(rows) / 5
+
+
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(documents(spark, [(1, "text")]), str(tmp_path), TOKENIZER_FILE)
