@@ -3,7 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return whole rows of their input, whatever its columns. An empty input gives an empty output.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER TOKENS_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES_FOLDER TOKENS_FOLDER [--work FOLDER]
 """
 
 import argparse
@@ -14,7 +14,10 @@ from motorlake.llm import queries
 from motorlake.llm.contamination import drop_contaminated
 from motorlake.llm.mixing import mix
 from motorlake.llm.simhash import drop_near_duplicates
-from motorlake.session import build_session, stage
+from motorlake.session import build_session, stage, work_folder
+from motorlake.sources.folders import Folder, draft_name
+
+INPUT_NOTE = "_input.txt"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,19 +54,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents, each reading what the one before wrote to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, work: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, each reading what the one before wrote.
+
+    What a stage kept appears under its name in ``work``, by default a new folder in the shared one, once it is whole.
+    Given the same ``work`` again, a run skips those stages, so the input must not change in between. The token files
+    are always written anew, to an ``output`` that does not exist yet.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
+    finished = _progress(spark, work or work_folder(spark, "pipeline"), sf_dir)
     for name, step in STAGES[:-1]:
-        docs = stage(step(spark, docs, sf_dir), name)
+        if not finished.has(name):
+            draft = draft_name()
+            step(spark, docs, sf_dir).write.parquet(f"{finished.path}/{draft}")
+            finished.publish(draft, name)
+        docs = spark.read.schema(docs.schema).parquet(f"{finished.path}/{name}")
     name, export = STAGES[-1]
     return stage(export(spark, docs, sf_dir, output), name)
 
 
+def _progress(spark: SparkSession, work: str, tables: str) -> Folder:
+    """The folder of finished stages, which may serve only one folder of input tables."""
+    folder, source = Folder(spark, work), Folder(spark, tables).qualified()
+    if not folder.has(INPUT_NOTE):
+        folder.write_text(INPUT_NOTE, source)
+    if (noted := folder.read_text(INPUT_NOTE)) != source:
+        raise ValueError(f"{work} holds the stages of {noted}, not of {source}")
+    return folder
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token files")
+    parser.add_argument("--work", help="a shared folder for the stages; give it again to carry on after a stop")
     arguments = parser.parse_args()
-    written = run(build_session(), arguments.tables, arguments.output)
+    written = run(build_session(), arguments.tables, arguments.output, arguments.work)
     written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()

@@ -2,6 +2,9 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
 from motorlake.llm import queries
 from motorlake.session import stage
@@ -56,6 +59,24 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert_same_rows(corpus_pipeline.run(spark, folder, str(tmp_path / "tokens")), results["token_output"])
 
 
+def test_a_stopped_run_carries_on_after_its_last_whole_stage(spark, tmp_path, odd_tables, monkeypatch):
+    folder, work, called = write_tables(tmp_path, documents=[(n, "text") for n in range(6)]), str(tmp_path / "work"), []
+
+    def run_keeping(**conditions):
+        def keeping(name):
+            return lambda spark, docs, *_: called.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, keeping(name)) for name in conditions])
+        return corpus_pipeline.run(spark, folder, work=work)
+
+    with pytest.raises(PySparkException, match="stopped"):
+        run_keeping(first="doc_id > 0", second="assert_true(doc_id < 4, 'stopped') IS NULL", last="true")
+    assert tuples(run_keeping(first="doc_id > 0", second="doc_id < 3", last="true"), "doc_id") == [(1,), (2,)]
+    assert called == ["first", "second", "second", "last"]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run(spark, odd_tables, work=work)
+
+
 def test_odd_rows_and_extra_columns_pass_through_every_stage(spark, odd_tables):
     docs = documents(spark, odd_texts())
     *filtered, written = through_stages(spark, docs, odd_tables).values()
