@@ -9,7 +9,7 @@ Most windows of words occur once, and grouping them all would shuffle several ti
 
 A sketch of fixed size would fill up and pass everything. This one is cut into shards, by the window's hash, whose
 number grows with the corpus. It is never collected or broadcast: the task that merges a shard tells each block which
-of its cells are repeated. What one block and one shard tell each other travels as rows of arrays.
+of its cells are repeated. What they tell each other travels in rows of arrays; see ``exchange``.
 
 A block names a window once, however often it holds it. A passage that is in every block still comes up once for each,
 so a shard is read in portions, and whatever a portion settles is answered at once and forgotten.
@@ -18,6 +18,7 @@ A window is identified by its shard and 96 further bits of hash. The odds that a
 agree in all of them are below one in a billion.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,11 +29,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from motorlake.llm.batches import extend_hash, offsets, owners, split_words, utf8
 from motorlake.llm.corpus import Blocks, each_copy, in_turn, part_count, text_bytes
+from motorlake.llm.exchange import BLOCK, SHARD, Exchange
 
-ROUTE = ("block", "shard")
 FINGERPRINT = ["shard", "cell", "check"]
 CELLS = "block int, shard int, cell array<int>"
 FIRSTS = f"{CELLS}, check array<bigint>, first array<bigint>"
@@ -43,6 +45,7 @@ WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 # The sketch is sized before any word is counted. Shorter words only let more unique windows pass.
 TYPICAL_WORD_BYTES = 6
 PORTION_BYTES = 16 << 20
+DIRECT = Exchange()
 
 
 def remove_repeated_passages(
@@ -52,6 +55,7 @@ def remove_repeated_passages(
     counters_per_window: float = 4,
     block_bytes: int = 4 << 20,
     shard_bytes: int = 12 << 20,
+    relay_below: float = 2,
 ) -> DataFrame:
     """Remove each word that lies in a window of ``window_words`` which a document with a smaller id also has.
 
@@ -61,25 +65,36 @@ def remove_repeated_passages(
 
     The other parameters change only the cost. The sketch has ``sketch_depth`` rows of ``counters_per_window`` counters
     for every window. A task holds about ``block_bytes`` of text, or the sketch of ``shard_bytes`` of text, at a time.
+    Once a block has fewer than ``relay_below`` windows for each shard, the two reach each other through relays.
     """
     total = text_bytes(docs)
-    blocks, shards = Blocks(docs, part_count(docs, total, block_bytes)), part_count(docs, total, shard_bytes)
-    passes, width = _Passes(window_words, shards), int(counters_per_window * total / shards / TYPICAL_WORD_BYTES)
+    block_count, shards = part_count(docs, total, block_bytes), part_count(docs, total, shard_bytes)
+    shard_windows = total / shards / TYPICAL_WORD_BYTES
+    exchange = Exchange(math.isqrt(shards)) if shard_windows / block_count < relay_below else DIRECT
+    blocks, passes = Blocks(docs, block_count), _Passes(window_words, shards, exchange)
 
     def merge(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _repeated_cells(shard, CountMinSketch(sketch_depth, width))
+        return _repeated_cells(shard, CountMinSketch(sketch_depth, int(counters_per_window * shard_windows)), exchange)
+
+    def group_exactly(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _first_documents(shard, exchange)
 
     def each_shard(rows: DataFrame) -> GroupedData:
-        return in_turn(rows, "shard", shards).groupBy("shard")
+        return in_turn(exchange.relay(rows, BLOCK, SHARD), SHARD, shards).groupBy(SHARD)
+
+    def each_block_with(rows: DataFrame) -> PandasCogroupedOps:
+        return blocks.each_with(exchange.relay(rows, SHARD, BLOCK))
 
     # Spark counts a function's parameters to tell whether it wants the key, and would count a method's self.
-    sketches = blocks.each().applyInArrow(lambda block: passes.sketch(block), f"{CELLS}, count array<byte>")
-    repeated = each_shard(sketches).applyInArrow(merge, CELLS)
-    candidates = blocks.each_with(repeated).applyInArrow(
-        lambda block, cells: passes.candidates(block, cells), f"{FIRSTS}, shared array<boolean>"
+    sketches = blocks.each().applyInArrow(
+        lambda block: passes.sketch(block), exchange.schema(f"{CELLS}, count array<byte>")
+    )
+    repeated = each_shard(sketches).applyInArrow(merge, exchange.schema(CELLS))
+    candidates = each_block_with(repeated).applyInArrow(
+        lambda block, cells: passes.candidates(block, cells), exchange.schema(f"{FIRSTS}, shared array<boolean>")
     )
-    firsts = each_shard(candidates).applyInArrow(_first_documents, FIRSTS)
-    return each_copy(blocks.each_with(firsts).applyInArrow(lambda block, found: passes.cut(block, found), RESULT))
+    firsts = each_shard(candidates).applyInArrow(group_exactly, exchange.schema(FIRSTS))
+    return each_copy(each_block_with(firsts).applyInArrow(lambda block, found: passes.cut(block, found), RESULT))
 
 
 class CountMinSketch:
@@ -113,6 +128,7 @@ class _Passes:
 
     window_words: int
     shards: int
+    exchange: Exchange = DIRECT
 
     def sketch(self, block: pa.Table) -> pa.Table:
         """A block's sketch in sparse form: its cells, each standing for one counter per row, counted up to two."""
@@ -120,21 +136,22 @@ class _Passes:
         address = windows["shard"].to_numpy().astype(np.int64) << 32 | windows["cell"].to_numpy().view(np.uint32)
         address, counts = np.unique(address, return_counts=True)
         cells = {"shard": (address >> 32).astype(np.int32), "cell": address.astype(np.int32)}
-        return _pack(_sent_by(block, pa.table(cells | {"count": np.minimum(counts, 2).astype(np.int8)})))
+        return self._sent_by(block, pa.table(cells | {"count": np.minimum(counts, 2).astype(np.int8)}))
 
     def candidates(self, block: pa.Table, repeated: pa.Table) -> pa.Table:
         """A block's distinct windows in repeated cells, with their first id there and whether others share them."""
         windows, _ = self._windows(block)
-        passed = windows.join(_unpack(repeated), ["shard", "cell"], join_type="left semi", use_threads=False)
+        cells = self.exchange.unpack(repeated, SHARD)
+        passed = windows.join(cells, ["shard", "cell"], join_type="left semi", use_threads=False)
         ranges = passed.group_by(FINGERPRINT, use_threads=False).aggregate([("doc_id", "min"), ("doc_id", "max")])
         first, last = ranges["doc_id_min"], ranges["doc_id_max"]
         found = ranges.select(FINGERPRINT).append_column("first", first).append_column("shared", pc.less(first, last))
-        return _pack(_sent_by(block, found.sort_by("shard")))
+        return self._sent_by(block, found.sort_by("shard"))
 
     def cut(self, block: pa.Table, firsts: pa.Table) -> pa.Table:
         """Remove the words of the windows for which ``firsts`` names an earlier document."""
         windows, lengths = self._windows(block)
-        matched = windows.join(_unpack(firsts), FINGERPRINT, join_type="inner", use_threads=False)
+        matched = windows.join(self.exchange.unpack(firsts, SHARD), FINGERPRINT, join_type="inner", use_threads=False)
         starts = matched["start"].filter(pc.less(matched["first"], matched["doc_id"])).to_numpy()
         edges = offsets(lengths)
         kept = np.ones(edges[-1], bool)
@@ -155,6 +172,9 @@ class _Passes:
             }
         )
 
+    def _sent_by(self, block: pa.Table, entries: pa.Table) -> pa.Table:
+        return self.exchange.pack(entries.add_column(0, BLOCK, pa.repeat(block[BLOCK][0], len(entries))), SHARD)
+
     def _windows(self, block: pa.Table) -> tuple[pa.Table, np.ndarray]:
         """The fingerprint, document and first word of each window of a block, and the word count of each document."""
         words = split_words(block["text"].combine_chunks())
@@ -176,64 +196,46 @@ class _Passes:
         return pa.table(windows), words.lengths
 
 
-def _repeated_cells(sketches: Iterator[pa.RecordBatch], merged: CountMinSketch) -> Iterator[pa.RecordBatch]:
+def _repeated_cells(
+    sketches: Iterator[pa.RecordBatch], merged: CountMinSketch, exchange: Exchange = DIRECT
+) -> Iterator[pa.RecordBatch]:
     """Merge one shard of all blocks' sketches, and give each block back its cells that are estimated repeated.
 
     Estimates only grow, so just the cells that have come once need wait for further portions.
     """
     waiting = []
-    for portion in _portions(sketches):
+    for portion in _portions(sketches, exchange):
         merged.add(portion["cell"].to_numpy(), portion["count"].to_numpy())
         cells = pa.concat_tables([*waiting, portion.drop_columns("count")])
         repeated = merged.estimate(cells["cell"].to_numpy()) >= 2
-        yield from _pack(cells.filter(repeated)).to_batches()
+        yield from exchange.pack(cells.filter(repeated), BLOCK).to_batches()
         waiting = [cells.filter(~repeated)]
 
 
-def _first_documents(candidates: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_documents(candidates: Iterator[pa.RecordBatch], exchange: Exchange = DIRECT) -> Iterator[pa.RecordBatch]:
     """Group a shard's candidates exactly, and name a window's first document to the blocks that hold a later one.
 
     Any earlier document removes as much as the very first, so only the blocks with the first one so far need wait.
     """
     waiting = []
-    for portion in _portions(candidates):
+    for portion in _portions(candidates, exchange):
         windows = pa.concat_tables([*waiting, portion])
         earliest = windows.group_by(FINGERPRINT, use_threads=False).aggregate([("first", "min")])
         windows = windows.join(earliest, FINGERPRINT, join_type="inner", use_threads=False)
         later = pc.less(windows["first_min"], windows["first"])
         answers = windows.select(["block", *FINGERPRINT]).append_column("first", windows["first_min"])
-        yield from _pack(answers.filter(pc.or_(later, windows["shared"])).sort_by("block")).to_batches()
+        yield from exchange.pack(answers.filter(pc.or_(later, windows["shared"])).sort_by(BLOCK), BLOCK).to_batches()
         waiting = [windows.select(portion.column_names).filter(pc.invert(later))]
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _portions(batches: Iterator[pa.RecordBatch], exchange: Exchange) -> Iterator[pa.Table]:
     """The rows of a shard, unpacked as soon as ``PORTION_BYTES`` of them have come."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
         if size >= PORTION_BYTES:
-            yield _unpack(pa.Table.from_batches(held))
+            yield exchange.unpack(pa.Table.from_batches(held), BLOCK)
             held, size = [], 0
     if held:
-        yield _unpack(pa.Table.from_batches(held))
-
-
-def _sent_by(block: pa.Table, rows: pa.Table) -> pa.Table:
-    return rows.add_column(0, "block", pa.repeat(block["block"][0], len(rows)))
-
-
-def _pack(rows: pa.Table) -> pa.Table:
-    """Make one row of arrays out of each run of rows with the same block and shard."""
-    block, shard = (rows[name].to_numpy() for name in ROUTE)
-    starts = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(shard, prepend=-1))
-    edges = pa.array(np.append(starts, len(rows)), pa.int32())
-    values = [name for name in rows.column_names if name not in ROUTE]
-    arrays = {name: pa.ListArray.from_arrays(edges, rows[name].combine_chunks()) for name in values}
-    return pa.table({"block": block[starts], "shard": shard[starts]} | arrays)
-
-
-def _unpack(rows: pa.Table) -> pa.Table:
-    sizes = pc.list_value_length(rows["cell"]).to_numpy()
-    route = {name: np.repeat(rows[name].to_numpy(), sizes) for name in ROUTE}
-    return pa.table(route | {name: pc.list_flatten(rows[name]) for name in rows.column_names if name not in ROUTE})
+        yield exchange.unpack(pa.Table.from_batches(held), BLOCK)

@@ -1,5 +1,6 @@
 """Removal of repeated passages."""
 
+import math
 from collections import Counter
 from functools import partial
 from itertools import starmap
@@ -13,7 +14,7 @@ import pytest
 from motorlake.llm import queries, substrings
 from motorlake.llm.substrings import CELLS, FIRSTS, CountMinSketch, remove_repeated_passages
 from tests.llm import brute_force
-from tests.llm.corpora import bag, documents, prose, read_rows
+from tests.llm.corpora import bag, documents, odd_texts, prose, read_rows
 from tests.support import arrow_table, executed_plan, tuples
 
 
@@ -32,6 +33,14 @@ def test_neither_a_full_sketch_nor_small_blocks_change_the_result(spark, counter
     assert digests == brute_force.repeated_passages(rows, 4)
 
 
+@pytest.mark.parametrize("rows", [odd_texts(), [(n, "x" * 9000) for n in range(40)]], ids=["odd", "no windows"])
+def test_relays_change_no_result(spark, rows):
+    cut = remove_repeated_passages(documents(spark, rows), block_bytes=40_000, shard_bytes=25_000, relay_below=math.inf)
+    digests = [(*counts, brute_force.digest(" ".join(brute_force.words(kept)))) for *counts, kept in tuples(cut)]
+    assert Counter(digests) == Counter(brute_force.repeated_passages(rows))
+    assert executed_plan(cut).count("repack(") == 4
+
+
 def test_windows_are_judged_on_the_input_and_kept_words_keep_their_line_breaks(spark):
     rows = [(1, "a b c a b c"), (2, "x\ny a b\nc d e\n"), (3, "c d e z")]
     assert tuples(remove_repeated_passages(documents(spark, rows), window_words=3)) == [
