@@ -50,17 +50,25 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small UTF-8 file that must not exist yet."""
+        self.write_bytes(name, text.encode())
+
+    def read_bytes(self, name: str) -> bytes:
+        """Read a small file."""
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Write a small UTF-8 file that must not exist yet."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file that must not exist yet."""
         stream = self._files.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
