@@ -1,9 +1,9 @@
 """Language-model scores of documents: a hidden Markov model, beside an add-one unigram baseline.
 
 A document's tokens are its words, with A to Z in lower case, and then one end token. A hidden state emits a symbol: the
-end, one of the frequent words, or a band of rarer words with similar counts. Within a band a word is drawn by its exact
-count, an unseen word counting as seen once. So every word has a probability of its own, but only the frequent words are
-broadcast. The others stay in a table that grows with the corpus, and are looked up by a join.
+end, a word seen at least four times, or a band of rarer words with similar counts. Within a band a word is drawn by its
+exact count, an unseen word counting as seen once. Only the frequent words are broadcast. The counts and emissions of
+the others stay in tables that grow with the corpus, and are looked up by joins.
 """
 
 from collections.abc import Iterator
@@ -17,21 +17,28 @@ from pyspark.sql import functions as F
 
 from motorlake.llm.batches import Words, binary_array, chunks, offsets, owners, split_words
 from motorlake.llm.corpus import Blocks, each_copy, part_count, text_bytes
-from motorlake.llm.markov import SYMBOL, HiddenMarkovModel, baum_welch
-from motorlake.session import stage
+from motorlake.llm.emissions import Groups, tabled_baum_welch
+from motorlake.llm.markov import SYMBOL, baum_welch
+from motorlake.session import settings, stage
 
-# Symbol 0 is the end, a rare word's symbol is the bit length of its count, and the frequent words follow.
+# Symbol 0 is the end, a rare word's symbol is the bit length of its count, and the frequent and tabled words follow.
 END = 0
 FIRST_FREQUENT = 64
-# Below this count a word's emission probabilities would be mostly noise.
+# Below this count a word's emission probabilities would be mostly noise. As a power of two, it splits no band.
 LEAST_FREQUENT_COUNT = 4
 BLOCK_BYTES = 8 << 20
 ENCODED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, within_symbols double, symbols binary"
+# Every pass is staged, so Spark need not keep the shuffles of the earlier ones.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The table of ``word`` and ``count``, its ``frequent`` rows, the count behind each symbol, and three totals."""
+    """The table of ``word``, ``count`` and a spare ``symbol``, its ``frequent`` rows, and three totals.
+
+    ``symbol_counts`` covers the end, the bands and the frequent words. ``tabled`` has the ``symbol`` and ``count`` of
+    all other words that are common enough for emissions of their own.
+    """
 
     counts: DataFrame
     frequent: pa.Table
@@ -39,6 +46,7 @@ class Vocabulary:
     documents: int
     tokens: int
     distinct_tokens: int
+    tabled: DataFrame
 
 
 def score_likelihood(
@@ -46,23 +54,35 @@ def score_likelihood(
 ) -> DataFrame:
     """Learn from all rows whose ``doc_id`` meets the condition ``training``, and score every row.
 
-    Returns the columns of ``score_encoded`` and ``train_tokens``. Repeated rows count, and are returned, each time. A
-    null or empty text is just the end token. With nothing to learn from, ``base_score`` is 0.
+    Returns ``doc_id``, ``n_tokens``, ``n_known``, the log10 probabilities ``base_score`` (unigram) and ``score``, and
+    ``train_tokens``. Repeated rows count, and are returned, each time. A null or empty text is just the end token. With
+    nothing to learn from, ``base_score`` is 0. A model of more than ``frequent_words`` words is kept in a table.
     """
-    vocabulary = count_vocabulary(docs.where(training), frequent_words)
-    encoded = stage(encode(docs, vocabulary), "symbols", "zstd")
-    model = baum_welch(encoded.where(training), vocabulary.symbol_counts, states, iterations)
-    return score_encoded(encoded, model).withColumn("train_tokens", F.lit(vocabulary.tokens).cast("bigint"))
+    with settings(docs.sparkSession, RELEASE_SHUFFLES):
+        vocabulary = count_vocabulary(docs.where(training), frequent_words)
+        encoded = stage(encode(docs, vocabulary), "symbols", "zstd")
+        if vocabulary.tabled.isEmpty():
+            model = baum_welch(encoded.where(training), vocabulary.symbol_counts, states, iterations)
+            scored = encoded.withColumn("log_likelihood", model.log_likelihood(F.col("symbols")))
+        else:
+            groups = Groups(encoded, encoded.agg(F.sum("n_tokens")).first()[0])
+            model = tabled_baum_welch(groups, training, vocabulary.symbol_counts, vocabulary.tabled, states, iterations)
+            scored = model.with_likelihood(groups)
+    score = (F.col("log_likelihood") + F.col("within_symbols")).alias("score")
+    train_tokens = F.lit(vocabulary.tokens).cast("bigint").alias("train_tokens")
+    return scored.select("doc_id", "n_tokens", "n_known", "base_score", score, train_tokens)
 
 
 def count_vocabulary(docs: DataFrame, frequent_words: int) -> Vocabulary:
     """Count every word of the texts. At most ``frequent_words`` are collected, ties going to the first by spelling."""
-    if FIRST_FREQUENT + frequent_words > np.iinfo(SYMBOL).max:
-        raise ValueError(f"{frequent_words} frequent words do not fit into 16-bit symbols")
     partial = docs.select("text").mapInArrow(_count_words, "word string, count bigint")
-    counts = stage(partial.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary", "zstd")
-    commonest = counts.where(F.col("count") >= LEAST_FREQUENT_COUNT).orderBy(F.desc("count"), "word")
-    frequent, documents = commonest.limit(frequent_words).toArrow(), docs.count()
+    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
+    spare = FIRST_FREQUENT + frequent_words + F.monotonically_increasing_id()
+    counts = stage(counts.withColumn("symbol", spare), "vocabulary", "zstd")
+    common = counts.where(F.col("count") >= LEAST_FREQUENT_COUNT)
+    commonest = common.select("word", "count").orderBy(F.desc("count"), "word").limit(frequent_words)
+    tabled = stage(common.join(F.broadcast(commonest), "word", "left_anti").select("symbol", "count"), "tabled-words")
+    frequent, documents = commonest.toArrow(), docs.count()
 
     bands, distinct = np.zeros(FIRST_FREQUENT, np.int64), int(documents > 0)
     bands[END] = documents
@@ -70,9 +90,10 @@ def count_vocabulary(docs: DataFrame, frequent_words: int) -> Vocabulary:
         bands[band] = tokens
         distinct += words
     tokens, own = int(bands.sum()), frequent["count"].to_numpy()
-    np.subtract.at(bands, _band(own), own)
+    bands[_band(LEAST_FREQUENT_COUNT) :] = 0
     bands[_band(0)] += 1
-    return Vocabulary(counts, frequent, np.concatenate([np.maximum(bands, 1), own]), documents, tokens, distinct)
+    symbol_counts = np.concatenate([np.maximum(bands, 1), own])
+    return Vocabulary(counts, frequent, symbol_counts, documents, tokens, distinct, tabled)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -92,7 +113,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         known = pa.chunked_array([*frequent["word"].chunks, *rare["word"].chunks], words.distinct.type)
         place = np.asarray(pc.index_in(words.distinct, known).fill_null(len(known)))
         count = np.concatenate([frequent["count"].to_numpy(), rare["count"].to_numpy(), [0]])[place]
-        symbol = np.where(place < len(frequent), FIRST_FREQUENT + place, _band(count))
+        own = np.concatenate([FIRST_FREQUENT + np.arange(len(frequent)), rare["symbol"].to_numpy(), [0]])[place]
+        banded = count < LEAST_FREQUENT_COUNT
+        symbol = np.where(banded, _band(count), own)
+        share = np.append(np.where(banded, np.maximum(count, 1) / symbol_counts[_band(count)], 1), 1)
 
         count, symbol = np.append(count, ends), np.append(symbol, END).astype(SYMBOL)
         tokens = np.insert(words.codes, np.cumsum(words.lengths), len(words.distinct))
@@ -104,7 +128,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 "n_tokens": lengths,
                 "n_known": np.bincount(text, (count > 0)[tokens]).astype(np.int64),
                 "base_score": np.bincount(text, np.log10((count + 1) / denominator)[tokens]),
-                "within_symbols": np.bincount(text, np.log10(np.maximum(count, 1) / symbol_counts[symbol])[tokens]),
+                "within_symbols": np.bincount(text, np.log10(share)[tokens]),
                 "symbols": binary_array(symbol[tokens], offsets(lengths)),
                 "copies": block["copies"],
             }
@@ -116,12 +140,6 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return each_copy(blocks.each_with(answers).applyInArrow(encode_block, f"{ENCODED}, copies bigint"))
 
 
-def score_encoded(encoded: DataFrame, model: HiddenMarkovModel) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``n_known``, and the log10 probabilities ``base_score`` (unigram) and ``score``."""
-    score = model.log_likelihood(F.col("symbols")) + F.col("within_symbols")
-    return encoded.select("doc_id", "n_tokens", "n_known", "base_score", score.alias("score"))
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for words in map(_words, chunks(batch["text"], BLOCK_BYTES)):

@@ -1,6 +1,6 @@
 """A hidden Markov model over sequences of symbols, trained by Baum-Welch with scaling (Rabiner, 1989).
 
-A sequence is a non-empty binary value of little-endian 16-bit symbols. Tasks work out the expected counts of their own
+A sequence is a non-empty binary value of little-endian 64-bit symbols. Tasks work out the expected counts of their own
 sequences, Spark sums them by symbol, and only those sums, whose size is that of the model, are collected.
 
 The recursions advance many sequences at once. A very long one would advance alone, so it is cut into segments that run
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from motorlake.llm.batches import byte_buffer, chunks, offsets, owners
 
-SYMBOL = np.dtype("<u2")
+SYMBOL = np.dtype("<i8")
 # The most state probabilities in one working array, unless a single sequence needs more.
 BLOCK_VALUES = 6 << 20
 SEGMENT_SYMBOLS = 1 << 14
@@ -39,15 +39,23 @@ class HiddenMarkovModel:
 
         @F.arrow_udf("double")
         def forward_likelihood(sequences: pa.Array) -> pa.Array:
-            totals = []
-            for steps in self._in_steps(sequences):
-                entering, _ = self._at_cuts(steps)
-                _, scales = self._forward(steps, entering, self.emission.take(steps.symbols, axis=0))
-                totals.append(np.bincount(steps.sequence, np.log10(scales)))
-            return pa.array(np.concatenate(totals))
+            return pa.array(self.log_likelihoods(sequences))
 
         return forward_likelihood(sequence)
 
+    def log_likelihoods(self, sequences: pa.Array) -> np.ndarray:
+        """The ``log_likelihood`` of each sequence at hand."""
+        totals = []
+        for steps in self._in_steps(sequences):
+            entering, _ = self._at_cuts(steps)
+            _, scales = self._forward(steps, entering, self.emission.take(steps.symbols, axis=0))
+            totals.append(np.bincount(steps.sequence, np.log10(scales)))
+        return np.concatenate(totals)
+
+    def counts(self, sequences: pa.Array) -> np.ndarray:
+        """The ``expected_counts`` of the sequences at hand."""
+        return sum(map(self._forward_backward, self._in_steps(sequences)))
+
     def expected_counts(self, sequences: DataFrame) -> np.ndarray:
         """A column per state. The rows count starts, then transitions from each state, then each symbol's emissions."""
         states = len(self.start)
@@ -56,8 +64,7 @@ class HiddenMarkovModel:
         def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.zeros(shape)
             for batch in batches:
-                for steps in self._in_steps(batch["symbols"]):
-                    counts += self._forward_backward(steps)
+                counts += self.counts(batch["symbols"])
             used = np.flatnonzero(counts.any(axis=1))
             yield pa.record_batch([used, *counts[used].T], ["row", *names])
 
@@ -137,14 +144,23 @@ def baum_welch(
     """
     prior = len(background) * _shares(background)[:, None]
     variation = np.random.default_rng(seed).lognormal(size=(len(background), states))
-    transition = INITIAL_PERSISTENCE * np.eye(states) + (1 - INITIAL_PERSISTENCE) / states
-    model = HiddenMarkovModel(_shares(np.ones(states)), transition, _shares(prior * variation))
+    model = HiddenMarkovModel(*initial_chain(states), _shares(prior * variation))
     for _ in range(iterations):
         starts, moves, emitted = np.split(model.expected_counts(sequences), [1, 1 + states])
-        model = HiddenMarkovModel(_shares(starts[0] + 1), _shares(moves + 1, axis=1), _shares(emitted + prior / states))
+        model = HiddenMarkovModel(*smoothed_chain(starts[0], moves), _shares(emitted + prior / states))
     return model
 
 
+def initial_chain(states: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and transition probabilities that training begins with."""
+    return _shares(np.ones(states)), INITIAL_PERSISTENCE * np.eye(states) + (1 - INITIAL_PERSISTENCE) / states
+
+
+def smoothed_chain(starts: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and transition probabilities for their expected counts."""
+    return _shares(starts + 1), _shares(moves + 1, axis=1)
+
+
 @dataclass(frozen=True)
 class _Steps:
     """Segments interleaved so that one matrix product advances them all: every first symbol, every second, and so on.

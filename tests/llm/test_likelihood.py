@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlake.llm import markov, queries
+from motorlake.llm.emissions import Groups, tabled_baum_welch
 from motorlake.llm.likelihood import count_vocabulary, encode, score_likelihood
 from motorlake.llm.markov import SYMBOL, HiddenMarkovModel, baum_welch
 from tests.llm import brute_force
@@ -99,6 +100,24 @@ def test_the_model_unlike_the_baseline_sees_the_order_of_words(spark):
     assert orderly[1] == pytest.approx(jumbled[1]) and orderly[2] > jumbled[2] + 10
 
 
+def test_words_beyond_the_frequent_ones_have_emissions_of_their_own(spark):
+    texts = ["the cat " * 20 + "purrs" + " the cat" * 20, "der hund " * 20 + "bellt" + " der hund" * 20]
+    rows = list(enumerate(texts * 10))
+    rows += [(-1, "the cat " * 5 + "purrs"), (-2, "the cat " * 5 + "bellt")]
+    scored = score_likelihood(documents(spark, rows), F.col("doc_id") >= 0, frequent_words=4).where("doc_id < 0")
+    foreign, fitting = tuples(scored, "doc_id", "base_score", "score")
+    assert fitting[1] == pytest.approx(foreign[1]) and fitting[2] > foreign[2] + 1
+
+
+def test_a_model_in_a_table_equals_the_one_in_memory(spark):
+    sequences, training = as_frame(spark, SEQUENCES).withColumn("key", F.hex("symbols")), F.length("key") > 16
+    groups, no_others = Groups(sequences, 14), frame(spark, "symbol bigint, count double", [])
+    tabled = tabled_baum_welch(groups, training, np.ones(3), no_others, states=2, iterations=2)
+    in_memory = baum_welch(sequences.where(training), np.ones(3), states=2, iterations=2)
+    expected = dict(tuples(sequences.select("key", in_memory.log_likelihood(F.col("symbols")))))
+    assert dict(tuples(tabled.with_likelihood(groups))) == pytest.approx(expected)
+
+
 def test_there_may_be_nothing_to_learn_from(spark):
     scored = score_likelihood(documents(spark, [(1, "a b"), (2, None)]), F.col("doc_id") < 0, iterations=1)
     assert tuples(scored, "n_tokens", "n_known", "train_tokens", "base_score") == [(1, 0, 0, 0.0), (3, 0, 0, 0.0)]
