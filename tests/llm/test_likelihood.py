@@ -118,6 +118,15 @@ def test_a_model_in_a_table_equals_the_one_in_memory(spark):
     assert dict(tuples(tabled.with_likelihood(groups))) == pytest.approx(expected)
 
 
+def test_a_pass_sends_one_compact_row_from_each_group_to_each_shard(spark):
+    symbols = 5000
+    sequences = as_frame(spark, [range(symbols)] * 3)
+    groups, no_others = Groups(sequences, 3 * symbols), frame(spark, "symbol bigint, count double", [])
+    model = tabled_baum_welch(groups, F.lit(True), np.ones(symbols), no_others, states=8, iterations=0)
+    sent = model.expected_counts(groups, F.lit(True)).toArrow()
+    assert len(sent) <= 3 * spark.sparkContext.defaultParallelism and sent.nbytes < 3 * symbols * 40
+
+
 def test_there_may_be_nothing_to_learn_from(spark):
     scored = score_likelihood(documents(spark, [(1, "a b"), (2, None)]), F.col("doc_id") < 0, iterations=1)
     assert tuples(scored, "n_tokens", "n_known", "train_tokens", "base_score") == [(1, 0, 0, 0.0), (3, 0, 0, 0.0)]
