@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from motorlake.operators.aggregate import keyed_max
 from motorlake.session import settings
 from motorlake.sources import tables
+from motorlake.streaming import join
 from motorlake.streaming.sinks import merging_sink
-from tests.support import tuples
+from tests.support import executed_plan, tuples
 from tests.test_execution import ROWS, largest_share, skewed_rows
 
 # No table is small enough to broadcast, and no key large enough for adaptive execution to split it.
@@ -42,3 +43,26 @@ def test_a_merge_is_one_shuffle_into_tasks_of_bounded_size(spark, warehouse, sma
     [(share, gathered)] = seen
     assert share < 0.1 and not gathered
     assert tuples(table.read()) == tuples(combine(rows))
+
+
+def join_streams(warehouse, sink):
+    sides = {"left": "key", "right": "id"}.items()
+    inputs = [join.JoinInput(warehouse.bronze(side).stream(), key, warehouse.state(side)) for side, key in sides]
+    join.drain_join(*inputs, sink)
+
+
+def test_a_large_batch_is_joined_evenly_and_each_pair_comes_once(spark, warehouse, small_tasks, monkeypatch):
+    monkeypatch.setattr(join, "MOST_TASK_ROWS", ROWS // 20)
+    left, right, found, plans, shares = warehouse.bronze("left"), warehouse.bronze("right"), [], [], []
+
+    def sink(pairs, _):
+        found.extend(tuples(pairs))
+        plans.append(executed_plan(pairs))
+        shares.append(largest_share(pairs))
+
+    for start, ids in ((0, spark.range(1, 2 * ROWS, 2)), (ROWS, spark.range(0, 2 * ROWS, 5))):
+        left.append(skewed_rows(spark, start))
+        right.append(ids.union(spark.range(2, 5)))
+        join_streams(warehouse, sink)
+    assert max(shares) < 0.1 and "Exchange hashpartitioning" not in plans[0]
+    assert sorted(found) == sorted(tuples(left.read().join(right.read().toDF("key"), "key")))
