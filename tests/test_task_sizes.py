@@ -5,6 +5,8 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from motorlake.jobs import withdrawal
+from motorlake.operators import joins
 from motorlake.operators.aggregate import keyed_max
 from motorlake.session import settings
 from motorlake.sources import tables
@@ -66,3 +68,13 @@ def test_a_large_batch_is_joined_evenly_and_each_pair_comes_once(spark, warehous
         join_streams(warehouse, sink)
     assert max(shares) < 0.1 and "Exchange hashpartitioning" not in plans[0]
     assert sorted(found) == sorted(tuples(left.read().join(right.read().toDF("key"), "key")))
+
+
+@pytest.mark.parametrize(("words", "candidates"), [(1, ROWS), (joins.SIEVE_WORDS, ROWS // 100)])
+def test_a_withdrawal_moves_only_sifted_rows_and_stays_exact(spark, small_tasks, monkeypatch, words, candidates):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows, keys = spark.range(ROWS, numPartitions=4), spark.range(0, ROWS, 100)
+    changed = withdrawal._with_changed(rows, keys, lambda affected: affected.where("id % 200 = 0"))
+    kept = tuples(changed.withColumn("task", F.spark_partition_id()))
+    assert sorted(key for key, _ in kept) == [key for key in range(ROWS) if key % 200 != 100]
+    assert sum(task < 4 for _, task in kept) == ROWS - candidates
