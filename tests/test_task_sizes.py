@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from motorlake.insurance import claims
 from motorlake.jobs import withdrawal
 from motorlake.operators import joins
 from motorlake.operators.aggregate import keyed_max
@@ -13,7 +14,7 @@ from motorlake.sources import tables
 from motorlake.streaming import join
 from motorlake.streaming.sinks import merging_sink
 from tests.support import executed_plan, tuples
-from tests.test_execution import ROWS, largest_share, skewed_rows
+from tests.test_execution import ROWS, generated, largest_share, skewed_rows
 
 # No table is small enough to broadcast, and no key large enough for adaptive execution to split it.
 UNSPLIT = {
@@ -78,3 +79,20 @@ def test_a_withdrawal_moves_only_sifted_rows_and_stays_exact(spark, small_tasks,
     kept = tuples(changed.withColumn("task", F.spark_partition_id()))
     assert sorted(key for key, _ in kept) == [key for key in range(ROWS) if key % 200 != 100]
     assert sum(task < 4 for _, task in kept) == ROWS - candidates
+
+
+def fleet_claims(spark):
+    """Raw claims, of which a third name the same policy, and their raw policies."""
+    number = F.col("id")
+    policy = F.when(number % 3 == 0, 1).otherwise(number)
+    raw_claims = generated(spark, "raw_claims", claimid=number.cast("string"), policyid=policy.cast("string"))
+    return raw_claims, generated(spark, "raw_policies", policy_number=number)
+
+
+def test_the_claims_of_a_fleet_policy_are_spread_and_meet_each_of_its_rows(spark, small_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "SLICE_ROWS", 200)
+    raw_claims, raw_policies = fleet_claims(spark)
+    clean = claims.clean(raw_claims, raw_policies.union(raw_policies.where("policy_number = 1")))
+    assert largest_share(clean) < 0.1
+    expected = {number: 2 if number % 3 == 0 or number == 1 else 1 for number in range(ROWS)}
+    assert dict(tuples(clean.groupBy("claimid").count())) == expected
