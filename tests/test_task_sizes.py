@@ -9,6 +9,8 @@ from motorlake.insurance import claims
 from motorlake.jobs import withdrawal
 from motorlake.operators import joins
 from motorlake.operators.aggregate import keyed_max
+from motorlake.plans import anomalies
+from motorlake.plans.inputs import Extract
 from motorlake.session import settings
 from motorlake.sources import tables
 from motorlake.streaming import join
@@ -96,3 +98,11 @@ def test_the_claims_of_a_fleet_policy_are_spread_and_meet_each_of_its_rows(spark
     assert largest_share(clean) < 0.1
     expected = {number: 2 if number % 3 == 0 or number == 1 else 1 for number in range(ROWS)}
     assert dict(tuples(clean.groupBy("claimid").count())) == expected
+
+
+def test_the_facts_for_a_model_are_merged_in_more_tasks_as_claims_grow(spark, small_tasks, monkeypatch, tmp_path):
+    raw = dict(zip(("claims", "policies"), fleet_claims(spark)))
+    monkeypatch.setattr(Extract, "raw", lambda _, feed: raw[feed.name])
+    monkeypatch.setattr(Extract, "reusable", lambda _, rows: largest_share(rows))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert anomalies._facts(spark, str(tmp_path), "incident_type") < 0.1
