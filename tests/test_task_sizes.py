@@ -6,16 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from motorlake.insurance import claims
-from motorlake.jobs import withdrawal
+from motorlake.insurance.feeds import CARS
+from motorlake.jobs import bronze, withdrawal
+from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators import joins
 from motorlake.operators.aggregate import keyed_max
 from motorlake.plans import anomalies
 from motorlake.plans.inputs import Extract
 from motorlake.session import settings
-from motorlake.sources import tables
+from motorlake.sources import ingest, tables
+from motorlake.sources.landing import LandingZone
 from motorlake.streaming import join
+from motorlake.streaming.runner import drain
 from motorlake.streaming.sinks import merging_sink
-from tests.support import executed_plan, tuples
+from tests.support import executed_plan, land, tuples
 from tests.test_execution import ROWS, generated, largest_share, skewed_rows
 
 # No table is small enough to broadcast, and no key large enough for adaptive execution to split it.
@@ -106,3 +110,17 @@ def test_the_facts_for_a_model_are_merged_in_more_tasks_as_claims_grow(spark, sm
     monkeypatch.setattr(Extract, "reusable", lambda _, rows: largest_share(rows))
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         assert anomalies._facts(spark, str(tmp_path), "incident_type") < 0.1
+
+
+def test_small_files_share_tasks_in_a_session_that_was_not_tuned(spark, monkeypatch, tmp_path):
+    session, tasks = spark.newSession(), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    land(tmp_path / "landing", {f"cars_{number}.csv": f"car_id\n{number}\n" for number in range(200)})
+
+    def count_tasks(batch, _):
+        tasks.append(batch.rdd.getNumPartitions())
+
+    monkeypatch.setattr(ingest, "drain", lambda stream, checkpoint, _: drain(stream, checkpoint, count_tasks))
+    before = session.conf.getAll
+    bronze.load_feed(Warehouse(session, str(tmp_path / "tables")), LandingZone(str(tmp_path / "landing")), CARS)
+    assert 0 < sum(tasks) <= max(4, spark.sparkContext.defaultParallelism) and session.conf.getAll == before
