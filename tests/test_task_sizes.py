@@ -124,3 +124,18 @@ def test_small_files_share_tasks_in_a_session_that_was_not_tuned(spark, monkeypa
     before = session.conf.getAll
     bronze.load_feed(Warehouse(session, str(tmp_path / "tables")), LandingZone(str(tmp_path / "landing")), CARS)
     assert 0 < sum(tasks) <= max(4, spark.sparkContext.defaultParallelism) and session.conf.getAll == before
+
+
+def test_earlier_rows_whose_key_is_not_in_the_batch_stay_out_of_the_join(spark, warehouse, monkeypatch):
+    joined, pairs = [], []
+
+    def count_and_join(left, right, **keys):
+        joined.append(left.count())
+        return joins.splittable_join(left, right, **keys)
+
+    warehouse.bronze("left").append(spark.range(ROWS).toDF("key"))
+    for ids in (spark.range(1), spark.range(0, ROWS, 100)):
+        warehouse.bronze("right").append(ids)
+        join_streams(warehouse, lambda batch, _: pairs.append(batch.count()))
+        monkeypatch.setattr(join, "splittable_join", count_and_join)
+    assert pairs == [1, ROWS // 100] and sum(joined) == ROWS // 100
