@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from motorlake.insurance import claims
+from motorlake.insurance import audits, claims
 from motorlake.insurance.feeds import CARS
 from motorlake.jobs import bronze, withdrawal
 from motorlake.jobs.warehouse import Warehouse
@@ -139,3 +139,10 @@ def test_earlier_rows_whose_key_is_not_in_the_batch_stay_out_of_the_join(spark,
         join_streams(warehouse, lambda batch, _: pairs.append(batch.count()))
         monkeypatch.setattr(join, "splittable_join", count_and_join)
     assert pairs == [1, ROWS // 100] and sum(joined) == ROWS // 100
+
+
+def test_orphans_are_found_without_sorting_the_claims(spark, small_tasks):
+    raw_claims, raw_policies = fleet_claims(spark)
+    orphans = audits.orphan_claims(raw_claims, raw_policies.where("policy_number != 2"))
+    assert "Sort" not in executed_plan(orphans)
+    assert tuples(orphans, "claimid", "reason") == [("2", "unknown")]
