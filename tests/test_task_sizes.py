@@ -11,6 +11,7 @@ from motorlake.jobs import bronze, withdrawal
 from motorlake.jobs.warehouse import Warehouse
 from motorlake.operators import joins
 from motorlake.operators.aggregate import keyed_max
+from motorlake.operators.quality import expectation_metrics
 from motorlake.plans import anomalies
 from motorlake.plans.inputs import Extract
 from motorlake.session import settings
@@ -146,3 +147,9 @@ def test_orphans_are_found_without_sorting_the_claims(spark, small_tasks):
     orphans = audits.orphan_claims(raw_claims, raw_policies.where("policy_number != 2"))
     assert "Sort" not in executed_plan(orphans)
     assert tuples(orphans, "claimid", "reason") == [("2", "unknown")]
+
+
+def test_expectations_are_counted_without_sorting_the_claims(spark, small_tasks):
+    counts = expectation_metrics(claims.conform(*fleet_claims(spark)), claims.RULES.expectations)
+    assert "Sort" not in executed_plan(counts)
+    assert set(tuples(counts, "checked_rows")) == {(ROWS,)}
