@@ -153,3 +153,13 @@ def test_expectations_are_counted_without_sorting_the_claims(spark, small_tasks)
     counts = expectation_metrics(claims.conform(*fleet_claims(spark)), claims.RULES.expectations)
     assert "Sort" not in executed_plan(counts)
     assert set(tuples(counts, "checked_rows")) == {(ROWS,)}
+
+
+def test_a_stream_of_claims_meets_its_policies_without_being_sorted(spark, warehouse, small_tasks):
+    (raw_claims, raw_policies), table = fleet_claims(spark), warehouse.bronze("claims")
+    table.append(raw_claims.limit(100))
+    writer = claims.clean(table.stream(), raw_policies).writeStream.format("noop")
+    query = writer.option("checkpointLocation", table.checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
