expectation_history: read each batch of the claims join once

Symptom: the join read and parsed much of every batch of claims twice, and a large batch scanned the stored policies twice.
Evidence: 13,590,191 rows read for 4.3 million raw rows. Two key summaries raced to fill one cache (1.3 million rows), the policy history was read for its summary and again for the join (0.8 million), and each step on policies went through the cached claims.
Fix: let one summary fill the cache. A large batch keeps its policies apart, reuses their summary if there is no history, and caches the history it needs while that is no larger than one batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2489 -> 2300 s, shuffle 3.00 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 45.68 -> 14.87 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 9755 -> 9723 s, shuffle 19.86 -> 19.86 GB, spill 11.21 -> 10.92 GB, read 222.08 -> 89.60 GB, longest task 64 -> 64 s, peak JVM execution memory of a task 1174 -> 1275 MB; with hot keys, at 1 GB of input CPU 2283 -> 1941 s, shuffle 3.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 45.61 -> 14.97 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 873 -> 873 MB.

@@ -48,6 +48,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._root)]
 
+    def size(self) -> int:
+        """The bytes of all files in the folder, at any depth."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         """Read a small UTF-8 file."""
         return self.read_bytes(name).decode()

@@ -98,8 +98,7 @@ class Table:
     def read_near(self, key: str, keys: Keys) -> DataFrame:
         """Of a table written by ranges of the column ``key``, the rows of those that may hold any of the keys."""
         schema, folders = self._content()
-        with_bounds = StructType([*schema, *StructType.fromDDL(f"{KEY_FROM} bigint, {KEY_TO} bigint")])
-        rows = self.spark.read.schema(with_bounds).option("basePath", self.path).parquet(*self._paths(folders))
+        rows = self._scan_with_bounds(schema, folders)
         within = F.col(key).between(keys.lowest, keys.highest) | F.isnull(key)
         return rows.where(keys.may_lie_between(F.col(KEY_FROM), F.col(KEY_TO)) & within).select(*schema.names)
 

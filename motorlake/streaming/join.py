@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.operators.joins import sift, splittable_join
-from motorlake.session import MOST_TASK_ROWS, cached, run_together, task_count
+from motorlake.session import MOST_TASK_ROWS, batch_bytes, cached, run_together, task_count
+from motorlake.sources.folders import Folder
 from motorlake.sources.keys import LOWEST, QUANTILES, Keys, place_among
 from motorlake.sources.tables import Table
 from motorlake.streaming.runner import Sink, drain
@@ -47,6 +48,10 @@ class JoinInput:
             return None
         return self.history.read_near(self.key, keys).where(F.col("batch_id") < batch_id).drop("batch_id")
 
+    def has_short_history(self) -> bool:
+        """Whether the history is no larger than one batch may be, so that it can be cached like one."""
+        return Folder(self.history.spark, self.history.path).size() <= batch_bytes(self.history.spark)
+
     def remember(self, rows: DataFrame, keys: Keys, batch_id: int, gather: bool = True) -> None:
         """Add a batch to the history."""
         self.history.append(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id, keys, gather)
@@ -55,7 +60,7 @@ class JoinInput:
 def drain_join(left: JoinInput, right: JoinInput, sink: Sink) -> None:
     """Pass the sink each pair of rows with equal keys once, in the batch in which the later of the two arrives.
 
-    Pairs have the left key but not the right one.
+    Pairs have the left key but not the right one. The side with the fewer and narrower rows should be the right one.
     """
     join = partial(splittable_join, left_key=left.key, right_key=right.key)
 
@@ -63,14 +68,25 @@ def drain_join(left: JoinInput, right: JoinInput, sink: Sink) -> None:
         spark = batch.sparkSession
         with cached(batch), ExitStack() as kept:
             new_left, new_right = left.rows_in(batch, "left"), right.rows_in(batch, "right")
-            summaries = [partial(Keys, new_left, left.key), partial(Keys, new_right, right.key)]
-            left_keys, right_keys = run_together(spark, summaries)
+            # This summary fills the cache. Any job that ran beside it would read and parse the batch again.
+            left_keys = Keys(new_left, left.key)
+            is_large = left_keys.count > MOST_TASK_ROWS
+            if is_large:
+                # Most steps need the right rows alone, and would each go through the left ones to find them.
+                kept.enter_context(cached(new_right))
+            right_keys = Keys(new_right, right.key)
             lookups = [partial(left.earlier, right_keys, batch_id), partial(right.earlier, left_keys, batch_id)]
             old_left, old_right = run_together(spark, lookups)
 
             all_right = new_right if old_right is None else new_right.unionByName(old_right)
+            all_keys = right_keys
+            if is_large and old_right is not None:
+                if right.has_short_history():
+                    kept.enter_context(cached(old_right))
+                all_keys = Keys(all_right, right.key)
+
             writes = [partial(right.remember, new_right, right_keys, batch_id)]
-            if left_keys.count > MOST_TASK_ROWS and not (all_keys := Keys(all_right, right.key)).crowded:
+            if is_large and not all_keys.crowded:
                 dealt_left, dealt_right = _dealt_alike(new_left, left_keys, all_right, all_keys)
                 kept.enter_context(cached(dealt_left))
                 # Writing the history fills the cache. Only then does Spark know that the join needs no shuffle.

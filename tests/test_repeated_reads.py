@@ -1,6 +1,7 @@
 """How often the jobs read each row, and that rows with nulls or repeats come through the saved passes unharmed."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -9,20 +10,30 @@ from pyspark.sql import functions as F
 from motorlake.insurance.feeds import FEEDS
 from motorlake.jobs import refresh, withdrawal
 from motorlake.plans.inputs import open_tables
+from motorlake.session import BATCH_SETTING, settings
 from motorlake.sources import tables
 from motorlake.sources.keys import Keys
+from motorlake.streaming import join
+from motorlake.streaming.runner import drain, through
 from tests.support import frame, tuples, write_extract
+from tests.test_task_sizes import join_streams
 
 
 def counted(rows, reads):
     """The same rows, each of which adds one to an accumulator whenever it is read."""
 
-    @F.udf("boolean")
-    def count_row():
-        reads.add(1)
-        return True
+    def count_rows(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
 
-    return rows.where(count_row.asNondeterministic()())
+    return rows.mapInArrow(count_rows, rows.schema)
+
+
+def counting_drain(reads):
+    """A stand-in for ``drain`` that counts the rows which the sink reads from its batches."""
+    count = partial(counted, reads=reads)
+    return lambda stream, checkpoint, sink: drain(stream, checkpoint, through(count, sink))
 
 
 @pytest.fixture
@@ -86,3 +97,21 @@ def test_a_revision_spares_other_writes_and_keeps_null_and_repeated_keys_findabl
         wanted = frame(spark, schema, [row for row in kept if row[0] == key])
         near = table.read_near("key", Keys(wanted, "key"))
         assert tuples(near.where(F.col("key").eqNullSafe(key))) == tuples(wanted)
+
+
+@pytest.mark.parametrize(("batch_bytes", "history_passes"), [(1 << 20, 1), (1, 2)])
+def test_a_large_batch_is_read_once_and_so_is_a_history_that_is_no_larger_than_a_batch(
+    spark, warehouse, monkeypatch, reads_of, batch_bytes, history_passes
+):
+    left, right, found = warehouse.bronze("left"), warehouse.bronze("right"), []
+    batch_reads, history_reads = spark.sparkContext.accumulator(0), reads_of(warehouse.state("right"))
+    monkeypatch.setattr(join, "MOST_TASK_ROWS", 1)
+    monkeypatch.setattr(join, "drain", counting_drain(batch_reads))
+    deliveries = [([1, None, 3], [1, 2, 2, None]), ([1, 2, 2, None], [3, None])]
+    with settings(spark, {BATCH_SETTING: str(batch_bytes)}):
+        for keys, ids in deliveries:
+            left.append(frame(spark, "key bigint", [(key,) for key in keys]).coalesce(1))
+            right.append(frame(spark, "id bigint", [(key,) for key in ids]).coalesce(1))
+            join_streams(warehouse, lambda pairs, _: found.append([key for (key,) in tuples(pairs)]))
+    assert found == [[1], [1, 2, 2, 2, 2, 3]]
+    assert (batch_reads.value, history_reads.value) == (13, 3 * history_passes)
