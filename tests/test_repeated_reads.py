@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from motorlake.insurance.feeds import FEEDS
-from motorlake.jobs import refresh, withdrawal
+from motorlake.insurance.feeds import CARS, FEEDS
+from motorlake.jobs import bronze, refresh, withdrawal
 from motorlake.plans.inputs import open_tables
 from motorlake.session import BATCH_SETTING, settings
-from motorlake.sources import tables
+from motorlake.sources import ingest, tables
 from motorlake.sources.keys import Keys
+from motorlake.sources.landing import LandingZone
 from motorlake.streaming import join
-from motorlake.streaming.runner import drain, through
-from tests.support import frame, tuples, write_extract
+from motorlake.streaming.runner import drain, fan_out, through
+from tests.support import frame, land, tuples, write_extract
 from tests.test_task_sizes import join_streams
 
 
@@ -115,3 +116,49 @@ def test_a_large_batch_is_read_once_and_so_is_a_history_that_is_no_larger_than_a
             join_streams(warehouse, lambda pairs, _: found.append([key for (key,) in tuples(pairs)]))
     assert found == [[1], [1, 2, 2, 2, 2, 3]]
     assert (batch_reads.value, history_reads.value) == (13, 3 * history_passes)
+
+
+def test_each_line_of_a_landed_file_is_read_once(spark, warehouse, tmp_path, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(ingest, "drain", counting_drain(reads))
+    # Made up for the test: a blank line above a header, a repeated row, a missing id, and a file of no bytes.
+    files = {"cars_1.csv": "\ncar_id,colour\n1,red\n1,red\n,blue\n", "cars_2.csv": "car_id\n2\n", "cars_3.csv": ""}
+    land(tmp_path / "landing", files)
+    loaded = bronze.load_feed(warehouse, LandingZone(str(tmp_path / "landing")), CARS)
+    assert tuples(loaded.read(), "car_id", "colour") == [(1, "red"), (1, "red"), (2, None), (None, "blue")]
+    assert tuples(warehouse.bronze("unreadable_cars").read(), "file_path", "reason") == [("cars_3.csv", "empty")]
+    assert reads.value == 7
+
+
+def test_a_batch_has_been_read_before_further_sinks_start_on_it(spark):
+    reads, read_at_start = spark.sparkContext.accumulator(0), []
+
+    def sink(batch, _):
+        read_at_start.append(reads.value)
+        assert len(batch.collect()) == 10
+
+    fan_out(sink, sink, sink)(counted(spark.range(10, numPartitions=2), reads), 0)
+    assert read_at_start == [0, 10, 10] and reads.value == 10
+
+
+def test_stored_rows_are_counted_from_their_footers(spark, warehouse, monkeypatch):
+    rows = frame(spark, "key bigint", [(None,), (1,), (1,)])
+    for batch in (rows, rows.limit(0), rows):
+        warehouse.gold("appended").append(batch)
+        warehouse.gold("merged").upsert(batch, "key", lambda changes: changes.distinct())
+    warehouse.gold("empty_file").append(rows.limit(0))
+    warehouse.gold("no_file").append(rows.limit(0), by=Keys(rows.limit(0), "key"))
+    expected = {"appended": 6, "merged": 2, "empty_file": 0, "no_file": 0}
+    plans, collect, before = [], type(rows).collect, spark.conf.getAll
+
+    def collect_and_keep_plan(result):
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        return collect(result)
+
+    def datasets(_):
+        return [(name, "gold", warehouse.gold(name).read()) for name in expected]
+
+    monkeypatch.setattr(refresh, "_datasets", datasets)
+    monkeypatch.setattr(type(rows), "collect", collect_and_keep_plan)
+    assert dict(tuples(refresh.row_counts(warehouse), "dataset", "row_count")) == expected
+    assert plans[0].count("PushedAggregation: [COUNT(*)]") == len(expected) and spark.conf.getAll == before
